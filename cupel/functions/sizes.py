@@ -1,8 +1,11 @@
 """Measuring values in bytes and writing sizes for people."""
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 # Each unit is 1,024 of the one before; a size moves up a unit once it would print as 10240 or more.
 UNITS = ("bytes", "kB", "MB", "GB", "TB", "PB")
@@ -11,12 +14,24 @@ NEXT_UNIT_FROM = 10_240
 FIXED_WIDTH_BYTES = 8
 
 
-def payload_bytes(field: StructField) -> Column:
-    """A value's size before any encoding: its UTF-8 length if text, else 8, and 0 if null."""
+def row_bytes(schema: StructType) -> Column:
+    """A row's size before any encoding.
+
+    Text counts its UTF-8 length, a null nothing, and a number or time 8. Nested values count as
+    their JSON.
+    """
+    return reduce(add, map(_value_bytes, schema), F.lit(0).cast("bigint"))
+
+
+def _value_bytes(field: StructField) -> Column:
     value = F.col(field.name)
-    variable = isinstance(field.dataType, (StringType, BinaryType))
-    size = F.octet_length(value) if variable else F.lit(FIXED_WIDTH_BYTES)
-    return F.when(value.isNull(), 0).otherwise(size).cast("bigint")
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        size = F.octet_length(F.to_json(value))
+    elif isinstance(field.dataType, (StringType, BinaryType)):
+        size = F.octet_length(value)
+    else:
+        size = F.lit(FIXED_WIDTH_BYTES)
+    return F.when(value.isNull(), 0).otherwise(size)
 
 
 def readable_size(size: Column) -> Column:

@@ -24,7 +24,7 @@ def normalized_email(text: Column) -> Column:
 
 def normalized_phone(text: Column) -> Column:
     """Keep only ASCII digits and plus signs, so `n/a` becomes the empty text."""
-    return F.regexp_replace(text, "[^0-9+]", "")
+    return F.regexp_replace(text, "[^0-9+]+", "")
 
 
 def null_if_empty(text: Column) -> Column:

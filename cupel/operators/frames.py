@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 # The number of partial results that the last task of a two-level merge has to combine.
 MERGE_GROUPS = 256
 
+_SMALL_TASK_BYTES = 4 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matching columns by name."""
@@ -46,10 +48,16 @@ def stack(
     return df.select(F.inline(F.array(*structs)))
 
 
-def with_every(report: DataFrame, name: str, labels: Sequence[str]) -> DataFrame:
-    """Add a row of nulls for each label that a report of one row per label lacks."""
-    expected = literal_frame(report.sparkSession, [[label] for label in labels], f"{name} string")
-    return expected.join(report, name, "left")
+def spread_out(df: DataFrame) -> DataFrame:
+    """Deal a small input out over all cores, ahead of work that is costly per row.
+
+    Spark sizes tasks by bytes and would leave such work to one or two. A large input has enough
+    tasks already and is left as it is.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df.repartition(cores) if estimate < cores * _SMALL_TASK_BYTES else df
 
 
 def evaluated_once(df: DataFrame, name: str, value: Column) -> DataFrame:

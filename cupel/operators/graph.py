@@ -1,8 +1,8 @@
-"""Following links and finding connected groups, in a number of passes that grows with the
-logarithm of the longest chain.
+"""Following links and finding connected groups, along chains of any length.
 
-Every pass is stored in the shared folder. Both sides of each join are therefore plain scans of a
-known size, which Spark broadcasts when they are small and splits when one node is hot.
+The number of passes grows with the logarithm of the longest chain, and every pass is stored in
+the shared folder. Joins therefore look up plain scans of a known size, which Spark broadcasts
+when they are small and splits when one node is hot.
 """
 
 from pyspark.sql import DataFrame
@@ -45,26 +45,22 @@ def follow_links(links: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Group the nodes that `edges`, two columns of node ids, connect directly or through others.
+    """Group the nodes that `edges`, two bigint columns, connect directly or through others.
 
-    Returns each `node` with its `component`, the smallest id of its group. That smallest node
-    itself has no row.
+    Returns each `node` that has an edge, with its `component`: the id of one node of its group.
 
-    Each node is hooked to its smallest neighbour and the resulting trees are shrunk to their
-    roots, until no edge is left. The number of nodes at least halves in any two such steps.
+    In a pass each node moves a few times to its neighbour of best priority, and those that end up
+    together are merged. Priorities are a hash of the id, so that no order of ids can make a chain
+    shrink by only its ends: it loses some two thirds of its nodes per pass, and a star is gone in
+    two passes.
     """
     edges = _distinct_edges(edges)
-    hooks = [edges.select(F.col("high").alias("node"), F.col("low").alias("end")).limit(0)]
-    while not edges.isEmpty():
-        smallest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("target"))
-        roots = follow_links(smallest).select("node", "end")
-        hooks.append(roots)
-        edges = _distinct_edges(_to_roots(_to_roots(edges, "low", roots), "high", roots))
-    # A root of one step may itself be hooked in a later one.
-    final = union_all(hooks)
-    if len(hooks) > 2:
-        final = follow_links(final.withColumnRenamed("end", "target"))
-    return final.select("node", F.col("end").alias("component"))
+    labels = None
+    while labels is None or not edges.isEmpty():
+        moves = _moves(edges)
+        labels = moves if labels is None else _moved(labels, "to", moves)
+        edges = _distinct_edges(_moved(_moved(edges, "low", moves), "high", moves))
+    return materialize(labels.withColumnRenamed("to", "component"))
 
 
 def _jump(walks: DataFrame, shortcuts: DataFrame) -> DataFrame:
@@ -83,6 +79,20 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(oriented.where(F.col("low") != F.col("high")).distinct())
 
 
-def _to_roots(edges: DataFrame, side: str, roots: DataFrame) -> DataFrame:
-    moved = edges.join(roots, F.col(side) == F.col("node"), "left")
-    return moved.withColumn(side, F.coalesce("end", side)).select("low", "high")
+def _moves(edges: DataFrame) -> DataFrame:
+    """Where each node goes in this pass."""
+    node, neighbour = F.col("node"), F.col("neighbour")
+    ends = [("low", "high"), ("high", "low")]
+    both_ways = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ends))
+    better = F.when(F.xxhash64(neighbour) < F.xxhash64(node), neighbour).otherwise(node)
+    best = F.min_by(better, F.xxhash64(better)).alias("to")
+    moves = steps = materialize(edges.select(F.inline(both_ways)).groupBy(node).agg(best))
+    for _ in range(JUMPS_PER_PASS - 1):
+        moves = _moved(moves, "to", steps)
+    return materialize(moves)
+
+
+def _moved(df: DataFrame, name: str, moves: DataFrame) -> DataFrame:
+    """Replace each node in the column `name` by where it goes, if it goes anywhere."""
+    joined = df.join(moves.toDF("origin", "destination"), F.col(name) == F.col("origin"), "left")
+    return joined.withColumn(name, F.coalesce("destination", name)).select(*df.columns)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cupel.errors import SettingError
 from cupel.functions.randomness import DEFAULT_SEED
 from cupel.functions.text import trigrams
+from cupel.operators.frames import evaluated_once, spread_out
 from cupel.operators.skew import join_lookup
 from cupel.session import parallelism
 from cupel.sources.scratch import materialize
@@ -26,6 +27,7 @@ MISS_CHANCE = 0.02
 BACKGROUND_SIMILARITY = 0.15
 
 _TILE_ROWS = 256
+_CHUNK_ROWS = 1000
 
 
 def similar_pairs(rows: DataFrame, threshold: float, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -36,8 +38,12 @@ def similar_pairs(rows: DataFrame, threshold: float, seed: int = DEFAULT_SEED) -
     """
     if not BACKGROUND_SIMILARITY < threshold < 1:
         raise SettingError(f"the threshold must lie between {BACKGROUND_SIMILARITY} and 1")
+    grams = F.array_distinct(F.transform(trigrams(F.col("text")), lambda gram: F.xxhash64(gram)))
     texts = materialize(
-        rows.groupBy("text").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
+        rows.groupBy("text")
+        .agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
+        .transform(spread_out)
+        .withColumn("grams", grams)
     )
     alike = _measured(_candidates(texts, threshold, seed), texts, threshold)
     equal = texts.where(F.col("copies") > 1).select(
@@ -45,7 +51,8 @@ def similar_pairs(rows: DataFrame, threshold: float, seed: int = DEFAULT_SEED) -
         F.lit(1.0).alias("similarity"),
     )
     pairs = alike.unionByName(equal)
-    members = materialize(join_lookup(rows, texts, ["text"], "inner").drop("text"))
+    members = join_lookup(rows, texts.drop("grams"), ["text"], "inner").drop("text")
+    members = materialize(members)
     for side in "ab":
         of_side = members.select(*(F.col(name).alias(f"{side}_{name}") for name in members.columns))
         pairs = _tiled_join(pairs, of_side, f"{side}_text_id", f"{side}_copies", f"{side}_id")
@@ -68,9 +75,8 @@ def band_layout(texts: int, threshold: float) -> tuple[int, int]:
 def _candidates(texts: DataFrame, threshold: float, seed: int) -> DataFrame:
     bands, hashes = band_layout(texts.count(), threshold)
     keyed = (
-        texts.where(F.length("text") >= 3)
-        .select("text_id", "text")
-        .repartition(parallelism(texts.sparkSession), "text_id")
+        texts.where(F.size("grams") > 0)
+        .select("text_id", "grams")
         .mapInArrow(_band_hasher(bands, hashes, seed), "bucket bigint, text_id bigint")
     )
     sized = keyed.withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
@@ -84,11 +90,10 @@ def _measured(candidates: DataFrame, texts: DataFrame, threshold: float) -> Data
     for side in "ab":
         of_side = texts.select(*(F.col(name).alias(f"{side}_{name}") for name in texts.columns))
         candidates = candidates.hint("merge").join(of_side, f"{side}_text_id")
-    sets = candidates.withColumns({s: F.array_distinct(trigrams(F.col(f"{s}_text"))) for s in "ab"})
     common = F.col("common")
-    similarity = common / (F.size("a") + F.size("b") - common)
+    similarity = common / (F.size("a_grams") + F.size("b_grams") - common)
     return (
-        sets.withColumn("common", F.explode(F.array(F.size(F.array_intersect("a", "b")))))
+        evaluated_once(candidates, "common", F.size(F.array_intersect("a_grams", "b_grams")))
         .select("a_text_id", "a_copies", "b_text_id", "b_copies", similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
@@ -111,32 +116,23 @@ def _band_hasher(
     bands: int, hashes: int, seed: int
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task function. It is a closure over plain values, so executors need not import it."""
-    random = np.random.default_rng(seed)
-    factors = random.integers(0, 2**32, (bands, hashes), np.uint32) | np.uint32(1)
-    offsets = random.integers(0, 2**32, (bands, hashes), np.uint32)
-
-    def mixed(values: np.ndarray) -> np.ndarray:
-        # The finalizer of SplitMix64.
-        values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return values ^ (values >> np.uint64(31))
+    random, chunk_rows = np.random.default_rng(seed), _CHUNK_ROWS
+    # A trigram is random bits already, so each odd factor reorders the trigrams at random.
+    factors = random.integers(0, 2**32, (bands, hashes, 1), np.uint32) | 1
+    weights = random.integers(0, 2**64, (bands, hashes, 1), np.uint64)
 
     def hash_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            if not texts:
-                continue
-            # All texts lie end to end; the last two code points of each start no trigram.
-            points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
-            ends = np.cumsum([len(text) for text in texts])
-            begins = np.delete(np.arange(len(points)), np.concatenate([ends - 2, ends - 1]))
-            packed = points[begins] << np.uint64(42) | points[begins + 1] << np.uint64(21)
-            grams = mixed(packed | points[begins + 2]).astype(np.uint32)
-            first_gram = np.concatenate([[0], ends[:-1]]) - 2 * np.arange(len(texts))
-            for band in range(bands):
-                bucket = np.full(len(texts), band, np.uint64) << np.uint64(32)
-                for factor, offset in zip(factors[band], offsets[band], strict=True):
-                    bucket = mixed(bucket ^ np.minimum.reduceat(grams * factor + offset, first_gram))
-                yield pa.record_batch({"bucket": bucket.view(np.int64), "text_id": batch["text_id"]})
+            for start in range(0, batch.num_rows, chunk_rows):
+                chunk = batch.slice(start, chunk_rows)
+                grams = chunk["grams"].flatten().to_numpy().astype(np.uint32)
+                offsets = chunk["grams"].offsets.to_numpy()
+                firsts = offsets[:-1] - offsets[0]
+                buckets = [
+                    (np.minimum.reduceat(factor * grams, firsts, axis=1) * weight).sum(axis=0)
+                    for factor, weight in zip(factors, weights, strict=True)
+                ]
+                text_ids = np.tile(chunk["text_id"].to_numpy(), bands)
+                yield pa.record_batch({"bucket": np.concatenate(buckets).view(np.int64), "text_id": text_ids})
 
     return hash_bands

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from cupel.functions.sizes import row_bytes
 from cupel.session import parallelism
 
 # A table is thought of as equal portions, several per task so that uneven draws average out.
@@ -20,10 +21,12 @@ MAX_PORTIONS = 65_536
 MIN_PORTION_ROWS = 256
 SAMPLED_ROWS_PER_PORTION = 16
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 FINGERPRINT = "_fingerprint"
 
+_ROW_OVERHEAD_BYTES = 24
+
 
 def sample_portions(df: DataFrame, portion_rows: int | None = None) -> tuple[DataFrame, int]:
     """A sample of bounded size, and the number of its rows that stand for one portion."""
@@ -94,22 +97,18 @@ def join_lookup(
     return HotKeys.find(rows, keys).join(rows, lookup, how)
 
 
-def is_short(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether a narrow table has few enough rows to be sent to every executor."""
-    return lookup.limit(max_rows + 1).count() <= max_rows
-
-
 def join_list(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    max_rows: int = MAX_BROADCAST_ROWS,
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """As `join_lookup`, for a narrow lookup that is expected to be short.
+    """As `join_lookup`, for a lookup that is cheap to read and likely to be small.
 
-    If it is, it is broadcast and `rows` is not shuffled at all.
+    It is measured first. If it is small it is broadcast, and `rows` is not shuffled at all.
     """
-    if is_short(lookup, max_rows):
+    size = lookup.agg(F.sum(row_bytes(lookup.schema) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    if size <= max_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_lookup(rows, lookup, keys, how)

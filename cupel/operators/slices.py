@@ -101,8 +101,7 @@ class Slices:
 
     hot: HotKeys
     order: tuple[Column, ...]
-    cuts: Column
-    cut_count: int
+    cuts: tuple[dict, ...]
 
     @classmethod
     def fit(
@@ -118,24 +117,22 @@ class Slices:
         sliced later, such as its rows before deduplication.
         """
         terms = tuple(F.col(term) if isinstance(term, str) else term for term in order)
-        positions = df.select(_position(df, keys, terms).alias("position"))
-        sample, per_slice = sample_portions(positions, slice_rows)
+        sample, per_slice = sample_portions(df, slice_rows)
         in_order = F.sort_array(F.collect_list("position"))
         evenly_spaced = F.array_distinct(F.filter(in_order, lambda _, i: (i + 1) % per_slice == 0))
         groups = (
-            sample.groupBy(F.col("position")[FINGERPRINT].alias(FINGERPRINT))
+            sample.select(_position(df, keys, terms).alias("position"))
+            .groupBy(F.col("position")[FINGERPRINT].alias(FINGERPRINT))
             .agg(evenly_spaced.alias("cuts"))
             .where(F.size("cuts") > 0)
             .select(FINGERPRINT, F.to_json("cuts", _EXACT_JSON).alias("cuts"))
             .collect()
         )
-        cuts = [cut for group in groups for cut in json.loads(group["cuts"])]
-        cuts_type = ArrayType(positions.schema["position"].dataType)
+        groups.sort()
         return cls(
-            hot=HotKeys(tuple(keys), tuple(sorted(group[FINGERPRINT] for group in groups))),
+            hot=HotKeys(tuple(keys), tuple(group[FINGERPRINT] for group in groups)),
             order=terms,
-            cuts=F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cuts_type, _EXACT_JSON)),
-            cut_count=len(cuts),
+            cuts=tuple(cut for group in groups for cut in json.loads(group["cuts"])),
         )
 
     def measure(self, df: DataFrame, **measures: Measure) -> DataFrame:
@@ -146,10 +143,10 @@ class Slices:
         """
         keys = self.hot.keys
         if SLICE not in df.columns:
-            df = df.withColumn(SLICE, self._slice_number(df))
+            df = self._with_slice_number(df)
         window = Window.partitionBy(*keys, SLICE).orderBy(*self.order)
         measured = df.withColumns({name: m.within(window) for name, m in measures.items()})
-        if not self.cut_count:
+        if not self.cuts:
             return measured
 
         # One row per slice, hence no more rows than cuts and hot keys together.
@@ -163,18 +160,23 @@ class Slices:
             .drop(*carries.columns)
         )
 
-    def _slice_number(self, df: DataFrame) -> Column:
-        """For rows of hot groups, the number of cuts at or before them, by binary search."""
-        position = _position(df, self.hot.keys, self.order)
-        strides = [2**bit for bit in reversed(range(self.cut_count.bit_length()))]
+    def _with_slice_number(self, df: DataFrame) -> DataFrame:
+        """Give rows of hot groups the number of cuts at or before them, and all others -1.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.try_element_at(self.cuts, passed + stride) <= position
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        if not strides:
-            return F.lit(-1)
-        return F.when(self.hot.holds(df), F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(-1)
+        This is a binary search with one projection per level of the tree, so that it runs as
+        generated code. Each level is a literal array of just the cuts that it can meet.
+        """
+        if not self.cuts:
+            return df.withColumn(SLICE, F.lit(-1))
+        node, position = F.col(SLICE), F.col("_position")
+        in_hot_group = F.when(self.hot.holds(df), _position(df, self.hot.keys, self.order))
+        searching = df.withColumns({"_position": in_hot_group, SLICE: F.lit(0)})
+        cuts_type = ArrayType(searching.schema["_position"].dataType)
+        for height in reversed(range(len(self.cuts).bit_length())):
+            level = json.dumps(self.cuts[2**height - 1 :: 2 ** (height + 1)])
+            cut = F.get(F.from_json(F.lit(level), cuts_type, _EXACT_JSON), node)
+            searching = searching.withColumn(SLICE, F.when(cut <= position, 1).otherwise(0) + node * 2)
+        return searching.select(*df.columns, F.when(position.isNull(), -1).otherwise(node).alias(SLICE))
 
     def _carries(self, df: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         keys = self.hot.keys
@@ -210,7 +212,7 @@ def number_rows(
     in_hot_group = slices.hot.holds(df)
     plain_number = F.row_number().over(Window.partitionBy(*keys).orderBy(*slices.order))
     cold = df.where(~in_hot_group).withColumn(into, plain_number.cast("bigint"))
-    if not slices.cut_count:
+    if not slices.cuts:
         return cold
 
     runs = df.where(in_hot_group).groupBy(*df.columns).agg(F.count("*").alias(_COPIES))

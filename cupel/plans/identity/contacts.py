@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from cupel.errors import SettingError
 from cupel.operators.graph import connected_components
-from cupel.operators.latest import keep_first
-from cupel.operators.skew import HotKeys, join_lookup
+from cupel.operators.skew import join_list, join_lookup
 from cupel.plans.customers import CHANNELS, cleaned, contact_values
 from cupel.sources.files import read_input
+from cupel.sources.scratch import materialize
 
 # A value that more customers hold is a placeholder or a shop's number, and says nothing of them.
 MAX_HOLDERS = 20
 
 _COLUMNS = ("customer_id", *CHANNELS)
+_VALUE = ("kind", "value")
 
 
 def shared_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def shared_values(raw: DataFrame) -> DataFrame:
     """One row per cleaned value that at least two distinct customers have ever had."""
     return (
         _held_values(raw)
-        .groupBy("kind", "value")
+        .groupBy(*_VALUE)
         .agg(
             F.count_distinct("customer_id").alias("customers"),
             F.min("customer_id").alias("smallest_id"),
@@ -42,28 +43,32 @@ def recover_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_keys(raw: DataFrame) -> DataFrame:
-    """The email is tried first. `matched_by` is `email`, `phone`, `ambiguous` or `none`."""
-    has_key = F.col("customer_id").isNotNull()
-    keyless = raw.where(~has_key).select(*(cleaned(n).alias(n) for n in CHANNELS), "created_at")
-    rows = keyless
+    """The email is tried first. `matched_by` is `email`, `phone`, `ambiguous` or `none`.
+
+    Rows without a key are few, so holders are only gathered for the values that those have.
+    """
+    keyless = raw.where(F.col("customer_id").isNull())
+    rows = materialize(keyless.select(*(cleaned(n).alias(n) for n in CHANNELS), "created_at"))
+    wanted = contact_values(rows, "kind", []).distinct()
+    lowest, highest = F.min("customer_id"), F.max("customer_id")
+    holders = materialize(
+        join_list(_held_values(raw), wanted, _VALUE, "left_semi")
+        .groupBy(*_VALUE)
+        .agg(F.when(lowest == highest, lowest).alias("owner"))
+    )
+    matched = rows
     for name in CHANNELS:
-        lowest, highest = F.min("customer_id"), F.max("customer_id")
-        holders = (
-            raw.where(has_key & F.col(name).isNotNull())
-            .groupBy(cleaned(name).alias(name))
-            .agg(F.when(lowest == highest, lowest).alias(f"{name}_owner"), F.count("*").alias(f"{name}_rows"))
-        )
-        rows = HotKeys.find(keyless, [name]).join(rows, holders.where(F.col(name) != ""))
+        of_kind = holders.where(F.col("kind") == name).toDF(f"{name}_held", name, f"{name}_owner")
+        matched = join_list(matched, of_kind, [name])
     by_email, by_phone = F.col("email_owner"), F.col("phone_owner")
     matched_by = (
         F.when(by_email.isNotNull(), "email")
         .when(by_phone.isNotNull(), "phone")
-        .when(F.coalesce("email_rows", "phone_rows").isNotNull(), "ambiguous")
+        .when(F.coalesce("email_held", "phone_held").isNotNull(), "ambiguous")
         .otherwise("none")
     )
-    return rows.select(
-        *keyless.columns, F.coalesce(by_email, by_phone).alias("recovered_id"), matched_by.alias("matched_by")
-    )
+    recovered_id = F.coalesce(by_email, by_phone)
+    return matched.select(*rows.columns, recovered_id.alias("recovered_id"), matched_by.alias("matched_by"))
 
 
 def identity_clusters(
@@ -77,19 +82,16 @@ def cluster_customers(raw: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFra
     """One row per customer, with the smallest id of its cluster and the cluster's size."""
     if max_holders < 2:
         raise SettingError("a value needs at least two holders to link anybody")
-    value = ["kind", "value"]
-    # One holder too many is proof of a placeholder, so no value's holders are gathered beyond that.
-    holders = keep_first(_held_values(raw).distinct(), value, ["customer_id"], max_holders + 1)
-    groups = holders.groupBy(*value).agg(F.collect_list("customer_id").alias("ids"))
-    links = groups.where(F.size("ids").between(2, max_holders)).select(
-        F.array_min("ids").alias("first"), F.explode("ids").alias("other")
+    linking = materialize(
+        shared_values(raw).where(F.col("customers") <= max_holders).select(*_VALUE, "smallest_id")
     )
-    linked = connected_components(links).toDF("customer_id", "cluster_id")
-
-    sizes = linked.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    members = join_lookup(linked, sizes, ["cluster_id"]).unionByName(
-        sizes.withColumn("customer_id", F.col("cluster_id"))
+    # Linking each holder to the smallest one connects them all, without forming their pairs.
+    links = join_list(_held_values(raw), linking, _VALUE, "inner")
+    linked = connected_components(links.select(F.col("customer_id").cast("bigint"), F.col("smallest_id").cast("bigint")))
+    clusters = linked.groupBy("component").agg(
+        F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
+    members = join_lookup(linked, clusters, ["component"]).withColumnRenamed("node", "customer_id")
     customers = raw.select("customer_id").dropna().distinct()
     return customers.join(members, "customer_id", "left").select(
         "customer_id",

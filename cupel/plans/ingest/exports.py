@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.conversion import CLOCK, DATE, parse_integer, parse_local_time
 from cupel.functions.text import matches
-from cupel.operators.frames import evaluated_once
+from cupel.operators.frames import evaluated_once, spread_out
 from cupel.schemas import RAW_COLUMNS
 from cupel.sources.files import read_input
 from cupel.sources.landing import append_new_groups
@@ -50,11 +50,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     silently and cannot tell an empty quoted field from a missing one.
     """
     line = F.col("line")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    records = lines.where((F.trim(line) != "") & (line != HEADER))
-    records = evaluated_once(records, "fields", F.when(matches(line, RECORD), fields))
+    records = spread_out(lines.where((F.trim(line) != "") & (line != HEADER)))
+    records = evaluated_once(records, "fields", _fields(line))
 
-    texts = {name: _unquoted(F.col("fields")[index]) for index, name in enumerate(RAW_COLUMNS)}
+    texts = {name: _unquoted(F.get("fields", index)) for index, name in enumerate(RAW_COLUMNS)}
     records = records.withColumns(texts).withColumns(
         {
             "key": parse_integer(F.trim("customer_id")),
@@ -62,7 +61,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         }
     )
     status = (
-        F.when(F.col("fields").isNull(), "bad_shape")
+        F.when(~F.array_size("fields").eqNullSafe(len(RAW_COLUMNS)), "bad_shape")
         .when(F.col("customer_id").isNotNull() & F.col("key").isNull(), "bad_key")
         .when(F.col("created_at").isNotNull() & F.col("time").isNull(), "bad_time")
         .otherwise("loaded")
@@ -78,6 +77,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _fields(line: Column) -> Column:
+    """The fields as written, or null if quotes are misplaced. Most lines have none to check."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(matches(line, RECORD), quoted)
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).when(field != "", field)

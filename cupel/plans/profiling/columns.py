@@ -1,4 +1,4 @@
-"""Exact profiles of the raw table's columns. Each reads the table once."""
+"""Exact profiles of the raw table's columns. Each reads a column once."""
 
 from collections.abc import Mapping, Sequence
 from itertools import combinations
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.text import names_where, null_if_empty, shape_of
-from cupel.operators.frames import literal_frame, share, stack, total, with_every
+from cupel.operators.frames import literal_frame, share, stack, total, union_all
 from cupel.plans.customers import REQUIRED_COLUMNS, cleaned
 from cupel.schemas import BUSINESS_COLUMNS, CONTACT_COLUMNS, RAW_COLUMNS
 from cupel.sources.files import read_input
@@ -22,24 +22,27 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column of any flat table. Blanks, lengths and top value are for text only."""
+    return union_all(_profile(df, name, kind == "string") for name, kind in df.dtypes)
+
+
+def _profile(df: DataFrame, name: str, is_text: bool) -> DataFrame:
     value, count = F.col("value"), F.col("count")
-    as_text = df.select(*(F.col(name).cast("string") for name in df.columns))
-    values = as_text.unpivot([], df.columns, "column_name", "value").groupBy("column_name", value).count()
-    top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value)))
-    measures = values.groupBy("column_name").agg(
-        F.sum(F.when(value.isNull(), count)).alias("null_count"),
-        F.count(value).alias("distinct_count"),
-        F.sum(F.when(F.trim(value) == "", count)).alias("blank_count"),
-        F.min(F.length(value)).alias("min_length"),
-        F.max(F.length(value)).alias("max_length"),
-        top["value"].alias("top_value"),
-        (-top["rarity"]).alias("top_count"),
-    )
-    is_text = F.col("column_name").isin([name for name, kind in df.dtypes if kind == "string"])
+    text = value if is_text else F.lit(None).cast("string")
+    top = F.min(F.when(text.isNotNull(), F.struct((-count).alias("rarity"), text.alias("text"))))
+    blanks = total(F.when(F.trim(text) == "", count)) if is_text else F.lit(None).cast("bigint")
     return (
-        with_every(measures, "column_name", df.columns)
-        .fillna(0, ["null_count", "distinct_count", "blank_count"])
-        .withColumns({name: F.when(is_text, F.col(name)) for name in measures.columns[3:]})
+        df.groupBy(F.col(name).alias("value"))
+        .count()
+        .agg(
+            F.lit(name).alias("column_name"),
+            total(F.when(value.isNull(), count)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            blanks.alias("blank_count"),
+            F.min(F.length(text)).alias("min_length"),
+            F.max(F.length(text)).alias("max_length"),
+            top["text"].alias("top_value"),
+            (-top["rarity"]).alias("top_count"),
+        )
     )
 
 
@@ -93,27 +96,22 @@ def standardization_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_impact(df: DataFrame, rewritten: Mapping[str, Column]) -> DataFrame:
-    """Compare each named column with its rewritten form."""
-    before, after, count = F.col("before"), F.col("after"), F.col("count")
-    # Most values come out unchanged, and those are not shuffled twice over.
-    variants = {
-        name: {"after": value, "before": F.nullif(F.col(name), value)}
-        for name, value in rewritten.items()
-    }
-    values = stack(df, "column_name", variants).where(after.isNotNull())
-    impact = (
-        values.groupBy("column_name", after, before)
-        .count()
-        .groupBy("column_name")
-        .agg(
-            F.sum(count).alias("non_null"),
-            F.sum(F.when(before.isNotNull(), count)).alias("changed"),
-            F.sum(F.when(before.isNotNull() & (after == ""), count)).alias("emptied"),
-            F.count("*").alias("distinct_before"),
-            F.count_distinct(after).alias("distinct_after"),
-        )
+    """Compare each named column with its rewritten form, which depends on that column alone."""
+    return union_all(_impact(df, name, after) for name, after in rewritten.items())
+
+
+def _impact(df: DataFrame, name: str, rewritten: Column) -> DataFrame:
+    before, after, count = F.col(name), F.col("after"), F.col("count")
+    # The rule runs once per distinct value, not once per row.
+    values = df.where(before.isNotNull()).groupBy(before).count().withColumn("after", rewritten)
+    return values.agg(
+        F.lit(name).alias("column_name"),
+        total(count).alias("non_null"),
+        total(F.when(before != after, count)).alias("changed"),
+        total(F.when((before != "") & (after == ""), count)).alias("emptied"),
+        F.count("*").alias("distinct_before"),
+        F.count_distinct(after).alias("distinct_after"),
     )
-    return with_every(impact, "column_name", list(rewritten)).fillna(0)
 
 
 def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:

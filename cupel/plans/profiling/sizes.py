@@ -1,12 +1,9 @@
 """How large tables are."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.sizes import payload_bytes, readable_size
+from cupel.functions.sizes import readable_size, row_bytes
 from cupel.operators.frames import total, union_all
 from cupel.sources.files import file_bytes, input_path, read_input
 
@@ -32,6 +29,6 @@ def table_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_payload(df: DataFrame) -> DataFrame:
     """One row: the number of rows, and the bytes of their values before any encoding."""
-    row_bytes = reduce(add, map(payload_bytes, df.schema))
-    measured = df.agg(F.count("*").alias("total_rows"), total(row_bytes).alias("payload_bytes"))
+    payload = total(row_bytes(df.schema))
+    measured = df.agg(F.count("*").alias("total_rows"), payload.alias("payload_bytes"))
     return measured.withColumn("payload_size", readable_size(F.col("payload_bytes")))

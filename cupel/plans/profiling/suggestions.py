@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions import conversion, text
-from cupel.operators.frames import literal_frame, merge_group, total
+from cupel.operators.frames import literal_frame, merge_group, spread_out, total
 from cupel.operators.spec import CleansingSpec
 from cupel.plans.profiling.sketches import distinct_sketch
 from cupel.sources.files import read_input
@@ -107,10 +107,11 @@ def to_spec(suggestions: list[Suggestion]) -> CleansingSpec:
 def _evidence(df: DataFrame) -> DataFrame:
     """Per column, how many values show each trait."""
     stored, value = F.col("stored"), F.col("value")
-    as_text = df.select(*(F.col(name).cast("string") for name in df.columns))
+    as_text = spread_out(df).select(*(F.col(name).cast("string") for name in df.columns))
     values = as_text.unpivot([], df.columns, "column_name", "stored").withColumn(
         "value", text.null_if_placeholder(F.trim(stored))
     )
+    starts_like_a_number = value < ":"
     traits = {
         "rows": F.lit(True),
         "present": value.isNotNull(),
@@ -118,7 +119,11 @@ def _evidence(df: DataFrame) -> DataFrame:
         "padded": stored != value,
         "odd_space": value.rlike(r"[\p{IsWhite_Space}&&[^ ]]|  "),
         "decomposed": ~text.is_ascii(value) & value.rlike(r"\p{M}"),
-        **{kind: text.matches(value, pattern) for kind, (pattern, _, _) in KINDS.items()},
+        **{
+            kind: (value.contains("@") if kind == "email" else starts_like_a_number)
+            & text.matches(value, pattern)
+            for kind, (pattern, _, _) in KINDS.items()
+        },
     }
     partial = values.groupBy("column_name", merge_group()).agg(
         *(F.count_if(holds).alias(trait) for trait, holds in traits.items()),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.text import null_if_empty, null_if_placeholder, single_spaced
+from cupel.operators.frames import spread_out
 from cupel.sources.files import read_input
 
 UNIT_WORDS = ("unit", "apartment", "apt", "flat", "suite", "ste", "room")
@@ -52,7 +53,8 @@ def split_addresses(df: DataFrame) -> DataFrame:
         .otherwise("partial")
     )
     return (
-        df.withColumn("tidy", tidy)
+        spread_out(df)
+        .withColumn("tidy", tidy)
         .withColumn("parts", split)
         .select(
             *df.columns,

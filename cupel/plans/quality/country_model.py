@@ -7,12 +7,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.text import is_known, null_if_empty, single_spaced
+from cupel.functions.text import is_known, single_spaced
 from cupel.functions.times import timestamp
-from cupel.operators.frames import share
+from cupel.operators.frames import share, spread_out
 from cupel.operators.skew import join_list
 from cupel.plans.customers import SILVER_COLUMNS
 from cupel.sources.files import read_input
+from cupel.sources.scratch import materialize
 from cupel.sources.warehouse import Warehouse
 
 MODEL_NAME = "country_fill"
@@ -36,7 +37,8 @@ def learned_country_fill(
     """
     silver = read_input(spark, data_dir, "prior_silver", SILVER_COLUMNS)
     known = read_input(spark, data_dir, "known_country").select("country", F.lit(True).alias("listed"))
-    rows = join_list(silver, known, ["country"])
+    listed = join_list(spread_out(silver), known, ["country"])
+    rows = materialize(with_clues(listed).select("customer_id", "country", "listed", "created_at", "clues"))
     is_labelled = F.col("listed").isNotNull()
     is_training = is_labelled & (F.col("created_at") < timestamp(train_before))
     training, others = rows.where(is_training), rows.where(~is_training)
@@ -53,13 +55,13 @@ def learned_country_fill(
 
 
 def train_country_model(labelled: DataFrame) -> PipelineModel:
-    """Naive Bayes on clues from city, phone, email and address: counting, with no iteration."""
+    """Naive Bayes of `country` on `clues`, which takes counting and no iteration."""
     stages = [
         StringIndexer(inputCol="country", outputCol="label", stringOrderType="alphabetAsc"),
         CountVectorizer(inputCol="clues", outputCol="features", vocabSize=MAX_CLUES),
         NaiveBayes(smoothing=SMOOTHING),
     ]
-    return Pipeline(stages=stages).fit(labelled.select("country", _clues().alias("clues")))
+    return Pipeline(stages=stages).fit(labelled.select("country", "clues"))
 
 
 def load_country_model(store: Warehouse) -> PipelineModel:
@@ -67,35 +69,33 @@ def load_country_model(store: Warehouse) -> PipelineModel:
     return PipelineModel.load(store.latest_model(MODEL_NAME)[0])
 
 
-def predict_countries(model: PipelineModel | None, silver: DataFrame) -> DataFrame:
-    """Add `predicted_country` and `confidence`, both null without a model. Needs no shuffle."""
+def predict_countries(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """Add `predicted_country` and `confidence` to rows with `clues`; null without a model."""
     if model is None:
         nothing = F.lit(None)
-        return silver.withColumns(
+        return rows.withColumns(
             {"predicted_country": nothing.cast("string"), "confidence": nothing.cast("double")}
         )
     indexer, vectorizer, classifier = model.stages
-    scored = classifier.transform(vectorizer.transform(silver.withColumn("clues", _clues())))
+    scored = classifier.transform(vectorizer.transform(rows))
     return scored.select(
-        *silver.columns,
+        *rows.columns,
         F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).alias("predicted_country"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
 
 
-def _clues() -> Column:
+def with_clues(silver: DataFrame) -> DataFrame:
+    """Add `clues`: what city, phone, email and address tell, as an array of labelled texts."""
+
     def known(name: str) -> Column:
         return F.when(is_known(F.col(name)), F.lower(F.col(name)))
 
-    def part(value: Column, pattern: str) -> Column:
-        return null_if_empty(F.regexp_extract(value, pattern, 1))
-
-    clues = {
-        "any": F.lit(""),
+    found = {
         "city": single_spaced(known("city")),
-        "dial code": part(known("phone"), r"\A(?:\+|00)([1-9][0-9]{2})"),
-        "dial zone": part(known("phone"), r"\A(?:\+|00)([1-9][0-9])"),
-        "mail domain": part(known("email"), r"@([^@\s]++)\s*+\z"),
-        "street kind": part(known("address"), r"(?<!\p{L})(\p{L}++)\h*+(?:[,\n]|\z)"),
+        "dial code": F.regexp_extract("phone", r"\A(?:\+|00)([1-9][0-9]{2})", 1),
+        "mail domain": F.when(F.col("email").contains("@"), F.substring_index("email", "@", -1)),
+        "street kind": F.substring_index(F.trim(F.substring_index(known("address"), ",", 1)), " ", -1),
     }
-    return F.array_compact(F.array(*(F.concat(F.lit(f"{k}:"), v) for k, v in clues.items())))
+    clues = [F.concat(F.lit(f"{label}:"), F.coalesce(clue, F.lit(""))) for label, clue in found.items()]
+    return silver.withColumn("clues", F.array(*clues))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions import text
 from cupel.functions.times import timestamp
+from cupel.operators.frames import spread_out
 from cupel.plans.customers import cleaned, is_eligible
 from cupel.schemas import BUSINESS_COLUMNS
 from cupel.sources.files import read_input
@@ -72,7 +73,7 @@ def score_junk(raw: DataFrame, rare_pairs: set[str]) -> DataFrame:
 
     The signs are combined as independent evidence. Rows from 0.5 on are worth holding back.
     """
-    plain = raw.withColumns({f"plain_{name}": _plain(name) for name in _NAMES})
+    plain = spread_out(raw).withColumns({f"plain_{name}": _plain(name) for name in _NAMES})
     signs = {name: F.coalesce(shown, F.lit(False)) for name, shown in _signs(rare_pairs).items()}
     doubts = (F.when(F.col(name), 1 - weight).otherwise(1.0) for name, weight in WEIGHTS.items())
     return plain.withColumns(signs).select(
@@ -84,7 +85,7 @@ def score_junk(raw: DataFrame, rare_pairs: set[str]) -> DataFrame:
 
 
 def _plain(name: str) -> Column:
-    return F.lower(F.btrim(name, F.lit(" \t\r\n ")))
+    return F.lower(F.trim(F.replace(F.replace(name, F.lit("\t")), F.lit("\N{NO-BREAK SPACE}"))))
 
 
 def _signs(rare_pairs: set[str]) -> dict[str, Column]:
@@ -93,25 +94,30 @@ def _signs(rare_pairs: set[str]) -> dict[str, Column]:
     def in_a_name(test: Callable[[Column], Column]) -> Column:
         return test(first) | test(last)
 
+    def a_name_is(pattern: str) -> Column:
+        return in_a_name(lambda name: text.matches(name, pattern))
+
     def is_placeholder(name: Column) -> Column:
         return name.isin("", *text.PLACEHOLDERS)
 
-    # Four keys in a row also occur in real names such as Liberty, so the run must be most of it.
-    runs = [keys[at : at + 4] for row in KEYBOARD_ROWS for keys in (row, row[::-1]) for at in range(len(row) - 3)]
-    keyboard_run = f"(?:{'|'.join(runs)})[a-z]*+"
-    created_at = F.col("created_at")
+    # Four keys in a row also occur inside real names such as Liberty, so only the start counts.
+    rows = [*KEYBOARD_ROWS, *(row[::-1] for row in KEYBOARD_ROWS)]
+    runs = [row[start : start + 4] for row in rows for start in range(len(row) - 3)]
+    mailbox, created_at = F.substring_index(cleaned("email"), "@", 1), F.col("created_at")
     return {
-        "test_word": in_a_name(lambda name: F.rtrim(name, F.lit("0123456789 ")).isin(*TEST_WORDS)),
-        "keyboard_run": in_a_name(lambda name: text.matches(name, keyboard_run)),
-        "repeated_character": in_a_name(lambda name: name.rlike(r"\A(.)\1{2,}+\z|(\p{L})\2{4}")),
+        "test_word": a_name_is(f"(?:{'|'.join(TEST_WORDS)}) ?[0-9]*+"),
+        "keyboard_run": in_a_name(lambda name: F.substring(name, 1, 4).isin(runs)),
+        "repeated_character": a_name_is(r"(.)\1{2,}+"),
         "no_letters": in_a_name(lambda name: ~is_placeholder(name) & ~name.rlike(r"\p{L}")),
-        "unusual_spelling": in_a_name(lambda name: _mostly_rare(name, rare_pairs)),
+        "unusual_spelling": in_a_name(
+            lambda name: ~is_placeholder(name) & _mostly_rare(name, rare_pairs)
+        ),
         "overlong_name": in_a_name(lambda name: F.length(name) > MAX_NAME_LENGTH),
         "digits_in_name": in_a_name(lambda name: name.rlike("[0-9]")),
         "same_names": (first == last) & ~is_placeholder(first),
         "placeholder_name": in_a_name(lambda name: name.isin(*text.PLACEHOLDERS)),
-        "placeholder_email": cleaned("email").rlike(rf"\A(?:{'|'.join(NO_MAIL_WORDS)})[0-9]*+@"),
-        "placeholder_phone": text.matches(cleaned("phone"), r"\+?(?:([0-9])\1*+|0?1234567(?:8(?:90?)?)?)"),
+        "placeholder_email": mailbox.isin(*NO_MAIL_WORDS),
+        "placeholder_phone": text.matches(F.col("phone"), r"\D*+(?:(\d)(?:\D|\1)*+|0?12345678?9?0?)"),
         "sentinel_time": (created_at <= timestamp("1970-01-01")) | (created_at >= timestamp("2099-01-01")),
     }
 

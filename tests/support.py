@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cupel.schemas import CUSTOMER_FEED, LOAD_BATCH, RAW_CUSTOMER
+from cupel.sources.table import Table
 
 SCHEMAS = {
     "raw_customer": RAW_CUSTOMER,
@@ -50,20 +51,16 @@ def at(text: str | None) -> datetime | None:
     return text and datetime.fromisoformat(text)
 
 
-def arrow_table(records: Iterable[Record | Sequence], schema: StructType | str) -> pa.Table:
+def arrow_table(records: Iterable[Record | Sequence], schema: str) -> pa.Table:
     """Rows given as dictionaries, in which absent columns are null, or as tuples."""
-    if isinstance(schema, str):
-        schema = SCHEMAS.get(schema, schema)
-    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    fields = to_arrow_schema(_schema(schema))
     named = [r if isinstance(r, Mapping) else dict(zip(fields.names, r)) for r in records]
     return pa.Table.from_pylist(named, fields)
 
 
-def frame(
-    spark: SparkSession, records: Iterable[Record | Sequence], schema: StructType | str
-) -> DataFrame:
+def frame(spark: SparkSession, records: Iterable[Record | Sequence], schema: str) -> DataFrame:
     """A DataFrame of the rows; `schema` may also be the name of an input table."""
-    return spark.createDataFrame(arrow_table(records, schema))
+    return spark.createDataFrame(arrow_table(records, schema), _schema(schema))
 
 
 def write_tables(folder: Path, **tables: Iterable[Record | Sequence]) -> str:
@@ -111,10 +108,31 @@ def assert_binomial(count: int, trials: int, chance: float) -> None:
     assert abs(count - trials * chance) <= 5 * math.sqrt(trials * chance * (1 - chance)) + 1
 
 
+class Stopped(Exception):
+    """Stands for whatever stops a run."""
+
+
+def stop_at_publish(monkeypatch, after: int = 0) -> None:
+    """Let `after` versions of any tables be published, and stop the run at the next."""
+    publish, allowed = Table.publish, iter(range(after))
+
+    def publish_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise Stopped
+        return publish(*arguments)
+
+    monkeypatch.setattr(Table, "publish", publish_or_stop)
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _schema(name_or_ddl: str) -> StructType:
+    schema = SCHEMAS.get(name_or_ddl, name_or_ddl)
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 
