@@ -119,7 +119,9 @@ def _add_database_commands(command: Callable[..., argparse.ArgumentParser]) -> N
         parser.add_argument("--target", default=target, help="default: %(default)s")
         parser.add_argument("--split-column", default=DEFAULT_SPLIT.column)
         parser.add_argument("--parts", type=int, default=DEFAULT_SPLIT.parts, help="parallel reads")
-        parser.add_argument("--cuts", type=int, nargs="+", default=(), help="instead of even ranges")
+        parser.add_argument(
+            "--cuts", type=int, nargs="+", default=(), help="instead of even ranges"
+        )
     _add_warehouse(extract)
     refresh.add_argument("--warehouse", help="a folder in which to keep the record of the run")
     refresh.add_argument("--spec", help="a JSON description; default: the customer rules")
@@ -204,7 +206,8 @@ def _fill(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _generate_and_cleanse(spark: SparkSession, args: Arguments) -> DataFrame:
     """Generate a given number of raw customers, cleanse them into silver, and count both."""
-    return generate.generate_and_cleanse(Warehouse(spark, args.warehouse), args.rows, seed=args.seed)
+    store = Warehouse(spark, args.warehouse)
+    return generate.generate_and_cleanse(store, args.rows, seed=args.seed)
 
 
 def _add_table_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
@@ -212,8 +215,8 @@ def _add_table_commands(command: Callable[..., argparse.ArgumentParser]) -> None
     for parser in (cleanse, propose):
         parser.add_argument("--source", required=True, help="a Parquet file or folder")
     cleanse.add_argument("--spec", help="a JSON description; default: the customer rules")
-    upkeep = [command("export", _export), command("compact", _compact), command("superseded", _superseded)]
-    for parser in (cleanse, *upkeep):
+    upkeep = {"export": _export, "compact": _compact, "superseded": _superseded}
+    for parser in (cleanse, *(command(name, run) for name, run in upkeep.items())):
         _add_warehouse(parser)
         parser.add_argument("--table", default=SILVER_TABLE, help="default: %(default)s")
     _add_warehouse(command("runs", _runs))

@@ -16,10 +16,12 @@ HOUR_AND_MINUTE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 CLOCK = rf"{HOUR_AND_MINUTE}:[0-5][0-9](?:\.[0-9]{{1,6}})?"
 OFFSET = "[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
 LOCAL_TIME = f"{DATE}(?:[ T]{CLOCK})?"
-ISO_TIME = f"{DATE}(?:[ T]{CLOCK}(?:Z|{OFFSET})?)?"
-DOTTED_TIME = rf"[0-9]{{2}}\.[0-9]{{2}}\.[0-9]{{4}}(?: {HOUR_AND_MINUTE})?"
-EPOCH_SECONDS = "[0-9]{9,10}"
-EPOCH_MILLIS = "[0-9]{12,13}"
+TIME_FORMS = {
+    "iso": f"{DATE}(?:[ T]{CLOCK}(?:Z|{OFFSET})?)?",
+    "dotted": rf"[0-9]{{2}}\.[0-9]{{2}}\.[0-9]{{4}}(?: {HOUR_AND_MINUTE})?",
+    "epoch_s": "[0-9]{9,10}",
+    "epoch_ms": "[0-9]{12,13}",
+}
 
 
 def does_not_convert(value: Column, data_type: str) -> Column:
@@ -29,7 +31,8 @@ def does_not_convert(value: Column, data_type: str) -> Column:
 
 def conversion_error(value: Column, data_type: str, label: str = "value") -> Column:
     """Fail the query, naming the value that does not convert."""
-    return F.raise_error(F.concat(F.lit(f"{label} does not fit {data_type}: "), value.cast("string")))
+    complaint = F.lit(f"{label} does not fit {data_type}: ")
+    return F.raise_error(F.concat(complaint, value.cast("string")))
 
 
 def as_type(value: Column, data_type: str, label: str = "value") -> Column:
@@ -49,13 +52,8 @@ def parse_local_time(text: Column, form: str = LOCAL_TIME) -> Column:
 
 
 def time_form(text: Column) -> Column:
-    """Which written form the text has, real date or not: see `parse_time`. Null for none."""
-    return (
-        F.when(matches(text, ISO_TIME), "iso")
-        .when(matches(text, DOTTED_TIME), "dotted")
-        .when(matches(text, EPOCH_SECONDS), "epoch_s")
-        .when(matches(text, EPOCH_MILLIS), "epoch_ms")
-    )
+    """Which of the `TIME_FORMS` the text has, real date or not; null for none."""
+    return F.coalesce(*(F.when(matches(text, form), name) for name, form in TIME_FORMS.items()))
 
 
 def parse_time(text: Column, form: Column) -> Column:

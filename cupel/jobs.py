@@ -14,7 +14,7 @@ from cupel.plans.ingest import batches, exports, schema, staging
 from cupel.plans.privacy import copies, erasure
 from cupel.plans.profiling import columns, keys, sizes, sketches, suggestions
 from cupel.plans.quality import addresses, contacts, country_model, junk, places
-from cupel.plans.silver import incremental, losses, other_tables, refresh, steps
+from cupel.plans.silver import checks, incremental, losses, other_tables, refresh, steps
 from cupel.plans.synthetic import columns as generated_columns
 from cupel.plans.synthetic import generate, inject, lookalike
 from cupel.plans.versions import golden, history, raw_rows
@@ -23,7 +23,7 @@ from cupel.streaming import edits, layers, monitoring
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(refresh, incremental, losses, other_tables, steps),
+    *(refresh, incremental, losses, checks, other_tables, steps),
     *(schema, batches, exports, staging),
     *(generate, inject, lookalike, generated_columns),
     *(raw_rows, golden, history),

@@ -9,6 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.operators.frames import both_ways
 from cupel.session import parallelism
 
 MAX_DISTANCE = 2
@@ -32,14 +33,7 @@ def nearest_texts(texts: DataFrame) -> DataFrame:
         texts.where(length > MAX_BLURRED_LENGTH - MAX_DISTANCE),
         LONG_TEXT_SEGMENTS,
     ).where(F.col("id") != F.col("match_id"))
-    return best_match(among_short.unionByName(both_ways(pairs)))
-
-
-def both_ways(matches: DataFrame) -> DataFrame:
-    """Each match, and the same match as its other end sees it."""
-    ends = [("id", "match_id"), ("match_id", "id")]
-    directed = (F.struct(F.col(a).alias("id"), F.col(b).alias("match_id")) for a, b in ends)
-    return matches.select(F.inline(F.array(*directed)), "distance")
+    return best_match(among_short.unionByName(both_ways(pairs, "id", "match_id")))
 
 
 def best_match(matches: DataFrame) -> DataFrame:
@@ -105,24 +99,23 @@ def _matches_by_blurring(texts: DataFrame) -> DataFrame:
     are within d edits exactly if blurring d places of each can give the same pattern. All texts
     of a pattern thus match each other, and each needs only the smallest other id among them.
     """
+    # A pattern is what remains of a text without its open characters, and the two gaps of that
+    # remainder in which the open places lie. A deleted character fixes a gap; the rest is free.
     first, second = F.col("first"), F.col("second")
-    remainder = _without(_without(F.col("text"), second), first)
-    anywhere = F.sequence(F.lit(_NO_GAP), F.length("remainder"))
+    any_gap = F.sequence(F.lit(_NO_GAP), F.length("remainder"))
+    first_gaps = F.when(first > 0, F.array(first - 1)).otherwise(any_gap)
+    second_gap = F.when(first > 0, second - 2).otherwise(second - 1)
+    second_gaps = F.when(second > 0, F.array(second_gap)).otherwise(any_gap)
     one, other = F.col("one"), F.col("other")
     patterns = (
         _shared_deletions(texts)
         .hint("merge")
         .join(texts, "id")
-        .withColumn("remainder", remainder)
-        .withColumn("one", F.explode(F.when(first > 0, F.array(first - 1)).otherwise(anywhere)))
-        .withColumn(
-            "other",
-            F.explode(F.when(second > 0, F.array(second - 1 - (first > 0).cast("int"))).otherwise(anywhere)),
-        )
+        .withColumn("remainder", _without(_without(F.col("text"), second), first))
+        .withColumn("one", F.explode(first_gaps))
+        .withColumn("other", F.explode(second_gaps))
         .where((second > 0) | (one <= other))
-        .select(
-            "id", "block", "remainder", F.least(one, other).alias("low"), F.greatest(one, other).alias("high")
-        )
+        .withColumns({"low": F.least(one, other), "high": F.greatest(one, other)})
     )
     own, smallest = F.col("id"), F.col("smallest")
     same_pattern = Window.partitionBy("block", "remainder", "low", "high")
@@ -145,19 +138,15 @@ def _shared_deletions(texts: DataFrame) -> DataFrame:
     lead nowhere, and are ruled out here on narrow rows. How many texts can leave the same
     remainder depends on the alphabet, not on the size of the block.
     """
+    text, first, second = F.col("text"), F.col("first"), F.col("second")
     same_remainder = Window.partitionBy("signature")
     return (
         texts.repartition(parallelism(texts.sparkSession), "id")
         .withColumn("block", F.xxhash64("block"))
-        .withColumn("second", F.explode(F.sequence(F.lit(0), F.length("text"))))
-        .withColumn("text", _without(F.col("text"), F.col("second")))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(F.col("second") - 1, F.lit(0)))))
-        .select(
-            F.xxhash64("block", _without(F.col("text"), F.col("first"))).alias("signature"),
-            "id",
-            "first",
-            "second",
-        )
+        .withColumn("second", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .withColumn("text", _without(text, second))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(second - 1, F.lit(0)))))
+        .select(F.xxhash64("block", _without(text, first)).alias("signature"), "id", first, second)
         .withColumn("shared", F.min("id").over(same_remainder) != F.max("id").over(same_remainder))
         .where("shared")
         .select("id", "first", "second")

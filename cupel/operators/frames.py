@@ -4,8 +4,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # The number of partial results that the last task of a two-level merge has to combine.
@@ -26,15 +28,10 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
-    """A few rows of settings or measures, built in the JVM without starting Python workers."""
+    """A few rows of settings or measures. Going through Arrow spares starting Python workers."""
     fields = StructType.fromDDL(schema)
-    if not rows:
-        return empty_frame(spark, fields)
-    structs = [
-        F.struct(*(F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields, strict=True)))
-        for row in rows
-    ]
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
 
 
 def stack(
@@ -48,6 +45,13 @@ def stack(
     return df.select(F.inline(F.array(*structs)))
 
 
+def both_ways(df: DataFrame, one: str, other: str) -> DataFrame:
+    """Each row twice: as it is, and with the two named columns exchanged."""
+    exchanged = F.struct(F.col(other).alias(one), F.col(one).alias(other))
+    rest = [name for name in df.columns if name not in (one, other)]
+    return df.select(F.inline(F.array(F.struct(one, other), exchanged)), *rest)
+
+
 def spread_out(df: DataFrame) -> DataFrame:
     """Deal a small input out over all cores, ahead of work that is costly per row.
 

@@ -8,7 +8,7 @@ when they are small and splits when one node is hot.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.frames import union_all
+from cupel.operators.frames import both_ways, union_all
 from cupel.sources.scratch import materialize
 
 # A pass multiplies the distance that a walk has covered by one more than this.
@@ -40,12 +40,14 @@ def follow_links(links: DataFrame) -> DataFrame:
         if not newly_arrived or not left:
             break
     return union_all([*arrived[:-1], moved]).select(
-        "node", F.when(ended, F.col("target")).alias("end"), F.when(ended, F.col("hops")).alias("hops")
+        "node",
+        F.when(ended, F.col("target")).alias("end"),
+        F.when(ended, F.col("hops")).alias("hops"),
     )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Group the nodes that `edges`, two bigint columns, connect directly or through others.
+    """Group the nodes that `edges`, two columns of ids, connect directly or through others.
 
     Returns each `node` that has an edge, with its `component`: the id of one node of its group.
 
@@ -82,11 +84,10 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 def _moves(edges: DataFrame) -> DataFrame:
     """Where each node goes in this pass."""
     node, neighbour = F.col("node"), F.col("neighbour")
-    ends = [("low", "high"), ("high", "low")]
-    both_ways = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ends))
+    neighbours = both_ways(edges.toDF("node", "neighbour"), "node", "neighbour")
     better = F.when(F.xxhash64(neighbour) < F.xxhash64(node), neighbour).otherwise(node)
     best = F.min_by(better, F.xxhash64(better)).alias("to")
-    moves = steps = materialize(edges.select(F.inline(both_ways)).groupBy(node).agg(best))
+    moves = steps = materialize(neighbours.groupBy(node).agg(best))
     for _ in range(JUMPS_PER_PASS - 1):
         moves = _moved(moves, "to", steps)
     return materialize(moves)

@@ -31,7 +31,7 @@ _CHUNK_ROWS = 1000
 
 
 def similar_pairs(rows: DataFrame, threshold: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Pairs of `id`, a bigint, whose `text` has a trigram Jaccard similarity of `threshold` or more.
+    """Pairs of bigint `id`s whose `text`s have a trigram Jaccard similarity from `threshold` on.
 
     Returns `left_id` below `right_id`, and the exact `similarity`. Equal texts are hashed and
     compared once, and are always reported.
@@ -83,7 +83,8 @@ def _candidates(texts: DataFrame, threshold: float, seed: int) -> DataFrame:
     shared = materialize(sized.where(F.col("size") > 1))
     a, b = (shared.withColumnRenamed("text_id", f"{side}_text_id") for side in "ab")
     met = _tiled_join(a, b, "bucket", "size", "b_text_id")
-    return met.where(F.col("a_text_id") < F.col("b_text_id")).select("a_text_id", "b_text_id").distinct()
+    pairs = met.select("a_text_id", "b_text_id")
+    return pairs.where(F.col("a_text_id") < F.col("b_text_id")).distinct()
 
 
 def _measured(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -133,6 +134,7 @@ def _band_hasher(
                     for factor, weight in zip(factors, weights, strict=True)
                 ]
                 text_ids = np.tile(chunk["text_id"].to_numpy(), bands)
-                yield pa.record_batch({"bucket": np.concatenate(buckets).view(np.int64), "text_id": text_ids})
+                keys = np.concatenate(buckets).view(np.int64)
+                yield pa.record_batch({"bucket": keys, "text_id": text_ids})
 
     return hash_bands

@@ -20,7 +20,7 @@ from cupel.session import parallelism
 SLICE = "_slice"
 
 _COPIES = "_copies"
-_COPIES_PER_CHUNK = 4096
+_CHUNK_ROWS = 4096
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -175,8 +175,10 @@ class Slices:
         for height in reversed(range(len(self.cuts).bit_length())):
             level = json.dumps(self.cuts[2**height - 1 :: 2 ** (height + 1)])
             cut = F.get(F.from_json(F.lit(level), cuts_type, _EXACT_JSON), node)
-            searching = searching.withColumn(SLICE, F.when(cut <= position, 1).otherwise(0) + node * 2)
-        return searching.select(*df.columns, F.when(position.isNull(), -1).otherwise(node).alias(SLICE))
+            is_past = F.when(cut <= position, 1).otherwise(0)
+            searching = searching.withColumn(SLICE, node * 2 + is_past)
+        number = F.when(position.isNull(), -1).otherwise(node)
+        return searching.select(*df.columns, number.alias(SLICE))
 
     def _carries(self, df: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         keys = self.hot.keys
@@ -186,6 +188,8 @@ class Slices:
             .groupBy(*keys, SLICE)
             .agg(*(m.summary(position).alias(f"_summary_{n}") for n, m in measures.items()))
         )
+        # The second term is always true. It keeps Spark from warning of an unpartitioned window
+        # when there are no keys, although that window has only one row per slice.
         across = Window.partitionBy(*keys, F.col(SLICE) >= 0).orderBy(SLICE)
         return summaries.select(
             *(F.col(name).alias(f"_of_{name}") for name in (*keys, SLICE)),
@@ -228,17 +232,17 @@ def unfold_range(df: DataFrame, first: Column, last: Column, into: str) -> DataF
     Long ranges are cut into chunks that are dealt out over the cluster before they are unfolded.
     """
 
-    def starts(low: Column, high: Column, step: int) -> Column:
-        return F.explode(F.sequence(low, high, F.lit(step).cast("bigint")))
+    def steps(start: Column, end: Column, step: int) -> Column:
+        return F.explode(F.sequence(start, F.least(end, last), F.lit(step).cast("bigint")))
 
-    block, chunk = F.col("_block"), F.col("_chunk")
-    block_length = _COPIES_PER_CHUNK**2
+    # Blocks keep the array of chunks short, as chunks do the array of numbers.
+    block, chunk, block_rows = F.col("_block"), F.col("_chunk"), _CHUNK_ROWS**2
     return (
         df.where(first <= last)
-        .withColumn("_block", starts(first, last, block_length))
-        .withColumn("_chunk", starts(block, F.least(last, block + block_length - 1), _COPIES_PER_CHUNK))
+        .withColumn("_block", steps(first, last, block_rows))
+        .withColumn("_chunk", steps(block, block + block_rows - 1, _CHUNK_ROWS))
         .repartition(parallelism(df.sparkSession), chunk)
-        .withColumn(into, starts(chunk, F.least(last, chunk + _COPIES_PER_CHUNK - 1), 1))
+        .withColumn(into, steps(chunk, chunk + _CHUNK_ROWS - 1, 1))
         .drop("_block", "_chunk")
     )
 

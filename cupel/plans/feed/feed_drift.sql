@@ -41,4 +41,6 @@ distances AS (
     GROUP BY week_start, column_name
 )
 SELECT week_start, column_name, records, feed_null_share, raw_null_share, distance
-FROM weeks LEFT JOIN baseline USING (column_name) LEFT JOIN distances USING (week_start, column_name)
+FROM weeks
+LEFT JOIN baseline USING (column_name)
+LEFT JOIN distances USING (week_start, column_name)

@@ -47,7 +47,13 @@ def check_loads(
     report = (
         announced.join(loaded, "batch_id", "full")
         .fillna(0, ["loaded_rows"])
-        .select("batch_id", "target_rows", "loaded_rows", difference.alias("difference"), status.alias("status"))
+        .select(
+            "batch_id",
+            "target_rows",
+            "loaded_rows",
+            difference.alias("difference"),
+            status.alias("status"),
+        )
     )
     if strict:
         missed = report.where(F.col("status").isin("over", "short"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cupel.functions.text import UNKNOWN
 from cupel.functions.times import seconds_between, week_start
 from cupel.operators.frames import share, stack, total
-from cupel.operators.skew import HotKeys
+from cupel.operators.skew import join_list
 from cupel.operators.slices import Slices, group_sum, running_sum
 from cupel.schemas import CONTACT_COLUMNS
 from cupel.sources.files import read_input
@@ -26,49 +26,63 @@ def weekly_drift(feed: DataFrame, baseline: DataFrame) -> DataFrame:
     """One row per week and contact column.
 
     For places, `distance` is the total variation distance between the two mixes: 0 if they are
-    the same and 1 if they have nothing in common. That is 1 less the overlap of their shares, for
-    which only the values on both sides matter.
+    the same and 1 if they have nothing in common. Each input is read once, into counts per place.
     """
-    flags = [F.col(name).isNull().alias(f"no_{name}") for name in CONTACT_COLUMNS]
-    places = [F.lower(F.trim(name)).alias(name) for name in PLACE_COLUMNS]
-    null_counts = [F.count_if(f"no_{name}").alias(name) for name in CONTACT_COLUMNS]
+    traits = [F.col(name).isNull().alias(f"no_{name}") for name in CONTACT_COLUMNS]
+    traits += [F.lower(F.trim(name)).alias(name) for name in PLACE_COLUMNS]
     week = week_start(F.col("arrived_at")).alias("week_start")
-    records = feed.select("record_id", week, *flags, *places).distinct()
-    usual = baseline.select(*flags, *places)
-    weeks = records.groupBy("week_start").agg(F.count("*").alias("records"), *null_counts)
-    usual_counts = usual.agg(F.count("*").alias("rows"), *null_counts).first()
-    usual_rows = F.lit(usual_counts["rows"])
+    weekly = _counts_by_place(feed.select("record_id", week, *traits).distinct(), "week_start")
+    usual = _counts_by_place(baseline.select(*traits))
+
+    sums = [total(name).alias(name) for name in usual.columns if name not in PLACE_COLUMNS]
+    weeks, overall = weekly.groupBy("week_start").agg(*sums), usual.agg(*sums).first()
+    null_shares = {
+        name: {
+            "week_start": F.col("week_start"),
+            "records": F.col("records"),
+            "feed_null_share": share(f"no_{name}", "records"),
+            "raw_null_share": share(F.lit(overall[f"no_{name}"]), F.lit(overall["records"])),
+        }
+        for name in CONTACT_COLUMNS
+    }
+    distances = _place_distances(weekly, weeks, usual, overall["records"])
+    report = stack(weeks, "column_name", null_shares)
+    return report.join(distances, ["week_start", "column_name"], "left")
+
+
+def _counts_by_place(rows: DataFrame, *keys: str) -> DataFrame:
+    nulls = (F.count_if(f"no_{name}").alias(f"no_{name}") for name in CONTACT_COLUMNS)
+    counts = rows.groupBy(*keys, *PLACE_COLUMNS).agg(F.count("*").alias("records"), *nulls)
+    return materialize(counts)
 
-    def place_counts(df: DataFrame, *by: str) -> DataFrame:
-        values = df.unpivot(list(by), list(PLACE_COLUMNS), "column_name", "value")
-        return values.groupBy(*by, "column_name", "value").count()
 
-    def exact(count: Column | str) -> Column:
-        return F.coalesce(count, F.lit(0)).cast("decimal(18,0)")
+def _place_distances(
+    weekly: DataFrame, weeks: DataFrame, usual: DataFrame, usual_rows: int
+) -> DataFrame:
+    """The distance is 1 less the overlap of the shares, to which only common values add."""
 
-    usual_places = place_counts(usual).toDF("usual_column", "usual_value", "usual_count")
-    same_place = [F.col("column_name") == F.col("usual_column"), F.col("value").eqNullSafe(F.col("usual_value"))]
+    def per_value(counts: DataFrame, *keys: str) -> DataFrame:
+        values = counts.unpivot([*keys, "records"], list(PLACE_COLUMNS), "column_name", "value")
+        return values.groupBy(*keys, "column_name", "value").agg(F.sum("records").alias("count"))
+
+    def product(a: str, b: Column | int) -> Column:
+        return F.coalesce(a, F.lit(0)).cast("decimal(18,0)") * F.lit(b).cast("decimal(18,0)")
+
+    usual_values = per_value(usual).toDF("usual_column", "usual_value", "usual_count")
+    same_column = F.col("column_name") == F.col("usual_column")
+    same_value = F.col("value").eqNullSafe(F.col("usual_value"))
     # Shares are compared over their common denominator, so the sum does not depend on its order.
-    common = F.least(exact("count") * exact(usual_rows), exact("usual_count") * exact("records"))
-    whole = exact("records") * exact(usual_rows)
-    distances = (
-        place_counts(records, "week_start")
-        .join(usual_places, same_place, "left")
+    common = F.least(product("count", usual_rows), product("usual_count", F.col("records")))
+    whole = product("records", usual_rows)
+    return (
+        per_value(weekly, "week_start")
+        .join(usual_values, same_column & same_value, "left")
+        # One row per calendar week.
         .join(F.broadcast(weeks.select("week_start", "records")), "week_start")
         .groupBy("week_start", "column_name", "records")
         .agg(share((whole - F.sum(common)).cast("double"), whole.cast("double")).alias("distance"))
         .drop("records")
     )
-    null_shares = {
-        name: {
-            "week_start": F.col("week_start"),
-            "records": F.col("records"),
-            "feed_null_share": share(name, "records"),
-            "raw_null_share": share(F.lit(usual_counts[name]), usual_rows),
-        }
-        for name in CONTACT_COLUMNS
-    }
-    return stack(weeks, "column_name", null_shares).join(distances, ["week_start", "column_name"], "left")
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +99,9 @@ def delays_by_sender(feed: DataFrame, batches: DataFrame) -> DataFrame:
     """
     delay, count = F.col("delay"), F.col("count")
     dated = feed.where(F.col("created_at").isNotNull())
-    records = dated.select(
-        "record_id", "batch_id", seconds_between(F.col("created_at"), F.col("arrived_at")).alias("delay")
-    ).distinct()
-    sent = HotKeys.find(dated, ["batch_id"]).join(records, batches.select("batch_id", "source_system"))
+    seconds = seconds_between(F.col("created_at"), F.col("arrived_at"))
+    records = dated.select("record_id", "batch_id", seconds.alias("delay")).distinct()
+    sent = join_list(records, batches.select("batch_id", "source_system"), ["batch_id"])
     sender = F.coalesce("source_system", F.lit(UNKNOWN)).alias("source_system")
     counts = materialize(sent.groupBy(sender, delay).count())
     ranked = Slices.fit(counts, ["source_system"], [delay]).measure(

@@ -68,7 +68,9 @@ def recover_keys(raw: DataFrame) -> DataFrame:
         .otherwise("none")
     )
     recovered_id = F.coalesce(by_email, by_phone)
-    return matched.select(*rows.columns, recovered_id.alias("recovered_id"), matched_by.alias("matched_by"))
+    return matched.select(
+        *rows.columns, recovered_id.alias("recovered_id"), matched_by.alias("matched_by")
+    )
 
 
 def identity_clusters(
@@ -87,7 +89,7 @@ def cluster_customers(raw: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFra
     )
     # Linking each holder to the smallest one connects them all, without forming their pairs.
     links = join_list(_held_values(raw), linking, _VALUE, "inner")
-    linked = connected_components(links.select(F.col("customer_id").cast("bigint"), F.col("smallest_id").cast("bigint")))
+    linked = connected_components(links.select("customer_id", "smallest_id"))
     clusters = linked.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.text import UNKNOWN, is_known
-from cupel.operators.edit_distance import best_match, both_ways, nearest_texts
+from cupel.operators.edit_distance import best_match, nearest_texts
+from cupel.operators.frames import both_ways
 from cupel.operators.similarity import similar_pairs
-from cupel.operators.skew import join_lookup
+from cupel.operators.skew import join_list
 from cupel.sources.files import read_input
 from cupel.sources.scratch import materialize
 
@@ -28,17 +29,21 @@ def nearest_names(silver: DataFrame) -> DataFrame:
     stands for them all in the search for similar names.
     """
     city, name, unknown = F.col("block"), F.col("text"), UNKNOWN.lower()
-    named = silver.select(
-        F.lower("city").alias("block"), F.lower("full_name").alias("text"), F.col("customer_id").alias("id")
-    ).where(~city.isin("", unknown) & ~name.contains(unknown) & (F.length(name) >= MIN_NAME_LENGTH))
-    names = materialize(named.groupBy(city, name).agg(F.min("id").alias("id"), F.count("*").alias("bearers")))
+    lowered = silver.select(F.lower("city"), F.lower("full_name"), "customer_id")
+    named = lowered.toDF("block", "text", "id").where(
+        ~city.isin("", unknown) & ~name.contains(unknown) & (F.length(name) >= MIN_NAME_LENGTH)
+    )
+    names = materialize(
+        named.groupBy(city, name).agg(F.min("id").alias("id"), F.count("*").alias("bearers"))
+    )
     repeated = names.where(F.col("bearers") > 1).select(city, name, F.col("id").alias("match_id"))
     namesakes = (
-        join_lookup(named, repeated, ["block", "text"], "inner")
+        join_list(named, repeated, ["block", "text"], "inner")
         .where(F.col("id") != F.col("match_id"))
         .withColumn("distance", F.lit(0))
     )
-    matches = both_ways(namesakes).unionByName(nearest_texts(names.drop("bearers")))
+    equal = both_ways(namesakes.drop("block", "text"), "id", "match_id")
+    matches = equal.unionByName(nearest_texts(names.drop("bearers")))
     return best_match(matches).withColumnRenamed("id", "customer_id")
 
 

@@ -1,6 +1,7 @@
 """Learning from hand-checked pairs of ids whether two customers are the same person."""
 
 from collections.abc import Callable
+from operator import eq
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions import text
 from cupel.functions.times import age, timestamp
-from cupel.operators.frames import share
+from cupel.operators.frames import literal_frame, share
 from cupel.operators.skew import HotKeys, join_list
 from cupel.operators.slices import nulls_last
 from cupel.plans.ingest.staging import scrub_contacts
@@ -26,7 +27,7 @@ MAX_EDITS = 3
 # The digits at the end of a phone that are the same in its national and international forms.
 SUBSCRIBER_DIGITS = 9
 
-EVIDENCE_LENGTH = 14
+EVIDENCE_LENGTH = 13
 REGULARIZATION = 0.003
 MAX_ITERATIONS = 25
 
@@ -69,34 +70,21 @@ def compare_pairs(pairs: DataFrame, raw: DataFrame) -> DataFrame:
         of_side = profiles.toDF(f"{side}_id", side)
         compared = HotKeys.find(pairs, [f"{side}_id"]).join(compared, of_side)
 
-    def closeness(a: Column, b: Column) -> Column:
-        edits = F.levenshtein(a, b, MAX_EDITS)
-        return F.when(edits >= 0, F.greatest(F.lit(0.0), 1 - edits / F.least(F.length(a), F.length(b), F.lit(MAX_EDITS + 2))))
-
-    def equality(a: Column, b: Column) -> Column:
-        return (a == b).cast("double")
-
-    def initials(a: Column, b: Column) -> Column:
-        abbreviated = F.least(F.length(a), F.length(b)) <= 2
-        return (abbreviated & (F.left(a, F.lit(1)) == F.left(b, F.lit(1)))).cast("double")
-
+    left, right = F.col("left"), F.col("right")
     measures = {
-        "first": _best(closeness, "first_name"),
-        "last": _best(closeness, "last_name"),
-        "crossed": _best(closeness, "first_name", "last_name"),
-        "initial": _best(initials, "first_name"),
-        "mailbox": _best(closeness, "mailbox"),
-        "email": _best(equality, "email"),
-        "phone": _best(equality, "phone"),
-        "address": _best(closeness, "address"),
-        "city": _best(closeness, "city"),
-        "both_named": _best(lambda a, b: (a.isNotNull() & b.isNotNull()).cast("double"), "first_name"),
+        name: _best(measure, left[trait], right[other])
+        for name, (measure, trait, other) in _MEASURES.items()
     }
     # A household shares all but the first name, and namesakes share nothing else. It takes both.
-    named_alike = F.greatest("first", "crossed", "initial")
+    named_alike = F.greatest("first", "first_as_last", "last_as_first", "initial")
     placed_alike = F.greatest("email", "phone", "address")
-    products = [named_alike, placed_alike, named_alike * placed_alike, named_alike * F.col("city")]
-    evidence = F.array(*measures, *products)
+    evidence = F.array(
+        *(name for name, (_, trait, other) in _MEASURES.items() if trait == other),
+        named_alike,
+        placed_alike,
+        named_alike * placed_alike,
+        named_alike * F.col("city"),
+    )
     return compared.withColumns(measures).select(*pairs.columns, evidence.alias("evidence"))
 
 
@@ -104,8 +92,8 @@ def train_matcher(compared: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression of `same_person` on `evidence`."""
     examples = compared.select(F.col("same_person").cast("double").alias("label"), "evidence")
     # One blank example of each kind keeps the fit defined while there are few verdicts or none.
-    blank = F.array_repeat(F.lit(0.0), EVIDENCE_LENGTH).alias("evidence")
-    prior = compared.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double").alias("label"), blank)
+    blanks = [(label, [0.0] * EVIDENCE_LENGTH) for label in (0.0, 1.0)]
+    prior = literal_frame(compared.sparkSession, blanks, "label double, evidence array<double>")
     learner = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
     return learner.fit(_with_features(examples.unionByName(prior)))
 
@@ -118,8 +106,8 @@ def load_matcher(store: Warehouse) -> LogisticRegressionModel:
 def score_pairs(model: LogisticRegressionModel, compared: DataFrame) -> DataFrame:
     """Add `score`, the chance of being the same person, and `predicted` for 0.5 or more."""
     score = F.round(vector_to_array(F.col("probability"))[1], 6)
-    scored = model.transform(_with_features(compared)).select(*compared.columns, score.alias("score"))
-    return scored.withColumn("predicted", F.col("score") >= 0.5)
+    scored = model.transform(_with_features(compared)).withColumn("score", score)
+    return scored.select(*compared.columns, "score", (F.col("score") >= 0.5).alias("predicted"))
 
 
 def _with_features(df: DataFrame) -> DataFrame:
@@ -127,8 +115,7 @@ def _with_features(df: DataFrame) -> DataFrame:
 
 
 def _profiles(raw: DataFrame) -> DataFrame:
-    """Per customer the oldest and newest real value of each trait, however many rows it has."""
-    rows = scrub_contacts(raw)
+    """Per customer the newest and oldest real value of each trait, however many rows it has."""
     email, subscriber = F.col("email"), F.right("phone", F.lit(SUBSCRIBER_DIGITS))
     traits = {
         **{name: F.lower(name) for name in ("first_name", "last_name", "address", "city")},
@@ -136,22 +123,52 @@ def _profiles(raw: DataFrame) -> DataFrame:
         "mailbox": text.null_if_empty(F.regexp_replace(email, r"(?s)@.*+|\P{L}", "")),
         "phone": F.when(~text.matches(subscriber, r".{0,6}|(.)\1*+"), subscriber),
     }
-    rows = rows.withColumns({**traits, "age": age(F.col("created_at"))})
+    rows = scrub_contacts(raw).withColumns({**traits, "age": age(F.col("created_at"))})
 
     def extremes(name: str) -> Column:
-        dated = F.when(F.col(name).isNotNull(), F.struct(*nulls_last(F.col("age")), F.col(name).alias("value")))
-        return F.array_distinct(F.array(F.min(dated)["value"], F.max(dated)["value"])).alias(name)
+        value = F.col(name)
+        dated = F.when(value.isNotNull(), F.struct(*nulls_last(F.col("age")), value))
+        return F.array_distinct(F.array(F.min(dated)[name], F.max(dated)[name])).alias(name)
 
     return rows.groupBy("customer_id").agg(F.struct(*map(extremes, traits)).alias("profile"))
 
 
-def _best(measure: Callable[[Column, Column], Column], trait: str, other: str | None = None) -> Column:
-    """The highest measure between one customer's `trait` and the other's `other`, either way."""
-    pairings = {(trait, other or trait), (other or trait, trait)}
-    values = [
-        measure(F.get(F.col("left")[a], i), F.get(F.col("right")[b], j))
-        for a, b in sorted(pairings)
-        for i in (0, 1)
-        for j in (0, 1)
-    ]
-    return F.greatest(F.lit(0.0), *values)
+def _best(measure: Callable[[Column, Column], Column], ours: Column, theirs: Column) -> Column:
+    """The highest measure between any value of one array and any of the other."""
+
+    def against_theirs(value: Column) -> Column:
+        return F.array_max(F.transform(theirs, lambda other: measure(value, other).cast("double")))
+
+    return F.coalesce(F.array_max(F.transform(ours, against_theirs)), F.lit(0.0))
+
+
+def _closeness(a: Column, b: Column) -> Column:
+    """1 for equal texts, falling with each edit, and the faster the shorter they are."""
+    edits = F.nullif(F.levenshtein(a, b, MAX_EDITS), F.lit(-1))
+    scale = F.least(F.length(a), F.length(b), F.lit(MAX_EDITS + 2))
+    return F.greatest(F.lit(0.0), 1 - edits / scale)
+
+
+def _same_initial(a: Column, b: Column) -> Column:
+    is_abbreviated = F.least(F.length(a), F.length(b)) <= 2
+    return is_abbreviated & (F.substring(a, 1, 1) == F.substring(b, 1, 1))
+
+
+def _both_given(a: Column, b: Column) -> Column:
+    return a.isNotNull() & b.isNotNull()
+
+
+# How each measure compares which trait of the left customer with which of the right one.
+_MEASURES = {
+    "first": (_closeness, "first_name", "first_name"),
+    "last": (_closeness, "last_name", "last_name"),
+    "first_as_last": (_closeness, "first_name", "last_name"),
+    "last_as_first": (_closeness, "last_name", "first_name"),
+    "initial": (_same_initial, "first_name", "first_name"),
+    "both_named": (_both_given, "first_name", "first_name"),
+    "mailbox": (_closeness, "mailbox", "mailbox"),
+    "email": (eq, "email", "email"),
+    "phone": (eq, "phone", "phone"),
+    "address": (_closeness, "address", "address"),
+    "city": (_closeness, "city", "city"),
+}

@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.operators.cleansing import cleanse, require_not_null
 from cupel.operators.graph import follow_links
 from cupel.operators.latest import keep_latest
+from cupel.operators.skew import join_list
+from cupel.plans.customers import WIDE_KEY_SILVER
+from cupel.schemas import BUSINESS_COLUMNS
 from cupel.sources.files import read_input
+from cupel.sources.scratch import materialize
 
 
 def resolve_merged_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +26,28 @@ def find_survivors(retired: DataFrame) -> DataFrame:
 
     An id that was merged more than once follows its latest merge.
     """
-    merges = retired.where(F.col("reason") == "merged").dropna(subset=["customer_id", "merged_into"])
+    merges = retired.where(F.col("reason") == "merged")
+    merges = require_not_null(merges, ["customer_id", "merged_into"])
     links = keep_latest(merges, ["customer_id"], "retired_at", ["merged_into"])
-    walks = follow_links(links.select(F.col("customer_id").alias("node"), F.col("merged_into").alias("target")))
+    walks = follow_links(links.select("customer_id", "merged_into").toDF("node", "target"))
     return walks.select(
         F.col("node").alias("customer_id"),
         F.when(F.col("end").isNull(), "cycle").otherwise("resolved").alias("status"),
         F.col("end").alias("survivor_id"),
         F.col("hops").cast("int").alias("hops"),
     )
+
+
+def silver_after_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleanse the raw table as if every merge had been applied, giving one row per surviving id."""
+    raw = read_input(spark, data_dir, "raw_customer", BUSINESS_COLUMNS)
+    retired = read_input(spark, data_dir, "retired_key")
+    return cleanse(move_to_survivors(raw, retired), WIDE_KEY_SILVER)
+
+
+def move_to_survivors(rows: DataFrame, retired: DataFrame) -> DataFrame:
+    """Give the rows of merged ids their survivor's id. Ids in a cycle have none, and stay."""
+    moves = find_survivors(retired).select("customer_id", "survivor_id").dropna()
+    moved = join_list(rows, materialize(moves), ["customer_id"])
+    new_key = F.coalesce("survivor_id", "customer_id")
+    return moved.withColumn("customer_id", new_key).select(*rows.columns)

@@ -9,7 +9,8 @@ measured AS (
     SELECT a.customer_id, b.customer_id AS match_id,
            list_distinct(string_split(a.name || b.name, '')) AS letters,
            array_to_string(letters, '') AS wide,
-           array_to_string([chr(CAST(i AS INTEGER)) FOR i IN range(1, len(letters) + 1)], '') AS narrow,
+           array_to_string([chr(CAST(i + 1 AS INTEGER)) FOR i IN range(len(letters))], '')
+               AS narrow,
            levenshtein(translate(a.name, wide, narrow), translate(b.name, wide, narrow)) AS distance
     FROM named a JOIN named b USING (place)
     WHERE a.customer_id <> b.customer_id AND abs(length(a.name) - length(b.name)) <= 2

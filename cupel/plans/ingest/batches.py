@@ -20,7 +20,8 @@ def refresh_raw_layer(
 ) -> DataFrame:
     """Replace the stored raw table with the raw customer files, so that reruns never add up."""
     table = Warehouse(spark, warehouse).table(RAW_TABLE)
-    return table.read(table.replace(conform(read_input(spark, data_dir, "raw_customer"), RAW_CUSTOMER)))
+    rows = conform(read_input(spark, data_dir, "raw_customer"), RAW_CUSTOMER)
+    return table.read(table.replace(rows))
 
 
 def typed_table_append(
@@ -68,12 +69,12 @@ def backfill_late_months(
     feed = conform(read_input(spark, data_dir, "customer_feed"), CUSTOMER_FEED)
     is_late = F.col("arrived_at") >= timestamp(late_from)
     with Warehouse(spark, warehouse).table("raw.customer_by_month").writing() as table:
-        before = load_by_month(table, feed.where(~is_late))
-        after = load_by_month(table, feed.where(is_late))
-    earlier = table.read(before).select("created_month", F.lit(False).alias("added"))
-    added = table.read(after.appended_since(before))
+        first_load = load_by_month(table, feed.where(~is_late))
+        load_by_month(table, feed.where(is_late))
+        earlier, added = map(table.read, table.split_at(first_load.number))
     return (
-        earlier.unionByName(added.select("created_month", F.lit(True).alias("added")))
+        earlier.withColumn("added", F.lit(False))
+        .unionByName(added.withColumn("added", F.lit(True)))
         .groupBy("created_month")
         .agg(
             F.count_if(~F.col("added")).alias("rows_before"),

@@ -28,7 +28,8 @@ def export_files_to_raw(
     Returns the lines of both tables with their `status`.
     """
     store = Warehouse(spark, warehouse)
-    lines = parse_lines(read_input(spark, data_dir, "export_line", ["line_id", "file_name", "line"]))
+    exported = read_input(spark, data_dir, "export_line", ["line_id", "file_name", "line"])
+    lines = parse_lines(exported)
     is_loaded = F.col("status") == "loaded"
     raw, quarantine = store.table("raw.exported_customer"), store.table("quarantine.export_line")
     good = lines.where(is_loaded).select("line_id", "file_name", *RAW_COLUMNS)

@@ -14,8 +14,8 @@ _SCRUB = ("compose", "single_space", "null_placeholders")
 
 def type_text_columns(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Convert the staged key and time to their silver types, and say why each bad value fails."""
-    staged = read_input(spark, data_dir, "staged_customer", ["stage_id", "customer_id", "created_at"])
-    return type_key_and_time(staged, strict=strict)
+    columns = ["stage_id", "customer_id", "created_at"]
+    return type_key_and_time(read_input(spark, data_dir, "staged_customer", columns), strict=strict)
 
 
 def type_key_and_time(staged: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -43,7 +43,9 @@ def type_key_and_time(staged: DataFrame, *, strict: bool = False) -> DataFrame:
     if not strict:
         return report
     acceptable = F.col("key_status").isin("ok", "missing") & (F.col("time_status") != "malformed")
-    message = F.format_string("staged row %s: key %s, time %s", "stage_id", "key_status", "time_status")
+    message = F.format_string(
+        "staged row %s: key %s, time %s", "stage_id", "key_status", "time_status"
+    )
     return report.where(F.assert_true(acceptable, message).isNull())
 
 

@@ -3,7 +3,6 @@
 import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from cupel.errors import SettingError
 from cupel.functions.randomness import DEFAULT_SEED, uniform
 from cupel.functions.synthetic import template
 from cupel.functions.text import UNKNOWN
-from cupel.operators.frames import union_all
+from cupel.operators.frames import literal_frame, union_all
 from cupel.plans.customers import SILVER_COLUMNS
 from cupel.sources.files import read_input
 from cupel.sources.warehouse import Warehouse
@@ -54,18 +53,18 @@ def mask_customers(silver: DataFrame, secret: str) -> DataFrame:
     if not secret:
         raise SettingError(f"masking needs a secret: set {SECRET_VARIABLE}")
     # As a literal, the key would be printed in query plans and event logs. As data it is not.
-    key_row = pa.table({"key": [hashlib.sha256(secret.encode()).hexdigest()]})
-    keyed = silver.withColumn("mask_key", silver.sparkSession.createDataFrame(key_row).scalar())
-    digests = {
-        f"{name}_digest": F.sha2(F.concat("mask_key", F.lit(f"{name}:"), name), 256)
-        for name in STAND_INS
-    }
-    tokens = {f"{name}_token": _decimal_token(F.col(f"{name}_digest")) for name in STAND_INS}
-    masked = {
-        name: F.when(F.col(name).isin(*UNMASKED_VALUES), F.col(name)).otherwise(stand_in(F.col(f"{name}_token")))
-        for name, stand_in in STAND_INS.items()
-    }
-    return keyed.withColumns(digests).withColumns(tokens).withColumns(masked).select(*silver.columns)
+    key = hashlib.sha256(secret.encode()).hexdigest()
+    key_row = literal_frame(silver.sparkSession, [[key]], "key string")
+    keyed = silver.withColumn("mask_key", key_row.scalar())
+    for name, stand_in in STAND_INS.items():
+        value = F.col(name)
+        masked = F.when(value.isin(*UNMASKED_VALUES), value).otherwise(stand_in(F.col("token")))
+        keyed = (
+            keyed.withColumn("digest", F.sha2(F.concat("mask_key", F.lit(f"{name}:"), value), 256))
+            .withColumn("token", _decimal_token(F.col("digest")))
+            .withColumn(name, masked)
+        )
+    return keyed.select(*silver.columns)
 
 
 def _decimal_token(digest: Column) -> Column:
@@ -83,14 +82,15 @@ def sample_whole_customers(
 ) -> DataFrame:
     """Store all raw and feed rows of a tenth of the customers, and count them per customer.
 
-    Sampling rows instead would thin out each customer's versions, and so change what cleansing does.
+    Sampling rows instead would thin out each customer's versions, and cleansing would differ.
     """
     store = Warehouse(spark, warehouse)
     counted = {"raw_customer": "raw_rows", "customer_feed": "feed_rows"}
     keys = []
     for name in counted:
         sample = store.table(f"test.sampled_{name}")
-        sample.replace(sample_by_key(read_input(spark, data_dir, name), "customer_id", sample_share, seed))
+        rows = read_input(spark, data_dir, name)
+        sample.replace(sample_by_key(rows, "customer_id", sample_share, seed))
         keys.append(sample.read().select("customer_id", F.lit(name).alias("source")))
     return (
         union_all(keys)
@@ -99,7 +99,9 @@ def sample_whole_customers(
     )
 
 
-def sample_by_key(df: DataFrame, key: str, sample_share: float, seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_by_key(
+    df: DataFrame, key: str, sample_share: float, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """All rows of the whole-number keys that the seed chooses; the same keys in every table."""
     if not 0 <= sample_share <= 1:
         raise SettingError("a sample's share must lie between 0 and 1")

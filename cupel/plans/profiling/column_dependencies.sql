@@ -24,6 +24,7 @@ SELECT determinant, dependent,
        CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count,
        CAST(coalesce(sum(violating), 0) AS BIGINT) AS violations,
        1 - sum(violating) / sum(n) AS strength
-FROM (SELECT a.name AS determinant, b.name AS dependent FROM names a JOIN names b ON a.name <> b.name)
+FROM (SELECT a.name AS determinant, b.name AS dependent
+      FROM names a JOIN names b ON a.name <> b.name)
 LEFT JOIN per_value USING (determinant, dependent)
 GROUP BY determinant, dependent

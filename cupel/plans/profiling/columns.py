@@ -131,8 +131,9 @@ def dependency_strengths(df: DataFrame) -> DataFrame:
     directions = [*pairs, *((b, a) for a, b in pairs)]
     pair, a, b = F.col("pair"), F.col("a"), F.col("b")
     as_text = df.select(*(F.col(name).cast("string") for name in df.columns))
+    values = {number: {"a": F.col(x), "b": F.col(y)} for number, (x, y) in enumerate(pairs)}
     together = (
-        stack(as_text, "pair", {n: {"a": F.col(x), "b": F.col(y)} for n, (x, y) in enumerate(pairs)})
+        stack(as_text, "pair", values)
         .where(a.isNotNull() & b.isNotNull())
         .groupBy(pair, a, b)
         .count()
@@ -144,7 +145,10 @@ def dependency_strengths(df: DataFrame) -> DataFrame:
         .groupBy("direction", "value")
         .agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
         .groupBy("direction")
-        .agg(total("rows").alias("row_count"), total(F.col("rows") - F.col("agreeing")).alias("violations"))
+        .agg(
+            total("rows").alias("row_count"),
+            total(F.col("rows") - F.col("agreeing")).alias("violations"),
+        )
     )
     names = literal_frame(
         df.sparkSession,

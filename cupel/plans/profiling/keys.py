@@ -65,7 +65,8 @@ def range_balance(df: DataFrame, key: str, cuts: Sequence[int]) -> DataFrame:
         [(number, lower, upper) for number, (lower, upper) in bounds],
         "range_no int, lower_bound bigint, upper_bound bigint",
     )
-    passed = F.size(F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda cut: cut <= F.col(key)))
+    listed = F.lit(list(cuts)).cast("array<bigint>")
+    passed = F.size(F.filter(listed, lambda cut: cut <= F.col(key)))
     loads = (
         df.groupBy(key)
         .count()

@@ -62,7 +62,7 @@ def distinct_sketch(value: Column) -> Column:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids, emails and phones in 0.5% of the rows or more: shared accounts, placeholders."""
+    """Find ids, emails and phones in 0.5% of the rows or more: shared accounts, placeholders."""
     raw = read_input(spark, data_dir, "raw_customer", ["customer_id", *CHANNELS])
     watched = {"customer_id": F.col("customer_id"), **{name: cleaned(name) for name in CHANNELS}}
     return frequent_values(raw, watched)
@@ -110,7 +110,7 @@ def approx_split_bounds(spark: SparkSession, data_dir: str, *, parts: int = 8) -
 def balanced_cuts(df: DataFrame, key: str, parts: int) -> DataFrame:
     """The `parts - 1` quantiles of a whole-number key, fit for `ReadSplit.cuts`.
 
-    Each is a key that occurs. `percentile_approx` works on doubles and would round 64-bit keys.
+    Each is a key that occurs. `percentile_approx` works on doubles and would blur 64-bit keys.
     """
     if parts < 2:
         raise SettingError("a split needs at least two parts")
@@ -137,12 +137,13 @@ def approx_silver_growth(
     """
     with Warehouse(spark, warehouse).table("audit.monthly_customers").writing() as summaries:
         for load in ("raw_customer", "customer_feed"):
-            add_monthly_summaries(summaries, load, read_input(spark, data_dir, load, REQUIRED_COLUMNS))
+            rows = read_input(spark, data_dir, load, REQUIRED_COLUMNS)
+            add_monthly_summaries(summaries, load, rows)
         return growth_by_month(summaries.read())
 
 
 def add_monthly_summaries(summaries: Table, load: str, rows: DataFrame) -> None:
-    """Store a row count and a sketch of the customers per month, in place of the load's last ones."""
+    """Store a load's row count and sketch of customers per month, in place of its earlier ones."""
     monthly = (
         rows.where(is_eligible())
         .groupBy(month_start(F.col("created_at")).alias("month"))
@@ -163,7 +164,8 @@ def growth_by_month(summaries: DataFrame) -> DataFrame:
     months = summaries.groupBy("month").agg(
         F.sum("row_count").alias("row_count"), F.hll_union_agg("customers").alias("customers")
     )
-    # One row per calendar month, so a single task may see them all.
+    # One row per calendar month, so one task may see them all; the partition term only keeps
+    # Spark from warning of that.
     so_far = Window.partitionBy(F.col("month").isNull()).orderBy("month")
     return months.select(
         "month",

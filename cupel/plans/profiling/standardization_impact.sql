@@ -4,7 +4,9 @@ WITH cells AS (
                 WHEN 'phone' THEN regexp_replace(stored, '[^0-9+]', '', 'g')
                 ELSE trim(stored, ' ') END AS rewritten
     FROM raw_customer
-    UNPIVOT (stored FOR column_name IN (first_name, last_name, email, phone, address, city, country))
+    UNPIVOT (
+        stored FOR column_name IN (first_name, last_name, email, phone, address, city, country)
+    )
 )
 SELECT column_name, count(stored) AS non_null,
        count(*) FILTER (stored <> rewritten) AS changed,

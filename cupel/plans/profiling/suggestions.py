@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import astuple, dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +13,30 @@ from cupel.operators.spec import CleansingSpec
 from cupel.plans.profiling.sketches import distinct_sketch
 from cupel.sources.files import read_input
 
-# What a value of each kind looks like, tried in this order, and the type and rules for that kind.
+
+class Kind(NamedTuple):
+    """What values of one kind look like as text, and the type and rules that suit them."""
+
+    pattern: str
+    data_type: str
+    rules: tuple[str, ...]
+
+
+# The kinds are tried in this order, since a whole number also passes for a time or a phone.
 KINDS = {
-    "integer": (conversion.INTEGER, "bigint", ["trim", "integer"]),
-    "number": (r"[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?", "double", ["trim", "number"]),
-    "time": (
-        "|".join(
-            (conversion.ISO_TIME, conversion.DOTTED_TIME, conversion.EPOCH_SECONDS, conversion.EPOCH_MILLIS)
-        ),
-        "timestamp_ntz",
-        ["trim", "time"],
-    ),
-    "email": (r"[^@\s]++@[^@\s]++", "string", ["email"]),
-    "phone": (r"\+?(?:[ ()./-]*+[0-9]){7,15}(?: ?(?:x|ext\.?) ?[0-9]++)?", "string", ["phone"]),
+    "integer": Kind(conversion.INTEGER, "bigint", ("trim", "integer")),
+    "number": Kind(r"[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?", "double", ("trim", "number")),
+    "time": Kind("|".join(conversion.TIME_FORMS.values()), "timestamp_ntz", ("trim", "time")),
+    "email": Kind(r"[^@\s]++@[^@\s]++", "string", ("email",)),
+    "phone": Kind(r"\+?(?:[ ()./-]*+\d){7,15}(?: ?(?:x|ext\.?) ?\d++)?", "string", ("phone",)),
+}
+
+# The rule that a text column gets if any of its values shows the trait, in the order to apply them.
+SCRUBS = {
+    "padded": "trim",
+    "decomposed": "compose",
+    "odd_space": "single_space",
+    "placeholder": "null_placeholders",
 }
 
 # A column is of a kind if this share of its values is.
@@ -54,13 +66,13 @@ class Suggestion:
     position: int
     kind: str
     data_type: str
-    rules: str
-    role: str
-    required: bool
-    default_value: str | None
-    missing_share: float | None
-    matching_share: float | None
-    distinct_share: float | None
+    rules: str = ""
+    role: str = "attribute"
+    required: bool = False
+    default_value: str | None = None
+    missing_share: float | None = None
+    matching_share: float | None = None
+    distinct_share: float | None = None
 
 
 def suggest_cleansing_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,18 +123,19 @@ def _evidence(df: DataFrame) -> DataFrame:
     values = as_text.unpivot([], df.columns, "column_name", "stored").withColumn(
         "value", text.null_if_placeholder(F.trim(stored))
     )
+    # Digits, signs and brackets sort before the colon. This spares most values every pattern.
     starts_like_a_number = value < ":"
     traits = {
         "rows": F.lit(True),
         "present": value.isNotNull(),
         "placeholder": value.isNull() & stored.isNotNull(),
-        "padded": stored != value,
+        "padded": stored != F.trim(stored),
         "odd_space": value.rlike(r"[\p{IsWhite_Space}&&[^ ]]|  "),
         "decomposed": ~text.is_ascii(value) & value.rlike(r"\p{M}"),
         **{
-            kind: (value.contains("@") if kind == "email" else starts_like_a_number)
-            & text.matches(value, pattern)
-            for kind, (pattern, _, _) in KINDS.items()
+            name: (value.contains("@") if name == "email" else starts_like_a_number)
+            & text.matches(value, kind.pattern)
+            for name, kind in KINDS.items()
         },
     }
     partial = values.groupBy("column_name", merge_group()).agg(
@@ -137,18 +150,14 @@ def _evidence(df: DataFrame) -> DataFrame:
 
 def _describe(name: str, position: int, stored_type: str, seen: Row | None) -> Suggestion:
     if not seen or not seen["present"]:
-        missing = 1.0 if seen else None
-        return Suggestion(name, position, "empty", stored_type, "", "attribute", False, None, missing, None, None)
+        return Suggestion(name, position, "empty", stored_type)
     shares = {kind: seen[kind] / seen["present"] for kind in KINDS}
     kind = next((k for k, matching in shares.items() if matching >= MIN_MATCHING_SHARE), "text")
-    _, data_type, rules = KINDS.get(kind, (None, "string", ["trim"] if seen["padded"] else []))
+    _, data_type, rules = KINDS.get(kind, Kind("", "string", ()))
     if stored_type != "string":
-        data_type, rules = stored_type, []
+        data_type, rules = stored_type, ()
     elif data_type == "string":
-        scrubs = {"decomposed": "compose", "odd_space": "single_space", "placeholder": "null_placeholders"}
-        needed = [rule for trait, rule in scrubs.items() if seen[trait]]
-        # Placeholders are recognised once outer spaces are gone, and before a rule rewrites them.
-        rules = list(dict.fromkeys(["trim", *needed, *rules])) if needed else rules
+        rules = (*(rule for trait, rule in SCRUBS.items() if seen[trait]), *rules)
     has_gaps = seen["present"] < seen["rows"]
     return Suggestion(
         column_name=name,
@@ -156,8 +165,6 @@ def _describe(name: str, position: int, stored_type: str, seen: Row | None) -> S
         kind=kind,
         data_type=data_type,
         rules=",".join(rules),
-        role="attribute",
-        required=False,
         default_value=text.UNKNOWN if has_gaps and data_type == "string" else None,
         missing_share=1 - seen["present"] / seen["rows"],
         matching_share=shares.get(kind),
@@ -171,7 +178,9 @@ def _roles(columns: list[Suggestion]) -> dict[str, str]:
     named = [c for c in filled if c.kind in ("integer", "text") and _KEY_NAME.search(c.column_name)]
     identifiers = named or [c for c in filled if c.kind == "integer"]
     unique = [c for c in identifiers if c.distinct_share >= UNIQUE_SHARE and not c.missing_share]
-    repeating = [c for c in identifiers if c not in unique and c.distinct_share >= MIN_KEY_DISTINCT_SHARE]
+    repeating = [
+        c for c in identifiers if c not in unique and c.distinct_share >= MIN_KEY_DISTINCT_SHARE
+    ]
     times = [c for c in filled if c.kind == "time"]
 
     roles = {column.column_name: "row_id" for column in unique}

@@ -44,8 +44,8 @@ def split_addresses(df: DataFrame) -> DataFrame:
     split = F.split(F.regexp_replace(null_if_placeholder(F.col("tidy")), _ADDRESS, groups), "\t")
     part = {name: null_if_empty(F.col("parts")[index]) for index, name in enumerate(_PARTS)}
     # In "12 Route 66" the second number belongs to the street.
-    numbered_street = F.concat_ws(" ", part["street"], part["number_after"])
-    street = F.when(part["number_before"].isNull(), part["street"]).otherwise(null_if_empty(numbered_street))
+    numbered_street = null_if_empty(F.concat_ws(" ", part["street"], part["number_after"]))
+    street = F.when(part["number_before"].isNull(), part["street"]).otherwise(numbered_street)
     house_number = F.coalesce(part["number_before"], part["number_after"])
     status = (
         F.when(F.col("parts").isNull(), "missing")

@@ -36,7 +36,9 @@ def validate_contacts(silver: DataFrame) -> DataFrame:
         judged = F.when(~is_known(value), "missing").when(matches(value, pattern), "valid")
         return judged.otherwise("invalid").alias(f"{name}_status")
 
-    judged = silver.select("customer_id", status("email", VALID_EMAIL), status("phone", VALID_PHONE))
+    judged = silver.select(
+        "customer_id", status("email", VALID_EMAIL), status("phone", VALID_PHONE)
+    )
     reachable = (F.col("email_status") == "valid") | (F.col("phone_status") == "valid")
     return judged.withColumn("reachable", reachable)
 
@@ -72,7 +74,9 @@ def internationalize(silver: DataFrame, countries: DataFrame) -> DataFrame:
         join_list(rows, dial_codes, ["country_spelling"])
         .withColumn("number", candidate)
         .withColumn("status", status)
-        .select("customer_id", F.when(F.col("status") == "ok", number).alias("international"), "status")
+        .select(
+            "customer_id", F.when(F.col("status") == "ok", number).alias("international"), "status"
+        )
     )
 
 

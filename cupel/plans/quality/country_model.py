@@ -36,9 +36,10 @@ def learned_country_fill(
     model.
     """
     silver = read_input(spark, data_dir, "prior_silver", SILVER_COLUMNS)
-    known = read_input(spark, data_dir, "known_country").select("country", F.lit(True).alias("listed"))
-    listed = join_list(spread_out(silver), known, ["country"])
-    rows = materialize(with_clues(listed).select("customer_id", "country", "listed", "created_at", "clues"))
+    known = read_input(spark, data_dir, "known_country", ["country"])
+    listed = join_list(spread_out(silver), known.withColumn("listed", F.lit(True)), ["country"])
+    needed = ["customer_id", "country", "listed", "created_at", "clues"]
+    rows = materialize(with_clues(listed).select(needed))
     is_labelled = F.col("listed").isNotNull()
     is_training = is_labelled & (F.col("created_at") < timestamp(train_before))
     training, others = rows.where(is_training), rows.where(~is_training)
@@ -91,11 +92,12 @@ def with_clues(silver: DataFrame) -> DataFrame:
     def known(name: str) -> Column:
         return F.when(is_known(F.col(name)), F.lower(F.col(name)))
 
+    street = F.trim(F.substring_index(known("address"), ",", 1))
     found = {
         "city": single_spaced(known("city")),
         "dial code": F.regexp_extract("phone", r"\A(?:\+|00)([1-9][0-9]{2})", 1),
         "mail domain": F.when(F.col("email").contains("@"), F.substring_index("email", "@", -1)),
-        "street kind": F.substring_index(F.trim(F.substring_index(known("address"), ",", 1)), " ", -1),
+        "street kind": F.substring_index(street, " ", -1),
     }
-    clues = [F.concat(F.lit(f"{label}:"), F.coalesce(clue, F.lit(""))) for label, clue in found.items()]
+    clues = (F.concat_ws(":", F.lit(label), clue) for label, clue in found.items())
     return silver.withColumn("clues", F.array(*clues))

@@ -16,7 +16,7 @@ from cupel.schemas import BUSINESS_COLUMNS
 from cupel.sources.files import read_input
 
 # What people enter when they only want to get past a form.
-TEST_WORDS = ("test", "testing", "tester", "dummy", "demo", "sample", "fake", "foo", "abc", "nobody")
+TEST_WORDS = ("test", "testing", "tester", "dummy", "demo", "sample", "fake", "abc", "nobody")
 NO_MAIL_WORDS = ("none", "nomail", "noemail", "noreply", "no-reply", *TEST_WORDS)
 KEYBOARD_ROWS = ("qwertyuiop", "asdfghjkl", "zxcvbnm")
 
@@ -38,6 +38,7 @@ WEIGHTS = {
 }
 
 MAX_NAME_LENGTH = 60
+PLAUSIBLE_TIMES = ("1970-01-02", "2099-01-01")
 
 # A pair of letters is rare if it makes up less than this share of the pairs in distinct names.
 RARE_PAIR_SHARE = 0.0003
@@ -45,6 +46,7 @@ MIN_PAIRS_TO_LEARN = 5_000
 
 _NAMES = ("first_name", "last_name")
 _LETTER_PAIR = "(?=([a-z]{2}))[a-z]"
+_ONE_DIGIT_OR_COUNTING = r"\D*+(?:(\d)(?:\D|\1)*+|0?12345678?9?0?)"
 
 
 def junk_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +61,9 @@ def learn_rare_pairs(raw: DataFrame) -> set[str]:
     A name counts once, so junk does not become normal by being entered often.
     """
     names = raw.select(F.explode(F.array(*map(_plain, _NAMES))).alias("name")).distinct()
-    pairs = names.select(F.explode(F.regexp_extract_all("name", F.lit(_LETTER_PAIR), 1)).alias("pair"))
-    counts = dict(pairs.groupBy("pair").count().collect())
+    pairs = F.regexp_extract_all("name", F.lit(_LETTER_PAIR), 1)
+    # No more than 26 * 26 rows.
+    counts = dict(names.select(F.explode(pairs).alias("pair")).groupBy("pair").count().collect())
     seen = sum(counts.values())
     if seen < MIN_PAIRS_TO_LEARN:
         return set()
@@ -103,7 +106,7 @@ def _signs(rare_pairs: set[str]) -> dict[str, Column]:
     # Four keys in a row also occur inside real names such as Liberty, so only the start counts.
     rows = [*KEYBOARD_ROWS, *(row[::-1] for row in KEYBOARD_ROWS)]
     runs = [row[start : start + 4] for row in rows for start in range(len(row) - 3)]
-    mailbox, created_at = F.substring_index(cleaned("email"), "@", 1), F.col("created_at")
+    mailbox = F.substring_index(cleaned("email"), "@", 1)
     return {
         "test_word": a_name_is(f"(?:{'|'.join(TEST_WORDS)}) ?[0-9]*+"),
         "keyboard_run": in_a_name(lambda name: F.substring(name, 1, 4).isin(runs)),
@@ -117,14 +120,16 @@ def _signs(rare_pairs: set[str]) -> dict[str, Column]:
         "same_names": (first == last) & ~is_placeholder(first),
         "placeholder_name": in_a_name(lambda name: name.isin(*text.PLACEHOLDERS)),
         "placeholder_email": mailbox.isin(*NO_MAIL_WORDS),
-        "placeholder_phone": text.matches(F.col("phone"), r"\D*+(?:(\d)(?:\D|\1)*+|0?12345678?9?0?)"),
-        "sentinel_time": (created_at <= timestamp("1970-01-01")) | (created_at >= timestamp("2099-01-01")),
+        "placeholder_phone": text.matches(F.col("phone"), _ONE_DIGIT_OR_COUNTING),
+        "sentinel_time": ~F.col("created_at").between(*map(timestamp, PLAUSIBLE_TIMES)),
     }
 
 
 def _mostly_rare(name: Column, rare_pairs: set[str]) -> Column:
     """Whether at least three pairs, and half of all, are rare. One typo makes two at most."""
-    followers = {a: "".join(b for b in ascii_lowercase if a + b in rare_pairs) for a in ascii_lowercase}
+    followers = {
+        a: "".join(b for b in ascii_lowercase if a + b in rare_pairs) for a in ascii_lowercase
+    }
     pattern = "|".join(f"{letter}(?=[{rare}])" for letter, rare in followers.items() if rare)
     if not pattern:
         return F.lit(False)

@@ -42,9 +42,8 @@ def resolve_places(silver: DataFrame, countries: DataFrame, cities: DataFrame) -
         ["city_spelling"],
         ["city"],
     )
-    rows = silver.select(
-        "customer_id", F.lower("city").alias("city_spelling"), F.lower("country").alias("country_spelling")
-    )
+    rows = silver.select("customer_id", F.lower("city"), F.lower("country"))
+    rows = rows.toDF("customer_id", "city_spelling", "country_spelling")
     rows = join_list(rows, country_spellings(countries), ["country_spelling"])
     rows = join_list(rows, city_spellings, ["city_spelling"])
     city, country, lies_in = F.col("city"), F.col("country"), F.col("lies_in")
@@ -55,9 +54,8 @@ def resolve_places(silver: DataFrame, countries: DataFrame, cities: DataFrame) -
         .when(only_country.isNotNull(), "filled")
         .otherwise("unresolved")
     )
-    return rows.select(
-        "customer_id", city, F.coalesce(country, only_country).alias("country"), status.alias("status")
-    )
+    filled = F.coalesce(country, only_country)
+    return rows.select("customer_id", city, filled.alias("country"), status.alias("status"))
 
 
 def repair_city_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +67,7 @@ def repair_city_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_cities(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """One row per distinct spelling, so the search does not grow with the number of rows."""
     anywhere = F.lit(0).alias("block")
-    names = cities.select(anywhere, F.lower("city").alias("text"), F.col("city").alias("id")).distinct()
+    names = cities.select(anywhere, F.lower("city"), "city").toDF("block", "text", "id").distinct()
     spellings = (
         raw.groupBy(F.lower(F.trim("city")).alias("id"))
         .agg(F.count("*").alias("row_count"))
@@ -80,5 +78,10 @@ def suggest_cities(raw: DataFrame, cities: DataFrame) -> DataFrame:
     return (
         spellings.join(nearest, "id", "left")
         .where(~F.col("distance").eqNullSafe(0))
-        .select(F.col("id").alias("spelling"), "row_count", F.col("match_id").alias("suggestion"), "distance")
+        .select(
+            F.col("id").alias("spelling"),
+            "row_count",
+            F.col("match_id").alias("suggestion"),
+            "distance",
+        )
     )

@@ -10,7 +10,8 @@ measured AS (
     SELECT spelling, city,
            list_distinct(string_split(spelling || name, '')) AS letters,
            array_to_string(letters, '') AS wide,
-           array_to_string([chr(CAST(i AS INTEGER)) FOR i IN range(1, len(letters) + 1)], '') AS narrow,
+           array_to_string([chr(CAST(i + 1 AS INTEGER)) FOR i IN range(len(letters))], '')
+               AS narrow,
            levenshtein(translate(spelling, wide, narrow), translate(name, wide, narrow)) AS distance
     FROM spellings JOIN (SELECT DISTINCT city, lower(city) AS name FROM known_city)
         ON abs(length(spelling) - length(name)) <= 2 AND levenshtein(spelling, name) <= 8

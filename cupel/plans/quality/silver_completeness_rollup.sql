@@ -1,4 +1,5 @@
-SELECT CASE grouping(country, city) WHEN 0 THEN 'city' WHEN 1 THEN 'country' ELSE 'all' END AS level,
+SELECT CASE grouping(country, city) WHEN 0 THEN 'city' WHEN 1 THEN 'country'
+            ELSE 'all' END AS level,
        country, city, count(*) AS customers,
        count(*) FILTER (has_email) AS with_email,
        count(*) FILTER (has_phone) AS with_phone,

@@ -70,7 +70,7 @@ def newest_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def winning_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw row behind each silver row, uncleaned: the one that ranks first among the eligible."""
+    """The uncleaned row behind each silver row: the one that ranks first among the eligible."""
     raw = business_columns(spark, data_dir).where(is_eligible())
     both = raw.withColumn("stored", F.struct(*BUSINESS_COLUMNS))
     ranked = cleansing.fill_defaults(

@@ -23,6 +23,10 @@ SIZE_TOLERANCE_BYTES = 32 * 1024
 
 _PILOT_ROWS = 20_000
 _MAX_FILL_STEPS = 12
+_BULK_SHARE = 0.8
+
+# Slightly fewer clean rows than usual, so that they stay within their share in bytes as well.
+_ROWS_PER_CLEAN_ROW_OF_A_FILL = ROWS_PER_CLEAN_ROW + 20
 
 
 def generate_raw_customer(
@@ -53,7 +57,8 @@ def generate_rows(
     target = store.table(RAW_TABLE)
     clean_rows = rows // ROWS_PER_CLEAN_ROW if clean_tail else 0
     with store.recorded_run("generate_rows", f"seed {seed}", target.path) as measures:
-        target.replace(raw_customers(store.spark, rows, clean_rows=clean_rows, seed=seed, as_of=as_of))
+        customers = raw_customers(store.spark, rows, clean_rows=clean_rows, seed=seed, as_of=as_of)
+        target.replace(customers)
         measures["rows"] = rows
     return target
 
@@ -61,7 +66,7 @@ def generate_rows(
 def generate_to_size(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Fill the raw table to the bytes that the real one takes in a database, and report its size."""
+    """Fill the raw table to the bytes that the real one takes in a database, and report them."""
     target_bytes = DATABASE_BYTES_PER_ROW * read_input(spark, data_dir, "raw_customer").count()
     return fill_to_size(Warehouse(spark, warehouse), target_bytes, seed=seed)
 
@@ -115,8 +120,12 @@ def _fill(
             break
         missing = max(1, int((target_bytes - size) / bytes_per_row))
         is_last = missing <= 2 * measured_rows
-        count = missing if is_last else int(missing * 0.8) if measured_rows else min(missing, _PILOT_ROWS)
-        clean_rows = min(count, (rows + count) // (ROWS_PER_CLEAN_ROW + 20)) if is_last else 0
+        if is_last:
+            count = missing
+            clean_rows = min(count, (rows + count) // _ROWS_PER_CLEAN_ROW_OF_A_FILL)
+        else:
+            count = int(missing * _BULK_SHARE) if measured_rows else min(missing, _PILOT_ROWS)
+            clean_rows = 0
         part = table.stage(
             raw_customers(
                 table.spark, count, clean_rows=clean_rows, first=rows + 1, seed=seed, as_of=as_of

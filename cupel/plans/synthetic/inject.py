@@ -26,12 +26,15 @@ def inject_nulls(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED
 def with_nulls(
     df: DataFrame, key: str, rates: Mapping[str, float], seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Null each column at its rate. The choice depends on the seed, the key and the column alone."""
+    """Null each column at its rate. The choice depends on seed, key and column alone."""
     require_columns(df, [key, *rates])
     if not all(0 <= rate <= 1 for rate in rates.values()):
         raise SettingError("a null rate must lie between 0 and 1")
     return df.withColumns(
-        {name: sometimes_null(F.col(name), rate, F.col(key), seed, name) for name, rate in rates.items()}
+        {
+            name: sometimes_null(F.col(name), rate, F.col(key), seed, name)
+            for name, rate in rates.items()
+        }
     )
 
 

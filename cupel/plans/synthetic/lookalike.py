@@ -25,9 +25,10 @@ def generate_lookalike_table(
 ) -> DataFrame:
     """Store the raw table's profile, then generate and store a table of the same size like it."""
     store = Warehouse(spark, warehouse)
-    profile, lookalike = store.table("test.customer_profile"), store.table("test.lookalike_customer")
-    learned = profile.replace(learn_profile(read_input(spark, data_dir, "raw_customer", BUSINESS_COLUMNS)))
-    return lookalike.read(lookalike.replace(generate_from_profile(profile.read(learned), seed)))
+    profile = store.table("test.customer_profile")
+    profile.replace(learn_profile(read_input(spark, data_dir, "raw_customer", BUSINESS_COLUMNS)))
+    lookalike = store.table("test.lookalike_customer")
+    return lookalike.read(lookalike.replace(generate_from_profile(profile.read(), seed)))
 
 
 def learn_profile(raw: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """The most complete record of each customer, put together from all of its versions."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +19,12 @@ def golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_values(read_input(spark, data_dir, "raw_customer", BUSINESS_COLUMNS))
 
 
-def best_values(raw: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
-    """One row per non-null key, with `Unknown` where no version has a usable value."""
-    rows = raw.dropna(subset=list(keys)).withColumns(
+def best_values(raw: DataFrame) -> DataFrame:
+    """One row per customer, with `Unknown` where no version has a usable value."""
+    rows = raw.where(F.col("customer_id").isNotNull()).withColumns(
         {"age": age(F.col("created_at")), **{name: cleaned(name) for name in CONTACT_COLUMNS}}
     )
-    return rows.groupBy(*keys).agg(
+    return rows.groupBy("customer_id").agg(
         *(_newest_usable(name).alias(name) for name in CONTACT_COLUMNS),
         F.min("created_at").alias("first_seen"),
         F.max("created_at").alias("last_seen"),

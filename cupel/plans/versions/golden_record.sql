@@ -18,7 +18,8 @@ usable AS (
     FROM cleaned
 )
 SELECT customer_id,
-       coalesce(any_value(first_name ORDER BY created_at DESC, first_name), 'Unknown') AS first_name,
+       coalesce(any_value(first_name ORDER BY created_at DESC, first_name), 'Unknown')
+           AS first_name,
        coalesce(any_value(last_name ORDER BY created_at DESC, last_name), 'Unknown') AS last_name,
        coalesce(any_value(email ORDER BY created_at DESC, email), 'Unknown') AS email,
        coalesce(any_value(phone ORDER BY created_at DESC, phone), 'Unknown') AS phone,

@@ -78,7 +78,8 @@ def silver_by_year(raw: DataFrame, first_year: int, last_year: int) -> DataFrame
         .withColumn("since", F.greatest(F.year("created_at"), F.lit(first_year)))
     )
     yearly = keep_latest(rows, ["customer_id", "since"], "created_at", spec.tie_order())
-    replaced_in = F.lead(since, 1, last_year + 1).over(Window.partitionBy("customer_id").orderBy(since))
+    in_time = Window.partitionBy("customer_id").orderBy(since)
+    replaced_in = F.lead(since, 1, last_year + 1).over(in_time)
     return (
         merge_columns(yearly, spec.merges)
         .withColumn("until", replaced_in - 1)

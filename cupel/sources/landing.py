@@ -1,5 +1,6 @@
 """Appending to a stored table so that a rerun or a redelivery adds nothing twice."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from cupel.operators.skew import join_lookup
 from cupel.sources.table import Table, Version, in_few_files
 
+# Every append adds a folder to each partition that it touches.
+MAX_FOLDERS_PER_PARTITION = 16
+
 
 def append_new_records(
     table: Table, records: DataFrame, record_key: str, partition_by: str | None = None
@@ -43,3 +47,20 @@ def append_new_groups(table: Table, rows: DataFrame, group_keys: Sequence[str])
             return table.replace(rows)
         known = table.read().select(*group_keys).distinct()
         return table.append(join_lookup(rows, known, group_keys, "left_anti"))
+
+
+def compact_settled_partitions(table: Table) -> None:
+    """Join the small files that a long run of appends has left behind.
+
+    The highest partition is taken to be still filling and is left alone, so a day's partition is
+    rewritten about once, when the next day has begun.
+    """
+    version = table.version()
+    by_partition = defaultdict(list)
+    for folder in version.folders:
+        by_partition[folder.rpartition("/")[0]].append(folder)
+    if version.partition_by and version.folders:
+        del by_partition[max(by_partition)]
+    crowded = [part for part in by_partition.values() if len(part) > MAX_FOLDERS_PER_PARTITION]
+    if crowded:
+        table.compact([folder for part in crowded for folder in part])

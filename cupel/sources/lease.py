@@ -2,6 +2,7 @@
 
 import logging
 import threading
+import time
 import uuid
 
 from py4j.protocol import Py4JError
@@ -11,16 +12,17 @@ from cupel.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
-LEASE_SECONDS = 120.0
-_RENEWALS_PER_LEASE = 6
+LEASE_SECONDS = 60.0
+_RENEWALS_PER_LEASE = 12
+_MISSED_RENEWALS_TO_DOUBT = 2
 
 
 class Lease:
     """The right to write one target, held as a file that is renewed in the background.
 
-    A run announces itself with a file of its own and then looks for those of others. Of two runs
+    A run writes a claim of its own and then looks for the claims and leases of others. Of two runs
     that start together at least one sees the other, so no atomic file operation is needed. The
-    file of a killed run stops being renewed and is ignored once it is `seconds` old.
+    files of a killed run stop being renewed, and count for nothing once they are `seconds` old.
     """
 
     def __init__(self, storage: Storage, folder: str, target: str, seconds: float = LEASE_SECONDS):
@@ -28,43 +30,58 @@ class Lease:
         self._folder = folder
         self._target = target
         self._seconds = seconds
-        self._name = f"{folder}/{uuid.uuid4().hex}.lease"
-        self._renewing = threading.Lock()
+        self._renewal_seconds = seconds / _RENEWALS_PER_LEASE
+        holder = f"{folder}/{uuid.uuid4().hex}"
+        self._claim, self._lease = f"{holder}.claim", f"{holder}.lease"
+        self._writing = threading.Lock()
         self._released = threading.Event()
         self._renewer = threading.Thread(target=self._keep_renewed, daemon=True)
 
     def __enter__(self) -> "Lease":
-        try:
-            self.confirm()
-        except TableBusyError:
-            self._storage.discard(self._name)
-            raise
+        """Refuse if another run is at work, but outwait one that has stopped renewing."""
+        while (age := self._youngest_rival(self._claim, "*")) < self._seconds:
+            self._storage.discard(self._claim)
+            if age < _MISSED_RENEWALS_TO_DOUBT * self._renewal_seconds:
+                raise self._busy()
+            log.info("waiting for the lease on %s to run out", self._target)
+            time.sleep(min(self._renewal_seconds, self._seconds - age))
+        self._write(self._lease)
         self._renewer.start()
         return self
 
     def __exit__(self, *_) -> None:
         self._released.set()
         self._renewer.join()
-        self._storage.discard(self._name)
+        self._storage.discard(self._lease)
+        self._storage.discard(self._claim)
 
     def confirm(self) -> None:
-        """Renew the lease, and raise `TableBusyError` if another run holds one too.
+        """Renew the lease, and raise `TableBusyError` if another run has been given one.
 
-        Call this right before publishing: a run that stalled may have been taken for dead.
+        Call this right before publishing: a run that stalled may have been taken for dead. Mere
+        claims are passed over, so that a run which is being refused cannot fail this one.
         """
-        self._renew()
-        written = self._storage.modified(f"{self._folder}/*.lease")
-        now = written.pop(self._name)
-        if any(now - renewed < self._seconds for renewed in written.values()):
-            raise TableBusyError(f"another run is writing {self._target}")
+        if self._youngest_rival(self._lease, "*.lease") < self._seconds:
+            raise self._busy()
 
-    def _renew(self) -> None:
-        with self._renewing:
-            self._storage.write_text(self._name, self._target)
+    def _youngest_rival(self, own: str, pattern: str) -> float:
+        """Write `own`, and tell by the store's clock how long before another run wrote its file."""
+        self._write(own)
+        written = self._storage.modified(f"{self._folder}/{pattern}")
+        now = written.pop(own)
+        rivals = (at for name, at in written.items() if name.endswith((".claim", ".lease")))
+        return now - max(rivals, default=float("-inf"))
+
+    def _write(self, name: str) -> None:
+        with self._writing:
+            self._storage.write_text(name, self._target)
+
+    def _busy(self) -> TableBusyError:
+        return TableBusyError(f"another run is writing {self._target}")
 
     def _keep_renewed(self) -> None:
-        while not self._released.wait(self._seconds / _RENEWALS_PER_LEASE):
+        while not self._released.wait(self._renewal_seconds):
             try:
-                self._renew()
+                self._write(self._lease)
             except Py4JError:
                 log.warning("could not renew the lease on %s", self._target, exc_info=True)

@@ -48,6 +48,7 @@ class Version:
         changes: folders of upserted rows, which override the rows with the same `keys`.
         notes: what the writing job wants to remember together with the rows.
         number: counts the table's published versions from 1; 0 while unpublished.
+        compacted: the number of the last version that was followed by a compaction.
     """
 
     schema: StructType
@@ -57,6 +58,7 @@ class Version:
     changes: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
     number: int = 0
+    compacted: int = 0
 
     @property
     def is_empty(self) -> bool:
@@ -71,13 +73,6 @@ class Version:
         names = {f"{self.partition_by}={_NULL_PARTITION if v is None else v}" for v in values}
         return self.with_folders(f for f in self.folders if f.partition("/")[0] in names)
 
-    def appended_since(self, earlier: "Version") -> "Version":
-        """Only the folders that were added after `earlier`."""
-        known = set(earlier.folders)
-        if not known <= set(self.folders):
-            raise SettingError(f"the table was rewritten after its version {earlier.number}")
-        return self.with_folders(folder for folder in self.folders if folder not in known)
-
 
 class Table:
     """A stored table with one writer at a time and any number of readers."""
@@ -206,12 +201,28 @@ class Table:
                 return self.replace(self.read(merged), notes={**current.notes, **(notes or {})})
             return self.publish(merged, notes)
 
-    def compact(self) -> Version:
-        """Rewrite the table with its upserts folded in and its small files joined."""
+    def compact(self, folders: Sequence[str] | None = None) -> Version:
+        """Rewrite the table, or some of its `folders`, as few files with upserts folded in."""
         with self.writing():
             current = self.version()
-            rows = in_few_files(self.read(), current.partition_by)
-            return self.replace(rows, current.partition_by, notes=current.notes)
+            chosen = set(current.folders if folders is None or current.changes else folders)
+            rows = self.read(current.with_folders(sorted(chosen)))
+            staged = self.stage(in_few_files(rows, current.partition_by), current.partition_by)
+            others = [folder for folder in current.folders if folder not in chosen]
+            compacted = dataclasses.replace(
+                current, folders=(*others, *staged.folders), changes=(), compacted=current.number
+            )
+            return self.publish(compacted)
+
+    def split_at(self, number: int) -> tuple[Version, Version]:
+        """The rows that version `number` had, and those that have been appended since."""
+        current = self.version()
+        # Compacting moves rows to other folders, but the next version has the same ones.
+        earlier = self.version(number + 1 if number == current.compacted else number)
+        known = set(earlier.folders)
+        if not known <= set(current.folders):
+            raise SettingError(f"{self.path} was rewritten after its version {number}")
+        return earlier, current.with_folders(f for f in current.folders if f not in known)
 
     def stage(self, df: DataFrame, partition_by: str | None = None) -> Version:
         """Write `df` where no reader looks yet. Only inside `writing`."""

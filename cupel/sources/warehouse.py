@@ -10,8 +10,10 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cupel.errors import MissingTableError, SettingError
+from cupel.operators.frames import empty_frame
 from cupel.sources.scratch import scratch_folder
 from cupel.sources.storage import Storage
 from cupel.sources.table import Table
@@ -96,7 +98,8 @@ class Warehouse:
 
     def runs(self) -> DataFrame:
         """One row per recorded run. `run_id` sorts by start time."""
-        self.storage.make_folder("_runs")
+        if not self.storage.find("_runs/*.json"):
+            return empty_frame(self.spark, StructType.fromDDL(RUN_SCHEMA))
         return self.spark.read.schema(RUN_SCHEMA).json(self.storage.uri("_runs/*.json"))
 
 

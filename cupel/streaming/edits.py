@@ -10,7 +10,15 @@ from cupel.operators.skew import join_list
 from cupel.operators.slices import Slices, previous
 from cupel.plans.customers import CHANNELS, contact_values
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.runner import ARRIVAL_DAY, Arrivals, Change, Input, Result, feed_stream, keep_current
+from cupel.streaming.runner import (
+    ARRIVAL_DAY,
+    Arrivals,
+    Change,
+    Input,
+    Result,
+    feed_stream,
+    keep_current,
+)
 
 BURST_GAP = timedelta(minutes=30)
 
@@ -28,7 +36,9 @@ def stream_edit_bursts(
     """Keep each customer's records grouped into bursts, which a gap of over 30 minutes ends."""
     feed = feed_stream(spark, data_dir, max_files_per_batch)
     edits = feed.select("record_id", ARRIVAL_DAY, *_MOMENT).dropna(subset=list(_MOMENT))
-    schema = "customer_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, records bigint"
+    schema = (
+        "customer_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, records bigint"
+    )
     result = Result("edit_bursts", schema, ["customer_id", "burst_start"], extend_bursts)
     return keep_current(Warehouse(spark, warehouse), result, {"edits": Input(edits)}, interval)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cupel.operators.cleansing import clean_rows, merge_columns, newest_rows
 from cupel.operators.latest import keep_latest
 from cupel.plans.customers import WIDE_KEY_SILVER
-from cupel.sources.landing import append_new_records
+from cupel.sources.landing import append_new_records, compact_settled_partitions
 from cupel.sources.table import Table
 from cupel.sources.warehouse import Warehouse
 from cupel.streaming.runner import ARRIVAL_DAY, feed_stream, run_stream
@@ -29,6 +29,7 @@ def stream_feed_to_raw(
 
         def land(batch: DataFrame) -> None:
             append_new_records(table, batch, "record_id", ARRIVAL_DAY)
+            compact_settled_partitions(table)
 
         run_stream(feed, store.checkpoint("landed_feed"), land, interval)
         return table.read()
@@ -57,12 +58,12 @@ def stream_silver_upsert(
 
 
 def upsert_newest(table: Table, rows: DataFrame) -> None:
-    """Store the cleaned rows that beat their customer's stored one. A repeated row beats nothing."""
-    spec = WIDE_KEY_SILVER
-    keys = list(spec.keys)
-    offered = newest_rows(rows, spec)
+    """Store the cleaned rows that beat their customer's stored one; a repeat beats nothing."""
+    spec, keys = WIDE_KEY_SILVER, list(WIDE_KEY_SILVER.keys)
+    winners = newest_rows(rows, spec)
     if not table.version().is_empty:
-        rivals = table.read().join(offered, keys, "left_semi")
-        contest = rivals.withColumn("is_new", F.lit(False)).unionByName(offered.withColumn("is_new", F.lit(True)))
-        offered = keep_latest(contest, keys, spec.newest_by, [*spec.tie_order(), "is_new"]).where("is_new")
-    table.upsert(offered, keys)
+        stored = table.read().join(winners, keys, "left_semi").withColumn("is_new", F.lit(False))
+        contest = stored.unionByName(winners.withColumn("is_new", F.lit(True)))
+        stored_first = [*spec.tie_order(), "is_new"]
+        winners = keep_latest(contest, keys, spec.newest_by, stored_first).where("is_new")
+    table.upsert(winners, keys)

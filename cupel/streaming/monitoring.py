@@ -12,7 +12,15 @@ from cupel.plans.customers import is_eligible
 from cupel.schemas import LOAD_BATCH
 from cupel.sources.files import stream_input
 from cupel.sources.warehouse import Warehouse
-from cupel.streaming.runner import ARRIVAL_DAY, Arrivals, Change, Input, Result, feed_stream, keep_current
+from cupel.streaming.runner import (
+    ARRIVAL_DAY,
+    Arrivals,
+    Change,
+    Input,
+    Result,
+    feed_stream,
+    keep_current,
+)
 
 ON_TIME_WITHIN = timedelta(hours=1)
 
@@ -49,7 +57,8 @@ def stream_quality_windows(
 def add_to_hours(hours: DataFrame, records: Arrivals) -> Change:
     """Add the new records to their hours' counts. No earlier record is read."""
     added = records.new.groupBy("window_start").agg(
-        F.count("*").alias("records"), *(F.count_if(name).alias(name) for name in _HOURLY_COUNTS[1:])
+        F.count("*").alias("records"),
+        *(F.count_if(name).alias(name) for name in _HOURLY_COUNTS[1:]),
     )
     both = added.unionByName(hours.join(added, "window_start", "left_semi"))
     return Change(both.groupBy("window_start").agg(*(F.sum(n).alias(n) for n in _HOURLY_COUNTS)))
@@ -70,11 +79,15 @@ def stream_batch_completion(
     """
     feed = feed_stream(spark, data_dir, max_files_per_batch)
     announced = stream_input(spark, data_dir, "load_batch", LOAD_BATCH, max_files_per_batch)
+    planned = announced.where(F.col("target_rows") >= 1).drop("source_system")
     inputs = {
         "records": Input(feed.select("record_id", ARRIVAL_DAY, "batch_id", "arrived_at")),
-        "loads": Input(announced.where(F.col("target_rows") >= 1).drop("source_system"), "batch_id", None),
+        "loads": Input(planned, key="batch_id", partition_by=None),
     }
-    schema = "batch_id bigint, target_rows bigint, received bigint, completed_at timestamp_ntz, status string"
+    schema = (
+        "batch_id bigint, target_rows bigint, received bigint, completed_at timestamp_ntz, "
+        "status string"
+    )
     result = Result("load_completion", schema, ["batch_id"], recount_loads)
     return keep_current(Warehouse(spark, warehouse), result, inputs, interval)
 
@@ -97,6 +110,7 @@ def recount_loads(_: DataFrame, records: Arrivals, loads: Arrivals) -> Change:
     placed = Slices.fit(events, ["batch_id"], ["arrived_at", "record_id"]).measure(
         events, place=running_sum(is_record.cast("int")), planned=previous(F.col("plan"))
     )
+    completes_load = F.col("place") == F.col("planned.target_rows")
     completed_at = F.col("completed_at")
     status = (
         F.when(completed_at.isNull(), "incomplete")
@@ -109,7 +123,7 @@ def recount_loads(_: DataFrame, records: Arrivals, loads: Arrivals) -> Change:
             F.max("plan.target_rows").alias("target_rows"),
             F.max("plan.opened_at").alias("opened_at"),
             F.count_if(is_record).alias("received"),
-            F.max(F.when(F.col("place") == F.col("planned.target_rows"), F.col("arrived_at"))).alias("completed_at"),
+            F.max(F.when(completes_load, F.col("arrived_at"))).alias("completed_at"),
         )
         .where(F.col("target_rows").isNotNull())
         .withColumn("status", status)

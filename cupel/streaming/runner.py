@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from cupel.schemas import CUSTOMER_FEED
 from cupel.sources.files import stream_input
-from cupel.sources.landing import append_new_records
+from cupel.sources.landing import append_new_records, compact_settled_partitions
 from cupel.sources.table import Table
 from cupel.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def feed_stream(spark: SparkSession, data_dir: str, max_files_per_batch: int | N
 
 
 def run_stream(
-    stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame], object], interval: str | None
+    stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame], None], interval: str | None
 ) -> None:
     """Call `on_batch` for every micro-batch. After a stop, the last one may come again."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -99,9 +99,11 @@ def keep_current(
         reflected = output.version().notes
         versions = {name: table.version().number for name, table in landed.items()}
         if versions != reflected:
-            arrivals = {name: _arrivals(table, reflected.get(name)) for name, table in landed.items()}
+            arrivals = {name: _arrivals(landed[name], reflected.get(name)) for name in inputs}
             change = result.update(output.read(), **arrivals)
             output.upsert(change.rows, result.keys, delete=change.delete, notes=versions)
+        for table in landed.values():
+            compact_settled_partitions(table)
 
     tagged = (source.rows.withColumn(_INPUT, F.lit(name)) for name, source in inputs.items())
     stream = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
@@ -116,5 +118,5 @@ def keep_current(
 
 def _arrivals(landed: Table, reflected: int | None) -> Arrivals:
     now = landed.version()
-    then = landed.version(reflected) if reflected else now.with_folders([])
-    return Arrivals(landed.read(then), landed.read(now.appended_since(then)))
+    earlier, new = landed.split_at(reflected) if reflected else (now.with_folders([]), now)
+    return Arrivals(landed.read(earlier), landed.read(new))

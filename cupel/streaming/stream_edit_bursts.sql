@@ -12,7 +12,8 @@ marked AS (
     FROM edits
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY created_at) AS burst_no
+    SELECT *,
+           count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY created_at) AS burst_no
     FROM marked
 )
 SELECT customer_id, min(created_at) AS burst_start, max(created_at) AS burst_end,

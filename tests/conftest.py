@@ -11,8 +11,7 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
     home = tmp_path_factory.mktemp("spark")
-    # The tests run thousands of short queries, for which the optimising JIT compiler only costs time.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={home}/derby.log"
+    java_options = f"-Dderby.stream.error.file={home}/derby.log"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")

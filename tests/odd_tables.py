@@ -19,9 +19,25 @@ NAMES = [
     *("\N{GRINNING FACE}", "\N{HALFWIDTH WHITE CIRCLE}"),
 ]
 GAPS = [None, None, "", "  ", "n/a", "NULL", "Unknown", " UNKNOWN ", "un\N{KELVIN SIGN}nown", " ?"]
-PHONES = ["+44 (20) 7946-0001", "0044 20 79460002", "020/79460003", "+", "0", "1+2 x3", "１２３", "111 1111"]
-ADDRESSES = ["1 Main St", " 1  Main St\u0085", '"Mill, House", 2 Elm Rd', "3 Oak\nring twice", "x" * 9000]
-CITIES = ["Paris", " paris", "PARIS", "Pariss", "Prais", "Köln", "Koln", "Ays", "a", "Springfield", "Nowhere"]
+PHONES = [
+    "+44 (20) 7946-0001", "0044 20 79460002", "020/79460003", "+", "0", "1+2 x3", "１２３", "111 1111"
+]
+ADDRESSES = [
+    "1 Main St", " 1  Main St\u0085", '"Mill, House", 2 Elm Rd', "3 Oak\nring twice", "x" * 9000
+]
+CITIES = [
+    "Paris",
+    " paris",
+    "PARIS",
+    "Pariss",
+    "Prais",
+    "Köln",
+    "Koln",
+    "Ays",
+    "a",
+    "Springfield",
+    "Nowhere",
+]
 COUNTRIES = ["France", "fr", " France", "Germany", "both", "USA", "Atlantis"]
 TIMES = [
     datetime(1970, 1, 1),
@@ -59,14 +75,29 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         "customer_feed": odd_feed(rng),
         "load_batch": odd_loads(rng),
         "staged_customer": [
-            {**_contacts(rng), "stage_id": n, "customer_id": rng.choice(KEY_TEXTS), "created_at": time}
+            {
+                **_contacts(rng),
+                "stage_id": n,
+                "customer_id": rng.choice(KEY_TEXTS),
+                "created_at": time,
+            }
             for n, time in enumerate(TIME_TEXTS * 4)
         ],
-        "export_line": [(n, rng.choice(["a.csv", "b.csv", f"{n}.csv"]), _line(rng)) for n in range(600)],
-        "prior_silver": [_silver(rng, key) for key in [-(2**40), 2**40, *rng.sample(range(-1, 900), 600)]],
+        "export_line": [
+            (n, rng.choice(["a.csv", "b.csv", f"{n}.csv"]), _line(rng)) for n in range(600)
+        ],
+        "prior_silver": [
+            _silver(rng, key) for key in [-(2**40), 2**40, *rng.sample(range(-1, 900), 600)]
+        ],
         "retired_key": _retired(rng),
         "match_review": [
-            (n, _key(rng) or 0, rng.randrange(900), datetime(2025, 1 + n % 12, 1), rng.choice([True, False, None]))
+            (
+                n,
+                _key(rng) or 0,
+                rng.randrange(900),
+                datetime(2025, 1 + n % 12, 1),
+                rng.choice([True, False, None]),
+            )
             for n in range(200)
         ],
         "known_country": [
@@ -152,7 +183,9 @@ def _contacts(rng: random.Random) -> dict:
     return {
         "first_name": _some(rng, NAMES),
         "last_name": _some(rng, NAMES),
-        "email": _some(rng, [f" U{number}@Example.COM", f"u{number}@example.com", "É@x", "a@b.c\n"]),
+        "email": _some(
+            rng, [f" U{number}@Example.COM", f"u{number}@example.com", "É@x", "a@b.c\n"]
+        ),
         "phone": _some(rng, [*PHONES, *[f"+1 555 000 {number:04d}"] * 8]),
         "address": _some(rng, ADDRESSES[:-1] * 20 + ADDRESSES[-1:]),
         "city": _some(rng, CITIES),
@@ -179,7 +212,10 @@ def _customer(rng: random.Random) -> dict:
 
 
 def _silver(rng: random.Random, key: int) -> dict:
-    row = {name: "Unknown" if value is None else value.strip(" ") for name, value in _contacts(rng).items()}
+    row = {
+        name: "Unknown" if value is None else value.strip(" ")
+        for name, value in _contacts(rng).items()
+    }
     return {
         **row,
         "customer_id": key,
@@ -205,7 +241,19 @@ def _line(rng: random.Random) -> str | None:
     }
     line = ",".join(written(values[name]) for name in RAW_COLUMNS)
     header = ",".join(RAW_COLUMNS)
-    damaged = [None, "", "  ", "\t", header, f" {header}", "," * 9, line[:-9], line + ",", f'"{line}', f'x"{line}']
+    damaged = [
+        None,
+        "",
+        "  ",
+        "\t",
+        header,
+        f" {header}",
+        "," * 9,
+        line[:-9],
+        line + ",",
+        f'"{line}',
+        f'x"{line}',
+    ]
     return rng.choice(damaged) if rng.random() < 0.3 else line
 
 
@@ -214,7 +262,12 @@ def _retired(rng: random.Random) -> list[tuple]:
     cycle = [(2000 + n, "merged", 2000 + (n + 1) % 5, None) for n in range(5)]
     into_cycle = [(2010, "merged", 2000, None), (2020, "merged", 2020, None)]
     mixed = [
-        (_key(rng), rng.choice(["merged", "merged", "erased", "Erased", None]), _key(rng), rng.choice([*TIMES, None]))
+        (
+            _key(rng),
+            rng.choice(["merged", "merged", "erased", "Erased", None]),
+            _key(rng),
+            rng.choice([*TIMES, None]),
+        )
         for _ in range(300)
     ]
     return chain + cycle + into_cycle + mixed + mixed[:20]

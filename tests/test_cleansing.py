@@ -8,16 +8,28 @@ from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from cupel.errors import SchemaError, SpecError
+from cupel.errors import LoadCheckError, SchemaError, SpecError
 from cupel.operators.cleansing import cleanse, fill_defaults
 from cupel.operators.spec import CleansingSpec, Merge
 from cupel.plans.customers import SILVER_CUSTOMER, WIDE_KEY_SILVER
+from cupel.plans.silver.checks import check_silver, require_sound_silver
 from cupel.plans.silver.other_tables import LATEST_ORDER
 from tests.support import assert_same_rows, at, frame, tuples
 
 RAW = [
-    (1, " Ada ", "Lee", " ADA@Example.COM ", " +1 (555) 0001 ", " 1 Main St ", " London ", " UK ", "2024-01-01"),
+    (
+        1,
+        " Ada ",
+        "Lee",
+        " ADA@Example.COM ",
+        " +1 (555) 0001 ",
+        " 1 Main St ",
+        " London ",
+        " UK ",
+        "2024-01-01",
+    ),
     (2, None, None, None, "+1-555-0002", None, None, None, "2024-01-02"),
     (None, "No", "Key", "k@example.com", "3", "A", "Paris", "France", "2024-01-03"),
     (4, "No", "Time", "t@example.com", "4", "A", "Paris", "France", None),
@@ -64,7 +76,9 @@ def test_times_stored_as_text_are_converted(raw):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("phone", ["1", None])
 @pytest.mark.parametrize("key", [2**31, -(2**31) - 1])
-def test_a_key_beyond_32_bits_fails_even_in_a_row_that_would_be_dropped(spark, settings, ansi, phone, key):
+def test_a_key_beyond_32_bits_fails_even_in_a_row_that_would_be_dropped(
+    spark, settings, ansi, phone, key
+):
     settings({"spark.sql.ansi.enabled": ansi})
     row = {"customer_id": key, "phone": phone, "created_at": at("2024-01-01")}
     raw = frame(spark, [row], "raw_customer")
@@ -138,7 +152,9 @@ ROWS = st.tuples(
 )
 
 
-@hypothesis_settings(max_examples=25, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@hypothesis_settings(
+    max_examples=25, deadline=None, database=None, suppress_health_check=list(HealthCheck)
+)
 @given(st.lists(ROWS, max_size=30))
 def test_any_rows_give_what_a_plain_loop_gives(spark, rows):
     best = {}
@@ -153,3 +169,15 @@ def test_any_rows_give_what_a_plain_loop_gives(spark, rows):
         best[key] = min(best.get(key, (rank, row)), (rank, row))
     silver = cleanse(frame(spark, rows, "raw_customer"), SILVER_CUSTOMER)
     assert tuples(silver) == sorted(row for _, row in best.values())
+
+
+def test_cleansed_rows_pass_the_silver_checks_and_spoiled_ones_do_not(raw):
+    silver = cleanse(raw, SILVER_CUSTOMER)
+    require_sound_silver(silver)
+    spoiled = silver.where("customer_id = 6").withColumns(
+        {"email": F.lit("A@b"), "city": F.lit(None)}
+    )
+    found = {name: rest for name, *rest in tuples(check_silver(silver.union(spoiled))) if rest[0]}
+    assert found == dict.fromkeys(["unique_key", "no_nulls", "email_normalized"], [1, 6])
+    with pytest.raises(LoadCheckError, match="unique_key"):
+        require_sound_silver(silver.union(silver))

@@ -25,9 +25,10 @@ def test_every_job_is_a_command_with_help():
 
 def test_a_job_takes_its_settings_and_writes_its_result(spark, tmp_path):
     output = tmp_path / "cuts"
-    assert cupel("approx-split-bounds", "--data", data_dir("sf0.001"), "--parts", 3, "--output", output) == 0
+    data = ("--data", data_dir("sf0.001"))
+    assert cupel("approx-split-bounds", *data, "--parts", 3, "--output", output) == 0
     assert spark.read.parquet(str(output)).count() == 2
-    assert cupel("row-count", "--data", data_dir("sf0.001"), "--output", output) == 1
+    assert cupel("row-count", *data, "--output", output) == 1
 
 
 def test_a_job_that_stores_tables_must_be_told_where(capsys):
@@ -44,7 +45,8 @@ def test_a_strict_check_that_fails_gives_status_1(spark):
 def test_generating_and_upkeep(store, capsys):
     where = ("--warehouse", store.storage.root)
     assert cupel("generate", *where, "--rows", 640, "--seed", 3, "--as-of", "2020-05-05") == 0
-    assert tuples(store.table(RAW_TABLE).read().selectExpr("count(*)", "max(created_at)")) == [(640, at("2020-05-05"))]
+    generated = store.table(RAW_TABLE).read().selectExpr("count(*)", "max(created_at)")
+    assert tuples(generated) == [(640, at("2020-05-05"))]
     assert cupel("fill", *where, "--target-bytes", 200_000) == 0
     assert cupel("generate-and-cleanse", *where, "--rows", 70) == 0
     assert cupel("compact", *where) == cupel("export", *where) == cupel("runs", *where) == 0
@@ -60,14 +62,16 @@ def test_a_proposed_description_can_be_run(store, tmp_path, capsys):
     spec.write_text(capsys.readouterr().out)
     where = ("--warehouse", store.storage.root, "--table", "silver.orders")
     assert cupel("cleanse", "--source", source, "--spec", spec, *where) == 0
-    assert store.table("silver.orders").read().groupBy("o_custkey").count().where("count > 1").isEmpty()
+    latest = store.table("silver.orders").read()
+    assert latest.count() == latest.select("o_custkey").distinct().count()
 
 
 def test_database_commands(spark, store, database):
     url = ("--url", database.url)
     assert cupel("raw-to-silver", *url) == 1
     database.replace(read_input(spark, data_dir("sf0.001"), "raw_customer"), RAW_TABLE)
-    assert cupel("raw-to-silver", *url, "--target", "gold.other", "--find-bounds", "--writers", 2) == 0
+    limits = ("--find-bounds", "--writers", 2)
+    assert cupel("raw-to-silver", *url, "--target", "gold.other", *limits) == 0
     assert cupel("read-table", *url, "--source", "gold.other", "--fetch-size", 10) == 0
     assert cupel("extract-snapshot", *url, "--warehouse", store.storage.root, "--cuts", 77, 78) == 0
 
@@ -75,7 +79,16 @@ def test_database_commands(spark, store, database):
 def test_a_failing_process_exits_with_status_1(tmp_path):
     submit_arguments = "--conf spark.ui.enabled=false pyspark-shell"
     finished = subprocess.run(
-        [sys.executable, "-m", "cupel", "row-count", "--master", "local[1]", "--data", str(tmp_path)],
+        [
+            sys.executable,
+            "-m",
+            "cupel",
+            "row-count",
+            "--master",
+            "local[1]",
+            "--data",
+            str(tmp_path),
+        ],
         cwd=Path(__file__).parents[1],
         env={**os.environ, "PYSPARK_SUBMIT_ARGS": submit_arguments},
         capture_output=True,

@@ -30,14 +30,25 @@ def test_the_matcher_predicts_held_out_verdicts(spark, store, scale, wanted):
     scored = matcher.learned_duplicate_matcher(spark, data_dir(scale), warehouse=store.storage.root)
     predictions = {pair_id: (score, predicted) for pair_id, score, predicted in tuples(scored)}
     pairs = [pair for pair in given(scale, "match_review") if not is_training_pair(pair)]
-    assert scored.count() == len(pairs) and predictions.keys() == {pair["pair_id"] for pair in pairs}
-    assert all(0 <= score <= 1 and predicted == (score >= 0.5) for score, predicted in predictions.values())
-    hits = [predictions[p["pair_id"]][1] == p["same_person"] for p in pairs if p["same_person"] is not None]
+    assert scored.count() == len(pairs) and predictions.keys() == {
+        pair["pair_id"] for pair in pairs
+    }
+    assert all(
+        0 <= score <= 1 and predicted == (score >= 0.5) for score, predicted in predictions.values()
+    )
+    hits = [
+        predictions[p["pair_id"]][1] == p["same_person"]
+        for p in pairs
+        if p["same_person"] is not None
+    ]
     assert sum(hits) / len(hits) >= wanted
-    assert store.latest_model(matcher.MODEL_NAME)[1]["accuracy"] == pytest.approx(sum(hits) / len(hits))
+    _, measures = store.latest_model(matcher.MODEL_NAME)
+    assert measures["accuracy"] == pytest.approx(sum(hits) / len(hits))
 
 
-def test_scores_ignore_sides_and_later_verdicts_and_come_from_the_stored_model(spark, store, tmp_path):
+def test_scores_ignore_sides_and_later_verdicts_and_come_from_the_stored_model(
+    spark, store, tmp_path
+):
     folder = data_dir("sf0.01")
     scored = matcher.learned_duplicate_matcher(spark, folder, warehouse=store.storage.root)
     altered = [
@@ -46,12 +57,16 @@ def test_scores_ignore_sides_and_later_verdicts_and_come_from_the_stored_model(s
         | ({} if is_training_pair(pair) or pair["same_person"] is None else {"same_person": True})
         for pair in given("sf0.01", "match_review")
     ]
-    other = write_tables(tmp_path / "data", match_review=altered, raw_customer=given("sf0.01", "raw_customer"))
+    other = write_tables(
+        tmp_path / "data", match_review=altered, raw_customer=given("sf0.01", "raw_customer")
+    )
     assert_same_rows(matcher.learned_duplicate_matcher(spark, other), scored)
 
     pairs = read_input(spark, folder, "match_review").join(scored, "pair_id", "left_semi")
     compared = matcher.compare_pairs(pairs, read_input(spark, folder, "raw_customer"))
-    assert_same_rows(matcher.score_pairs(matcher.load_matcher(store), compared).select(scored.columns), scored)
+    assert_same_rows(
+        matcher.score_pairs(matcher.load_matcher(store), compared).select(scored.columns), scored
+    )
 
 
 def test_countries_are_predicted_from_the_rest_of_the_record(spark, store):
@@ -68,10 +83,15 @@ def test_countries_are_predicted_from_the_rest_of_the_record(spark, store):
     assert all(country in known and 0 <= confidence <= 1 for _, country, confidence in rows)
     hits = [country == others[key] for key, country, _ in rows if others[key] in known]
     assert sum(hits) / len(hits) >= 0.9
-    assert store.latest_model(country_model.MODEL_NAME)[1]["accuracy"] == pytest.approx(sum(hits) / len(hits))
-
-    without_country = read_input(spark, folder, "prior_silver").drop("country").join(predicted, "customer_id", "left_semi")
-    again = country_model.predict_countries(country_model.load_country_model(store), country_model.with_clues(without_country))
+    _, measures = store.latest_model(country_model.MODEL_NAME)
+    assert measures["accuracy"] == pytest.approx(sum(hits) / len(hits))
+
+    without_country = read_input(spark, folder, "prior_silver").drop("country").join(
+        predicted, "customer_id", "left_semi"
+    )
+    again = country_model.predict_countries(
+        country_model.load_country_model(store), country_model.with_clues(without_country)
+    )
     assert_same_rows(again.select(predicted.columns), predicted)
 
 
@@ -95,7 +115,9 @@ def test_planted_junk_scores_high_and_real_names_low(spark):
     real = ["Liberty", "O'Neil", "J.", "Zo\xeb", "Ян", "Li", "Testa", "", "Unknown", None]
 
     def scores(names):
-        rows = frame(spark, [{"first_name": name, "last_name": "Kevri"} for name in names], "raw_customer")
+        rows = frame(
+            spark, [{"first_name": name, "last_name": "Kevri"} for name in names], "raw_customer"
+        )
         return [row["junk_score"] for row in records(score_junk(rows, rare_pairs))]
 
     assert min(scores(entries)) >= 0.5 > max(scores(real))
@@ -108,7 +130,11 @@ def test_planted_junk_scores_high_and_real_names_low(spark):
 def test_the_suggested_description_cleanses_the_staging_table(spark):
     staged = read_input(spark, data_dir("sf0.1"), "staged_customer")
     suggestions = {s.column_name: s for s in suggest(staged)}
-    found = {name: (s.kind, s.role) for name, s in suggestions.items() if (s.kind, s.role) != ("text", "attribute")}
+    found = {
+        name: (s.kind, s.role)
+        for name, s in suggestions.items()
+        if (s.kind, s.role) != ("text", "attribute")
+    }
     assert found == {
         "stage_id": ("integer", "row_id"),
         "customer_id": ("integer", "key"),
@@ -117,12 +143,16 @@ def test_the_suggested_description_cleanses_the_staging_table(spark):
         "phone": ("phone", "attribute"),
     }
     clean = cleanse(staged, CleansingSpec.from_json(to_spec(list(suggestions.values())).to_json()))
-    assert dict(clean.dtypes).items() >= {("customer_id", "bigint"), ("created_at", "timestamp_ntz")}
+    assert dict(clean.dtypes).items() >= {
+        ("customer_id", "bigint"), ("created_at", "timestamp_ntz")
+    }
     assert clean.select("customer_id").distinct().count() == clean.dropna().count() == clean.count()
     assert clean.count() > 0.5 * staged.count()
 
 
 def test_suggestions_for_a_table_of_another_shape(spark):
     spec = to_spec(suggest(read_input(spark, data_dir("sf0.01"), "orders")))
-    assert (spec.keys, spec.newest_by, spec.tie_break[0]) == (["o_custkey"], "o_orderdate", "o_orderkey desc")
+    assert (spec.keys, spec.newest_by, spec.tie_break[0]) == (
+        ["o_custkey"], "o_orderdate", "o_orderkey desc"
+    )
     assert not spec.rules

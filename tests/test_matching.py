@@ -43,7 +43,9 @@ def families(seed, lengths, size):
 
 def test_nearest_texts_of_every_length(spark):
     limit = MAX_BLURRED_LENGTH
-    texts = families(1, [0, 2, 6, 9, 14, 20, limit - 2, limit - 1, limit, limit + 1, limit + 2, 90], 14)
+    texts = families(
+        1, [0, 2, 6, 9, 14, 20, limit - 2, limit - 1, limit, limit + 1, limit + 2, 90], 14
+    )
     expected = []
     for block, text, own in texts:
         others = [(levenshtein(text, t), n) for b, t, n in texts if b == block and n != own]
@@ -68,7 +70,10 @@ def test_close_pairs_misses_none(spark, segments):
 
 def test_a_city_of_namesakes_and_numbered_names(spark):
     rows = [{"customer_id": n, "city": "Big", "full_name": "Same Name"} for n in range(1, 3001)]
-    rows += [{"customer_id": 10_000 + n, "city": "BIG", "full_name": f"Guest {n:03d}"} for n in range(1000)]
+    rows += [
+        {"customer_id": 10_000 + n, "city": "BIG", "full_name": f"Guest {n:03d}"}
+        for n in range(1000)
+    ]
     matches = {row[0]: row[1:] for row in tuples(nearest_names(frame(spark, rows, "prior_silver")))}
     assert len(matches) == 4000
     assert (matches[1], matches[2], matches[3000]) == ((2, 0), (1, 0), (1, 0))

@@ -21,7 +21,9 @@ FORMS = {
 
 def test_masking_keeps_exactly_the_equalities(spark, monkeypatch, odd_dir):
     monkeypatch.setenv(copies.SECRET_VARIABLE, "made-up secret")
-    originals = {row["customer_id"]: row for row in records(read_input(spark, odd_dir, "prior_silver"))}
+    originals = {
+        row["customer_id"]: row for row in records(read_input(spark, odd_dir, "prior_silver"))
+    }
     masked = records(copies.masked_test_copy(spark, odd_dir))
     assert len(masked) == len(originals)
     for name in masked[0]:
@@ -36,7 +38,9 @@ def test_masking_keeps_exactly_the_equalities(spark, monkeypatch, odd_dir):
 
 def test_tokens_depend_on_the_secret_which_no_plan_shows(spark, odd_dir):
     silver = read_input(spark, odd_dir, "prior_silver").where(F.col("email").contains("@"))
-    one, other = (copies.mask_customers(silver, secret) for secret in ("made-up one", "made-up two"))
+    one, other = (
+        copies.mask_customers(silver, secret) for secret in ("made-up one", "made-up two")
+    )
     assert_same_rows(copies.mask_customers(silver.repartition(3), "made-up one"), one)
     assert one.select("email").intersect(other.select("email")).isEmpty()
     plans = one._jdf.queryExecution().toString()

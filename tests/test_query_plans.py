@@ -43,7 +43,9 @@ def test_all_years_come_from_one_scan(raw):
 def test_row_by_row_work_needs_neither_a_shuffle_nor_python(spark, raw):
     silver = read_input(spark, data_dir("sf0.01"), "prior_silver")
     # The secret is made up for the test.
-    for df in (raw_customers(spark, 10**12), staging.scrub_contacts(raw), mask_customers(silver, "made up")):
+    for df in (
+        raw_customers(spark, 10**12), staging.scrub_contacts(raw), mask_customers(silver, "made up")
+    ):
         assert shuffles(df) == 0
         assert "Python" not in physical_plan(df)
 

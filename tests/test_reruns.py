@@ -16,8 +16,16 @@ from cupel.plans.silver.incremental import merge_into_silver
 from cupel.plans.silver.refresh import refresh_silver
 from cupel.plans.versions.raw_rows import split_old_versions
 from cupel.sources.files import input_path, read_input
-from cupel.sources.table import Table
-from tests.support import Stopped, assert_same_rows, at, frame, records, run_sql, stop_at_publish, tuples
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    at,
+    frame,
+    records,
+    run_sql,
+    stop_at_publish,
+    tuples,
+)
 
 
 def run(spark, name, folder, store):
@@ -25,7 +33,7 @@ def run(spark, name, folder, store):
 
 
 def finish_despite_stops(spark, monkeypatch, name, folder, store):
-    """Stop the job at its first publication, then at its second, and so on until it gets through."""
+    """Stop the job at its first publication, then at its second, and so on until it ends."""
     for published in itertools.count():
         with monkeypatch.context() as patch:
             stop_at_publish(patch, after=published)
@@ -48,7 +56,8 @@ def test_a_stopped_refresh_leaves_the_last_good_table(spark, monkeypatch, odd_di
         assert_same_rows(refresh_silver(store, source).read(), expected)
     failed, *completed = records(store.runs().orderBy("run_id"))
     assert [r["status"] for r in (failed, *completed)] == ["failed", "completed", "completed"]
-    assert failed["source"].endswith("raw_customer.parquet") and failed["target"].endswith("silver_customer")
+    assert failed["source"].endswith("raw_customer.parquet")
+    assert failed["target"].endswith("silver_customer")
     assert dict(completed[0]["measures"]) == {
         "rows_before": str(spark.read.parquet(source).count()),
         "rows_after": str(expected.num_rows),
@@ -78,7 +87,8 @@ def test_a_small_merge_into_a_refreshed_table_writes_only_the_change(spark, odd_
     before = target.version()
     arrival = {"customer_id": 5000, "phone": "1", "created_at": at("2026-02-01")}
     merged = merge_into_silver(target, frame(spark, [arrival], "raw_customer"))
-    assert tuples(merged.where("action != 'kept'").select("customer_id", "action")) == [(5000, "inserted")]
+    changed = merged.where("action != 'kept'").select("customer_id", "action")
+    assert tuples(changed) == [(5000, "inserted")]
     assert list(target.version().folders) == list(before.folders)
 
 
@@ -91,11 +101,15 @@ def test_stops_and_a_rerun_end_in_the_same_table(spark, monkeypatch, odd_dir, st
 
 def test_quarantined_lines_keep_their_file_text_and_reason(spark, odd_dir, store):
     bad = run(spark, "export_files_to_raw", odd_dir, store).where("status != 'loaded'")
-    expected = read_input(spark, odd_dir, "export_line").join(bad.select("line_id", "status"), "line_id")
+    expected = read_input(spark, odd_dir, "export_line").join(
+        bad.select("line_id", "status"), "line_id"
+    )
     assert_same_rows(store.table("quarantine.export_line").read(), expected)
 
 
-def test_a_backfill_stores_each_record_once_however_often_it_runs(spark, monkeypatch, odd_dir, store):
+def test_a_backfill_stores_each_record_once_however_often_it_runs(
+    spark, monkeypatch, odd_dir, store
+):
     finish_despite_stops(spark, monkeypatch, "backfill_late_months", odd_dir, store)
     assert run(spark, "backfill_late_months", odd_dir, store).where("rewritten").isEmpty()
     stored = store.table("raw.customer_by_month").read().drop("created_month")
@@ -115,7 +129,10 @@ def test_the_gate_puts_each_batch_whole_in_one_place(spark, monkeypatch, odd_dir
 
 @pytest.mark.parametrize(
     ("name", "other_table"),
-    [("quarantine_rejected_rows", "raw.accepted_customer"), ("prune_old_versions", "archive.customer")],
+    [
+        ("quarantine_rejected_rows", "raw.accepted_customer"),
+        ("prune_old_versions", "archive.customer"),
+    ],
 )
 def test_both_parts_together_are_the_input(spark, monkeypatch, odd_dir, store, name, other_table):
     finish_despite_stops(spark, monkeypatch, name, odd_dir, store)
@@ -135,7 +152,9 @@ def test_pruning_changes_neither_silver_nor_a_pruned_table(spark, odd_dir, store
 def test_snapshots_lie_in_one_folder_per_year(spark, odd_dir, store):
     run(spark, "year_end_snapshots", odd_dir, store)
     folders = store.table("silver.year_end_customer").version().folders
-    assert [f.partition("/")[0] for f in folders] == [f"snapshot_year={y}" for y in range(2021, 2026)]
+    assert [f.partition("/")[0] for f in folders] == [
+        f"snapshot_year={y}" for y in range(2021, 2026)
+    ]
 
 
 def test_no_file_of_the_stored_copies_holds_an_erased_row(spark, monkeypatch, odd_dir, store):
@@ -145,14 +164,16 @@ def test_no_file_of_the_stored_copies_holds_an_erased_row(spark, monkeypatch, od
     for name, copy in STORED_COPIES.items():
         rows = read_input(spark, odd_dir, name)
         every_file = spark.read.parquet(f"{store.table(copy).path}/write_id=*")
-        assert_same_rows(every_file, rows.join(erased, "customer_id", "left_anti").select(*rows.columns))
+        assert_same_rows(
+            every_file, rows.join(erased, "customer_id", "left_anti").select(*rows.columns)
+        )
 
 
 def test_a_later_erasure_names_the_folders_that_still_hold_the_rows(spark, store, caplog):
     table = store.table(RAW_TABLE)
     old = table.replace(frame(spark, [(1,), (1,), (2,), (None,)], "customer_id bigint"))
     with caplog.at_level(logging.WARNING):
-        assert erase_from(Table(spark, table.path), frame(spark, [(1,)], "customer_id bigint")) == (4, 2, 1, 2)
+        assert erase_from(table, frame(spark, [(1,)], "customer_id bigint")) == (4, 2, 1, 2)
     assert old.folders[0] in caplog.text
 
 

@@ -35,7 +35,8 @@ def test_distinct_counts(spark, folder, raw):
 
 
 def test_columns_without_values_have_no_distinct_ones(spark, empty_dir):
-    assert {row[1:] for row in tuples(sketches.approx_distinct_profile(spark, empty_dir))} == {(0, 0)}
+    profile = tuples(sketches.approx_distinct_profile(spark, empty_dir))
+    assert {row[1:] for row in profile} == {(0, 0)}
 
 
 def test_hot_values(spark, folder, raw):
@@ -44,8 +45,12 @@ def test_hot_values(spark, folder, raw):
         "email": lambda email: email.strip(" ").lower(),
         "phone": lambda phone: "".join(c for c in phone if c in "0123456789+"),
     }
-    exact = Counter((n, rule(row[n])) for row in raw for n, rule in rules.items() if row[n] is not None)
-    reported = {(name, value): n for name, value, n in tuples(sketches.approx_hot_keys(spark, folder))}
+    exact = Counter(
+        (n, rule(row[n])) for row in raw for n, rule in rules.items() if row[n] is not None
+    )
+    reported = {
+        (name, value): n for name, value, n in tuples(sketches.approx_hot_keys(spark, folder))
+    }
     assert {key for key, count in exact.items() if count >= 0.005 * len(raw)} <= reported.keys()
     for key, estimate in reported.items():
         assert exact[key] >= 0.0025 * len(raw) >= abs(estimate - exact[key])

@@ -29,10 +29,16 @@ def rows(spark):
     rng = random.Random(5)
     texts = [None, "", '"', "\\", "a", "\N{GRINNING FACE}", "\N{HALFWIDTH WHITE CIRCLE}"]
     data = [
-        (rng.choice([7, None, rng.randrange(400)]), rng.choice(texts), n, rng.choice([n, *[None] * 60]))
+        (
+            rng.choice([7, None, rng.randrange(400)]),
+            rng.choice(texts),
+            n,
+            rng.choice([n, *[None] * 60]),
+        )
         for n in rng.sample(range(-(2**62), 2**62, 2**40 + 1), ROWS)
     ]
-    return frame(spark, data, "key bigint, text string, id bigint, value bigint").repartition(5, "id")
+    schema = "key bigint, text string, id bigint, value bigint"
+    return frame(spark, data, schema).repartition(5, "id")
 
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["by key", "whole table"])
@@ -41,7 +47,11 @@ def test_measures_equal_those_of_a_plain_window(rows, keys, slice_rows):
     order = [*nulls_last(F.col("text")), F.col("id")]
     weight, value, row_id = F.col("id") % 10, F.col("value"), F.col("id")
     sliced = Slices.fit(rows, keys, order, slice_rows).measure(
-        rows, so_far=running_sum(weight), in_all=group_sum(weight), before=previous(value), after=following(row_id)
+        rows,
+        so_far=running_sum(weight),
+        in_all=group_sum(weight),
+        before=previous(value),
+        after=following(row_id),
     )
     window = Window.partitionBy(*keys).orderBy(*order)
     plain = rows.withColumns(
@@ -63,7 +73,7 @@ def test_no_slice_holds_much_of_a_hot_key(rows):
 def test_cuts_from_another_table_give_the_same_result(rows):
     unrelated = rows.withColumn("id", F.col("id") % 1000).where(F.col("key") == 7)
     results = [
-        Slices.fit(source, ["key"], ["id"], 50).measure(rows, place=running_sum(F.lit(1))).drop(SLICE)
+        Slices.fit(source, ["key"], ["id"], 50).measure(rows, n=running_sum(F.lit(1))).drop(SLICE)
         for source in (rows, unrelated)
     ]
     assert_same_rows(*results)
@@ -73,7 +83,9 @@ def test_cuts_from_another_table_give_the_same_result(rows):
 def test_identical_rows_get_consecutive_numbers(rows, slice_rows):
     copies = rows.select("key", "text")
     plain = F.row_number().over(Window.partitionBy("key").orderBy("text")).cast("bigint")
-    assert_same_rows(number_rows(copies, ["key"], ["text"], "n", slice_rows), copies.withColumn("n", plain))
+    assert_same_rows(
+        number_rows(copies, ["key"], ["text"], "n", slice_rows), copies.withColumn("n", plain)
+    )
 
 
 def test_a_long_range_is_unfolded_whole_and_by_several_tasks(spark):
@@ -81,13 +93,16 @@ def test_a_long_range_is_unfolded_whole_and_by_several_tasks(spark):
     unfolded = unfold_range(ranges, F.col("low"), F.col("high"), "n")
     summary = unfolded.groupBy("low").agg(F.count("*"), F.sum("n"))
     assert tuples(summary) == [(0, 1, 0), (3, 20_000_000, sum(range(3, 20_000_003)))]
-    assert unfolded.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 5_000_000
+    per_task = unfolded.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 5_000_000
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_joins_equal_a_plain_join(spark, settings, rows, how):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    lookup = frame(spark, [(key, f"#{key}") for key in [None, *range(1, 400, 2)]], "key int, label string")
+    lookup = frame(
+        spark, [(key, f"#{key}") for key in [None, *range(1, 400, 2)]], "key int, label string"
+    )
     hot = HotKeys.find(rows, ["key"])
     assert len(hot.fingerprints) == 2
     plain = rows.join(lookup, "key", how)

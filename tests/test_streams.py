@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from cupel.errors import SchemaError, TableBusyError
 from cupel.jobs import JOBS, sql_definition
+from cupel.sources import landing
 from cupel.streaming.edits import stream_contact_changes, stream_edit_bursts
 from cupel.streaming.layers import stream_feed_to_raw, stream_silver_upsert
 from tests.odd_tables import odd_feed, odd_loads
@@ -34,6 +35,7 @@ def edit(record_id, created_at, **values):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_the_cut_into_batches_and_stops_do_not_matter(spark, monkeypatch, tmp_path, name):
+    monkeypatch.setattr(landing, "MAX_FOLDERS_PER_PARTITION", 1)
     rng = random.Random(9)
     feed, loads = odd_feed(rng), odd_loads(rng)
     folder = str(tmp_path / "data")
@@ -47,7 +49,7 @@ def test_the_cut_into_batches_and_stops_do_not_matter(spark, monkeypatch, tmp_pa
 
     # The second piece is stopped before anything is stored, and then between any two steps.
     deliver(folder, "customer_feed", feed[1700:1850])
-    for published in (0, 1):
+    for published in (0, 1, 1):
         with monkeypatch.context() as patch:
             stop_at_publish(patch, after=published)
             try:
@@ -64,7 +66,10 @@ def test_the_cut_into_batches_and_stops_do_not_matter(spark, monkeypatch, tmp_pa
 def test_a_late_record_joins_two_bursts(spark, tmp_path):
     def bursts_after(*rows):
         deliver(tmp_path, "customer_feed", rows)
-        return [row[1:] for row in tuples(stream_edit_bursts(spark, tmp_path, warehouse=tmp_path / "store"))]
+        return [
+            row[1:]
+            for row in tuples(stream_edit_bursts(spark, tmp_path, warehouse=tmp_path / "store"))
+        ]
 
     ten, eleven = "2020-01-01 10:00", "2020-01-01 11:00"
     assert len(bursts_after(edit(1, ten), edit(2, eleven))) == 2
@@ -77,7 +82,8 @@ def test_a_late_record_takes_over_a_logged_change(spark, tmp_path):
         log = stream_contact_changes(spark, tmp_path, warehouse=tmp_path / "store")
         return tuples(log.select("record_id", "old_value", "new_value"))
 
-    assert log_after(edit(1, "2020-01-01", phone="1"), edit(3, "2020-01-03", phone="2")) == [(3, "1", "2")]
+    first, last = edit(1, "2020-01-01", phone="1"), edit(3, "2020-01-03", phone="2")
+    assert log_after(first, last) == [(3, "1", "2")]
     assert log_after(edit(2, "2020-01-02", phone=" 2")) == [(2, "1", "2")]
 
 

@@ -18,7 +18,15 @@ from cupel.plans.synthetic.inject import SILVER_NULL_RATES, inject_nulls, with_n
 from cupel.plans.synthetic.lookalike import generate_lookalike_table
 from cupel.schemas import BUSINESS_COLUMNS
 from cupel.sources.files import read_input
-from tests.support import Stopped, assert_binomial, assert_same_rows, at, data_dir, records, stop_at_publish
+from tests.support import (
+    Stopped,
+    assert_binomial,
+    assert_same_rows,
+    at,
+    data_dir,
+    records,
+    stop_at_publish,
+)
 
 AS_OF = at("2026-01-01")
 
@@ -31,7 +39,9 @@ def assert_independent_nulls(rows, rates):
     for size in (1, 2):
         for names in combinations(rates, size):
             chance = rates[names[0]] * (rates[names[1]] if size == 2 else 1)
-            assert_binomial(sum(all(row[n] is None for n in names) for row in rows), len(rows), chance)
+            assert_binomial(
+                sum(all(row[n] is None for n in names) for row in rows), len(rows), chance
+            )
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +59,8 @@ def test_every_value_follows_from_the_row_number(generated):
         assert row["customer_id"] == (n - 1 if n % 7 == 0 and n <= dirty_rows else n)
         assert re.fullmatch("[0-9a-f]{96}", row["padding"])
     assert len({row["padding"] for row in generated}) == len(generated)
-    assert {(r["city"], r["country"], r["created_at"]) for r in generated[dirty_rows:]} == {("London", "UK", AS_OF)}
+    tail = {(row["city"], row["country"], row["created_at"]) for row in generated[dirty_rows:]}
+    assert tail == {("London", "UK", AS_OF)}
 
 
 def test_the_dirty_rows_are_drawn_evenly_and_independently(generated):
@@ -128,13 +139,20 @@ def test_injected_nulls_depend_on_the_key_and_change_nothing_else(spark):
     assert len(rows) == len(originals)
     assert_independent_nulls(rows, SILVER_NULL_RATES)
     for row in rows:
-        changed = {name for name, value in row.items() if value != originals[row["customer_id"]][name]}
+        changed = {
+            name for name, value in row.items() if value != originals[row["customer_id"]][name]
+        }
         assert changed <= SILVER_NULL_RATES.keys() and all(row[name] is None for name in changed)
     some = F.col("city") < "M"
-    assert_same_rows(with_nulls(silver.where(some).repartition(3), "customer_id", SILVER_NULL_RATES), injected.where(some))
+    assert_same_rows(
+        with_nulls(silver.where(some).repartition(3), "customer_id", SILVER_NULL_RATES),
+        injected.where(some),
+    )
 
 
-def test_a_lookalike_has_the_gaps_places_and_years_but_no_personal_value(spark, settings, odd_dir, store):
+def test_a_lookalike_has_the_gaps_places_and_years_but_no_personal_value(
+    spark, settings, odd_dir, store
+):
     def traits(row):
         nulls = tuple(row[name] is None for name in BUSINESS_COLUMNS)
         return nulls, row["city"], row["country"], row["created_at"] and row["created_at"].year

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cupel.errors import MissingTableError, SchemaError, SettingError, TableBusyError
+from cupel.sources import landing
 from cupel.sources.landing import append_new_records
 from cupel.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from cupel.sources.table import Table
@@ -32,6 +33,10 @@ def data_files(table):
     return {path: path.stat().st_mtime_ns for path in folder.glob("**/part-*")}
 
 
+def lease_folder(table):
+    return Path(table.path.removeprefix("file:")) / "_leases"
+
+
 def test_a_table_that_was_never_published_cannot_be_read(store):
     with pytest.raises(MissingTableError):
         store.table("test.nothing").read()
@@ -132,6 +137,25 @@ def test_landing_touches_only_its_own_partitions_and_adds_nothing_twice(spark, s
     assert len(table.version().folders) == 3
 
 
+def test_settled_partitions_are_compacted_and_later_appends_still_told_apart(
+    spark, store, monkeypatch
+):
+    monkeypatch.setattr(landing, "MAX_FOLDERS_PER_PARTITION", 1)
+    table = store.table("test.landed")
+
+    def land(*rows):
+        return append_new_records(table, frame(spark, rows, "id bigint, day int"), "id", "day")
+
+    land((1, 1), (2, 2))
+    seen = land((3, 1), (4, 2))
+    landing.compact_settled_partitions(table)
+    partitions = sorted(folder.partition("/")[0] for folder in table.version().folders)
+    assert partitions == ["day=1", "day=2", "day=2"]
+    land((1, 1), (5, 1))
+    earlier, new = (tuples(table.read(version)) for version in table.split_at(seen.number))
+    assert (earlier, new) == ([(1, 1), (2, 2), (3, 1), (4, 2)], [(5, 1)])
+
+
 def test_a_second_writer_is_refused_until_the_first_is_done(spark, table):
     rival, rows = Table(spark, table.path), frame(spark, [(2, "rival")], PAIRS)
     with table.writing(), pytest.raises(TableBusyError):
@@ -141,17 +165,32 @@ def test_a_second_writer_is_refused_until_the_first_is_done(spark, table):
 
 
 def test_a_long_write_keeps_its_lease(spark, table):
-    with Table(spark, table.path, lease_seconds=1.5).writing():
-        time.sleep(2)
+    with Table(spark, table.path, lease_seconds=3).writing():
+        time.sleep(3.5)
         with pytest.raises(TableBusyError):
-            Table(spark, table.path, lease_seconds=1.5).compact()
+            Table(spark, table.path, lease_seconds=3).compact()
+
+
+def test_a_restart_waits_out_the_lease_of_a_killed_run(spark, table):
+    left_behind = lease_folder(table) / "killed.lease"
+    left_behind.touch()
+    time.sleep(1)
+    Table(spark, table.path, lease_seconds=3).compact()
+    assert time.time() - left_behind.stat().st_mtime >= 3
+
+
+def test_a_run_that_is_being_refused_does_not_fail_the_writer(spark, table):
+    with table.writing():
+        (lease_folder(table) / "rival.claim").touch()
+        table.replace(frame(spark, [(2, "new")], PAIRS))
+    assert tuples(table.read()) == [(2, "new")]
 
 
 def test_a_writer_taken_for_dead_is_replaced_and_cannot_publish_afterwards(spark, table):
     with table.writing():
         staged = table.stage(frame(spark, [(2, "stalled")], PAIRS))
-        (lease,) = Path(table.path.removeprefix("file:")).glob("_leases/*.lease")
-        os.utime(lease, (0, 0))
+        for file in lease_folder(table).iterdir():
+            os.utime(file, (0, 0))
         Table(spark, table.path).replace(frame(spark, [(3, "restarted")], PAIRS))
         with pytest.raises(TableBusyError):
             table.publish(staged)

@@ -34,7 +34,8 @@ def test_keys(spark):
 
 
 @pytest.mark.parametrize(
-    ("column", "text"), [("customer_id", "2147483648"), ("customer_id", "x"), ("created_at", "2023-02-29")]
+    ("column", "text"),
+    [("customer_id", "2147483648"), ("customer_id", "x"), ("created_at", "2023-02-29")],
 )
 def test_strict_typing_fails_on_a_bad_value_but_not_on_a_missing_one(spark, column, text):
     assert type_key_and_time(staged(spark, column, [None, ""]), strict=True).count() == 2
@@ -58,14 +59,20 @@ def test_times(spark):
         "": ("missing", None),
     }
     parsed = parse_times(staged(spark, "created_at", cases))
-    assert [row[1:] for row in tuples(parsed)] == [(form, at(time)) for form, time in cases.values()]
+    assert [row[1:] for row in tuples(parsed)] == [
+        (form, at(time)) for form, time in cases.values()
+    ]
 
 
 def test_time_arithmetic_passes_over_daylight_saving(spark):
-    times = frame(spark, [(at("2021-03-14 02:30:00.5"), at("2021-03-14 01:30"))], "a timestamp_ntz, b timestamp_ntz")
+    times = frame(
+        spark,
+        [(at("2021-03-14 02:30:00.5"), at("2021-03-14 01:30"))],
+        "a timestamp_ntz, b timestamp_ntz",
+    )
     a, b = F.col("a"), F.col("b")
     result = times.select(
-        seconds_between(b, a).alias("ahead"), seconds_between(a, b).alias("back"), hour_start(a), week_start(a)
+        seconds_between(b, a), seconds_between(a, b), hour_start(a), week_start(a)
     )
     assert tuples(result) == [(3600, -3601, at("2021-03-14 02:00"), at("2021-03-08").date())]
 
@@ -97,9 +104,13 @@ def test_export_lines(spark):
         "  ",
         None,
     ]
-    parsed = parse_lines(frame(spark, [(n, "f", line) for n, line in enumerate(lines)], "export_line"))
+    parsed = parse_lines(
+        frame(spark, [(n, "f", line) for n, line in enumerate(lines)], "export_line")
+    )
     rows = [row[3:] for row in tuples(parsed)]
-    assert rows[0] == ("loaded", 7, "A", "", None, "1,2", 'say "hi"', " x ", "c", at("2024-01-02 03:04:05.6"), "p")
+    assert rows[0] == (
+        "loaded", 7, "A", "", None, "1,2", 'say "hi"', " x ", "c", at("2024-01-02 03:04:05.6"), "p"
+    )
     assert rows[1][6] == 'a"' * 100_000
     assert [row[0] for row in rows[2:]] == ["bad_shape", "bad_shape", "bad_key", "bad_time"]
     assert {value for row in rows[2:] for value in row[1:]} == {None}
@@ -143,7 +154,9 @@ def test_readable_sizes(spark):
 def test_table_sizes(spark, tmp_path):
     folder = write_tables(tmp_path, raw_customer=[{"customer_id": 1, "city": "Köln"}, {"city": ""}])
     report = {row.pop("table_name"): row for row in records(table_size_report(spark, folder))}
-    for name, rows, payload in [("raw_customer", 2, 13), ("customer_feed", 0, 0), ("prior_silver", 0, 0)]:
+    for name, rows, payload in [
+        ("raw_customer", 2, 13), ("customer_feed", 0, 0), ("prior_silver", 0, 0)
+    ]:
         assert report[name] == {
             "total_rows": rows,
             "payload_bytes": payload,
