@@ -102,8 +102,7 @@ def merge_columns(df: DataFrame, merges: Iterable[Merge]) -> DataFrame:
     """Append each merged column and remove its parts. Null parts are skipped."""
     for merge in merges:
         kept = [name for name in df.columns if name not in merge.columns]
-        parts = [F.col(name).cast("string") for name in merge.columns]
-        df = df.select(*kept, F.concat_ws(merge.separator, *parts).alias(merge.into))
+        df = df.select(*kept, merge.column())
     return df
 
 

@@ -9,8 +9,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.operators.frames import both_ways
-from cupel.session import parallelism
+from cupel.operators.frames import both_ways, total
+from cupel.session import parallelism, tasks_for
 
 MAX_DISTANCE = 2
 
@@ -139,14 +139,17 @@ def _shared_deletions(texts: DataFrame) -> DataFrame:
     remainder depends on the alphabet, not on the size of the block.
     """
     text, first, second = F.col("text"), F.col("first"), F.col("second")
+    spark, length = texts.sparkSession, F.length(text)
+    ways = texts.agg(total(length * (length + 1))).first()[0] // 2
     same_remainder = Window.partitionBy("signature")
     return (
-        texts.repartition(parallelism(texts.sparkSession), "id")
+        texts.repartition(parallelism(spark), "id")
         .withColumn("block", F.xxhash64("block"))
-        .withColumn("second", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .withColumn("second", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("text", _without(text, second))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(second - 1, F.lit(0)))))
         .select(F.xxhash64("block", _without(text, first)).alias("signature"), "id", first, second)
+        .repartition(tasks_for(spark, ways), "signature")
         .withColumn("shared", F.min("id").over(same_remainder) != F.max("id").over(same_remainder))
         .where("shared")
         .select("id", "first", "second")

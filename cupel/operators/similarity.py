@@ -17,7 +17,7 @@ from cupel.functions.randomness import DEFAULT_SEED
 from cupel.functions.text import trigrams
 from cupel.operators.frames import evaluated_once, spread_out
 from cupel.operators.skew import join_lookup
-from cupel.session import parallelism
+from cupel.session import parallelism, tasks_for
 from cupel.sources.scratch import materialize
 
 # The chance to miss a pair that lies right on the threshold. More similar pairs are safer.
@@ -73,11 +73,13 @@ def band_layout(texts: int, threshold: float) -> tuple[int, int]:
 
 
 def _candidates(texts: DataFrame, threshold: float, seed: int) -> DataFrame:
-    bands, hashes = band_layout(texts.count(), threshold)
+    count = texts.count()
+    bands, hashes = band_layout(count, threshold)
     keyed = (
         texts.where(F.size("grams") > 0)
         .select("text_id", "grams")
         .mapInArrow(_band_hasher(bands, hashes, seed), "bucket bigint, text_id bigint")
+        .repartition(tasks_for(texts.sparkSession, count * bands), "bucket")
     )
     sized = keyed.withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
     shared = materialize(sized.where(F.col("size") > 1))

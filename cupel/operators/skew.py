@@ -40,11 +40,16 @@ def sample_portions(df: DataFrame, portion_rows: int | None = None) -> tuple[Dat
 
 def fingerprint(df: DataFrame, keys: Sequence[str]) -> Column:
     """A hash that is equal wherever the keys are, also for nulls and across integer widths."""
-    parts = [
-        F.col(key).cast("bigint") if isinstance(df.schema[key].dataType, IntegralType) else key
-        for key in keys
-    ]
-    return F.xxhash64(F.lit(0), *parts)
+    return F.expr(_fingerprint_sql(df, keys))
+
+
+def _fingerprint_sql(df: DataFrame, keys: Sequence[str]) -> str:
+    parts = ["0"]
+    for key in keys:
+        quoted = "`" + key.replace("`", "``") + "`"
+        is_integer = isinstance(df.schema[key].dataType, IntegralType)
+        parts.append(f"bigint({quoted})" if is_integer else quoted)
+    return f"xxhash64({', '.join(parts)})"
 
 
 @dataclass(frozen=True)
@@ -68,8 +73,9 @@ class HotKeys:
         """Whether a row of `df` has a hot key. Never null."""
         if not self.fingerprints:
             return F.lit(False)
-        listed = [F.lit(value).cast("bigint") for value in self.fingerprints]
-        return fingerprint(df, self.keys).isin(listed)
+        # As text, thousands of values reach the JVM in one call instead of one call each.
+        listed = ", ".join(f"{value}L" for value in self.fingerprints)
+        return F.expr(f"{_fingerprint_sql(df, self.keys)} IN ({listed})")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
         """Join `rows` with a `lookup` of any size that has one row per key at most.

@@ -52,6 +52,10 @@ class Merge:
     columns: Sequence[str]
     separator: str = " "
 
+    def column(self) -> Column:
+        parts = [F.col(name).cast("string") for name in self.columns]
+        return F.concat_ws(self.separator, *parts).alias(self.into)
+
 
 @dataclass(frozen=True)
 class CleansingSpec:

@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Sorting this many narrow rows stays within the processor's caches.
+NARROW_ROWS_PER_TASK = 1_000_000
+MAX_TASK_WAVES = 32
+
 
 def start_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -19,3 +23,9 @@ def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a stage needs to keep the whole cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+def tasks_for(spark: SparkSession, narrow_rows: int) -> int:
+    """Tasks for a shuffle of far more rows than the input that the session was sized for."""
+    usual = parallelism(spark)
+    return min(max(usual, narrow_rows // NARROW_ROWS_PER_TASK), MAX_TASK_WAVES * usual)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.skew import join_lookup
+from cupel.operators.skew import join_list
 from cupel.sources.table import Table, Version, in_few_files
 
 # Every append adds a folder to each partition that it touches.
@@ -46,7 +46,7 @@ def append_new_groups(table: Table, rows: DataFrame, group_keys: Sequence[str])
         if not table.exists():
             return table.replace(rows)
         known = table.read().select(*group_keys).distinct()
-        return table.append(join_lookup(rows, known, group_keys, "left_anti"))
+        return table.append(join_list(rows, known, group_keys, "left_anti"))
 
 
 def compact_settled_partitions(table: Table) -> None:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.operators.cleansing import clean_rows, merge_columns, newest_rows
+from cupel.operators.cleansing import clean_rows, newest_rows
 from cupel.operators.latest import keep_latest
-from cupel.plans.customers import WIDE_KEY_SILVER
+from cupel.plans.customers import SILVER_COLUMNS, WIDE_KEY_SILVER
 from cupel.sources.landing import append_new_records, compact_settled_partitions
 from cupel.sources.table import Table
 from cupel.sources.warehouse import Warehouse
@@ -45,16 +45,17 @@ def stream_silver_upsert(
 ) -> DataFrame:
     """Keep a silver table equal to what cleansing all of the feed so far would give.
 
-    The stored table keeps first and last name apart, as a tie with a later row may turn on them.
+    The stored table also keeps first and last name, as a tie with a later row may turn on them.
     """
     store = Warehouse(spark, warehouse)
     rows = clean_rows(feed_stream(spark, data_dir, max_files_per_batch), WIDE_KEY_SILVER)
+    rows = rows.select("*", *(merge.column() for merge in WIDE_KEY_SILVER.merges))
     with store.table("silver.streamed_customer").writing() as table:
         if not table.exists():
             table.create(rows.schema.toNullable())
         checkpoint = store.checkpoint("streamed_customer")
         run_stream(rows, checkpoint, lambda batch: upsert_newest(table, batch), interval)
-        return merge_columns(table.read(), WIDE_KEY_SILVER.merges)
+        return table.read().select(*SILVER_COLUMNS)
 
 
 def upsert_newest(table: Table, rows: DataFrame) -> None:
