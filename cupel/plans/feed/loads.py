@@ -73,7 +73,8 @@ def feed_quality_gate(
     """Admit a batch to the raw layer only if few of its records would fail the null rule.
 
     A batch goes whole to the raw table or to the quarantine. The raw table only takes records that
-    it lacks, so a rerun adds nothing twice. Returns the verdicts.
+    it lacks, so a rerun adds nothing twice. The quarantine is written anew each time, so a held
+    batch that later records redeem moves over; what was admitted stays. Returns the verdicts.
     """
     store = Warehouse(spark, warehouse)
     feed = conform(read_input(spark, data_dir, "customer_feed"), CUSTOMER_FEED)

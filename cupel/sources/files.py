@@ -42,7 +42,7 @@ def stream_input(
     """
     path = input_path(data_dir, name)
     storage = Storage(spark, path)
-    if storage.is_file() or storage.find("*.parquet"):
+    if storage.is_file() or storage.find_last("*.parquet"):
         conform(spark.read.parquet(path), schema)
     if storage.is_file():
         # The file source takes a folder or a glob, but not the name of a single file.

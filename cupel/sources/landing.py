@@ -19,22 +19,30 @@ def append_new_records(
     """Append the records whose key the table does not hold yet, creating it if need be.
 
     Rows with the same key must be copies of each other. They then fall in the same partition, so
-    only the keys of the partitions that `records` touches are read. The table itself is the
-    memory of what has been seen, and a copy is recognised however long after the first it comes.
+    only the keys of the partitions that `records` touches are read, and of those only the range
+    that it spans. The table itself is the memory of what has been seen, so a copy is recognised
+    however long after the first it comes.
     """
-
-    def gathered(df: DataFrame) -> DataFrame:
-        return in_few_files(df, partition_by) if partition_by else df
-
     with table.writing():
         if not table.exists():
             table.create(records.schema.toNullable(), partition_by)
-        stored = table.version()
-        if partition_by and not stored.is_empty:
-            touched = records.select(F.col(partition_by).cast("string")).distinct()
-            stored = stored.partitions(row[0] for row in touched.collect())
-        known = table.read(stored).select(record_key)
-        return table.append(gathered(records.distinct().join(known, record_key, "left_anti")))
+        new = records.distinct()
+        if not table.version().is_empty:
+            new = new.join(_keys_near(table, records, record_key), record_key, "left_anti")
+        return table.append(in_few_files(new, partition_by) if partition_by else new)
+
+
+def _keys_near(table: Table, records: DataFrame, record_key: str) -> DataFrame:
+    stored, key = table.version(), F.col(record_key)
+    partition = F.col(stored.partition_by) if stored.partition_by else F.lit(None)
+    # One row per touched partition.
+    spans = records.groupBy(partition.cast("string")).agg(F.min(key), F.max(key)).collect()
+    if not spans:
+        return records.select(key).limit(0)
+    partitions, lows, highs = zip(*spans, strict=True)
+    if stored.partition_by:
+        stored = stored.partitions(partitions)
+    return table.read(stored).select(key).where(key.between(min(lows), max(highs)))
 
 
 def append_new_groups(table: Table, rows: DataFrame, group_keys: Sequence[str]) -> Version:

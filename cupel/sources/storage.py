@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach: HDFS, object stores, local."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -30,15 +32,20 @@ class Storage:
 
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob, in order."""
-        return sorted(self._name(status) for status in self._glob(pattern))
+        return [self._name(status) for status in self._glob(pattern)]
+
+    def find_last(self, pattern: str) -> str | None:
+        """The last name that matches a glob, without fetching all the others from the JVM."""
+        matches = self._glob(pattern)
+        return self._name(matches[-1]) if len(matches) else None
 
     def modified(self, pattern: str) -> dict[str, float]:
         """When each match of a glob was last written, in seconds on the store's own clock."""
         return {self._name(s): s.getModificationTime() / 1000 for s in self._glob(pattern)}
 
-    def size(self, pattern: str) -> int:
-        """The total bytes of the files that match a glob."""
-        return sum(status.getLen() for status in self._glob(pattern) if status.isFile())
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
@@ -69,9 +76,10 @@ class Storage:
     def _path(self, name: str):
         return self._hadoop_path(self.uri(name))
 
-    def _glob(self, pattern: str) -> list:
+    def _glob(self, pattern: str) -> Sequence:
+        """Hadoop's statuses of the matches, which it sorts by name."""
         literal_root = "".join(f"\\{c}" if c in "*?[]{}\\" else c for c in self.root)
-        return list(self._fs.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")) or [])
+        return self._fs.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")) or []
 
     def _name(self, status) -> str:
         return status.getPath().toString().removeprefix(f"{self.root}/")

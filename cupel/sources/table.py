@@ -5,7 +5,7 @@ one by one. Here every write goes to folders of its own, and becomes visible whe
 that lists the table's folders appears::
 
     <table>/_versions/0000000002.json
-    <table>/[<partition column>=<value>/]write_id=<id>/part-*.parquet
+    <table>/[<partition column>=<value>/]write_id=v2-<random>/part-*.parquet
 
 Published files are never changed or removed, so a running reader is not disturbed and an old
 version stays readable. `Table.superseded_folders` tells what may be cleared away.
@@ -23,14 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from cupel.errors import MissingTableError, SettingError, TableBusyError
+from cupel.errors import MissingTableError, SchemaError, SettingError, TableBusyError
 from cupel.operators.frames import empty_frame
 from cupel.operators.latest import keep_latest
 from cupel.schemas import conform
 from cupel.sources.lease import LEASE_SECONDS, Lease
 from cupel.sources.storage import Storage
 
-# Upserts are folded into the table's main files once they pass either limit.
+# Upserts are joined when there are more than so many, and folded into the table's main files
+# when they have grown to this share of them.
 MAX_CHANGE_SETS = 32
 MAX_CHANGED_SHARE = 0.5
 
@@ -60,10 +61,14 @@ class Version:
     number: int = 0
     compacted: int = 0
 
+    @property
+    def all_folders(self) -> list[str]:
+        return [*self.folders, *self.changes]
+
     @property
     def is_empty(self) -> bool:
         """Whether nothing has been written since the table was declared."""
-        return not self.folders and not self.changes
+        return not self.all_folders
 
     def with_folders(self, folders: Iterable[str]) -> "Version":
         return dataclasses.replace(self, folders=tuple(folders))
@@ -106,7 +111,7 @@ class Table:
         if not version.changes:
             return rows
         keys = list(version.keys)
-        changes = self._scan(_change_schema(version.schema), version.changes)
+        changes = self._scan(_change_schema(version), version.changes)
         changed = keep_latest(changes, keys, _CHANGE_NO).where(~F.col(_DELETED))
         untouched = rows.join(changes.select(*keys), keys, "left_anti")
         return untouched.select(*rows.columns).unionByName(changed.select(*rows.columns))
@@ -177,8 +182,7 @@ class Table:
         """Put `rows` in place of those with the same keys, and remove the keys in `delete`.
 
         Keys must be non-null and occur once in the two together. Only the change is written, and
-        readers apply it. The table is rewritten when changes have piled up, which keeps the cost
-        per changed row constant however large the table is.
+        readers apply it. The whole table is rewritten only once a large share of it has changed.
         """
         with self.writing():
             if not self.exists():
@@ -197,9 +201,7 @@ class Table:
                 return self.publish(current, notes) if notes else current
             changes = (*current.changes, *staged.folders)
             merged = dataclasses.replace(current, keys=tuple(keys), changes=changes)
-            if self._changes_piled_up(merged):
-                return self.replace(self.read(merged), notes={**current.notes, **(notes or {})})
-            return self.publish(merged, notes)
+            return self.publish(self._settled(merged), notes)
 
     def compact(self, folders: Sequence[str] | None = None) -> Version:
         """Rewrite the table, or some of its `folders`, as few files with upserts folded in."""
@@ -217,17 +219,20 @@ class Table:
     def split_at(self, number: int) -> tuple[Version, Version]:
         """The rows that version `number` had, and those that have been appended since."""
         current = self.version()
-        # Compacting moves rows to other folders, but the next version has the same ones.
-        earlier = self.version(number + 1 if number == current.compacted else number)
+        # A compaction has the same rows as the version before it, only in other folders.
+        while number < current.number and self.version(number + 1).compacted == number:
+            number += 1
+        earlier = self.version(number)
         known = set(earlier.folders)
         if not known <= set(current.folders):
             raise SettingError(f"{self.path} was rewritten after its version {number}")
         return earlier, current.with_folders(f for f in current.folders if f not in known)
 
     def stage(self, df: DataFrame, partition_by: str | None = None) -> Version:
-        """Write `df` where no reader looks yet. Only inside `writing`."""
-        self._require_lease()
-        write_id = f"w{uuid.uuid4().hex[:16]}"
+        """Write `df` for the next version, where no reader looks yet. Only inside `writing`."""
+        if _WRITE_ID in df.columns:
+            raise SchemaError(f"a stored table cannot have a column named {_WRITE_ID}")
+        write_id = f"v{self._next_number()}-{uuid.uuid4().hex[:16]}"
         self._unpublished[write_id] = partition_by
         if partition_by:
             rows = df.withColumn(_WRITE_ID, F.lit(write_id))
@@ -239,8 +244,8 @@ class Table:
 
     def publish(self, version: Version, notes: Mapping[str, Any] | None = None) -> Version:
         """Make `version` what readers see. Only inside `writing`."""
-        self._require_lease().confirm()
-        number = self._held.number + 1 if self._held else 1
+        number = self._next_number()
+        self._lease.confirm()
         if self.storage.is_file(_version_file(number)):
             raise TableBusyError(f"another run has changed {self.path} in the meantime")
         version = dataclasses.replace(
@@ -251,35 +256,38 @@ class Table:
             draft, json.dumps({**vars(version), "schema": version.schema.jsonValue()})
         )
         # From here on the folders may be live even if the rename reports a failure.
-        for folder in (*version.folders, *version.changes):
+        for folder in version.all_folders:
             self._unpublished.pop(folder.rpartition("=")[2], None)
         self.storage.rename(draft, _version_file(number))
         self._held = version
         return version
 
     def data_bytes(self, version: Version | None = None) -> int:
-        """The size of a version's data files."""
-        version = version or self.version()
-        return self._bytes([*version.folders, *version.changes], "part-*")
+        """The size of a version's data files, without Spark's marker files."""
+        folders = (version or self.version()).all_folders
+        markers = [name for folder in folders for name in self.storage.find(f"{folder}/_*")]
+        return self._bytes(folders) - self._bytes(markers)
 
     def total_bytes(self) -> int:
         """The size of the current version with its marker files and its entry in `_versions`."""
         version = self.version()
-        entry = self.storage.size(_version_file(version.number))
-        return entry + self._bytes([*version.folders, *version.changes], "*")
+        return self._bytes([*version.all_folders, _version_file(version.number)])
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use: older versions and killed writes."""
-        with self.writing():
-            live = {*self.version().folders, *self.version().changes}
-            written = self._folders_of("*", None) + self._folders_of("*", "*")
-            return [self.storage.uri(folder) for folder in written if folder not in live]
+        """Folders of older versions and killed writes. A write in progress is never among them."""
+        version = self.version()
+        live = set(version.all_folders)
+        return [
+            self.storage.uri(folder)
+            for folder in self._folders_of("*", None) + self._folders_of("*", "*")
+            if folder not in live and _staged_for(folder) <= version.number
+        ]
 
     def _latest(self) -> Version | None:
         if self._lease:
             return self._held
-        names = self.storage.find("_versions/*.json")
-        return self._load(names[-1]) if names else None
+        name = self.storage.find_last("_versions/*.json")
+        return self._load(name) if name else None
 
     def _load(self, name: str) -> Version:
         fields = json.loads(self.storage.read_text(name))
@@ -296,19 +304,29 @@ class Table:
         parent = f"{partition_by}=*/" if partition_by else ""
         return self.storage.find(f"{parent}{_WRITE_ID}={write_id}")
 
-    def _bytes(self, folders: Sequence[str], pattern: str) -> int:
-        return sum(self.storage.size(f"{folder}/{pattern}") for folder in folders)
-
-    def _changes_piled_up(self, version: Version) -> bool:
-        if len(version.changes) > MAX_CHANGE_SETS:
-            return True
-        changed, main = (self._bytes(f, "part-*") for f in (version.changes, version.folders))
-        return changed > MAX_CHANGED_SHARE * main
-
-    def _require_lease(self) -> Lease:
+    def _bytes(self, names: Iterable[str]) -> int:
+        return sum(map(self.storage.size, names))
+
+    def _settled(self, version: Version) -> Version:
+        """The same rows, with changes that have piled up folded in or joined."""
+        sizes = [self.storage.size(folder) for folder in version.changes]
+        if sum(sizes) > MAX_CHANGED_SHARE * self._bytes(version.folders):
+            rewritten = self.stage(self.read(version))
+            return dataclasses.replace(version, folders=rewritten.folders, changes=())
+        if len(sizes) <= MAX_CHANGE_SETS:
+            return version
+        # Older sets that outweigh all later ones stay, so a row is rewritten only a few times.
+        small = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+        first = next(small, len(sizes) - 2)
+        recent = self._scan(_change_schema(version), version.changes[first:])
+        joined = keep_latest(recent, version.keys, _CHANGE_NO).withColumn(_CHANGE_NO, F.lit(first))
+        changes = (*version.changes[:first], *self.stage(joined).folders)
+        return dataclasses.replace(version, changes=changes)
+
+    def _next_number(self) -> int:
         if not self._lease:
             raise RuntimeError("staging and publishing belong inside `with table.writing()`")
-        return self._lease
+        return self._held.number + 1 if self._held else 1
 
 
 def in_few_files(df: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -320,6 +338,10 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
-def _change_schema(schema: StructType) -> StructType:
+def _staged_for(folder: str) -> int:
+    return int(folder.rpartition("=v")[2].partition("-")[0])
+
+
+def _change_schema(version: Version) -> StructType:
     marks = [StructField(_DELETED, BooleanType()), StructField(_CHANGE_NO, IntegerType())]
-    return StructType([*schema, *marks])
+    return StructType([*version.schema, *marks])

@@ -67,11 +67,11 @@ class Warehouse:
 
     def latest_model(self, name: str) -> tuple[str, dict[str, Any]]:
         """The path of the last model that was stored completely, and its measures."""
-        stored = self.storage.find(f"_models/{name}/*/measures.json")
+        stored = self.storage.find_last(f"_models/{name}/*/measures.json")
         if not stored:
             raise MissingTableError(f"there is no model {name} in {self.storage.root}")
-        path = self.storage.uri(f"{stored[-1].rpartition('/')[0]}/model")
-        return path, json.loads(self.storage.read_text(stored[-1]))
+        path = self.storage.uri(f"{stored.rpartition('/')[0]}/model")
+        return path, json.loads(self.storage.read_text(stored))
 
     @contextmanager
     def recorded_run(self, job: str, source: str, target: str) -> Iterator[dict[str, Any]]:
@@ -98,7 +98,7 @@ class Warehouse:
 
     def runs(self) -> DataFrame:
         """One row per recorded run. `run_id` sorts by start time."""
-        if not self.storage.find("_runs/*.json"):
+        if not self.storage.find_last("_runs/*.json"):
             return empty_frame(self.spark, StructType.fromDDL(RUN_SCHEMA))
         return self.spark.read.schema(RUN_SCHEMA).json(self.storage.uri("_runs/*.json"))
 

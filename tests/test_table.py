@@ -101,21 +101,28 @@ def test_a_batch_that_does_not_fit_is_refused(spark, table, schema, by_position)
     assert table.version().number == 1
 
 
-def test_upserts_and_deletes_equal_a_dictionary(spark, table):
+def test_upserts_and_deletes_equal_a_dictionary(spark, table, monkeypatch):
+    monkeypatch.setattr("cupel.sources.table.MAX_CHANGE_SETS", 2)
     rng = random.Random(7)
     expected = {key: f"{rng.getrandbits(64):x}" for key in range(1000)}
     table.replace(frame(spark, expected.items(), PAIRS).coalesce(1))
-    pending = []
-    for step in range(9):
-        keys = rng.sample(range(980, 1020), 12)
-        rows = {key: rng.choice([None, f"step {step}"]) for key in keys[:8]}
-        gone = frame(spark, [(key,) for key in keys[8:]], "id bigint").coalesce(1)
+    main_files, pending = table.version().folders, []
+    for step, size in enumerate([200, 12, 12, 12, 12, 12, 2000]):
+        keys = rng.sample(range(1000 - 2 * size, 1000 + size), size)
+        rows = {key: rng.choice([None, f"step {step}"]) for key in keys[4:]}
+        gone = frame(spark, [(key,) for key in keys[:4]], "id bigint").coalesce(1)
         version = table.upsert(frame(spark, rows.items(), PAIRS).coalesce(1), ["id"], delete=gone)
-        expected = {key: text for key, text in (expected | rows).items() if key not in keys[8:]}
+        expected = {key: text for key, text in (expected | rows).items() if key not in keys[:4]}
         assert dict(tuples(table.read())) == expected
         pending.append(len(version.changes))
-    assert max(pending) > 1
-    assert 0 in pending
+        assert (list(version.folders) == list(main_files)) == (size < 2000)
+    assert pending[:2] == [1, 2] and max(pending) == 2 and pending[-1] == 0
+
+
+def test_a_write_in_progress_is_not_listed_as_superseded(spark, table):
+    with table.writing():
+        table.stage(frame(spark, [(2, "coming")], PAIRS))
+        assert Table(spark, table.path).superseded_folders() == []
 
 
 def test_an_empty_upsert_changes_nothing(spark, table):
