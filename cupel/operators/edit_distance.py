@@ -4,13 +4,15 @@ An edit inserts, deletes or replaces one code point. Inputs have the columns `bl
 and only texts of the same block are compared.
 """
 
-from itertools import combinations
+from itertools import combinations, count, pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.operators.frames import both_ways, total
+from cupel.operators.frames import both_ways, total, union_all
+from cupel.operators.skew import join_list
 from cupel.session import parallelism, tasks_for
+from cupel.sources.scratch import materialize
 
 MAX_DISTANCE = 2
 
@@ -18,22 +20,48 @@ MAX_DISTANCE = 2
 MAX_BLURRED_LENGTH = 32
 LONG_TEXT_SEGMENTS = 6
 
+# Long texts that agree outside two segments are compared directly while they are this few.
+MAX_COMPARED_TEXTS = 64
+
 _NO_GAP = -1
 
+# By how much two edits can have lengthened each of two segments.
+_UNSHIFTED = [(0, 0)]
+_SHIFTS = [(a, b) for a, b in product(range(-2, 3), repeat=2) if abs(a) + abs(b) <= MAX_DISTANCE]
+
+# Unicode reserves the code points from here on for a program's own use; no text has them.
+_FIRST_NONCHARACTER = 0xFDD0
+
 
 def nearest_texts(texts: DataFrame) -> DataFrame:
     """For each `id` the nearest other text within two edits, as `match_id` and `distance`.
 
     Ties take the smallest id. The texts of a block must be distinct, and are read several times.
+
+    Short texts are blurred, and long ones matched by segments. Where many long ones agree on the
+    rest, as with a standard wording and a number, they become a block of their own in which only
+    the two differing segments are kept, and the search starts over on those.
     """
-    length = F.length("text")
-    among_short = _matches_by_blurring(texts.where(length <= MAX_BLURRED_LENGTH))
-    pairs = close_pairs(
-        texts.where(length > MAX_BLURRED_LENGTH),
-        texts.where(length > MAX_BLURRED_LENGTH - MAX_DISTANCE),
-        LONG_TEXT_SEGMENTS,
-    ).where(F.col("id") != F.col("match_id"))
-    return best_match(among_short.unionByName(both_ways(pairs, "id", "match_id")))
+    length, matches = F.length("text"), []
+    for depth in count():
+        matches.append(_matches_by_blurring(texts.where(length <= MAX_BLURRED_LENGTH)))
+        long_texts = texts.where(length > MAX_BLURRED_LENGTH)
+        within_reach = texts.where(length > MAX_BLURRED_LENGTH - MAX_DISTANCE)
+        own = _signatures(long_texts, LONG_TEXT_SEGMENTS, _UNSHIFTED)
+        shifted = _signatures(within_reach, LONG_TEXT_SEGMENTS, _SHIFTS)
+        crowded = own.groupBy("signature").count().where(F.col("count") > MAX_COMPARED_TEXTS)
+        is_last = crowded.isEmpty()
+        if not is_last:
+            crowded = materialize(crowded.select("signature"))
+            in_crowds = join_list(shifted, crowded, ["signature"], "left_semi")
+            texts = materialize(_differing_segments(in_crowds, depth))
+            own = join_list(own, crowded, ["signature"], "left_anti")
+            shifted = join_list(shifted, crowded, ["signature"], "left_anti")
+        pairs = _compared(own, shifted).where(F.col("id") != F.col("match_id"))
+        matches.append(both_ways(pairs, "id", "match_id"))
+        if is_last:
+            break
+    return best_match(union_all(matches))
 
 
 def best_match(matches: DataFrame) -> DataFrame:
@@ -50,46 +78,59 @@ def close_pairs(texts: DataFrame, others: DataFrame, segments: int) -> DataFrame
     compared. More segments bring fewer false candidates but more keys; `others` gets 13 times as
     many keys as `texts`, so it should be the smaller side.
     """
-    edits = range(-MAX_DISTANCE, MAX_DISTANCE + 1)
-    shifts = [(a, b) for a in edits for b in edits if abs(a) + abs(b) <= MAX_DISTANCE]
-    others = others.withColumnsRenamed({"id": "match_id", "text": "match_text"})
-    own = _signatures(texts, F.col("text"), segments, [(0, 0)])
-    shifted = _signatures(others, F.col("match_text"), segments, shifts)
-    # Spark would size both sides as they were before their keys multiplied them, and broadcast.
-    candidates = own.hint("merge").join(shifted, ["signature", "block"])
-    distance = F.levenshtein("text", "match_text", MAX_DISTANCE)
-    measured = candidates.select("id", "match_id", distance.alias("distance"))
-    return measured.where(F.col("distance") >= 0).distinct()
+    own, shifted = _signatures(texts, segments, _UNSHIFTED), _signatures(others, segments, _SHIFTS)
+    return _compared(own, shifted).distinct()
 
 
-def _signatures(
-    texts: DataFrame, text: Column, segments: int, shifts: list[tuple[int, int]]
-) -> DataFrame:
-    """Hash what is left of a text without each two of its segments.
+def _signatures(texts: DataFrame, segments: int, shifts: list[tuple[int, int]]) -> DataFrame:
+    """Split each text, for each two of its segments, into those two and what is `kept`.
 
-    A shift says by how much those two segments are taken to have grown.
+    A shift says by how much the two are taken to have grown. `signature` is a hash of `kept`.
     """
     layouts = ", ".join(
         f"struct({first} AS first, {second} AS second, {grown} AS grown, {also} AS also_grown)"
         for first, second in combinations(range(segments), 2)
         for grown, also in shifts
     )
-    first, second, grown = F.col("first"), F.col("second"), F.col("grown")
-    length = F.length(text) - grown - F.col("also_grown")
+    text, first, second = F.col("text"), F.col("first"), F.col("second")
+    grown, both_grown = F.col("grown"), F.col("grown") + F.col("also_grown")
+    original_length = F.length(text) - both_grown
 
     def start(segment: Column) -> Column:
-        return F.floor(segment * length / segments).cast("int")
-
-    signature = F.xxhash64(
-        length,
-        first,
-        second,
-        F.left(text, start(first)),
-        F.substr(text, start(first + 1) + grown + 1, start(second) - start(first + 1)),
-        F.right(text, length - start(second + 1)),
+        return F.floor(segment * original_length / segments).cast("int")
+
+    ends = [start(first), start(first + 1) + grown, start(second) + grown]
+    ends += [start(second + 1) + both_grown, F.length(text)]
+    before, one, middle, other, after = (
+        F.substr(text, begin + 1, end - begin) for begin, end in pairwise([F.lit(0), *ends])
+    )
+    kept = F.struct("block", original_length, first, second, before, middle, after)
+    return (
+        texts.select("*", F.expr(f"inline(array({layouts}))"))
+        .where(original_length >= 0)
+        .withColumns({"kept": kept, "one": one, "other": other, "signature": F.xxhash64(kept)})
     )
-    expanded = texts.select("*", F.expr(f"inline(array({layouts}))"))
-    return expanded.where(length >= 0).select(*texts.columns, signature.alias("signature"))
+
+
+def _compared(own: DataFrame, shifted: DataFrame) -> DataFrame:
+    keys = ["signature", "block"]
+    others = shifted.select(*keys, "id", "text").toDF(*keys, "match_id", "match_text")
+    # Spark would size both sides as they were before their keys multiplied them, and broadcast.
+    candidates = own.hint("merge").join(others, keys)
+    distance = F.levenshtein("text", "match_text", MAX_DISTANCE).alias("distance")
+    return candidates.select("id", "match_id", distance).where(F.col("distance") >= 0)
+
+
+def _differing_segments(signed: DataFrame, depth: int) -> DataFrame:
+    """Texts that are as far from each other, within a block, as the whole texts are.
+
+    Two marks stand between the segments. Two edits cannot shift both, so no character can pass
+    from one segment into the other for free.
+    """
+    marks = "".join(chr(_FIRST_NONCHARACTER + 2 * depth + offset) for offset in (0, 1))
+    block = F.sha2(F.to_json("kept"), 256).alias("block")
+    text = F.concat("one", F.lit(marks), "other").alias("text")
+    return signed.select(block, text, "id").distinct()
 
 
 def _matches_by_blurring(texts: DataFrame) -> DataFrame:
@@ -107,10 +148,11 @@ def _matches_by_blurring(texts: DataFrame) -> DataFrame:
     second_gap = F.when(first > 0, second - 2).otherwise(second - 1)
     second_gaps = F.when(second > 0, F.array(second_gap)).otherwise(any_gap)
     one, other = F.col("one"), F.col("other")
+    entries = texts.withColumn("entry", F.xxhash64("block", "text"))
     patterns = (
-        _shared_deletions(texts)
+        _shared_deletions(entries)
         .hint("merge")
-        .join(texts, "id")
+        .join(entries, "entry")
         .withColumn("remainder", _without(_without(F.col("text"), second), first))
         .withColumn("one", F.explode(first_gaps))
         .withColumn("other", F.explode(second_gaps))
@@ -141,18 +183,20 @@ def _shared_deletions(texts: DataFrame) -> DataFrame:
     text, first, second = F.col("text"), F.col("first"), F.col("second")
     spark, length = texts.sparkSession, F.length(text)
     ways = texts.agg(total(length * (length + 1))).first()[0] // 2
+    signature = F.xxhash64("block", _without(text, first)).alias("signature")
     same_remainder = Window.partitionBy("signature")
+    is_shared = F.min("entry").over(same_remainder) != F.max("entry").over(same_remainder)
     return (
-        texts.repartition(parallelism(spark), "id")
+        texts.repartition(parallelism(spark), "entry")
         .withColumn("block", F.xxhash64("block"))
         .withColumn("second", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("text", _without(text, second))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(second - 1, F.lit(0)))))
-        .select(F.xxhash64("block", _without(text, first)).alias("signature"), "id", first, second)
+        .select(signature, "entry", first, second)
         .repartition(tasks_for(spark, ways), "signature")
-        .withColumn("shared", F.min("id").over(same_remainder) != F.max("id").over(same_remainder))
-        .where("shared")
-        .select("id", "first", "second")
+        .withColumn("is_shared", is_shared)
+        .where("is_shared")
+        .select("entry", first, second)
     )
 
 

@@ -41,11 +41,7 @@ def families(seed, lengths, size):
     return [(*text, n) for text, n in zip(texts, rng.sample(range(10_000), len(texts)))]
 
 
-def test_nearest_texts_of_every_length(spark):
-    limit = MAX_BLURRED_LENGTH
-    texts = families(
-        1, [0, 2, 6, 9, 14, 20, limit - 2, limit - 1, limit, limit + 1, limit + 2, 90], 14
-    )
+def assert_nearest_are_found(spark, texts):
     expected = []
     for block, text, own in texts:
         others = [(levenshtein(text, t), n) for b, t, n in texts if b == block and n != own]
@@ -55,6 +51,19 @@ def test_nearest_texts_of_every_length(spark):
     assert tuples(nearest_texts(frame(spark, texts, TEXTS))) == sorted(expected)
 
 
+def test_nearest_texts_of_every_length(spark):
+    around_the_limit = range(MAX_BLURRED_LENGTH - 2, MAX_BLURRED_LENGTH + 3)
+    assert_nearest_are_found(spark, families(1, [0, 2, 6, 9, 14, 20, *around_the_limit, 90], 14))
+
+
+def test_nearest_texts_when_crowds_of_long_ones_are_searched_again(spark, monkeypatch):
+    monkeypatch.setattr("cupel.operators.edit_distance.MAX_COMPARED_TEXTS", 1)
+    # Moving letters from before a shared part to after it takes more than two edits.
+    moved = ["abcd" + "x" * 40 + "efgh", "a" + "x" * 40 + "bcdefgh", "abcd" + "x" * 40 + "ef11"]
+    texts = families(3, [MAX_BLURRED_LENGTH + 1, 45, 110], 24)
+    assert_nearest_are_found(spark, texts + [(2, text, -n) for n, text in enumerate(moved, 1)])
+
+
 @pytest.mark.parametrize("segments", [3, 4, 6])
 def test_close_pairs_misses_none(spark, segments):
     texts = families(2, [0, 1, 3, 5, 8, 13, 25], 14)
@@ -68,13 +77,13 @@ def test_close_pairs_misses_none(spark, segments):
     assert tuples(close_pairs(df, df, segments)) == sorted(expected)
 
 
-def test_a_city_of_namesakes_and_numbered_names(spark):
-    rows = [{"customer_id": n, "city": "Big", "full_name": "Same Name"} for n in range(1, 3001)]
-    rows += [
-        {"customer_id": 10_000 + n, "city": "BIG", "full_name": f"Guest {n:03d}"}
-        for n in range(1000)
-    ]
-    matches = {row[0]: row[1:] for row in tuples(nearest_names(frame(spark, rows, "prior_silver")))}
+@pytest.mark.parametrize("wording", ["Guest", "Walk-in customer of the shop at the station"])
+def test_a_city_of_namesakes_and_numbered_names(spark, wording):
+    names = dict.fromkeys(range(1, 3001), "Same Name")
+    names |= {10_000 + n: f"{wording} {n:03d}" for n in range(1000)}
+    rows = [{"customer_id": key, "city": "Big", "full_name": name} for key, name in names.items()]
+    found = nearest_names(frame(spark, rows, "prior_silver"))
+    matches = {row[0]: row[1:] for row in tuples(found)}
     assert len(matches) == 4000
     assert (matches[1], matches[2], matches[3000]) == ((2, 0), (1, 0), (1, 0))
     assert (matches[10_000], matches[10_999]) == ((10_001, 1), (10_099, 1))
