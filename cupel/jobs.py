@@ -1,58 +1,32 @@
 """Every job that works on a data folder, by the name of its function."""
 
 import inspect
-import sys
-from collections.abc import Callable
-from pathlib import Path
+import pkgutil
+from collections.abc import Callable, Iterator
+from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
 
-from cupel.plans.feed import loads, trends
-from cupel.plans.identity import contacts as shared
-from cupel.plans.identity import fuzzy, matcher, merges
-from cupel.plans.ingest import batches, exports, schema, staging
-from cupel.plans.privacy import copies, erasure
-from cupel.plans.profiling import columns, keys, sizes, sketches, suggestions
-from cupel.plans.quality import addresses, contacts, country_model, junk, places
-from cupel.plans.silver import checks, incremental, losses, other_tables, refresh, steps
-from cupel.plans.synthetic import columns as generated_columns
-from cupel.plans.synthetic import generate, inject, lookalike
-from cupel.plans.versions import golden, history, raw_rows
-from cupel.streaming import edits, layers, monitoring
+from cupel import plans, streaming
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (
-    *(refresh, incremental, losses, checks, other_tables, steps),
-    *(schema, batches, exports, staging),
-    *(generate, inject, lookalike, generated_columns),
-    *(raw_rows, golden, history),
-    *(columns, keys, sizes, sketches, suggestions),
-    *(contacts, places, addresses, junk, country_model),
-    *(shared, merges, fuzzy, matcher),
-    *(erasure, copies),
-    *(loads, trends),
-    *(layers, monitoring, edits),
-)
 
+def _find_jobs() -> Iterator[Job]:
+    """A job is a public function of exactly `spark` and `data_dir`, plus keyword settings."""
+    for package in (plans, streaming):
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
+                parameters = inspect.signature(function).parameters.values()
+                positional = [p.name for p in parameters if p.kind is not p.KEYWORD_ONLY]
+                if positional == ["spark", "data_dir"] and not name.startswith("_"):
+                    yield function
 
-def _is_job(name: str, member: object, module_name: str) -> bool:
-    """A job is a module's own public function of exactly `spark` and `data_dir`, plus settings."""
-    if name.startswith("_") or not inspect.isfunction(member) or member.__module__ != module_name:
-        return False
-    parameters = inspect.signature(member).parameters.values()
-    return [p.name for p in parameters if p.kind is not p.KEYWORD_ONLY] == ["spark", "data_dir"]
 
-
-JOBS: dict[str, Job] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if _is_job(name, member, module.__name__)
-}
+JOBS: dict[str, Job] = {job.__name__: job for job in _find_jobs()}
 
 
 def sql_definition(job: Callable) -> str | None:
     """The DuckDB query beside a job that states its result, if SQL can state it."""
-    path = Path(sys.modules[job.__module__].__file__).with_name(f"{job.__name__}.sql")
-    return path.read_text(encoding="utf-8") if path.exists() else None
+    path = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    return path.read_text(encoding="utf-8") if path.is_file() else None

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cupel.operators.frames import both_ways, total, union_all
 from cupel.operators.skew import join_list
-from cupel.session import parallelism, tasks_for
+from cupel.session import tasks_for
 from cupel.sources.scratch import materialize
 
 MAX_DISTANCE = 2
@@ -181,19 +181,20 @@ def _shared_deletions(texts: DataFrame) -> DataFrame:
     remainder depends on the alphabet, not on the size of the block.
     """
     text, first, second = F.col("text"), F.col("first"), F.col("second")
-    spark, length = texts.sparkSession, F.length(text)
+    length = F.length(text)
     ways = texts.agg(total(length * (length + 1))).first()[0] // 2
+    tasks = tasks_for(texts.sparkSession, ways)
     signature = F.xxhash64("block", _without(text, first)).alias("signature")
     same_remainder = Window.partitionBy("signature")
     is_shared = F.min("entry").over(same_remainder) != F.max("entry").over(same_remainder)
     return (
-        texts.repartition(parallelism(spark), "entry")
+        texts.repartition(tasks, "entry")
         .withColumn("block", F.xxhash64("block"))
         .withColumn("second", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("text", _without(text, second))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(second - 1, F.lit(0)))))
         .select(signature, "entry", first, second)
-        .repartition(tasks_for(spark, ways), "signature")
+        .repartition(tasks, "signature")
         .withColumn("is_shared", is_shared)
         .where("is_shared")
         .select("entry", first, second)

@@ -17,7 +17,7 @@ from cupel.functions.randomness import DEFAULT_SEED
 from cupel.functions.text import trigrams
 from cupel.operators.frames import evaluated_once, spread_out
 from cupel.operators.skew import join_lookup
-from cupel.session import parallelism, tasks_for
+from cupel.session import tasks_for
 from cupel.sources.scratch import materialize
 
 # The chance to miss a pair that lies right on the threshold. More similar pairs are safer.
@@ -45,7 +45,8 @@ def similar_pairs(rows: DataFrame, threshold: float, seed: int = DEFAULT_SEED) -
         .transform(spread_out)
         .withColumn("grams", grams)
     )
-    alike = _measured(_candidates(texts, threshold, seed), texts, threshold)
+    count = texts.count()
+    alike = _measured(_candidates(texts, count, threshold, seed), texts, threshold)
     equal = texts.where(F.col("copies") > 1).select(
         *(F.col(name).alias(f"{side}_{name}") for side in "ab" for name in ("text_id", "copies")),
         F.lit(1.0).alias("similarity"),
@@ -55,7 +56,8 @@ def similar_pairs(rows: DataFrame, threshold: float, seed: int = DEFAULT_SEED) -
     members = materialize(members)
     for side in "ab":
         of_side = members.select(*(F.col(name).alias(f"{side}_{name}") for name in members.columns))
-        pairs = _tiled_join(pairs, of_side, f"{side}_text_id", f"{side}_copies", f"{side}_id")
+        key, size, member = (f"{side}_{name}" for name in ("text_id", "copies", "id"))
+        pairs = _tiled_join(pairs, of_side, key, size, member, count)
     a, b = F.col("a_id"), F.col("b_id")
     return pairs.where((F.col("a_text_id") != F.col("b_text_id")) | (a < b)).select(
         F.least(a, b).alias("left_id"), F.greatest(a, b).alias("right_id"), "similarity"
@@ -72,8 +74,7 @@ def band_layout(texts: int, threshold: float) -> tuple[int, int]:
     return math.ceil(math.log(MISS_CHANCE) / math.log1p(-(threshold**hashes))), hashes
 
 
-def _candidates(texts: DataFrame, threshold: float, seed: int) -> DataFrame:
-    count = texts.count()
+def _candidates(texts: DataFrame, count: int, threshold: float, seed: int) -> DataFrame:
     bands, hashes = band_layout(count, threshold)
     keyed = (
         texts.where(F.size("grams") > 0)
@@ -84,7 +85,7 @@ def _candidates(texts: DataFrame, threshold: float, seed: int) -> DataFrame:
     sized = keyed.withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
     shared = materialize(sized.where(F.col("size") > 1))
     a, b = (shared.withColumnRenamed("text_id", f"{side}_text_id") for side in "ab")
-    met = _tiled_join(a, b, "bucket", "size", "b_text_id")
+    met = _tiled_join(a, b, "bucket", "size", "b_text_id", shared.count())
     pairs = met.select("a_text_id", "b_text_id")
     return pairs.where(F.col("a_text_id") < F.col("b_text_id")).distinct()
 
@@ -102,13 +103,16 @@ def _measured(candidates: DataFrame, texts: DataFrame, threshold: float) -> Data
     )
 
 
-def _tiled_join(left: DataFrame, right: DataFrame, key: str, size: str, member: str) -> DataFrame:
+def _tiled_join(
+    left: DataFrame, right: DataFrame, key: str, size: str, member: str, rows: int
+) -> DataFrame:
     """Join on `key`, dealing a large group of `right` out over many tasks.
 
-    Both sides have `size`, the number of rows that `right` has for the key.
+    Both sides have `size`, the number of rows that `right` has for the key; `member` tells those
+    apart, and `rows` is roughly how many it has in all.
     """
     tiles = F.ceil(F.col(size) / _TILE_ROWS)
-    tasks = parallelism(left.sparkSession)
+    tasks = tasks_for(left.sparkSession, rows)
     left = left.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1)))
     right = right.withColumn("tile", F.pmod(F.xxhash64(member), tiles)).drop(size)
     left, right = (side.repartition(tasks, key, "tile") for side in (left, right))

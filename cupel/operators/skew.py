@@ -28,12 +28,11 @@ FINGERPRINT = "_fingerprint"
 _ROW_OVERHEAD_BYTES = 24
 
 
-def sample_portions(df: DataFrame, portion_rows: int | None = None) -> tuple[DataFrame, int]:
-    """A sample of bounded size, and the number of its rows that stand for one portion."""
-    portions = min(MAX_PORTIONS, PORTIONS_PER_TASK * parallelism(df.sparkSession))
-    total = df.count()
-    wanted = portion_rows or max(MIN_PORTION_ROWS, total // portions)
-    portion_rows = max(wanted, total // MAX_PORTIONS)
+def sample_portions(df: DataFrame, rows: int, portion_rows: int | None) -> tuple[DataFrame, int]:
+    """A bounded sample of a table of `rows` rows, and how much of it stands for one portion."""
+    portions = PORTIONS_PER_TASK * parallelism(df.sparkSession)
+    wanted = portion_rows or max(MIN_PORTION_ROWS, rows // portions)
+    portion_rows = max(wanted, rows // MAX_PORTIONS)
     sampled = min(SAMPLED_ROWS_PER_PORTION, portion_rows)
     return df.sample(fraction=sampled / portion_rows, seed=0), sampled
 
@@ -65,7 +64,7 @@ class HotKeys:
     ) -> "HotKeys":
         """Count and sample `df`, reading only its keys."""
         hashed = df.select(fingerprint(df, keys).alias(FINGERPRINT))
-        sample, per_portion = sample_portions(hashed, portion_rows)
+        sample, per_portion = sample_portions(hashed, df.count(), portion_rows)
         hot = sample.groupBy(FINGERPRINT).count().where(F.col("count") >= per_portion)
         return cls(tuple(keys), tuple(sorted(row[FINGERPRINT] for row in hot.collect())))
 

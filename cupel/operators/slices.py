@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cupel.operators.skew import FINGERPRINT, HotKeys, fingerprint, sample_portions
-from cupel.session import parallelism
+from cupel.session import tasks_for
 
 SLICE = "_slice"
 
@@ -102,6 +102,7 @@ class Slices:
     hot: HotKeys
     order: tuple[Column, ...]
     cuts: tuple[dict, ...]
+    rows: int
 
     @classmethod
     def fit(
@@ -117,7 +118,8 @@ class Slices:
         sliced later, such as its rows before deduplication.
         """
         terms = tuple(F.col(term) if isinstance(term, str) else term for term in order)
-        sample, per_slice = sample_portions(df, slice_rows)
+        rows = df.count()
+        sample, per_slice = sample_portions(df, rows, slice_rows)
         in_order = F.sort_array(F.collect_list("position"))
         evenly_spaced = F.array_distinct(F.filter(in_order, lambda _, i: (i + 1) % per_slice == 0))
         groups = (
@@ -133,6 +135,7 @@ class Slices:
             hot=HotKeys(tuple(keys), tuple(group[FINGERPRINT] for group in groups)),
             order=terms,
             cuts=tuple(cut for group in groups for cut in json.loads(group["cuts"])),
+            rows=rows,
         )
 
     def measure(self, df: DataFrame, **measures: Measure) -> DataFrame:
@@ -222,14 +225,15 @@ def number_rows(
     runs = df.where(in_hot_group).groupBy(*df.columns).agg(F.count("*").alias(_COPIES))
     last = F.col("_last")
     numbered = slices.measure(runs, _last=running_sum(F.col(_COPIES)))
-    hot = unfold_range(numbered, last - F.col(_COPIES) + 1, last, into)
+    hot = unfold_range(numbered, last - F.col(_COPIES) + 1, last, into, slices.rows)
     return cold.unionByName(hot.select(*cold.columns))
 
 
-def unfold_range(df: DataFrame, first: Column, last: Column, into: str) -> DataFrame:
+def unfold_range(df: DataFrame, first: Column, last: Column, into: str, rows: int) -> DataFrame:
     """Repeat each row for every whole number from `first` to `last`, which goes into `into`.
 
-    Long ranges are cut into chunks that are dealt out over the cluster before they are unfolded.
+    Long ranges are cut into chunks that are dealt out before they are unfolded, over enough tasks
+    for a result of up to `rows` rows.
     """
 
     def steps(start: Column, end: Column, step: int) -> Column:
@@ -241,7 +245,7 @@ def unfold_range(df: DataFrame, first: Column, last: Column, into: str) -> DataF
         df.where(first <= last)
         .withColumn("_block", steps(first, last, block_rows))
         .withColumn("_chunk", steps(block, block + block_rows - 1, _CHUNK_ROWS))
-        .repartition(parallelism(df.sparkSession), chunk)
+        .repartition(tasks_for(df.sparkSession, rows), chunk)
         .withColumn(into, steps(chunk, chunk + _CHUNK_ROWS - 1, 1))
         .drop("_block", "_chunk")
     )

@@ -1,5 +1,7 @@
 """Made-up customers. Each row is a function of its number and the seed, and of nothing else."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,6 @@ from cupel.functions import synthetic
 from cupel.functions.randomness import DEFAULT_SEED, pick
 from cupel.functions.times import timestamp
 from cupel.schemas import RAW_COLUMNS
-from cupel.session import parallelism
 
 # What a generated table looks like.
 DUPLICATE_EVERY = 7
@@ -29,7 +30,8 @@ def row_ids(spark: SparkSession, rows: int, first: int = 1) -> DataFrame:
     """The column `row_id`, counting `rows` rows from `first`, in tasks of a useful size."""
     if rows < 0:
         raise SettingError("the number of rows cannot be negative")
-    tasks = max(1, min(parallelism(spark), rows // _MIN_TASK_ROWS), -(-rows // _MAX_TASK_ROWS))
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_TASK_ROWS)
+    tasks = max(1, busy_cores, math.ceil(rows / _MAX_TASK_ROWS))
     return spark.range(first, first + rows, 1, tasks).toDF("row_id")
 
 

@@ -46,7 +46,8 @@ def generate_from_profile(profile: DataFrame, seed: int = DEFAULT_SEED) -> DataF
     rows = profile.agg(total("row_count")).first()[0]
     order = [random_bits(F.struct(*_TRAITS), seed, "profile order"), *_TRAITS]
     placed = Slices.fit(profile, [], order).measure(profile, end=running_sum(F.col("row_count")))
-    places = unfold_range(placed, F.col("end") - F.col("row_count"), F.col("end") - 1, "place")
+    end = F.col("end")
+    places = unfold_range(placed, end - F.col("row_count"), end - 1, "place", rows)
 
     row_id = F.col("row_id")
     values = {"customer_id": row_id, **personal_values(row_id)}

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # Sorting this many narrow rows stays within the processor's caches.
-NARROW_ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 1_000_000
 MAX_TASK_WAVES = 32
 
 
@@ -25,7 +25,7 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def tasks_for(spark: SparkSession, narrow_rows: int) -> int:
-    """Tasks for a shuffle of far more rows than the input that the session was sized for."""
-    usual = parallelism(spark)
-    return min(max(usual, narrow_rows // NARROW_ROWS_PER_TASK), MAX_TASK_WAVES * usual)
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Tasks for a step that multiplies its rows, which Spark would size by its small input."""
+    wanted = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK)
+    return min(wanted, MAX_TASK_WAVES * parallelism(spark))

@@ -90,7 +90,7 @@ def test_identical_rows_get_consecutive_numbers(rows, slice_rows):
 
 def test_a_long_range_is_unfolded_whole_and_by_several_tasks(spark):
     ranges = frame(spark, [(5, 4), (0, 0), (3, 20_000_002)], "low bigint, high bigint")
-    unfolded = unfold_range(ranges, F.col("low"), F.col("high"), "n")
+    unfolded = unfold_range(ranges, F.col("low"), F.col("high"), "n", rows=20_000_001)
     summary = unfolded.groupBy("low").agg(F.count("*"), F.sum("n"))
     assert tuples(summary) == [(0, 1, 0), (3, 20_000_000, sum(range(3, 20_000_003)))]
     per_task = unfolded.groupBy(F.spark_partition_id()).count()

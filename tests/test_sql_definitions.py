@@ -1,5 +1,7 @@
 """Every job that SQL can state, against that SQL in DuckDB; and every other job on hard input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cupel.jobs import JOBS, sql_definition
@@ -10,32 +12,38 @@ STATED = [name for name, job in JOBS.items() if sql_definition(job)]
 NOT_STATED = [name for name in JOBS if name not in STATED]
 
 
-def rows_that_agree_with_sql(spark, name, folder):
-    expected = run_sql(sql_definition(JOBS[name]), folder)
-    assert_same_rows(JOBS[name](spark, folder), expected)
-    return expected.num_rows
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_given_tables(spark, name):
-    assert rows_that_agree_with_sql(spark, name, data_dir("sf0.01")) > 0
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables_without_automatic_broadcasts(spark, settings, odd_dir, name):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert rows_that_agree_with_sql(spark, name, odd_dir) > 0
+@pytest.fixture(scope="module")
+def other_session(spark):
+    """Joins as they run on large tables, and arithmetic as it runs outside ANSI mode."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    return session
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    rows_that_agree_with_sql(spark, name, empty_dir)
+def test_a_job_agrees_with_its_sql(spark, other_session, odd_dir, empty_dir, name):
+    def rows_that_agree(session, folder):
+        expected = run_sql(sql_definition(JOBS[name]), folder)
+        assert_same_rows(JOBS[name](session, folder), expected)
+        return expected.num_rows
+
+    # Runs this small are mostly planning, so they go side by side.
+    with ThreadPoolExecutor() as pool:
+        given = pool.submit(rows_that_agree, spark, data_dir("sf0.01"))
+        odd = pool.submit(rows_that_agree, spark, odd_dir)
+        odd_in_other_session = pool.submit(rows_that_agree, other_session, odd_dir)
+        empty = pool.submit(rows_that_agree, spark, empty_dir)
+    assert given.result() > 0
+    assert odd.result() == odd_in_other_session.result() > 0
+    empty.result()
 
 
 @pytest.mark.parametrize("name", NOT_STATED)
 def test_odd_and_empty_tables_give_the_same_columns(spark, monkeypatch, odd_dir, empty_dir, name):
     # The secret is made up for the test.
     monkeypatch.setenv(SECRET_VARIABLE, "not a real secret")
-    odd, empty = (JOBS[name](spark, folder).toArrow() for folder in (odd_dir, empty_dir))
+    with ThreadPoolExecutor() as pool:
+        odd, empty = pool.map(lambda f: JOBS[name](spark, f).toArrow(), (odd_dir, empty_dir))
     assert odd.num_rows > 0
     assert (odd.schema.names, odd.schema.types) == (empty.schema.names, empty.schema.types)
