@@ -109,27 +109,32 @@ def _add_database_commands(command: Callable[..., argparse.ArgumentParser]) -> N
     refresh = command("raw-to-silver", _raw_to_silver)
     extract = command("extract-snapshot", _extract_snapshot)
     scan = command("read-table", _read_table)
-    for parser in (refresh, extract, scan):
+    load = command("generate-database", _generate_database)
+    for parser in (refresh, extract, scan, load):
         parser.add_argument("--url", required=True, help="JDBC URL of the database")
         parser.add_argument("--user", help=f"whose password is in ${PASSWORD_VARIABLE}")
-        parser.add_argument("--jdbc-class", help="class name, if the URL does not tell it")
+        parser.add_argument("--jdbc-class", help="class name; needed for a jar given with --jars")
+    for parser in (refresh, extract, scan):
         parser.add_argument("--source", default=RAW_TABLE, help="default: %(default)s")
         parser.add_argument("--fetch-size", type=int, default=jdbc.FETCH_SIZE)
-    for parser, target in ((refresh, SILVER_TABLE), (extract, SNAPSHOT_TABLE)):
+    for parser, target in ((refresh, SILVER_TABLE), (extract, SNAPSHOT_TABLE), (load, RAW_TABLE)):
         parser.add_argument("--target", default=target, help="default: %(default)s")
+    for parser in (refresh, extract):
         parser.add_argument("--split-column", default=DEFAULT_SPLIT.column)
         parser.add_argument("--parts", type=int, default=DEFAULT_SPLIT.parts, help="parallel reads")
-        parser.add_argument(
-            "--cuts", type=int, nargs="+", default=(), help="instead of even ranges"
-        )
+        parser.add_argument("--cuts", type=int, nargs="+", default=(), help="for uneven ranges")
+    for parser in (refresh, load):
+        parser.add_argument("--warehouse", help="a folder in which to keep the record of the run")
+        parser.add_argument("--batch-size", type=int, default=jdbc.BATCH_SIZE)
+        parser.add_argument("--writers", type=int, default=jdbc.WRITERS, help="connections")
     _add_warehouse(extract)
-    refresh.add_argument("--warehouse", help="a folder in which to keep the record of the run")
     refresh.add_argument("--spec", help="a JSON description; default: the customer rules")
     refresh.add_argument("--lower-bound", type=int, default=DEFAULT_SPLIT.lower)
     refresh.add_argument("--upper-bound", type=int, default=DEFAULT_SPLIT.upper)
     refresh.add_argument("--find-bounds", action="store_true", help="ask the database for them")
-    refresh.add_argument("--batch-size", type=int, default=jdbc.BATCH_SIZE)
-    refresh.add_argument("--writers", type=int, default=jdbc.WRITERS, help="connections that write")
+    load.add_argument("--rows", type=int, required=True, help="22 million take about 5 GiB")
+    load.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    load.add_argument("--as-of", default=DEFAULT_AS_OF, help="default: %(default)s")
 
 
 def _database(args: Arguments) -> jdbc.Database:
@@ -175,6 +180,20 @@ def _read_table(spark: SparkSession, args: Arguments) -> DataFrame:
     return _database(args).read(spark, args.source, fetch_size=args.fetch_size)
 
 
+def _generate_database(spark: SparkSession, args: Arguments) -> None:
+    """Replace the raw database table with a given number of made-up, dirty customers."""
+    generate.generate_into_database(
+        Warehouse(spark, args.warehouse),
+        _database(args),
+        args.rows,
+        args.target,
+        seed=args.seed,
+        as_of=args.as_of,
+        batch_size=args.batch_size,
+        writers=args.writers,
+    )
+
+
 def _add_generator_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     by_rows = command("generate", _generate)
     by_size = command("fill", _fill)

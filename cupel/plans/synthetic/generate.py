@@ -11,6 +11,7 @@ from cupel.plans.silver.refresh import refresh_silver
 from cupel.plans.synthetic.customers import DEFAULT_AS_OF, ROWS_PER_CLEAN_ROW, raw_customers
 from cupel.schemas import RAW_CUSTOMER
 from cupel.sources.files import read_input
+from cupel.sources.jdbc import BATCH_SIZE, WRITERS, Database
 from cupel.sources.table import Table, Version
 from cupel.sources.warehouse import Warehouse
 
@@ -63,6 +64,27 @@ def generate_rows(
     return target
 
 
+def generate_into_database(
+    store: Warehouse,
+    database: Database,
+    rows: int,
+    table: str = RAW_TABLE,
+    *,
+    seed: int = DEFAULT_SEED,
+    as_of: str = DEFAULT_AS_OF,
+    batch_size: int = BATCH_SIZE,
+    writers: int = WRITERS,
+) -> int:
+    """As `generate_rows`, but replacing a database table. Returns its row count."""
+    target = database.describe(table)
+    with store.recorded_run("generate_into_database", f"seed {seed}", target) as measures:
+        customers = raw_customers(
+            store.spark, rows, clean_rows=rows // ROWS_PER_CLEAN_ROW, seed=seed, as_of=as_of
+        )
+        measures["rows"] = database.replace(customers, table, batch_size, writers)
+    return measures["rows"]
+
+
 def generate_to_size(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:

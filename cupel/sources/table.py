@@ -157,19 +157,18 @@ class Table:
                 verify(self.read(staged))
             return self.publish(staged, notes)
 
-    def append(
-        self, df: DataFrame, *, by_position: bool = False, notes: Mapping[str, Any] | None = None
-    ) -> Version:
+    def append(self, df: DataFrame, *, by_position: bool = False) -> Version:
         """Add a batch, after refusing one with missing columns or unfit types."""
         with self.writing():
             current = self.version()
             if current.changes:
                 raise SettingError(f"{self.path} has upserts pending; compact it before appending")
             rows = conform(df, current.schema, by_position=by_position)
-            added = self.stage(rows, current.partition_by).folders
-            if not added and not notes:
+            staged = self.stage(rows, current.partition_by)
+            # Without partitions, Spark writes a file even for no rows.
+            if staged.is_empty or (not staged.partition_by and self.read(staged).isEmpty()):
                 return current
-            return self.publish(current.with_folders([*current.folders, *added]), notes)
+            return self.publish(current.with_folders([*current.folders, *staged.folders]))
 
     def upsert(
         self,

@@ -10,7 +10,7 @@ import pytest
 from cupel.cli import build_parser, main
 from cupel.jobs import JOBS
 from cupel.plans.customers import RAW_TABLE, SILVER_TABLE
-from cupel.sources.files import input_path, read_input
+from cupel.sources.files import input_path
 from tests.support import at, data_dir, tuples
 
 
@@ -67,9 +67,10 @@ def test_a_proposed_description_can_be_run(store, tmp_path, capsys):
 
 
 def test_database_commands(spark, store, database):
-    url = ("--url", database.url)
+    url = ("--url", database.url, "--jdbc-class", "org.apache.derby.jdbc.EmbeddedDriver")
     assert cupel("raw-to-silver", *url) == 1
-    database.replace(read_input(spark, data_dir("sf0.001"), "raw_customer"), RAW_TABLE)
+    assert cupel("generate-database", *url, "--rows", 700) == 0
+    assert database.count(spark, RAW_TABLE) == 700
     limits = ("--find-bounds", "--writers", 2)
     assert cupel("raw-to-silver", *url, "--target", "gold.other", *limits) == 0
     assert cupel("read-table", *url, "--source", "gold.other", "--fetch-size", 10) == 0

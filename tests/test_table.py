@@ -125,8 +125,9 @@ def test_a_write_in_progress_is_not_listed_as_superseded(spark, table):
         assert Table(spark, table.path).superseded_folders() == []
 
 
-def test_an_empty_upsert_changes_nothing(spark, table):
-    assert table.upsert(frame(spark, [], PAIRS), ["id"]).number == 1
+def test_an_empty_append_or_upsert_changes_nothing(spark, table):
+    nothing = frame(spark, [], PAIRS)
+    assert table.append(nothing).number == table.upsert(nothing, ["id"]).number == 1
 
 
 def test_landing_touches_only_its_own_partitions_and_adds_nothing_twice(spark, store):
