@@ -38,6 +38,7 @@ def similar_pairs(rows: DataFrame, threshold: float, seed: int = DEFAULT_SEED) -
     """
     if not BACKGROUND_SIMILARITY < threshold < 1:
         raise SettingError(f"the threshold must lie between {BACKGROUND_SIMILARITY} and 1")
+    # Sets of 64-bit hashes stand for the sets of trigrams, as they intersect much faster.
     grams = F.array_distinct(F.transform(trigrams(F.col("text")), lambda gram: F.xxhash64(gram)))
     texts = materialize(
         rows.groupBy("text")

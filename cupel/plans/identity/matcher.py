@@ -116,10 +116,11 @@ def _with_features(df: DataFrame) -> DataFrame:
 
 def _profiles(raw: DataFrame) -> DataFrame:
     """Per customer the newest and oldest real value of each trait, however many rows it has."""
-    email, subscriber = F.col("email"), F.right("phone", F.lit(SUBSCRIBER_DIGITS))
+    email = F.when(~F.col("email").endswith(".invalid"), F.col("email"))
+    subscriber = F.right("phone", F.lit(SUBSCRIBER_DIGITS))
     traits = {
         **{name: F.lower(name) for name in ("first_name", "last_name", "address", "city")},
-        "email": F.when(~email.endswith(".invalid"), email),
+        "email": email,
         "mailbox": text.null_if_empty(F.regexp_replace(email, r"(?s)@.*+|\P{L}", "")),
         "phone": F.when(~text.matches(subscriber, r".{0,6}|(.)\1*+"), subscriber),
     }

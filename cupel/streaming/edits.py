@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.times import seconds_between, timestamp
-from cupel.operators.skew import join_list
 from cupel.operators.slices import Slices, previous
 from cupel.plans.customers import CHANNELS, contact_values
 from cupel.sources.warehouse import Warehouse
@@ -18,6 +17,7 @@ from cupel.streaming.runner import (
     Result,
     feed_stream,
     keep_current,
+    with_history,
 )
 
 BURST_GAP = timedelta(minutes=30)
@@ -101,11 +101,7 @@ def log_changes(_: DataFrame, edits: Arrivals) -> Change:
     That concerns the record itself and the one after it, which may become a change, stop being
     one, or get another old value. Missing values are passed over, and a first value is no change.
     """
-    records = edits.new.withColumn("is_new", F.lit(True))
-    if not edits.earlier.isEmpty():
-        touched = edits.new.select("customer_id").distinct()
-        history = join_list(edits.earlier, touched, ["customer_id"], "left_semi")
-        records = records.unionByName(history.withColumn("is_new", F.lit(False)))
+    records = with_history(edits.new, edits.earlier, "customer_id")
     values = contact_values(records, "column_name", ["record_id", *_MOMENT, "is_new"]).select(
         "record_id", "column_name", *_MOMENT, F.struct("value", "is_new").alias("own")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.times import hour_start
-from cupel.operators.skew import join_list
 from cupel.operators.slices import Slices, previous, running_sum
 from cupel.plans.customers import is_eligible
 from cupel.schemas import LOAD_BATCH
@@ -20,6 +19,7 @@ from cupel.streaming.runner import (
     Result,
     feed_stream,
     keep_current,
+    with_history,
 )
 
 ON_TIME_WITHIN = timedelta(hours=1)
@@ -99,11 +99,8 @@ def recount_loads(_: DataFrame, records: Arrivals, loads: Arrivals) -> Change:
         plans = announced.select("batch_id", F.struct("target_rows", "opened_at").alias("plan"))
         return arrived.drop(ARRIVAL_DAY).unionByName(plans, allowMissingColumns=True)
 
-    events = timeline(records.new, loads.new)
-    earlier = timeline(records.earlier, loads.earlier)
-    if not earlier.isEmpty():
-        touched = events.select("batch_id").distinct()
-        events = events.unionByName(join_list(earlier, touched, ["batch_id"], "left_semi"))
+    new, earlier = timeline(records.new, loads.new), timeline(records.earlier, loads.earlier)
+    events = with_history(new, earlier, "batch_id")
 
     # An announcement has no arrival time, so it sorts first and each record sees it before itself.
     is_record = F.col("record_id").isNotNull()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cupel.operators.skew import join_list
 from cupel.schemas import CUSTOMER_FEED
 from cupel.sources.files import stream_input
 from cupel.sources.landing import append_new_records, compact_settled_partitions
@@ -116,6 +117,19 @@ def keep_current(
         return output.read()
 
 
+def with_history(new: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+    """The new rows, and the earlier ones that share a `key` with any; `is_new` tells which."""
+    rows = new.withColumn("is_new", F.lit(True))
+    if earlier.isEmpty():
+        return rows
+    touched = new.select(key).distinct()
+    # Where keys rise with time, their range lets the scan pass over most of the earlier files.
+    lowest, highest = touched.agg(F.min(key), F.max(key)).first()
+    nearby = earlier.where(F.col(key).between(lowest, highest))
+    history = join_list(nearby, touched, [key], "left_semi")
+    return rows.unionByName(history.withColumn("is_new", F.lit(False)))
+
+
 def _arrivals(landed: Table, reflected: int | None) -> Arrivals:
     now = landed.version()
     earlier, new = landed.split_at(reflected) if reflected else (now.with_folders([]), now)

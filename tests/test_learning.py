@@ -69,6 +69,25 @@ def test_scores_ignore_sides_and_later_verdicts_and_come_from_the_stored_model(
     )
 
 
+def test_evidence_is_symmetric_and_blank_without_real_values(spark):
+    # The people are made up for the test.
+    ada = {"first_name": "Ada", "last_name": "Lee", "phone": "+44 207 946 0001", "city": "Paris"}
+    nobody = {"first_name": "n/a", "email": "none@nomail.invalid", "phone": "000-000-0000"}
+    customers = [
+        ada | {"customer_id": 1},
+        {"customer_id": 2, "first_name": "LEE\t", "last_name": "Adda", "phone": "020/79460001"},
+        nobody | {"customer_id": 3},
+        nobody | {"customer_id": 4},
+        ada | {"customer_id": None},
+    ]
+    sides = [(1, 2), (2, 1), (1, 3), (1, 99), (98, 99), (3, 4)]
+    pairs = frame(spark, [(n, *ids) for n, ids in enumerate(sides)], "match_review")
+    compared = matcher.compare_pairs(pairs, frame(spark, customers, "raw_customer"))
+    swapped_names, other_way, *blank = (row[-1] for row in tuples(compared))
+    assert swapped_names == other_way and max(swapped_names) == 1
+    assert blank == [[0.0] * matcher.EVIDENCE_LENGTH] * 4
+
+
 def test_countries_are_predicted_from_the_rest_of_the_record(spark, store):
     folder = data_dir("sf0.01")
     predicted = country_model.learned_country_fill(spark, folder, warehouse=store.storage.root)
@@ -156,3 +175,17 @@ def test_suggestions_for_a_table_of_another_shape(spark):
         ["o_custkey"], "o_orderdate", "o_orderkey desc"
     )
     assert not spec.rules
+
+
+def test_suggestions_for_odd_columns(spark):
+    days = ["n/a" if n % 30 == 0 else f"0{n % 9 + 1}.01.2024" for n in range(200)]
+    rows = [(f" {n % 40} ", day, f"{n}.5", None, f"a\t{n}") for n, day in enumerate(days)]
+    table = frame(spark, rows, "no string, seen string, price string, unused string, note string")
+    assert [(s.kind, s.role, s.rules) for s in suggest(table)] == [
+        ("integer", "key", "trim,integer"),
+        ("time", "newest_by", "trim,time"),
+        ("number", "attribute", "trim,number"),
+        ("empty", "attribute", ""),
+        ("text", "attribute", "single_space"),
+    ]
+    assert cleanse(table, to_spec(suggest(table))).count() == 40

@@ -54,8 +54,9 @@ def test_there_is_no_default_secret(spark, monkeypatch, odd_dir):
         copies.masked_test_copy(spark, odd_dir)
 
 
-def test_a_sample_holds_all_rows_of_its_customers_in_both_tables(spark, store):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("tables", ["given", "odd"])
+def test_a_sample_holds_all_rows_of_its_customers_in_both_tables(spark, store, odd_dir, tables):
+    folder = data_dir("sf0.01") if tables == "given" else odd_dir
     chosen = copies.sample_whole_customers(spark, folder, warehouse=store.storage.root)
     keys = set()
     for name, count in (("raw_customer", "raw_rows"), ("customer_feed", "feed_rows")):

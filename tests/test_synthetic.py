@@ -132,9 +132,11 @@ def test_silver_is_untouched_if_generating_fails(store, monkeypatch):
     assert not store.table(SILVER_TABLE).exists()
 
 
-def test_injected_nulls_depend_on_the_key_and_change_nothing_else(spark):
-    silver = read_input(spark, data_dir("sf0.1"), "prior_silver")
-    injected = inject_nulls(spark, data_dir("sf0.1"))
+@pytest.mark.parametrize("tables", ["given", "odd"])
+def test_injected_nulls_depend_on_the_key_and_change_nothing_else(spark, odd_dir, tables):
+    folder = data_dir("sf0.1") if tables == "given" else odd_dir
+    silver = read_input(spark, folder, "prior_silver")
+    injected = inject_nulls(spark, folder)
     rows, originals = records(injected), {row["customer_id"]: row for row in records(silver)}
     assert len(rows) == len(originals)
     assert_independent_nulls(rows, SILVER_NULL_RATES)
