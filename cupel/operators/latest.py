@@ -9,16 +9,15 @@ _PLACE = "_place"
 
 
 def keep_first(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1
+    df: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """The first `count` whole rows of each key in the given order.
+    """The first whole row of each key in the given order.
 
     Spark plans this as a window group limit on both sides of the shuffle: each input task passes
-    on at most `count` rows per key, so a key that holds much of the table costs no more than any
-    other.
+    on one row per key, so a key that holds much of the table costs no more than any other.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn(_PLACE, place).where(F.col(_PLACE) <= count).drop(_PLACE)
+    return df.withColumn(_PLACE, place).where(F.col(_PLACE) == 1).drop(_PLACE)
 
 
 def keep_latest(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cupel.operators.latest import keep_first
 from cupel.operators.skew import FINGERPRINT, HotKeys, fingerprint, sample_portions
 from cupel.session import tasks_for
 
@@ -163,6 +164,20 @@ class Slices:
             .drop(*carries.columns)
         )
 
+    def without_ties(self, df: DataFrame, tie_break: Sequence[Column]) -> DataFrame:
+        """Of a group's rows that are equal in the order, keep the first by `tie_break`.
+
+        The result has the column `SLICE`, so that `measure` can go on without a shuffle. Only hot
+        groups, in which the ties alone could fill a task, are thinned out beforehand.
+        """
+        keys, in_hot_group = self.hot.keys, self.hot.holds(df)
+        thinned = keep_first(df.where(in_hot_group), [*keys, *self.order], tie_break)
+        sliced = self._with_slice_number(df.where(~in_hot_group).unionByName(thinned))
+        position = F.struct(*self.order)
+        window = Window.partitionBy(*keys, SLICE).orderBy(*self.order, *tie_break)
+        is_tied = F.lag(position).over(window).eqNullSafe(position)
+        return sliced.withColumn("_is_tied", is_tied).where(~F.col("_is_tied")).drop("_is_tied")
+
     def _with_slice_number(self, df: DataFrame) -> DataFrame:
         """Give rows of hot groups the number of cuts at or before them, and all others -1.
 

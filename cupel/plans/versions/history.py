@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cupel.errors import SettingError
 from cupel.functions.times import timestamp
 from cupel.operators.cleansing import clean_rows, merge_columns
-from cupel.operators.latest import keep_first, keep_latest
-from cupel.operators.slices import Slices, following, previous, running_sum
+from cupel.operators.latest import keep_latest
+from cupel.operators.slices import SLICE, Slices, following, previous, running_sum
 from cupel.plans.customers import (
     REQUIRED_COLUMNS,
     SILVER_COLUMNS,
@@ -33,12 +33,12 @@ def validity_periods(raw: DataFrame) -> DataFrame:
 
     A version that repeats the one before it opens no period. A return to earlier values does.
     """
-    spec, moment = WIDE_KEY_SILVER, ["customer_id", "created_at"]
+    spec = WIDE_KEY_SILVER
     rows = clean_rows(raw, spec)
-    versions = merge_columns(keep_first(rows, moment, spec.tie_order()), spec.merges).select(
-        *moment, F.struct(*SILVER_VALUES).alias("state")
-    )
     slices = Slices.fit(rows, ["customer_id"], ["created_at"])
+    versions = merge_columns(slices.without_ties(rows, spec.tie_order()), spec.merges).select(
+        "customer_id", "created_at", SLICE, F.struct(*SILVER_VALUES).alias("state")
+    )
     compared = slices.measure(versions, before=previous(F.col("state")))
     openings = compared.where(~F.col("before").eqNullSafe(F.col("state")))
     periods = slices.measure(

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cupel.operators.latest import keep_first
 from cupel.operators.skew import HotKeys, join_list
 from cupel.operators.slices import (
     SLICE,
@@ -88,6 +89,13 @@ def test_identical_rows_get_consecutive_numbers(rows, slice_rows):
     )
 
 
+@pytest.mark.parametrize("slice_rows", [20, 10**6])
+def test_one_of_the_tied_rows_is_kept(rows, slice_rows):
+    slices, highest_id = Slices.fit(rows, ["key"], ["text"], slice_rows), [F.desc("id")]
+    plain = keep_first(rows, ["key", "text"], highest_id)
+    assert_same_rows(slices.without_ties(rows.union(rows), highest_id).drop(SLICE), plain)
+
+
 def test_a_long_range_is_unfolded_whole_and_by_several_tasks(spark):
     ranges = frame(spark, [(5, 4), (0, 0), (3, 20_000_002)], "low bigint, high bigint")
     unfolded = unfold_range(ranges, F.col("low"), F.col("high"), "n", rows=20_000_001)
