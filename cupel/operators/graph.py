@@ -5,11 +5,13 @@ the shared folder. Joins therefore look up plain scans of a known size, which Sp
 when they are small and splits when one node is hot.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.frames import both_ways, union_all
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, release
 
 # A pass multiplies the distance that a walk has covered by one more than this.
 JUMPS_PER_PASS = 3
@@ -57,12 +59,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     two passes.
     """
     edges = _distinct_edges(edges)
-    labels = None
-    while labels is None or not edges.isEmpty():
-        moves = _moves(edges)
-        labels = moves if labels is None else _moved(labels, "to", moves)
-        edges = _distinct_edges(_moved(_moved(edges, "low", moves), "high", moves))
-    return materialize(labels.withColumnRenamed("to", "component"))
+    passes: list[DataFrame] = []
+    while not passes or not edges.isEmpty():
+        passes.append(moves := _moves(edges))
+        merged = _distinct_edges(_moved(_moved(edges, "low", moves), "high", moves))
+        release(edges)
+        edges = merged
+    labels = reduce(lambda so_far, moves: _moved(so_far, "to", moves), passes)
+    components = materialize(labels.withColumnRenamed("to", "component"))
+    release(edges, *passes)
+    return components
 
 
 def _jump(walks: DataFrame, shortcuts: DataFrame) -> DataFrame:
@@ -90,7 +96,9 @@ def _moves(edges: DataFrame) -> DataFrame:
     moves = steps = materialize(neighbours.groupBy(node).agg(best))
     for _ in range(JUMPS_PER_PASS - 1):
         moves = _moved(moves, "to", steps)
-    return materialize(moves)
+    moves = materialize(moves)
+    release(steps)
+    return moves
 
 
 def _moved(df: DataFrame, name: str, moves: DataFrame) -> DataFrame:

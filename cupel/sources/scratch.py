@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,10 @@ from cupel.errors import SettingError
 from cupel.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The scratch folder behind each DataFrame that `materialize` has returned.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +49,30 @@ def materialize(df: DataFrame) -> DataFrame:
     it also lets later steps prune columns and plan joins on the true size.
     """
     spark = df.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(spark)
+    with shuffles_freed(spark):
+        df.write.parquet(f"{folder}/rows", compression="zstd")
+    stored = spark.read.schema(df.schema).parquet(f"{folder}/rows")
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the files behind results of `materialize` that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for df in frames:
+        if folder := _FOLDERS.pop(df, None):
+            Storage(df.sparkSession, folder).discard("rows")
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action as it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
