@@ -3,7 +3,8 @@
 import inspect
 import pkgutil
 from collections.abc import Callable, Iterator
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -28,5 +29,5 @@ JOBS: dict[str, Job] = {job.__name__: job for job in _find_jobs()}
 
 def sql_definition(job: Callable) -> str | None:
     """The DuckDB query beside a job that states its result, if SQL can state it."""
-    path = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.is_file() else None
