@@ -23,8 +23,6 @@ MAX_NEWTON_STEPS = 60
 # A source is balanced once its expected tokens are off by this share of its target, or half a token.
 TOLERANCE = 1e-4
 
-_SOURCE_BYTES = 2 * NARROW_ROW_BYTES + F.coalesce(F.octet_length("source"), F.lit(0))
-
 
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space. A null text has none."""
@@ -225,5 +223,6 @@ def _cuts(rated: DataFrame) -> DataFrame:
 def _with_source(df: DataFrame, per_source: DataFrame, *columns: str) -> DataFrame:
     """Add columns of a stored table that has at most one row per source, null included."""
     wanted = columns or [name for name in per_source.columns if name != "source"]
-    other = broadcast_if_small(per_source, _SOURCE_BYTES).select(F.col("source").alias("key"), *wanted)
+    row_bytes = 2 * NARROW_ROW_BYTES + F.coalesce(F.octet_length("source"), F.lit(0))
+    other = broadcast_if_small(per_source, row_bytes).select(F.col("source").alias("key"), *wanted)
     return df.join(other, F.col("source").eqNullSafe(F.col("key")), "left").drop("key")
