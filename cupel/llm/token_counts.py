@@ -1,13 +1,15 @@
 """Counting the tokens of a unigram tokenizer without producing them.
 
 The best segmentation of a pre-token follows from the best segmentations of its prefixes. A task
-therefore keeps the pre-tokens it meets in a trie whose nodes hold those forward scores: a prefix is
-solved once, however many pre-tokens share it, and a node that ends a pre-token keeps its count.
+therefore inserts the distinct pre-tokens of a chunk into a trie, level by level, and computes the
+forward score of each node once, however many pre-tokens share that prefix. The node at which a
+pre-token ends holds its token count, and a text's count is the sum over its pre-tokens.
 """
 
 import math
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.errors import SettingError
-from cupel.llm.words import Words, per_text
+from cupel.llm.words import Words, per_text, starts_of
 from cupel.sources.files import read_input
 
 WORD_START = "▁"
@@ -27,86 +29,127 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # How much less likely than the rarest piece a character outside the vocabulary is, in nats.
 UNKNOWN_PENALTY = 10.0
 
+# Longer pre-tokens have their branch of the trie to themselves, and are walked one at a time.
+SHARED_DEPTH = 256
 
-class PrefixTrie:
-    """Pre-tokens with the best score of each prefix, and the number of tokens that reach it."""
+_CHARACTER_BITS = 21
+_DEAD = -1
 
-    def __init__(self, pieces: Mapping[str, float], max_nodes: int):
-        # Any ending of a piece is a key, so that a search backwards can stop at the first miss.
-        self._endings = {piece[i:]: None for piece in pieces for i in range(len(piece))} | {**pieces}
+
+@dataclass(frozen=True)
+class TrieLevel:
+    """The nodes at one depth, and the pre-tokens that end at some of them."""
+
+    parents: np.ndarray
+    characters: np.ndarray
+    ended: np.ndarray
+    terminals: np.ndarray
+
+
+def trie_levels(pretokens: list[str]) -> Iterator[TrieLevel]:
+    """Insert non-empty strings into a trie. A level's nodes are ordered by parent and character."""
+    points = np.frombuffer("".join(pretokens).encode("utf-32-le"), np.uint32)
+    left = np.fromiter(map(len, pretokens), np.int64, len(pretokens))
+    which, cursors, nodes = np.arange(len(left)), starts_of(left), np.zeros_like(left)
+    while len(which):
+        edges, nodes = np.unique(nodes << _CHARACTER_BITS | points[cursors], return_inverse=True)
+        more = left > 1
+        yield TrieLevel(*np.divmod(edges, 1 << _CHARACTER_BITS), which[~more], nodes[~more])
+        which, cursors, nodes, left = which[more], cursors[more] + 1, nodes[more], left[more] - 1
+
+
+class UnigramCounter:
+    """A vocabulary of pieces with log probabilities, as an automaton whose state 0 is the start."""
+
+    def __init__(self, pieces: Mapping[str, float]):
+        self._pieces = {piece: score for piece, score in pieces.items() if piece}
+        self._beginnings = {piece[:n] for piece in pieces for n in range(1, len(piece) + 1)}
         self._unknown = min(pieces.values(), default=0.0) - UNKNOWN_PENALTY
-        self._max_nodes = max_nodes
-        self._clear()
-
-    def __len__(self) -> int:
-        """The number of prefixes that are solved."""
-        return len(self._children)
-
-    def solve(self, pretoken: str) -> tuple[int, float]:
-        """The token count and log probability of the best segmentation."""
-        if solved := self._terminals.get(pretoken):
-            return solved
-        if len(self) > self._max_nodes:
-            self._clear()
-        children, forward = self._children, self._forward
-        node, path = 0, [forward[0]]
+        given = np.array(list(self._pieces.values()), np.float64)
+        edges, scores, above, states = [], [[-np.inf]], 0, 1
+        for level in trie_levels(list(self._pieces)):
+            edges.append(level.parents + above << _CHARACTER_BITS | level.characters)
+            scores.append(np.full(len(level.parents), -np.inf))
+            scores[-1][level.terminals] = given[level.ended]
+            above, states = states, states + len(level.parents)
+        self._edges = np.concatenate([*edges, [np.iinfo(np.int64).max]])
+        self._scores = np.concatenate([*scores, [-np.inf]])
+
+    def solve(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token count and log probability of each one's best segmentation."""
+        counts, scores = np.zeros(len(pretokens), np.int64), np.zeros(len(pretokens))
+        short = np.fromiter(map(len, pretokens), np.int64, len(pretokens)) <= SHARED_DEPTH
+        counts[short], scores[short] = self._solve_shared([p for p in pretokens if len(p) <= SHARED_DEPTH])
+        for index in np.flatnonzero(~short):
+            counts[index], scores[index] = self._solve_alone(pretokens[index])
+        return counts, scores
+
+    def _solve_shared(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each node inherits its parent's unfinished pieces: their state, and the count and score
+        of the prefix at which they began. Of pieces that tie, the longest wins.
+        """
+        counts, scores = np.zeros(len(pretokens), np.int64), np.zeros(len(pretokens))
+        count, score, unfinished = np.zeros(1, np.int32), np.zeros(1), []
+        for level in trie_levels(pretokens):
+            unfinished.append((np.zeros(len(count), np.int64), count, score))
+            unfinished = [tuple(part[level.parents] for part in piece) for piece in unfinished]
+            count = np.zeros(len(level.parents), np.int32)
+            score = np.full(len(level.parents), -np.inf)
+            for states, count_before, score_before in unfinished:
+                alive = np.flatnonzero(states != _DEAD)
+                states[alive] = self._step(states[alive], level.characters[alive])
+                reached = score_before[alive] + self._scores[states[alive]]
+                better = reached > score[alive]
+                count[alive[better]] = count_before[alive[better]] + 1
+                score[alive[better]] = reached[better]
+            states, count_before, score_before = unfinished[-1]
+            fallback = np.isinf(self._scores[states]) & (score_before + self._unknown > score)
+            utf8_bytes = np.searchsorted([0, 0x80, 0x800, 0x10000], level.characters[fallback], "right")
+            count[fallback] = count_before[fallback] + utf8_bytes
+            score[fallback] = score_before[fallback] + self._unknown
+            counts[level.ended], scores[level.ended] = count[level.terminals], score[level.terminals]
+            unfinished = [piece for piece in unfinished if (piece[0] != _DEAD).any()]
+        return counts, scores
+
+    def _solve_alone(self, pretoken: str) -> tuple[int, float]:
+        count, score, unfinished = 0, 0.0, []
         for character in pretoken:
-            edge = node << 21 | ord(character)
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = len(forward)
-                forward.append(self._extend(pretoken, path))
-            path.append(forward[node])
-        self._terminals[pretoken] = path[-1]
-        return path[-1]
-
-    def _extend(self, pretoken: str, path: list[tuple[int, float]]) -> tuple[int, float]:
-        """Solve the prefix one character longer than those on `path`. Longer pieces win ties."""
-        end, endings = len(path), self._endings
-        count, best = 0, -math.inf
-        if endings.get(last := pretoken[end - 1]) is None:
-            count, best = path[-1][0] + len(last.encode()), path[-1][1] + self._unknown
-        for start in range(end - 1, -1, -1):
-            score = endings.get(pretoken[start:end], False)
-            if score is False:
-                break
-            if score is not None and path[start][1] + score >= best:
-                count, best = path[start][0] + 1, path[start][1] + score
-        return count, best
-
-    def _clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._forward = [(0, 0.0)]
-        self._terminals: dict[str, tuple[int, float]] = {}
-
-
-def count_tokens(text: Column, pieces: Mapping[str, float], *, max_nodes: int = 700_000) -> Column:
+            longer = ((piece + character, *before) for piece, *before in [*unfinished, ("", count, score)])
+            unfinished = [piece for piece in longer if piece[0] in self._beginnings]
+            ways = [(n + 1, s + self._pieces[p]) for p, n, s in unfinished if p in self._pieces]
+            if character not in self._pieces:
+                ways.append((count + len(character.encode()), score + self._unknown))
+            count, score = max(ways, key=lambda way: way[1])
+        return count, score
+
+    def _step(self, states: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        wanted = states << _CHARACTER_BITS | characters
+        edge = np.searchsorted(self._edges, wanted)
+        return np.where(self._edges[edge] == wanted, edge + 1, _DEAD)
+
+
+def count_tokens(text: Column, pieces: Mapping[str, float]) -> Column:
     """A struct of `n_tokens`, `n_pretokens` and `log_probability` for each whole text.
 
     `pieces` maps each piece to its log probability. A pre-token starts at the start of the text and
     at every space, with U+2581 in place of the space. A character that is no piece takes one token
-    per UTF-8 byte. Null and empty texts give zeros. A task starts its trie afresh at `max_nodes`,
-    which bounds its memory and changes no result.
+    per UTF-8 byte. Null and empty texts give zeros.
     """
-
-    def start():
-        trie = PrefixTrie(pieces, max_nodes)
-
-        def count(texts: pa.Array) -> dict:
-            spaced = pc.replace_substring(texts, WORD_START, " ")
-            words = Words.of(pc.split_pattern(spaced, " "), keep_empty=True)
-            solved = [trie.solve(WORD_START + word) for word in words.distinct.to_pylist()]
-            counts, scores = np.array(solved, np.float64).reshape(-1, 2).T
-            return {
-                "n_tokens": words.totals(counts.astype(np.int64)),
-                "n_pretokens": words.lengths,
-                "log_probability": words.totals(scores),
-            }
-
-        return count
+    counter = UnigramCounter(pieces)
+
+    def count(texts: pa.Array) -> dict:
+        spaced = pc.replace_substring(texts, WORD_START, " ")
+        words = Words.of(pc.split_pattern(spaced, " "), keep_empty=True)
+        pretokens = pc.binary_replace_slice(words.distinct, 0, 0, WORD_START)
+        counts, scores = counter.solve(pretokens.to_numpy(zero_copy_only=False).tolist())
+        return {
+            "n_tokens": words.totals(counts),
+            "n_pretokens": words.lengths,
+            "log_probability": words.totals(scores),
+        }
 
     schema = "n_tokens long, n_pretokens long, log_probability double"
-    return per_text(F.nullif(text, F.lit("")), schema, start)
+    return per_text(F.nullif(text, F.lit("")), schema, lambda: count)
 
 
 def load_pieces(model_file: str) -> dict[str, float]:

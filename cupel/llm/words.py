@@ -45,7 +45,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word."""
-        words = self.distinct.cast(pa.large_binary()).to_pylist()
+        words = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
     def totals(self, values: np.ndarray) -> np.ndarray:
