@@ -1,28 +1,24 @@
 """Learning from hand-checked pairs of ids whether two customers are the same person."""
 
-from collections.abc import Callable
-from operator import eq
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions import text
-from cupel.functions.times import age, timestamp
-from cupel.operators.frames import literal_frame, share
-from cupel.operators.skew import HotKeys, join_list
-from cupel.operators.slices import nulls_last
+from cupel.functions.times import timestamp
+from cupel.operators.frames import literal_frame, share, stack
+from cupel.operators.skew import join_list
 from cupel.plans.ingest.staging import scrub_contacts
 from cupel.schemas import BUSINESS_COLUMNS
 from cupel.sources.files import read_input
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, release
 from cupel.sources.warehouse import Warehouse
 
 MODEL_NAME = "duplicate_matcher"
 
-# Texts further apart than this count as simply different.
-MAX_EDITS = 3
+# A typo costs a text one over its length of its likeness, but no less than one over this.
+TYPO_SCALE = 5
 
 # The digits at the end of a phone that are the same in its national and international forms.
 SUBSCRIBER_DIGITS = 9
@@ -44,7 +40,7 @@ def learned_duplicate_matcher(
     The verdicts on scored pairs serve only to measure the accuracy that is stored with the model.
     """
     raw = read_input(spark, data_dir, "raw_customer", BUSINESS_COLUMNS)
-    pairs = materialize(compare_pairs(read_input(spark, data_dir, "match_review"), raw))
+    pairs = compare_pairs(read_input(spark, data_dir, "match_review"), raw)
     has_verdict = F.col("same_person").isNotNull()
     is_training = has_verdict & (F.col("queued_at") < timestamp(train_before))
 
@@ -61,31 +57,42 @@ def learned_duplicate_matcher(
 def compare_pairs(pairs: DataFrame, raw: DataFrame) -> DataFrame:
     """Add `evidence`, an array of how alike the customers `left_id` and `right_id` are.
 
+    Every value that either customer ever had counts. Values are turned into keys that equal and
+    nearly equal ones share, and the keys of the customer with fewer are looked up among the other's.
     Every measure is symmetric, and is 0 where a customer lacks the value or has no rows at all.
     """
-    ids = pairs.select(F.explode(F.array("left_id", "right_id")).alias("customer_id")).distinct()
-    profiles = materialize(_profiles(join_list(raw, ids, ["customer_id"], "left_semi")))
-    compared = pairs
-    for side in ("left", "right"):
-        of_side = profiles.toDF(f"{side}_id", side)
-        compared = HotKeys.find(pairs, [f"{side}_id"]).join(compared, of_side)
-
-    left, right = F.col("left"), F.col("right")
-    measures = {
-        name: _best(measure, left[trait], right[other])
-        for name, (measure, trait, other) in _MEASURES.items()
-    }
+    sides = ["left_id", "right_id"]
+    ids = pairs.select(F.explode(F.array(*sides)).alias("customer_id")).distinct()
+    keys = materialize(_keys(join_list(raw, ids, ["customer_id"], "left_semi")))
+    sizes = materialize(keys.groupBy("customer_id").count())
+    sized = pairs.select(*sides).distinct()
+    for side in sides:
+        sized = join_list(sized, sizes.toDF(side, f"{side}_keys"), [side], "inner")
+    left_is_smaller = F.col("left_id_keys") <= F.col("right_id_keys")
+    smaller, larger = (F.when(left_is_smaller, F.col(a)).otherwise(F.col(b)) for a, b in (sides, sides[::-1]))
+    asked = sized.select(*sides, smaller.alias("customer_id"), larger.alias("other_id"))
+    asked = asked.join(keys, "customer_id")
+    shared = asked.join(keys.toDF("other_id", "key", "other_trait", "other_likeness"), ["other_id", "key"])
+
+    def best(traits: tuple[str, str]) -> Column:
+        meets = F.array_sort(F.array("trait", "other_trait")) == F.lit(sorted(traits))
+        return F.max(F.when(meets, F.least("likeness", "other_likeness")))
+
+    found = shared.groupBy(*sides).agg(*(best(traits).alias(name) for name, traits in _MEASURES.items()))
+    compared = pairs.join(found, sides, "left").fillna(0.0, list(_MEASURES))
     # A household shares all but the first name, and namesakes share nothing else. It takes both.
-    named_alike = F.greatest("first", "first_as_last", "last_as_first", "initial")
+    named_alike = F.greatest("first", "first_as_last", "initial")
     placed_alike = F.greatest("email", "phone", "address")
     evidence = F.array(
-        *(name for name, (_, trait, other) in _MEASURES.items() if trait == other),
+        *(name for name in _MEASURES if name != "first_as_last"),
         named_alike,
         placed_alike,
         named_alike * placed_alike,
         named_alike * F.col("city"),
     )
-    return compared.withColumns(measures).select(*pairs.columns, evidence.alias("evidence"))
+    result = materialize(compared.select(*pairs.columns, evidence.alias("evidence")))
+    release(keys, sizes)
+    return result
 
 
 def train_matcher(compared: DataFrame) -> LogisticRegressionModel:
@@ -114,62 +121,52 @@ def _with_features(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector(F.col("evidence")))
 
 
-def _profiles(raw: DataFrame) -> DataFrame:
-    """Per customer the newest and oldest real value of each trait, however many rows it has."""
+def _keys(raw: DataFrame) -> DataFrame:
+    """Each customer's distinct `key`s, with the `trait` behind each and the `likeness` it proves."""
     email = F.when(~F.col("email").endswith(".invalid"), F.col("email"))
     subscriber = F.right("phone", F.lit(SUBSCRIBER_DIGITS))
+    first_name = F.lower("first_name")
+    initial = F.substring(first_name, 1, 1)
+    # Per trait: the family within which its values are compared, and the value.
     traits = {
-        **{name: F.lower(name) for name in ("first_name", "last_name", "address", "city")},
-        "email": email,
-        "mailbox": text.null_if_empty(F.regexp_replace(email, r"(?s)@.*+|\P{L}", "")),
-        "phone": F.when(~text.matches(subscriber, r".{0,6}|(.)\1*+"), subscriber),
+        "first_name": ("name", first_name),
+        "last_name": ("name", F.lower("last_name")),
+        "any_initial": ("initial", initial),
+        "only_initial": ("initial", F.when(F.length(first_name) <= 2, initial)),
+        "named": ("named", F.when(first_name.isNotNull(), "")),
+        "mailbox": ("mailbox", text.null_if_empty(F.regexp_replace(email, r"(?s)@.*+|\P{L}", ""))),
+        "email": ("email", email),
+        "phone": ("phone", F.when(~text.matches(subscriber, r".{0,6}|(.)\1*+"), subscriber)),
+        "address": ("address", F.lower("address")),
+        "city": ("city", F.lower("city")),
     }
-    rows = scrub_contacts(raw).withColumns({**traits, "age": age(F.col("created_at"))})
-
-    def extremes(name: str) -> Column:
-        value = F.col(name)
-        dated = F.when(value.isNotNull(), F.struct(*nulls_last(F.col("age")), value))
-        return F.array_distinct(F.array(F.min(dated)[name], F.max(dated)[name])).alias(name)
-
-    return rows.groupBy("customer_id").agg(F.struct(*map(extremes, traits)).alias("profile"))
-
-
-def _best(measure: Callable[[Column, Column], Column], ours: Column, theirs: Column) -> Column:
-    """The highest measure between any value of one array and any of the other."""
-
-    def against_theirs(value: Column) -> Column:
-        return F.array_max(F.transform(theirs, lambda other: measure(value, other).cast("double")))
-
-    return F.coalesce(F.array_max(F.transform(ours, against_theirs)), F.lit(0.0))
-
-
-def _closeness(a: Column, b: Column) -> Column:
-    """1 for equal texts, falling with each edit, and the faster the shorter they are."""
-    edits = F.nullif(F.levenshtein(a, b, MAX_EDITS), F.lit(-1))
-    scale = F.least(F.length(a), F.length(b), F.lit(MAX_EDITS + 2))
-    return F.greatest(F.lit(0.0), 1 - edits / scale)
-
-
-def _same_initial(a: Column, b: Column) -> Column:
-    is_abbreviated = F.least(F.length(a), F.length(b)) <= 2
-    return is_abbreviated & (F.substring(a, 1, 1) == F.substring(b, 1, 1))
+    variants = {
+        trait: {"customer_id": F.col("customer_id"), "family": F.lit(family), "value": value}
+        for trait, (family, value) in traits.items()
+    }
+    values = stack(scrub_contacts(raw), "trait", variants).dropna(subset="value").distinct()
+    value, length = F.col("value"), F.length("value")
 
+    def without(place: Column) -> Column:
+        """Texts one typo apart have a character each, or none, that leaves the same text."""
+        rest = F.overlay(value, F.lit(""), place, 1)
+        likeness = 1 - 1 / F.least(length, F.lit(TYPO_SCALE))
+        return F.struct(F.xxhash64("family", rest).alias("key"), likeness.alias("likeness"))
 
-def _both_given(a: Column, b: Column) -> Column:
-    return a.isNotNull() & b.isNotNull()
+    equal = F.struct(F.xxhash64("family", value, F.lit(0)).alias("key"), F.lit(1.0).alias("likeness"))
+    forgiving = F.col("family").isin("name", "mailbox", "address", "city") & (length > 0)
+    near = F.when(forgiving, F.transform(F.sequence(F.lit(1), length + 1), without))
+    all_keys = F.array_append(F.coalesce(near, F.array()), equal)
+    keys = values.select("customer_id", "trait", F.inline(all_keys))
+    return keys.groupBy("customer_id", "key", "trait").agg(F.max("likeness").alias("likeness"))
 
 
-# How each measure compares which trait of the left customer with which of the right one.
+# The two traits that each measure compares, whichever customer has which.
 _MEASURES = {
-    "first": (_closeness, "first_name", "first_name"),
-    "last": (_closeness, "last_name", "last_name"),
-    "first_as_last": (_closeness, "first_name", "last_name"),
-    "last_as_first": (_closeness, "last_name", "first_name"),
-    "initial": (_same_initial, "first_name", "first_name"),
-    "both_named": (_both_given, "first_name", "first_name"),
-    "mailbox": (_closeness, "mailbox", "mailbox"),
-    "email": (eq, "email", "email"),
-    "phone": (eq, "phone", "phone"),
-    "address": (_closeness, "address", "address"),
-    "city": (_closeness, "city", "city"),
+    "first": ("first_name", "first_name"),
+    "last": ("last_name", "last_name"),
+    "first_as_last": ("first_name", "last_name"),
+    "initial": ("only_initial", "any_initial"),
+    "both_named": ("named", "named"),
+    **{name: (name, name) for name in ("mailbox", "email", "phone", "address", "city")},
 }

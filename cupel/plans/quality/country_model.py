@@ -1,9 +1,7 @@
 """Learning a customer's country from the rest of the record, to fill it where it is unusable."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +16,26 @@ from cupel.sources.warehouse import Warehouse
 
 MODEL_NAME = "country_fill"
 
-# The model holds a weight per country and clue, so this bounds its size.
-MAX_CLUES = 2**16
+CLUES_PER_ROW = 4
 SMOOTHING = 0.05
 
 
+@dataclass(frozen=True)
+class CountryModel:
+    """Naive Bayes as counts, with every clue that training has seen.
+
+    `clues` has each `clue` with its `counts` by country, and is joined to the rows to be scored.
+    `countries` has the training `rows` of each `country`, and is no longer than the accepted list.
+    """
+
+    clues: DataFrame
+    countries: DataFrame
+
+    def save(self, path: str) -> None:
+        self.clues.write.parquet(f"{path}/clues")
+        self.countries.write.parquet(f"{path}/countries")
+
+
 def learned_country_fill(
     spark: SparkSession,
     data_dir: str,
@@ -55,35 +68,53 @@ def learned_country_fill(
     return predicted.select("customer_id", "predicted_country", "confidence")
 
 
-def train_country_model(labelled: DataFrame) -> PipelineModel:
-    """Naive Bayes of `country` on `clues`, which takes counting and no iteration."""
-    stages = [
-        StringIndexer(inputCol="country", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="clues", outputCol="features", vocabSize=MAX_CLUES),
-        NaiveBayes(smoothing=SMOOTHING),
-    ]
-    return Pipeline(stages=stages).fit(labelled.select("country", "clues"))
+def train_country_model(labelled: DataFrame) -> CountryModel:
+    """Count how often each of the `clues` goes with each `country`."""
+    pairs = labelled.select("country", F.explode("clues").alias("clue"))
+    counts = F.map_from_entries(F.collect_list(F.struct("country", "count"))).alias("counts")
+    clues = pairs.groupBy("clue", "country").count().groupBy("clue").agg(counts)
+    countries = labelled.groupBy("country").agg(F.count("*").alias("rows"))
+    return CountryModel(materialize(clues), materialize(countries))
 
 
-def load_country_model(store: Warehouse) -> PipelineModel:
+def load_country_model(store: Warehouse) -> CountryModel:
     """The model that the last run stored."""
-    return PipelineModel.load(store.latest_model(MODEL_NAME)[0])
+    path, _ = store.latest_model(MODEL_NAME)
+    return CountryModel(*(store.spark.read.parquet(f"{path}/{n}") for n in ("clues", "countries")))
+
 
+def predict_countries(model: CountryModel | None, rows: DataFrame) -> DataFrame:
+    """Add `predicted_country` and `confidence` to rows with `clues`; null without a model.
 
-def predict_countries(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    """Add `predicted_country` and `confidence` to rows with `clues`; null without a model."""
+    A clue that training has not seen is passed over. Ties go to the first country by name.
+    """
     if model is None:
         nothing = F.lit(None)
         return rows.withColumns(
             {"predicted_country": nothing.cast("string"), "confidence": nothing.cast("double")}
         )
-    indexer, vectorizer, classifier = model.stages
-    scored = classifier.transform(vectorizer.transform(rows))
-    return scored.select(
-        *rows.columns,
-        F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).alias("predicted_country"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+    countries, vocabulary = sorted(model.countries.collect()), model.clues.count()
+    found = [f"counts_{place}" for place in range(CLUES_PER_ROW)]
+    joined = rows
+    for place, name in enumerate(found):
+        with_clue = joined.withColumn("clue", F.col("clues")[place])
+        joined = join_list(with_clue, model.clues.toDF("clue", name), ["clue"]).drop("clue")
+
+    def log_chance(country: Column) -> Column:
+        total = CLUES_PER_ROW * country["rows"] + SMOOTHING * vocabulary
+        counts = (F.coalesce(F.try_element_at(name, country["name"]), F.lit(0)) for name in found)
+        terms = (
+            F.when(F.col(name).isNotNull(), F.log((count + SMOOTHING) / total)).otherwise(0)
+            for name, count in zip(found, counts, strict=True)
+        )
+        return sum(terms, F.log(country["rows"]))
+
+    listed = F.array(*(F.struct(F.lit(c).alias("name"), F.lit(n).alias("rows")) for c, n in countries))
+    scored = joined.withColumn("logs", F.transform(listed, log_chance))
+    scored = scored.withColumn("best", F.array_max("logs"))
+    odds = F.aggregate("logs", F.lit(0.0), lambda total, log: total + F.exp(log - F.col("best")))
+    winner = F.element_at(listed, F.array_position("logs", F.col("best")).cast("int"))["name"]
+    return scored.select(*rows.columns, winner.alias("predicted_country"), (1 / odds).alias("confidence"))
 
 
 def with_clues(silver: DataFrame) -> DataFrame:

@@ -42,7 +42,15 @@ PLAUSIBLE_TIMES = ("1970-01-02", "2099-01-01")
 
 # A pair of letters is rare if it makes up less than this share of the pairs in distinct names.
 RARE_PAIR_SHARE = 0.0003
-MIN_PAIRS_TO_LEARN = 5_000
+
+# Shares are smoothed with this many imagined pairs, of which this share has no vowel.
+PRIOR_PAIRS = 500
+PRIOR_CONSONANT_SHARE = 0.1
+VOWELS = "aeiouy"
+
+# A name is a keyboard run if more than this share of it lies in runs. "Liberty" stays below.
+MIN_RUN_LENGTH = 4
+RUN_SHARE = 0.6
 
 _NAMES = ("first_name", "last_name")
 _LETTER_PAIR = "(?=([a-z]{2}))[a-z]"
@@ -58,17 +66,24 @@ def junk_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_rare_pairs(raw: DataFrame) -> set[str]:
     """The pairs of Latin letters that this table's names hardly ever have side by side.
 
-    A name counts once, so junk does not become normal by being entered often.
+    A name counts once, so junk does not become normal by being entered often, and a pair's first
+    name does not count, so none vouches for itself. The shares are smoothed towards a spelling in
+    which consonants seldom meet, which decides as long as the table says little.
     """
     names = raw.select(F.explode(F.array(*map(_plain, _NAMES))).alias("name")).distinct()
     pairs = F.regexp_extract_all("name", F.lit(_LETTER_PAIR), 1)
     # No more than 26 * 26 rows.
     counts = dict(names.select(F.explode(pairs).alias("pair")).groupBy("pair").count().collect())
     seen = sum(counts.values())
-    if seen < MIN_PAIRS_TO_LEARN:
-        return set()
-    all_pairs = (a + b for a in ascii_lowercase for b in ascii_lowercase)
-    return {pair for pair in all_pairs if counts.get(pair, 0) < RARE_PAIR_SHARE * seen}
+    all_pairs = [a + b for a in ascii_lowercase for b in ascii_lowercase]
+    hard = {pair for pair in all_pairs if not set(pair) & set(VOWELS)}
+
+    def smoothed_share(pair: str) -> float:
+        soft = (1 - PRIOR_CONSONANT_SHARE) / (len(all_pairs) - len(hard))
+        prior = PRIOR_CONSONANT_SHARE / len(hard) if pair in hard else soft
+        return (counts.get(pair, 1) - 1 + PRIOR_PAIRS * prior) / (seen + PRIOR_PAIRS)
+
+    return {pair for pair in all_pairs if smoothed_share(pair) < RARE_PAIR_SHARE}
 
 
 def score_junk(raw: DataFrame, rare_pairs: set[str]) -> DataFrame:
@@ -103,13 +118,10 @@ def _signs(rare_pairs: set[str]) -> dict[str, Column]:
     def is_placeholder(name: Column) -> Column:
         return name.isin("", *text.PLACEHOLDERS)
 
-    # Four keys in a row also occur inside real names such as Liberty, so only the start counts.
-    rows = [*KEYBOARD_ROWS, *(row[::-1] for row in KEYBOARD_ROWS)]
-    runs = [row[start : start + 4] for row in rows for start in range(len(row) - 3)]
     mailbox = F.substring_index(cleaned("email"), "@", 1)
     return {
         "test_word": a_name_is(f"(?:{'|'.join(TEST_WORDS)}) ?[0-9]*+"),
-        "keyboard_run": in_a_name(lambda name: F.substring(name, 1, 4).isin(runs)),
+        "keyboard_run": in_a_name(_mostly_runs),
         "repeated_character": a_name_is(r"(.)\1{2,}+"),
         "no_letters": in_a_name(lambda name: ~is_placeholder(name) & ~name.rlike(r"\p{L}")),
         "unusual_spelling": in_a_name(
@@ -125,6 +137,20 @@ def _signs(rare_pairs: set[str]) -> dict[str, Column]:
     }
 
 
+def _mostly_runs(name: Column) -> Column:
+    """Whether most of the name is keys that lie side by side, in either direction."""
+    rows = [*KEYBOARD_ROWS, *(row[::-1] for row in KEYBOARD_ROWS)]
+    runs = {
+        row[start:end]
+        for row in rows
+        for start in range(len(row))
+        for end in range(start + MIN_RUN_LENGTH, len(row) + 1)
+    }
+    longest_first = "|".join(sorted(runs, key=lambda run: (-len(run), run)))
+    rest = F.length(F.regexp_replace(name, longest_first, ""))
+    return rest < (1 - RUN_SHARE) * F.length(name)
+
+
 def _mostly_rare(name: Column, rare_pairs: set[str]) -> Column:
     """Whether at least three pairs, and half of all, are rare. One typo makes two at most."""
     followers = {

@@ -88,6 +88,41 @@ def test_evidence_is_symmetric_and_blank_without_real_values(spark):
     assert blank == [[0.0] * matcher.EVIDENCE_LENGTH] * 4
 
 
+def test_a_contact_shared_only_on_a_middle_version_is_evidence(spark):
+    # The contacts are made up for the test.
+    def version(customer, year, number):
+        contacts = {"email": f"{'abcdef'[number] * 6}@example.com", "phone": f"+1555010{number}"}
+        return {"customer_id": customer, "created_at": at(f"{year}-01-01"), **contacts}
+
+    numbers = {1: (1, 0, 2), 2: (3, 0, 4)}
+    raw = [version(key, 2020 + i, n) for key, own in numbers.items() for i, n in enumerate(own)]
+    pairs = frame(spark, [(0, 1, 2)], "match_review")
+    (row,) = records(matcher.compare_pairs(pairs, frame(spark, raw, "raw_customer")))
+    assert row["evidence"][4:7] == [1.0, 1.0, 1.0]
+
+
+def test_a_clue_seen_once_among_very_many_decides_a_country(spark):
+    def rows(df, city):
+        return df.withColumn("clues", F.array(F.concat(F.lit("city:"), city), *map(F.lit, "abc")))
+
+    common = rows(spark.range(140_000), F.floor(F.col("id") / 2).cast("string"))
+    labelled = common.withColumn("country", F.when(F.col("id") % 4 < 2, "Chad").otherwise("Peru"))
+    rare = rows(spark.range(1), F.lit("rare")).withColumn("country", F.lit("Peru"))
+    model = country_model.train_country_model(labelled.unionByName(rare))
+    (row,) = records(country_model.predict_countries(model, rare.drop("country")))
+    assert row["predicted_country"] == "Peru" and row["confidence"] > 0.9
+
+
+def test_mashed_names_are_flagged_in_a_small_table_too(spark):
+    raw = read_input(spark, data_dir("sf0.001"), "raw_customer")
+    # Keyboard mashes, made up for the test, and a real name.
+    names = [{"first_name": name} for name in ("sdkjfhgk", "xqwertyu", "Liberty")]
+    scored = score_junk(frame(spark, names, "raw_customer"), learn_rare_pairs(raw))
+    flagged = {row["first_name"] for row in records(scored) if row["junk_score"] >= 0.5}
+    assert flagged == {"sdkjfhgk", "xqwertyu"}
+    assert score_junk(raw, learn_rare_pairs(raw)).where("junk_score >= 0.5").count() < 0.03 * raw.count()
+
+
 def test_countries_are_predicted_from_the_rest_of_the_record(spark, store):
     folder = data_dir("sf0.01")
     predicted = country_model.learned_country_fill(spark, folder, warehouse=store.storage.root)
