@@ -34,7 +34,7 @@ from cupel.llm.vocabulary import (
     unpack,
     with_ids,
 )
-from cupel.llm.words import first_of_runs, list_array, mixed, range_sums, starts_of
+from cupel.llm.words import first_of_runs, mixed, range_sums, starts_of
 from cupel.sources.files import read_input
 from cupel.sources.scratch import materialize, release, scratch_folder
 from cupel.sources.storage import Storage
@@ -42,6 +42,9 @@ from cupel.sources.storage import Storage
 # The tokens that one task builds a trie from, or looks up in one.
 TOKENS_PER_PART = 2_000_000
 
+# Terms are added as whole multiples of one over this, which gives the same sum in any order.
+_UNITS = 2**20
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -91,41 +94,27 @@ class NgramModel:
             with mapped_trie(part["file"][0].as_py()) as levels:
                 terms = path_sums(levels, np.concatenate(asked, axis=1)[:3])
             rows = np.split(terms, np.cumsum([columns.shape[1] for columns in asked])[:-1])
-            texts = [np.unique(columns[3], return_inverse=True) for columns in asked]
-            lengths = np.array([len(numbers) for numbers, _ in texts])
-            return pa.table(
-                {
-                    "chunk": part["chunk"],
-                    "text": list_array(np.concatenate([numbers for numbers, _ in texts]), lengths),
-                    "terms": list_array(
-                        np.concatenate([np.bincount(t[1], r) for t, r in zip(texts, rows)]), lengths
-                    ),
-                }
-            )
-
-        def word_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_word_terms(chunk, counts, smoothing) for chunk in read_chunks(batches))
+            sums = [_sums_by_text(columns[3], some) for columns, some in zip(asked, rows, strict=True)]
+            return pa.table({"chunk": part["chunk"], "sums": sums})
+
+        def add_up(stored: pa.Table, answers: pa.Table) -> pa.Table:
+            (chunk,) = read_chunks(stored.to_batches())
+            ngram_terms = np.zeros(len(chunk.lengths), np.int64)
+            for sums in answers["sums"]:
+                texts, gains, losses = unpack(sums.as_py())
+                ngram_terms[texts] += gains - losses
+            return _scores(chunk, ngram_terms / _UNITS, counts, smoothing)
 
         questions = encoded.mapInArrow(ask, "part int, packed binary, chunk long")
         questions = questions.join(broadcast_if_small(self.tries, 512).drop("bytes"), "part")
         task = (F.col("part") * lanes + F.pmod(F.xxhash64("chunk"), lanes)).cast("int")
         questions = questions.withColumn("task", task).repartitionById(parts * lanes, F.col("task"))
-        answers = questions.groupBy("task").applyInArrow(
-            answer, "chunk long, text array<long>, terms array<double>"
-        )
-        answers = answers.select("chunk", F.inline(F.arrays_zip("text", "terms")))
-        # Decimals add up to the same sum in any order.
-        term = F.sum(F.col("terms").cast("decimal(18, 7)")).cast("double").alias("ngram_terms")
-        sums = answers.groupBy("chunk", "text").agg(term)
-        schema = (
-            "chunk long, text long, doc_id long, n_tokens long, n_known long, base_score double, "
-            "word_terms double"
-        )
-        scored = encoded.mapInArrow(word_terms, schema).join(sums, ["chunk", "text"], "left")
-        score = F.col("word_terms") + F.coalesce("ngram_terms", F.lit(0.0))
-        scores = materialize(
-            scored.select("doc_id", "n_tokens", "n_known", "base_score", score.alias("score"))
-        )
+        answers = questions.groupBy("task").applyInArrow(answer, "chunk long, sums binary")
+        # Reading the table under new column ids keeps the two sides of the cogroup apart.
+        stored = encoded.select(*(F.col(name).alias(name) for name in encoded.columns))
+        both = stored.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        scores = materialize(both.applyInArrow(add_up, schema))
         release(encoded)
         return scores
 
@@ -242,23 +231,29 @@ def _dealt(columns: list[np.ndarray], parts: int) -> pa.RecordBatch:
     return pa.record_batch({"part": filled.astype(np.int32), "packed": pa.array(packed, pa.binary())})
 
 
-def _word_terms(chunk: Chunk, counts: Counts, smoothing: Smoothing) -> pa.RecordBatch:
-    """Per text, the sums that need no trie. A text's tokens are also its contexts, end for start."""
+def _sums_by_text(texts: np.ndarray, terms: np.ndarray) -> bytes:
+    """The terms of each text of a chunk added up, packed as the text, its gain and its loss."""
+    first = np.flatnonzero(first_of_runs(texts))
+    sums = np.add.reduceat(np.rint(terms * _UNITS).astype(np.int64), first)
+    return pack([texts[first], np.maximum(sums, 0), np.maximum(-sums, 0)])
+
+
+def _scores(chunk: Chunk, ngram_terms: np.ndarray, counts: Counts, smoothing: Smoothing) -> pa.Table:
+    """Add the terms that need no trie. A text's tokens are also its contexts, end for start."""
+
+    def per_text(values: np.ndarray) -> np.ndarray:
+        return range_sums(values[chunk.codes], chunk.lengths)
+
     seen = counts.of(chunk.ids)
-    base = np.log10(_unigram(seen, counts))
     prior = smoothing.bigram_prior(seen)
-    per_word = {
-        "n_known": (seen > 0).astype(np.int64),
-        "base_score": base,
-        "word_terms": base + np.log10(prior / (seen + prior)),
-    }
-    return pa.record_batch(
+    base = per_text(np.log10(_unigram(seen, counts)))
+    return pa.table(
         {
-            "chunk": pa.repeat(chunk.number, len(chunk.lengths)),
-            "text": np.arange(len(chunk.lengths)),
             "doc_id": chunk.doc_ids,
             "n_tokens": chunk.lengths,
-            **{name: range_sums(v[chunk.codes], chunk.lengths) for name, v in per_word.items()},
+            "n_known": per_text((seen > 0).astype(np.int64)),
+            "base_score": base,
+            "score": base + per_text(np.log10(prior / (seen + prior))) + ngram_terms,
         }
     )
 
