@@ -123,6 +123,7 @@ def _add_database_commands(command: Callable[..., argparse.ArgumentParser]) -> N
         parser.add_argument("--split-column", default=DEFAULT_SPLIT.column)
         parser.add_argument("--parts", type=int, default=DEFAULT_SPLIT.parts, help="parallel reads")
         parser.add_argument("--cuts", type=int, nargs="+", default=(), help="for uneven ranges")
+        parser.add_argument("--then-by", help="a time column that splits a key with many rows")
     for parser in (refresh, load):
         parser.add_argument("--warehouse", help="a folder in which to keep the record of the run")
         parser.add_argument("--batch-size", type=int, default=jdbc.BATCH_SIZE)
@@ -156,7 +157,7 @@ def _raw_to_silver(spark: SparkSession, args: Arguments) -> DataFrame:
         args.source,
         args.target,
         spec=_spec(args),
-        split=jdbc.ReadSplit(args.split_column, args.parts, *bounds, args.cuts),
+        split=jdbc.ReadSplit(args.split_column, args.parts, *bounds, args.cuts, args.then_by),
         fetch_size=args.fetch_size,
         batch_size=args.batch_size,
         writers=args.writers,
@@ -170,7 +171,7 @@ def _extract_snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
         _database(args),
         args.source,
         args.target,
-        split=jdbc.ReadSplit(args.split_column, args.parts, cuts=args.cuts),
+        split=jdbc.ReadSplit(args.split_column, args.parts, cuts=args.cuts, then_by=args.then_by),
         fetch_size=args.fetch_size,
     )
 

@@ -4,11 +4,11 @@ import logging
 import threading
 import time
 import uuid
+from typing import Protocol
 
 from py4j.protocol import Py4JError
 
 from cupel.errors import TableBusyError
-from cupel.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
@@ -17,15 +17,27 @@ _RENEWALS_PER_LEASE = 12
 _MISSED_RENEWALS_TO_DOUBT = 2
 
 
+class LeaseStore(Protocol):
+    """Named entries that all runs see, with the time at which each was last written."""
+
+    def write_text(self, name: str, content: str) -> None: ...
+
+    def modified(self, pattern: str) -> dict[str, float]: ...
+
+    def discard(self, name: str) -> None: ...
+
+
 class Lease:
-    """The right to write one target, held as a file that is renewed in the background.
+    """The right to write one target, held as a file or row that is renewed in the background.
 
     A run writes a claim of its own and then looks for the claims and leases of others. Of two runs
     that start together at least one sees the other, so no atomic file operation is needed. The
     files of a killed run stop being renewed, and count for nothing once they are `seconds` old.
     """
 
-    def __init__(self, storage: Storage, folder: str, target: str, seconds: float = LEASE_SECONDS):
+    def __init__(
+        self, storage: LeaseStore, folder: str, target: str, seconds: float = LEASE_SECONDS
+    ):
         self._storage = storage
         self._folder = folder
         self._target = target
