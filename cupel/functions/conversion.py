@@ -23,6 +23,8 @@ TIME_FORMS = {
     "epoch_ms": "[0-9]{12,13}",
 }
 
+_ZONE_AFTER_CLOCK = r":[0-9.]++\s*+[A-Za-z+-]"
+
 
 def does_not_convert(value: Column, data_type: str) -> Column:
     """Whether `value` is present but cannot be represented as `data_type`."""
@@ -35,10 +37,18 @@ def conversion_error(value: Column, data_type: str, label: str = "value") -> Col
     return F.raise_error(F.concat(complaint, value.cast("string")))
 
 
-def as_type(value: Column, data_type: str, label: str = "value") -> Column:
-    """Convert `value`, and fail the query on one that overflows or is malformed."""
+def as_type(value: Column, data_type: str, label: str = "value", source_type: str = "") -> Column:
+    """Convert `value`, and fail the query on one that overflows or is malformed.
+
+    Given its `source_type`, a time with a zone becomes one without as its clock time in UTC.
+    """
+    converted = value.try_cast(data_type)
+    if data_type == "timestamp_ntz" and source_type in ("timestamp", "string"):
+        in_utc = from_epoch_micros(F.unix_micros(value.try_cast("timestamp")))
+        zoned = value.rlike(_ZONE_AFTER_CLOCK) if source_type == "string" else F.lit(True)
+        converted = F.when(zoned, in_utc).otherwise(converted)
     failure = conversion_error(value, data_type, label)
-    return F.when(does_not_convert(value, data_type), failure).otherwise(value.try_cast(data_type))
+    return F.when(does_not_convert(value, data_type), failure).otherwise(converted)
 
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:

@@ -58,8 +58,12 @@ def keep_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def convert_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert columns to SQL types. A value that overflows or is malformed fails the query."""
+    current, retyped = dict(df.dtypes), _retyped(df, types)
     return df.withColumns(
-        {name: as_type(F.col(name), target, name) for name, target in _retyped(df, types).items()}
+        {
+            name: as_type(F.col(name), target, name, current[name])
+            for name, target in retyped.items()
+        }
     )
 
 

@@ -181,3 +181,18 @@ def test_cleansed_rows_pass_the_silver_checks_and_spoiled_ones_do_not(raw):
     assert found == dict.fromkeys(["unique_key", "no_nulls", "email_normalized"], [1, 6])
     with pytest.raises(LoadCheckError, match="unique_key"):
         require_sound_silver(silver.union(silver))
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+@pytest.mark.parametrize("stored_as", ["string", "timestamp"])
+def test_times_with_a_zone_are_compared_in_utc(spark, settings, zone, stored_as):
+    settings({"spark.sql.session.timeZone": zone})
+    times = {
+        "1": "2024-01-01T12:00:00+09:00",
+        "2": "2024-01-01 01:30:00.5-05:00",
+        "3": "2024-01-01 05:00:00Z",
+    }
+    rows = frame(spark, [{"customer_id": 1, "phone": phone} for phone in times], "raw_customer")
+    time = F.create_map(*(F.lit(part) for pair in times.items() for part in pair))[F.col("phone")]
+    silver = cleanse(rows.withColumn("created_at", time.cast(stored_as)), SILVER_CUSTOMER)
+    assert tuples(silver.select("phone", "created_at")) == [("2", at("2024-01-01 06:30:00.5"))]
