@@ -45,36 +45,53 @@ def fingerprint(df: DataFrame, keys: Sequence[str]) -> Column:
 def _fingerprint_sql(df: DataFrame, keys: Sequence[str]) -> str:
     parts = ["0"]
     for key in keys:
-        quoted = "`" + key.replace("`", "``") + "`"
+        quoted = _quoted(key)
         is_integer = isinstance(df.schema[key].dataType, IntegralType)
         parts.append(f"bigint({quoted})" if is_integer else quoted)
     return f"xxhash64({', '.join(parts)})"
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of `keys` that fill at least one portion of some table."""
+    """The values of `keys` that fill at least one portion of some table.
+
+    A single whole-number key is also known by its `numbers`, which a scan can filter on. Other keys
+    may be personal values, and only their hashes get into query plans.
+    """
 
     keys: tuple[str, ...]
     fingerprints: tuple[int, ...]
+    numbers: tuple[int | None, ...] = ()
 
     @classmethod
     def find(
         cls, df: DataFrame, keys: Sequence[str], portion_rows: int | None = None
     ) -> "HotKeys":
         """Count and sample `df`, reading only its keys."""
-        hashed = df.select(fingerprint(df, keys).alias(FINGERPRINT))
-        sample, per_portion = sample_portions(hashed, df.count(), portion_rows)
-        hot = sample.groupBy(FINGERPRINT).count().where(F.col("count") >= per_portion)
-        return cls(tuple(keys), tuple(sorted(row[FINGERPRINT] for row in hot.collect())))
+        is_number = len(keys) == 1 and isinstance(df.schema[keys[0]].dataType, IntegralType)
+        columns = [fingerprint(df, keys).alias(FINGERPRINT), *(keys if is_number else ())]
+        sample, per_portion = sample_portions(df.select(*columns), df.count(), portion_rows)
+        counted = sample.groupBy(*sample.columns).count()
+        hot = sorted(counted.where(F.col("count") >= per_portion).collect(), key=lambda row: row[0])
+        numbers = tuple(row[1] for row in hot if is_number)
+        return cls(tuple(keys), tuple(row[0] for row in hot), numbers)
 
     def holds(self, df: DataFrame) -> Column:
         """Whether a row of `df` has a hot key. Never null."""
         if not self.fingerprints:
             return F.lit(False)
         # As text, thousands of values reach the JVM in one call instead of one call each.
-        listed = ", ".join(f"{value}L" for value in self.fingerprints)
-        return F.expr(f"{_fingerprint_sql(df, self.keys)} IN ({listed})")
+        if not self.numbers:
+            listed = ", ".join(f"{value}L" for value in self.fingerprints)
+            return F.expr(f"{_fingerprint_sql(df, self.keys)} IN ({listed})")
+        key = F.col(_quoted(self.keys[0]))
+        listed = ", ".join(f"{value}L" for value in self.numbers if value is not None)
+        among = F.expr(f"{_quoted(self.keys[0])} IN ({listed})") if listed else F.lit(False)
+        return key.isNull() | among if None in self.numbers else key.isNotNull() & among
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
         """Join `rows` with a `lookup` of any size that has one row per key at most.

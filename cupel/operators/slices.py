@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cupel.operators.frames import literal_frame
 from cupel.operators.latest import keep_first
 from cupel.operators.skew import FINGERPRINT, HotKeys, fingerprint, sample_portions
 from cupel.session import tasks_for
+from cupel.sources.scratch import materialize
 
 SLICE = "_slice"
 
@@ -118,7 +120,7 @@ class Slices:
         Any cuts give the same results, so `df` may be a cheaper relative of the table that is
         sliced later, such as its rows before deduplication.
         """
-        terms = tuple(F.col(term) if isinstance(term, str) else term for term in order)
+        terms = _terms(order)
         rows = df.count()
         sample, per_slice = sample_portions(df, rows, slice_rows)
         in_order = F.sort_array(F.collect_list("position"))
@@ -182,7 +184,8 @@ class Slices:
         """Give rows of hot groups the number of cuts at or before them, and all others -1.
 
         This is a binary search with one projection per level of the tree, so that it runs as
-        generated code. Each level is a literal array of just the cuts that it can meet.
+        generated code. The cuts are values of the table, so they come as data: a literal would be
+        printed in query plans and event logs.
         """
         if not self.cuts:
             return df.withColumn(SLICE, F.lit(-1))
@@ -190,9 +193,10 @@ class Slices:
         in_hot_group = F.when(self.hot.holds(df), _position(df, self.hot.keys, self.order))
         searching = df.withColumns({"_position": in_hot_group, SLICE: F.lit(0)})
         cuts_type = ArrayType(searching.schema["_position"].dataType)
+        written = literal_frame(df.sparkSession, [[json.dumps(self.cuts)]], "cuts string")
+        cuts = written.select(F.from_json("cuts", cuts_type, _EXACT_JSON)).scalar()
         for height in reversed(range(len(self.cuts).bit_length())):
-            level = json.dumps(self.cuts[2**height - 1 :: 2 ** (height + 1)])
-            cut = F.get(F.from_json(F.lit(level), cuts_type, _EXACT_JSON), node)
+            cut = F.get(cuts, (node * 2 + 1) * 2**height - 1)
             is_past = F.when(cut <= position, 1).otherwise(0)
             searching = searching.withColumn(SLICE, node * 2 + is_past)
         number = F.when(position.isNull(), -1).otherwise(node)
@@ -230,18 +234,41 @@ def number_rows(
     No order can cut through a run of identical rows, so in hot groups such a run travels as one
     row with a count and is unfolded at the end.
     """
-    slices = Slices.fit(df, keys, order, slice_rows)
-    in_hot_group = slices.hot.holds(df)
-    plain_number = F.row_number().over(Window.partitionBy(*keys).orderBy(*slices.order))
-    cold = df.where(~in_hot_group).withColumn(into, plain_number.cast("bigint"))
-    if not slices.cuts:
-        return cold
 
-    runs = df.where(in_hot_group).groupBy(*df.columns).agg(F.count("*").alias(_COPIES))
-    last = F.col("_last")
-    numbered = slices.measure(runs, _last=running_sum(F.col(_COPIES)))
-    hot = unfold_range(numbered, last - F.col(_COPIES) + 1, last, into, slices.rows)
-    return cold.unionByName(hot.select(*cold.columns))
+    def numbered(rows: DataFrame, slices: Slices) -> DataFrame:
+        in_hot_group = slices.hot.holds(rows)
+        plain_number = F.row_number().over(Window.partitionBy(*keys).orderBy(*slices.order))
+        cold = rows.where(~in_hot_group).withColumn(into, plain_number.cast("bigint"))
+        if not slices.cuts:
+            return cold
+        runs = rows.where(in_hot_group).groupBy(*rows.columns).agg(F.count("*").alias(_COPIES))
+        last = F.col("_last")
+        counted = slices.measure(runs, _last=running_sum(F.col(_COPIES)))
+        hot = unfold_range(counted, last - F.col(_COPIES) + 1, last, into, slices.rows)
+        return cold.unionByName(hot.select(*cold.columns))
+
+    return in_two_passes(df, keys, order, numbered, slice_rows)
+
+
+def in_two_passes(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    compute: Callable[[DataFrame, Slices], DataFrame],
+    slice_rows: int | None = None,
+) -> DataFrame:
+    """Apply a computation that works group by group, reading all columns of `df` twice at most.
+
+    The hot keys are found from the keys alone. One pass takes the other rows, which need no cuts.
+    The second stores the hot rows, and all further reading that slices need is of that copy.
+    """
+    hot = HotKeys.find(df, keys, slice_rows)
+    uncut = Slices(HotKeys(tuple(keys), ()), _terms(order), cuts=(), rows=0)
+    cold = compute(df.where(~hot.holds(df)), uncut)
+    if not hot.fingerprints:
+        return cold
+    stored = materialize(df.where(hot.holds(df)))
+    return cold.unionByName(compute(stored, Slices.fit(stored, keys, order, slice_rows)))
 
 
 def unfold_range(df: DataFrame, first: Column, last: Column, into: str, rows: int) -> DataFrame:
@@ -266,6 +293,10 @@ def unfold_range(df: DataFrame, first: Column, last: Column, into: str, rows: in
     )
 
 
+def _terms(order: Sequence[Column | str]) -> tuple[Column, ...]:
+    return tuple(F.col(term) if isinstance(term, str) else term for term in order)
+
+
 def _position(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Column:
     terms = [term.alias(f"term_{index}") for index, term in enumerate(order)]
     return F.struct(fingerprint(df, keys).alias(FINGERPRINT), *terms)

@@ -7,7 +7,7 @@ from cupel.errors import SettingError
 from cupel.functions.times import timestamp
 from cupel.operators.cleansing import clean_rows, merge_columns
 from cupel.operators.latest import keep_latest
-from cupel.operators.slices import SLICE, Slices, following, previous, running_sum
+from cupel.operators.slices import SLICE, Slices, following, in_two_passes, previous, running_sum
 from cupel.plans.customers import (
     REQUIRED_COLUMNS,
     SILVER_COLUMNS,
@@ -33,9 +33,12 @@ def validity_periods(raw: DataFrame) -> DataFrame:
 
     A version that repeats the one before it opens no period. A return to earlier values does.
     """
+    rows = clean_rows(raw, WIDE_KEY_SILVER)
+    return in_two_passes(rows, ["customer_id"], ["created_at"], _periods)
+
+
+def _periods(rows: DataFrame, slices: Slices) -> DataFrame:
     spec = WIDE_KEY_SILVER
-    rows = clean_rows(raw, spec)
-    slices = Slices.fit(rows, ["customer_id"], ["created_at"])
     versions = merge_columns(slices.without_ties(rows, spec.tie_order()), spec.merges).select(
         "customer_id", "created_at", SLICE, F.struct(*SILVER_VALUES).alias("state")
     )

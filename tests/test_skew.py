@@ -1,11 +1,13 @@
 """Windows and joins that split hot keys, against Spark's plain ones."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cupel.operators import slices as slicing
 from cupel.operators.latest import keep_first
 from cupel.operators.skew import HotKeys, join_list
 from cupel.operators.slices import (
@@ -19,7 +21,10 @@ from cupel.operators.slices import (
     running_sum,
     unfold_range,
 )
-from tests.support import assert_same_rows, frame, physical_plan, tuples
+from cupel.plans.versions.history import validity_periods
+from cupel.plans.versions.raw_rows import number_versions
+from cupel.sources.files import read_input
+from tests.support import assert_same_rows, data_dir, frame, physical_plan, tuples
 
 ROWS = 3000
 
@@ -124,3 +129,17 @@ def test_a_list_is_broadcast_only_while_it_is_small(spark, settings, rows):
     lookup = frame(spark, [(1, "x" * 500)], "key bigint, label string")
     assert "SortMergeJoin" not in physical_plan(join_list(rows, lookup, ["key"], max_bytes=1000))
     assert "SortMergeJoin" in physical_plan(join_list(rows, lookup, ["key"], max_bytes=100))
+
+
+@pytest.mark.parametrize("compute", [number_versions, validity_periods])
+def test_versions_take_two_wide_passes_and_no_contact_reaches_the_plan(spark, monkeypatch, compute):
+    stored, store = [], slicing.materialize
+    monkeypatch.setattr(slicing, "materialize", lambda df: stored.append(df) or store(df))
+    result = compute(read_input(spark, data_dir("sf0.01"), "raw_customer"))
+    (hot_rows,) = stored
+    assert re.search(r"PushedFilters: \[.*(In|EqualTo)\(customer_id", physical_plan(hot_rows))
+    result.write.format("noop").mode("overwrite").save()
+    assert physical_plan(result).count("raw_customer.parquet") == 1
+    assert not re.search(
+        r"\w@\w+\.\w", result._jdf.queryExecution().toString().replace("org.apache", "")
+    )
