@@ -2,6 +2,10 @@
 
 Texts that agree on all hashes of some band become candidates, and candidates are then measured
 exactly. So no reported pair is wrong, and a true pair is missed with a known, small chance.
+
+Many texts with a long part in common, such as different people at one address, crowd the same
+buckets. Those are not paired up. Their members are joined on their rarest trigrams instead, which
+misses no pair among them.
 """
 
 import math
@@ -9,16 +13,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.errors import SettingError
 from cupel.functions.randomness import DEFAULT_SEED
 from cupel.functions.text import trigrams
 from cupel.operators.frames import evaluated_once, spread_out
-from cupel.operators.skew import join_lookup
+from cupel.operators.skew import join_list, join_lookup
 from cupel.session import tasks_for
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, release
 
 # The chance to miss a pair that lies right on the threshold. More similar pairs are safer.
 MISS_CHANCE = 0.02
@@ -26,6 +30,8 @@ MISS_CHANCE = 0.02
 # How alike unrelated records are when they share, say, a city and a kind of street.
 BACKGROUND_SIMILARITY = 0.15
 
+MAX_PAIRED_BUCKET = 16
+
 _TILE_ROWS = 256
 _CHUNK_ROWS = 1000
 
@@ -81,14 +87,60 @@ def _candidates(texts: DataFrame, count: int, threshold: float, seed: int) -> Da
         texts.where(F.size("grams") > 0)
         .select("text_id", "grams")
         .mapInArrow(_band_hasher(bands, hashes, seed), "bucket bigint, text_id bigint")
-        .repartition(tasks_for(texts.sparkSession, count * bands), "bucket")
+        .transform(materialize)
+    )
+    sizes = materialize(keyed.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = materialize(join_list(keyed, sizes, ["bucket"], "inner"))
+    release(keyed, sizes)
+    is_crowded = F.col("count") > MAX_PAIRED_BUCKET
+    members = shared.where(~is_crowded).groupBy("bucket").agg(
+        F.collect_list("text_id").alias("ids")
+    )
+    pairs = members.select("ids", F.explode("ids").alias("a_text_id"))
+    pairs = pairs.select("a_text_id", F.explode("ids").alias("b_text_id"))
+    pairs = pairs.where(F.col("a_text_id") < F.col("b_text_id"))
+    crowded = shared.where(is_crowded).select("text_id")
+    if not crowded.isEmpty():
+        pairs = pairs.union(_by_rarest_grams(texts.join(crowded.distinct(), "text_id"), threshold))
+    return pairs.distinct()
+
+
+def _by_rarest_grams(texts: DataFrame, threshold: float) -> DataFrame:
+    """Every pair that can reach the threshold, by prefix filtering (Xiao, Wang, Lin and Yu, 2008).
+
+    With each text's trigrams in order of rarity, the first that two texts share must leave enough
+    after it in both. So the shorter text offers only its first few, and the longer one a few more.
+    """
+    entries = materialize(texts.select("text_id", F.explode("grams").alias("gram")))
+    counts = materialize(entries.groupBy("gram").count())
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams")
+    ordered = join_list(entries, counts, ["gram"]).groupBy("text_id").agg(by_rarity)
+    placed = ordered.select(
+        "text_id", F.size("grams").alias("n"), F.posexplode("grams").alias("at", "gram")
+    )
+
+    def reaches(common: Column, both_sizes: Column) -> Column:
+        return common * (1 + threshold) >= both_sizes * threshold - 1e-9
+
+    n, left = F.col("n"), F.col("n") - F.col("at")
+    prefixes = materialize(placed.where(reaches(left, n + left)))
+    release(entries, counts)
+    offered = prefixes.where(reaches(left, 2 * n))
+    offers = materialize(offered.groupBy("gram").agg(F.count("*").alias("size")))
+    a, b = (
+        join_list(rows, offers, ["gram"], "inner").select(
+            "gram", "size", F.col("text_id").alias(f"{side}_id"), n.alias(f"{side}_n"), left.alias(
+                f"{side}_left"
+            )
+        )
+        for side, rows in (("a", prefixes), ("b", offered))
+    )
+    met = _tiled_join(a, b, "gram", "size", "b_id", prefixes.count())
+    is_longer = F.struct("a_n", "a_id") > F.struct("b_n", "b_id")
+    possible = reaches(F.least("a_left", "b_left"), F.col("a_n") + F.col("b_n"))
+    return met.where(is_longer & possible).select(
+        F.least("a_id", "b_id"), F.greatest("a_id", "b_id")
     )
-    sized = keyed.withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
-    shared = materialize(sized.where(F.col("size") > 1))
-    a, b = (shared.withColumnRenamed("text_id", f"{side}_text_id") for side in "ab")
-    met = _tiled_join(a, b, "bucket", "size", "b_text_id", shared.count())
-    pairs = met.select("a_text_id", "b_text_id")
-    return pairs.where(F.col("a_text_id") < F.col("b_text_id")).distinct()
 
 
 def _measured(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import random
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 
+from cupel.operators import similarity
 from cupel.operators.edit_distance import MAX_BLURRED_LENGTH, close_pairs, nearest_texts
 from cupel.operators.similarity import MISS_CHANCE, band_layout, similar_pairs
 from cupel.plans.identity.fuzzy import approx_similar_records, nearest_names
@@ -132,3 +134,22 @@ def test_similar_records_in_the_given_table(spark):
 def test_bands_keep_the_miss_chance_at_any_size(size):
     bands, hashes = band_layout(size, 0.7)
     assert (1 - 0.7**hashes) ** bands <= MISS_CHANCE
+
+
+def test_of_different_people_at_one_address_few_pairs_are_measured(spark, monkeypatch):
+    rng, measure, counts = random.Random(8), similarity._measured, []
+
+    def counting(candidates, *rest):
+        counts.append(candidates.count())
+        return measure(candidates, *rest)
+
+    monkeypatch.setattr(similarity, "_measured", counting)
+    # The names and the address are made up for the test.
+    words = ["".join(rng.choices(ascii_lowercase, k=7)) for _ in range(2_000)]
+    names = [f"{first} {last}" for first, last in zip(words[::2], words[1::2])]
+    names[:50] = [name[:-1] + "x" for name in names[50:100]]
+    address = "14 harbour mill road, unit 7 port elsewhere"
+    texts = {n: f"{name} {address}" for n, name in enumerate(names)}
+    found = similar_pairs(frame(spark, texts.items(), "id bigint, text string"), 0.7)
+    assert_sound_and_nearly_complete(tuples(found), texts)
+    assert counts[0] < 0.02 * len(texts) ** 2 / 2
