@@ -27,3 +27,11 @@ class TableBusyError(CupelError):
 
 class LoadCheckError(CupelError):
     """A load came out with another size than it should have."""
+
+
+class IncompleteErasureError(CupelError):
+    """Erased rows are gone from the tables, but still lie in folders of their older versions."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__(f"the erasure is incomplete until these are deleted: {', '.join(folders)}")
+        self.folders = folders

@@ -1,18 +1,22 @@
 """Checking whole loads: their size against the announcement, and their quality at the gate."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.errors import LoadCheckError, SettingError
-from cupel.operators.frames import share
+from cupel.operators.frames import share, union_all
 from cupel.operators.skew import join_list
 from cupel.plans.customers import is_eligible
 from cupel.schemas import CUSTOMER_FEED, conform
 from cupel.sources.files import read_input
 from cupel.sources.landing import append_new_records
+from cupel.sources.scratch import materialize
 from cupel.sources.warehouse import Warehouse
 
 MAX_REJECTED_SHARE = 0.3
+GATE_TABLES = {"admitted": "raw.admitted_feed", "held": "quarantine.held_feed"}
 
 
 def load_check(
@@ -72,22 +76,41 @@ def feed_quality_gate(
 ) -> DataFrame:
     """Admit a batch to the raw layer only if few of its records would fail the null rule.
 
-    A batch goes whole to the raw table or to the quarantine. The raw table only takes records that
-    it lacks, so a rerun adds nothing twice. The quarantine is written anew each time, so a held
-    batch that later records redeem moves over; what was admitted stays. Returns the verdicts.
+    A batch is judged on all its records, those of earlier runs included, and lies whole in the raw
+    table or in the quarantine. If later records change its verdict it moves over: it is added to
+    one table before it leaves the other, and the next run finishes a move that was stopped. A table
+    only takes records that it lacks, so a rerun adds nothing twice. The verdicts of all runs are
+    kept; those on the batches of this feed are returned.
     """
     store = Warehouse(spark, warehouse)
     feed = conform(read_input(spark, data_dir, "customer_feed"), CUSTOMER_FEED)
-    with store.table("audit.feed_verdict").writing() as stored:
-        verdicts = stored.read(stored.replace(judge_batches(feed, max_rejected_share)))
-        held = verdicts.where(F.col("verdict") == "held").select("batch_id")
-        held_rows, admitted_rows = (
-            join_list(feed, held, ["batch_id"], how).select(*feed.columns)
-            for how in ("left_semi", "left_anti")
-        )
-        store.table("quarantine.held_feed").replace(held_rows.distinct())
-        append_new_records(store.table("raw.admitted_feed"), admitted_rows, "record_id")
-    return verdicts
+    tables = {verdict: store.table(name) for verdict, name in GATE_TABLES.items()}
+
+    def of_batches(rows: DataFrame, batches: DataFrame, how: str = "left_semi") -> DataFrame:
+        return join_list(rows, batches.select("batch_id"), ["batch_id"], how).select(*rows.columns)
+
+    with store.table("audit.feed_verdict").writing() as audit:
+        stored = {verdict: table.read() for verdict, table in tables.items() if table.exists()}
+        arrived = materialize(feed.select("batch_id").distinct())
+        touched, records = arrived, feed
+        if stored:
+            if len(stored) == len(tables):
+                in_both = reduce(
+                    DataFrame.intersect, (s.select("batch_id") for s in stored.values())
+                )
+                touched = materialize(arrived.union(in_both).distinct())
+            records = union_all([feed, *(of_batches(rows, touched) for rows in stored.values())])
+        verdicts = materialize(judge_batches(records, max_rejected_share))
+        for verdict, table in tables.items():
+            belonging = verdicts.where(F.col("verdict") == verdict)
+            append_new_records(table, of_batches(records, belonging), "record_id")
+        audit.upsert(verdicts, ["batch_id"])
+        for verdict, rows in stored.items():
+            leaving = verdicts.where(F.col("verdict") != verdict)
+            if not of_batches(rows.select("batch_id"), leaving).isEmpty():
+                with tables[verdict].writing() as table:
+                    table.replace(of_batches(table.read(), leaving, "left_anti"))
+    return of_batches(verdicts, arrived)
 
 
 def judge_batches(feed: DataFrame, max_rejected_share: float = MAX_REJECTED_SHARE) -> DataFrame:

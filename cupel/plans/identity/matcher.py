@@ -58,8 +58,9 @@ def compare_pairs(pairs: DataFrame, raw: DataFrame) -> DataFrame:
     """Add `evidence`, an array of how alike the customers `left_id` and `right_id` are.
 
     Every value that either customer ever had counts. Values are turned into keys that equal and
-    nearly equal ones share, and the keys of the customer with fewer are looked up among the other's.
-    Every measure is symmetric, and is 0 where a customer lacks the value or has no rows at all.
+    nearly equal ones share, and the keys of the customer with fewer are looked up among the
+    other's. Every measure is symmetric, and is 0 where a customer lacks the value or has no rows at
+    all.
     """
     sides = ["left_id", "right_id"]
     ids = pairs.select(F.explode(F.array(*sides)).alias("customer_id")).distinct()
@@ -69,16 +70,22 @@ def compare_pairs(pairs: DataFrame, raw: DataFrame) -> DataFrame:
     for side in sides:
         sized = join_list(sized, sizes.toDF(side, f"{side}_keys"), [side], "inner")
     left_is_smaller = F.col("left_id_keys") <= F.col("right_id_keys")
-    smaller, larger = (F.when(left_is_smaller, F.col(a)).otherwise(F.col(b)) for a, b in (sides, sides[::-1]))
+    smaller, larger = (
+        F.when(left_is_smaller, F.col(a)).otherwise(F.col(b)) for a, b in (sides, sides[::-1])
+    )
     asked = sized.select(*sides, smaller.alias("customer_id"), larger.alias("other_id"))
     asked = asked.join(keys, "customer_id")
-    shared = asked.join(keys.toDF("other_id", "key", "other_trait", "other_likeness"), ["other_id", "key"])
+    shared = asked.join(
+        keys.toDF("other_id", "key", "other_trait", "other_likeness"), ["other_id", "key"]
+    )
 
     def best(traits: tuple[str, str]) -> Column:
         meets = F.array_sort(F.array("trait", "other_trait")) == F.lit(sorted(traits))
         return F.max(F.when(meets, F.least("likeness", "other_likeness")))
 
-    found = shared.groupBy(*sides).agg(*(best(traits).alias(name) for name, traits in _MEASURES.items()))
+    found = shared.groupBy(*sides).agg(
+        *(best(traits).alias(name) for name, traits in _MEASURES.items())
+    )
     compared = pairs.join(found, sides, "left").fillna(0.0, list(_MEASURES))
     # A household shares all but the first name, and namesakes share nothing else. It takes both.
     named_alike = F.greatest("first", "first_as_last", "initial")
@@ -122,7 +129,7 @@ def _with_features(df: DataFrame) -> DataFrame:
 
 
 def _keys(raw: DataFrame) -> DataFrame:
-    """Each customer's distinct `key`s, with the `trait` behind each and the `likeness` it proves."""
+    """Each customer's distinct `key`s, with the `trait` behind each and its `likeness`."""
     email = F.when(~F.col("email").endswith(".invalid"), F.col("email"))
     subscriber = F.right("phone", F.lit(SUBSCRIBER_DIGITS))
     first_name = F.lower("first_name")
@@ -153,7 +160,9 @@ def _keys(raw: DataFrame) -> DataFrame:
         likeness = 1 - 1 / F.least(length, F.lit(TYPO_SCALE))
         return F.struct(F.xxhash64("family", rest).alias("key"), likeness.alias("likeness"))
 
-    equal = F.struct(F.xxhash64("family", value, F.lit(0)).alias("key"), F.lit(1.0).alias("likeness"))
+    equal = F.struct(
+        F.xxhash64("family", value, F.lit(0)).alias("key"), F.lit(1.0).alias("likeness")
+    )
     forgiving = F.col("family").isin("name", "mailbox", "address", "city") & (length > 0)
     near = F.when(forgiving, F.transform(F.sequence(F.lit(1), length + 1), without))
     all_keys = F.array_append(F.coalesce(near, F.array()), equal)

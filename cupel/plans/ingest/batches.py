@@ -19,9 +19,11 @@ def refresh_raw_layer(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
     """Replace the stored raw table with the raw customer files, so that reruns never add up."""
-    table = Warehouse(spark, warehouse).table(RAW_TABLE)
-    rows = conform(read_input(spark, data_dir, "raw_customer"), RAW_CUSTOMER)
-    return table.read(table.replace(rows))
+    store = Warehouse(spark, warehouse)
+    table = store.table(RAW_TABLE)
+    written = table.replace(conform(read_input(spark, data_dir, "raw_customer"), RAW_CUSTOMER))
+    store.register(RAW_TABLE)
+    return table.read(written)
 
 
 def typed_table_append(

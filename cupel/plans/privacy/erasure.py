@@ -1,21 +1,21 @@
 """Erasing customers from stored tables."""
 
-import logging
+import dataclasses
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.errors import IncompleteErasureError
 from cupel.operators.frames import literal_frame
 from cupel.operators.skew import join_list
 from cupel.plans.customers import RAW_TABLE, SILVER_TABLE
 from cupel.sources.files import read_input
 from cupel.sources.scratch import materialize
+from cupel.sources.storage import Storage
 from cupel.sources.table import Table
 from cupel.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 STORED_COPIES = {
     "raw_customer": RAW_TABLE,
     "customer_feed": "raw.customer_feed",
@@ -39,6 +39,10 @@ def erase_customers(
 
     A table that is not stored yet is copied from the data folder without them. Each table changes
     in one step, so a stopped run is simply started again. Returns what went from each.
+
+    Older versions of a stored table can no longer be read, but their files stay, since this library
+    deletes nothing that an earlier run has published. While any of them holds an erased row the run
+    ends with `IncompleteErasureError`, which lists the folders for the storage's owner to delete.
     """
     store = Warehouse(spark, warehouse)
     requests = read_input(spark, data_dir, "retired_key").where(F.col("reason") == "erased")
@@ -47,6 +51,9 @@ def erase_customers(
         (name, *erase_from(store.table(copy), erased, read_input(spark, data_dir, name)))
         for name, copy in STORED_COPIES.items()
     ]
+    copies = map(store.table, STORED_COPIES.values())
+    if left := [folder for table in copies for folder in folders_holding(table, erased)]:
+        raise IncompleteErasureError(left)
     counts = ", ".join(f"{name} bigint" for name in Erasure._fields)
     return literal_frame(spark, report, f"table_name string, {counts}")
 
@@ -54,17 +61,42 @@ def erase_customers(
 def erase_from(table: Table, erased: DataFrame, original: DataFrame | None = None) -> Erasure:
     """Rewrite `table` without the distinct `customer_id`s of `erased`; start it from `original`.
 
-    The new version's files hold no erased row. Earlier versions still do, and since this library
-    deletes no published file, their folders are logged for the storage's owner to remove.
+    The new version's files hold no erased row, and earlier versions can no longer be read.
     """
     with table.writing():
         stored = table.version() if table.exists() or original is None else None
         rows = table.read(stored) if stored else original
         hits = join_list(rows.select("customer_id"), erased, ["customer_id"], "left_semi")
         rows_removed, keys_removed = hits.agg(F.count("*"), F.count_distinct("customer_id")).first()
-        if rows_removed or not stored:
+        rows_before = rows.count()
+        # Rows that an upsert has overridden or deleted are still in the current version's files.
+        live = [table.data.uri(folder) for folder in stored.all_folders] if stored else []
+        if rows_removed or not stored or (stored.changes and _holding(table, live, erased)):
             kept = join_list(rows, erased, ["customer_id"], "left_anti").select(*rows.columns)
-            table.replace(kept, stored and stored.partition_by, notes=stored and stored.notes)
-        for folder in table.superseded_folders():
-            log.warning("erasure is complete only once this folder is deleted: %s", folder)
-        return Erasure(rows.count(), rows_removed, keys_removed, table.read().count())
+            staged = table.stage(kept, stored and stored.partition_by)
+            first_clean = stored.number + 1 if stored else 0
+            table.publish(
+                dataclasses.replace(staged, readable_from=first_clean), stored and stored.notes
+            )
+        elif stored.readable_from < stored.number and folders_holding(table, erased):
+            table.publish(dataclasses.replace(stored, readable_from=stored.number))
+        return Erasure(rows_before, rows_removed, keys_removed, table.read().count())
+
+
+def folders_holding(table: Table, erased: DataFrame) -> list[str]:
+    """The folders of older versions and killed writes that hold an erased row, or may."""
+    superseded = table.superseded_folders()
+    unfinished = [f for f in superseded if Storage(table.spark, f).find_last("_temporary")]
+    return sorted({*unfinished, *_holding(table, superseded, erased)})
+
+
+def _holding(table: Table, folders: list[str], erased: DataFrame) -> list[str]:
+    if not folders:
+        return []
+    reader = table.spark.read.schema("customer_id bigint").option("recursiveFileLookup", True)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    rows = reader.parquet(*folders).select(
+        "customer_id", F.regexp_replace(path, "/[^/]*$", "").alias("folder")
+    )
+    hits = join_list(rows, erased, ["customer_id"], "left_semi")
+    return [row["folder"] for row in hits.select("folder").distinct().collect()]

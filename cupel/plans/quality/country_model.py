@@ -109,12 +109,16 @@ def predict_countries(model: CountryModel | None, rows: DataFrame) -> DataFrame:
         )
         return sum(terms, F.log(country["rows"]))
 
-    listed = F.array(*(F.struct(F.lit(c).alias("name"), F.lit(n).alias("rows")) for c, n in countries))
+    listed = F.array(
+        *(F.struct(F.lit(c).alias("name"), F.lit(n).alias("rows")) for c, n in countries)
+    )
     scored = joined.withColumn("logs", F.transform(listed, log_chance))
     scored = scored.withColumn("best", F.array_max("logs"))
     odds = F.aggregate("logs", F.lit(0.0), lambda total, log: total + F.exp(log - F.col("best")))
     winner = F.element_at(listed, F.array_position("logs", F.col("best")).cast("int"))["name"]
-    return scored.select(*rows.columns, winner.alias("predicted_country"), (1 / odds).alias("confidence"))
+    return scored.select(
+        *rows.columns, winner.alias("predicted_country"), (1 / odds).alias("confidence")
+    )
 
 
 def with_clues(silver: DataFrame) -> DataFrame:

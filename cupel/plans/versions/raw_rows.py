@@ -1,5 +1,7 @@
 """Numbering, collapsing and archiving the rows of the raw table."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,11 +10,13 @@ from cupel.functions.times import age, timestamp
 from cupel.operators.skew import join_list
 from cupel.operators.slices import nulls_last, number_rows
 from cupel.plans.customers import RAW_TABLE, TIE_BREAK, is_eligible
-from cupel.schemas import BUSINESS_COLUMNS, RAW_COLUMNS
+from cupel.schemas import BUSINESS_COLUMNS, RAW_COLUMNS, conform
 from cupel.sources.files import read_input
 from cupel.sources.scratch import materialize
+from cupel.sources.table import Table, Version
 from cupel.sources.warehouse import Warehouse
 
+ARCHIVE_TABLE = "archive.customer"
 KEPT_TIMES = 3
 KEEP_ALL_FROM = "2025-01-01"
 
@@ -50,14 +54,40 @@ def prune_old_versions(
 ) -> DataFrame:
     """Shrink the raw table by moving old versions to an archive; silver comes out the same.
 
-    Returns the new raw table. The archive is published first, so at no moment is a row in neither.
+    The stored raw table is pruned; the data folder only supplies one that is not stored yet.
+    Returns the new raw table. The archive grows first, so at no moment is a row in neither. Its
+    note names the raw version that completes the move, and a run that finds the move incomplete
+    undoes it.
     """
     store = Warehouse(spark, warehouse)
-    raw = read_input(spark, data_dir, "raw_customer", RAW_COLUMNS)
-    kept, archived = split_old_versions(raw, kept_times, keep_all_from)
-    with store.table(RAW_TABLE).writing() as pruned:
-        store.table("archive.customer").replace(archived)
-        return pruned.read(pruned.replace(kept))
+    with store.table(RAW_TABLE).writing() as table, store.table(ARCHIVE_TABLE).writing() as archive:
+        stored = table.version() if table.exists() else None
+        raw = table.read() if stored else read_input(spark, data_dir, "raw_customer", RAW_COLUMNS)
+        kept, old = split_old_versions(raw, kept_times, keep_all_from)
+        earlier = _settled_archive(archive, table) if archive.exists() else Version(
+            raw.schema.toNullable()
+        )
+        added = archive.stage(conform(old, earlier.schema), earlier.partition_by)
+        move = {"id": uuid.uuid4().hex, "raw_version": stored.number + 1 if stored else 1}
+        notes = {"move": move | {"folders": added.folders}}
+        if stored and archive.read(added).isEmpty():
+            archive.publish(earlier, {"move": None})
+            return raw
+        archive.publish(earlier.with_folders([*earlier.folders, *added.folders]), notes)
+        notes = {**(stored.notes if stored else {}), "move": move["id"]}
+        return table.read(table.replace(kept, stored and stored.partition_by, notes=notes))
+
+
+def _settled_archive(archive: Table, raw: Table) -> Version:
+    """The archive without the rows of a move that stopped before they left the raw table."""
+    version = archive.version()
+    move = version.notes.get("move")
+    if not move:
+        return version
+    reached = raw.exists() and raw.version().number >= move["raw_version"]
+    if reached and raw.version(move["raw_version"]).notes.get("move") == move["id"]:
+        return version
+    return version.with_folders(f for f in version.folders if f not in move["folders"])
 
 
 def split_old_versions(

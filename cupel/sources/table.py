@@ -5,7 +5,10 @@ one by one. Here every write goes to folders of its own, and becomes visible whe
 that lists the table's folders appears::
 
     <table>/_versions/0000000002.json
-    <table>/[<partition column>=<value>/]write_id=v2-<random>/part-*.parquet
+    <table>/_data/[<partition column>=<value>/]write_id=v2-<random>/part-*.parquet
+
+Spark passes over folders that start with an underscore, so a plain read of `<table>` cannot mix
+versions. Other readers use the table's view in the catalog.
 
 Published files are never changed or removed, so a running reader is not disturbed and an old
 version stays readable. `Table.superseded_folders` tells what may be cleared away.
@@ -37,7 +40,7 @@ MAX_CHANGED_SHARE = 0.5
 
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_CHANGE_NO, _DELETED = "_change_no", "_deleted"
+CHANGE_NO, DELETED = "_change_no", "_deleted"
 
 
 @dataclass(frozen=True)
@@ -45,11 +48,12 @@ class Version:
     """One state of a table.
 
     Attributes:
-        folders: where its rows lie, relative to the table.
+        folders: where its rows lie, relative to the table's data folder.
         changes: folders of upserted rows, which override the rows with the same `keys`.
         notes: what the writing job wants to remember together with the rows.
         number: counts the table's published versions from 1; 0 while unpublished.
         compacted: the number of the last version that was followed by a compaction.
+        readable_from: versions before this one hold erased rows, and may no longer be read.
     """
 
     schema: StructType
@@ -60,6 +64,7 @@ class Version:
     notes: Mapping[str, Any] = field(default_factory=dict)
     number: int = 0
     compacted: int = 0
+    readable_from: int = 0
 
     @property
     def all_folders(self) -> list[str]:
@@ -85,6 +90,8 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, lease_seconds: float = LEASE_SECONDS):
         self.spark = spark
         self.storage = Storage(spark, path)
+        self.data = Storage(spark, self.storage.uri("_data"))
+        self.after_publish: Callable[[], None] = lambda: None
         self._lease_seconds = lease_seconds
         self._lease: Lease | None = None
         self._held: Version | None = None
@@ -106,13 +113,15 @@ class Table:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of `version`, by default the current one. Later writes do not affect them."""
+        if version and version.number and version.number < self.version().readable_from:
+            raise MissingTableError(f"version {version.number} of {self.path} holds erased rows")
         version = version or self.version()
         rows = self._scan(version.schema, version.folders)
         if not version.changes:
             return rows
         keys = list(version.keys)
         changes = self._scan(_change_schema(version), version.changes)
-        changed = keep_latest(changes, keys, _CHANGE_NO).where(~F.col(_DELETED))
+        changed = keep_latest(changes, keys, CHANGE_NO).where(~F.col(DELETED))
         untouched = rows.join(changes.select(*keys), keys, "left_anti")
         return untouched.select(*rows.columns).unionByName(changed.select(*rows.columns))
 
@@ -135,7 +144,7 @@ class Table:
                 self._lease = None
                 while self._unpublished:
                     for folder in self._folders_of(*self._unpublished.popitem()):
-                        self.storage.discard(folder)
+                        self.data.discard(folder)
 
     def create(self, schema: StructType, partition_by: str | None = None) -> Version:
         """Declare an empty table in place of any earlier one."""
@@ -191,11 +200,11 @@ class Table:
                 return self.replace(conform(rows, current.schema), notes=notes)
             if current.partition_by or (current.changes and list(current.keys) != list(keys)):
                 raise SettingError(f"{self.path} cannot take upserts by {', '.join(keys)}")
-            change = conform(rows, current.schema).withColumn(_DELETED, F.lit(False))
+            change = conform(rows, current.schema).withColumn(DELETED, F.lit(False))
             if delete is not None:
-                gone = delete.select(*keys, F.lit(True).alias(_DELETED))
+                gone = delete.select(*keys, F.lit(True).alias(DELETED))
                 change = change.unionByName(gone, allowMissingColumns=True)
-            staged = self.stage(change.withColumn(_CHANGE_NO, F.lit(len(current.changes))))
+            staged = self.stage(change.withColumn(CHANGE_NO, F.lit(len(current.changes))))
             if self.read(staged).isEmpty():
                 return self.publish(current, notes) if notes else current
             changes = (*current.changes, *staged.folders)
@@ -235,9 +244,9 @@ class Table:
         self._unpublished[write_id] = partition_by
         if partition_by:
             rows = df.withColumn(_WRITE_ID, F.lit(write_id))
-            rows.write.mode("append").partitionBy(partition_by, _WRITE_ID).parquet(self.path)
+            rows.write.mode("append").partitionBy(partition_by, _WRITE_ID).parquet(self.data.root)
         else:
-            df.write.parquet(self.storage.uri(f"{_WRITE_ID}={write_id}"))
+            df.write.parquet(self.data.uri(f"{_WRITE_ID}={write_id}"))
         folders = self._folders_of(write_id, partition_by)
         return Version(df.schema.toNullable(), partition_by, folders)
 
@@ -248,7 +257,10 @@ class Table:
         if self.storage.is_file(_version_file(number)):
             raise TableBusyError(f"another run has changed {self.path} in the meantime")
         version = dataclasses.replace(
-            version, number=number, notes={**version.notes, **(notes or {})}
+            version,
+            number=number,
+            notes={**version.notes, **(notes or {})},
+            readable_from=max(version.readable_from, self._held.readable_from if self._held else 0),
         )
         draft = f"_versions/{uuid.uuid4().hex}.draft"
         self.storage.write_text(
@@ -259,25 +271,26 @@ class Table:
             self._unpublished.pop(folder.rpartition("=")[2], None)
         self.storage.rename(draft, _version_file(number))
         self._held = version
+        self.after_publish()
         return version
 
     def data_bytes(self, version: Version | None = None) -> int:
         """The size of a version's data files, without Spark's marker files."""
         folders = (version or self.version()).all_folders
-        markers = [name for folder in folders for name in self.storage.find(f"{folder}/_*")]
+        markers = [name for folder in folders for name in self.data.find(f"{folder}/_*")]
         return self._bytes(folders) - self._bytes(markers)
 
     def total_bytes(self) -> int:
         """The size of the current version with its marker files and its entry in `_versions`."""
         version = self.version()
-        return self._bytes([*version.all_folders, _version_file(version.number)])
+        return self._bytes(version.all_folders) + self.storage.size(_version_file(version.number))
 
     def superseded_folders(self) -> list[str]:
         """Folders of older versions and killed writes. A write in progress is never among them."""
         version = self.version()
         live = set(version.all_folders)
         return [
-            self.storage.uri(folder)
+            self.data.uri(folder)
             for folder in self._folders_of("*", None) + self._folders_of("*", "*")
             if folder not in live and _staged_for(folder) <= version.number
         ]
@@ -296,19 +309,19 @@ class Table:
         if not folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(StructType([*schema, StructField(_WRITE_ID, StringType())]))
-        rows = reader.option("basePath", self.path).parquet(*map(self.storage.uri, folders))
+        rows = reader.option("basePath", self.data.root).parquet(*map(self.data.uri, folders))
         return rows.select(*schema.names)
 
     def _folders_of(self, write_id: str, partition_by: str | None) -> list[str]:
         parent = f"{partition_by}=*/" if partition_by else ""
-        return self.storage.find(f"{parent}{_WRITE_ID}={write_id}")
+        return self.data.find(f"{parent}{_WRITE_ID}={write_id}")
 
     def _bytes(self, names: Iterable[str]) -> int:
-        return sum(map(self.storage.size, names))
+        return sum(map(self.data.size, names))
 
     def _settled(self, version: Version) -> Version:
         """The same rows, with changes that have piled up folded in or joined."""
-        sizes = [self.storage.size(folder) for folder in version.changes]
+        sizes = [self.data.size(folder) for folder in version.changes]
         if sum(sizes) > MAX_CHANGED_SHARE * self._bytes(version.folders):
             rewritten = self.stage(self.read(version))
             return dataclasses.replace(version, folders=rewritten.folders, changes=())
@@ -318,7 +331,7 @@ class Table:
         small = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
         first = next(small, len(sizes) - 2)
         recent = self._scan(_change_schema(version), version.changes[first:])
-        joined = keep_latest(recent, version.keys, _CHANGE_NO).withColumn(_CHANGE_NO, F.lit(first))
+        joined = keep_latest(recent, version.keys, CHANGE_NO).withColumn(CHANGE_NO, F.lit(first))
         changes = (*version.changes[:first], *self.stage(joined).folders)
         return dataclasses.replace(version, changes=changes)
 
@@ -342,5 +355,5 @@ def _staged_for(folder: str) -> int:
 
 
 def _change_schema(version: Version) -> StructType:
-    marks = [StructField(_DELETED, BooleanType()), StructField(_CHANGE_NO, IntegerType())]
+    marks = [StructField(DELETED, BooleanType()), StructField(CHANGE_NO, IntegerType())]
     return StructType([*version.schema, *marks])

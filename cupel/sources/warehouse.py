@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from cupel.errors import MissingTableError, SettingError
 from cupel.operators.frames import empty_frame
+from cupel.sources import catalog
 from cupel.sources.scratch import scratch_folder
 from cupel.sources.storage import Storage
 from cupel.sources.table import Table
@@ -46,12 +47,24 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.storage = Storage(spark, str(root) if root else scratch_folder(spark))
+        self._is_trial = not root
 
     def table(self, name: str) -> Table:
         """The table `namespace.table`, whether or not it exists. Creates the namespace."""
         namespace, table = split_table_name(name)
         self.storage.make_folder(namespace)
-        return Table(self.spark, self.storage.uri(f"{namespace}/{table}"))
+        stored = Table(self.spark, self.storage.uri(f"{namespace}/{table}"))
+        if not self._is_trial:
+            stored.after_publish = lambda: catalog.keep_registered(stored, name)
+        return stored
+
+    def register(self, name: str) -> None:
+        """Let `spark.table(name)` read the table, now and after every later change.
+
+        A trial run leaves the catalog alone, as its files do not last.
+        """
+        if not self._is_trial:
+            catalog.register(self.table(name), name)
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream remembers what it has read."""

@@ -44,6 +44,8 @@ Record = Mapping[str, object]
 
 def data_dir(scale: str) -> str:
     """One of the folders of given tables, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -120,7 +120,9 @@ def test_mashed_names_are_flagged_in_a_small_table_too(spark):
     scored = score_junk(frame(spark, names, "raw_customer"), learn_rare_pairs(raw))
     flagged = {row["first_name"] for row in records(scored) if row["junk_score"] >= 0.5}
     assert flagged == {"sdkjfhgk", "xqwertyu"}
-    assert score_junk(raw, learn_rare_pairs(raw)).where("junk_score >= 0.5").count() < 0.03 * raw.count()
+    assert score_junk(
+        raw, learn_rare_pairs(raw)
+    ).where("junk_score >= 0.5").count() < 0.03 * raw.count()
 
 
 def test_countries_are_predicted_from_the_rest_of_the_record(spark, store):

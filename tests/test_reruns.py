@@ -1,20 +1,27 @@
 """Jobs that write: what they store, and that a stop or a rerun loses and repeats nothing."""
 
 import itertools
-import logging
+import shutil
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from cupel.errors import LoadCheckError, SettingError, TableBusyError
+from cupel.errors import (
+    IncompleteErasureError,
+    LoadCheckError,
+    MissingTableError,
+    SettingError,
+    TableBusyError,
+)
 from cupel.jobs import JOBS, sql_definition
 from cupel.operators.cleansing import cleanse
 from cupel.plans.customers import RAW_TABLE, SILVER_CUSTOMER, SILVER_TABLE
-from cupel.plans.feed.loads import check_loads
-from cupel.plans.privacy.erasure import STORED_COPIES, erase_from
+from cupel.plans.feed.loads import GATE_TABLES, check_loads
+from cupel.plans.privacy.erasure import STORED_COPIES
 from cupel.plans.silver.incremental import merge_into_silver
 from cupel.plans.silver.refresh import refresh_silver
-from cupel.plans.versions.raw_rows import split_old_versions
+from cupel.plans.versions.raw_rows import ARCHIVE_TABLE, split_old_versions
 from cupel.sources.files import input_path, read_input
 from tests.support import (
     Stopped,
@@ -25,6 +32,7 @@ from tests.support import (
     run_sql,
     stop_at_publish,
     tuples,
+    write_tables,
 )
 
 
@@ -163,18 +171,97 @@ def test_no_file_of_the_stored_copies_holds_an_erased_row(spark, monkeypatch, od
     erased = read_input(spark, odd_dir, "retired_key").where("reason = 'erased'")
     for name, copy in STORED_COPIES.items():
         rows = read_input(spark, odd_dir, name)
-        every_file = spark.read.parquet(f"{store.table(copy).path}/write_id=*")
+        every_file = spark.read.parquet(f"{store.table(copy).data.root}/write_id=*")
         assert_same_rows(
             every_file, rows.join(erased, "customer_id", "left_anti").select(*rows.columns)
         )
 
 
-def test_a_later_erasure_names_the_folders_that_still_hold_the_rows(spark, store, caplog):
-    table = store.table(RAW_TABLE)
-    old = table.replace(frame(spark, [(1,), (1,), (2,), (None,)], "customer_id bigint"))
-    with caplog.at_level(logging.WARNING):
-        assert erase_from(table, frame(spark, [(1,)], "customer_id bigint")) == (4, 2, 1, 2)
-    assert old.folders[0] in caplog.text
+def test_an_erasure_from_stored_tables_fails_until_their_old_files_are_gone(spark, store, tmp_path):
+    def row(key, year):
+        return {"customer_id": key, "phone": "1", "created_at": at(f"{year}-01-01")}
+
+    request = {"customer_id": 1, "reason": "erased"}
+    folder = write_tables(
+        tmp_path / "in", raw_customer=[row(n, 2020) for n in range(99)], retired_key=[request]
+    )
+    silver = refresh_silver(store, input_path(folder, "raw_customer"))
+    merge_into_silver(silver, frame(spark, [row(1, 2021)], "raw_customer"))
+    before = {folder for number in (1, 2) for folder in silver.version(number).all_folders}
+    for _ in range(2):
+        with pytest.raises(IncompleteErasureError) as incomplete:
+            run(spark, "erase_customers", folder, store)
+        assert incomplete.value.folders == sorted(map(silver.data.uri, before))
+    assert spark.table(SILVER_TABLE).count() == silver.read().count() == 98
+    with pytest.raises(MissingTableError, match="erased"):
+        silver.read(silver.version(1))
+
+    for stale in before:
+        shutil.rmtree(tmp_path / "warehouse/silver/silver_customer/_data" / stale)
+    assert run(spark, "erase_customers", folder, store).where("rows_removed > 0").isEmpty()
+    assert spark.read.parquet(f"{silver.data.root}/*").where("customer_id = 1").isEmpty()
+
+
+def test_pruning_a_stored_table_twice_leaves_each_row_in_one_table(
+    spark, monkeypatch, odd_dir, store
+):
+    raw, archive = store.table(RAW_TABLE), store.table(ARCHIVE_TABLE)
+    rows = run(spark, "typed_table_append", odd_dir, store)
+    for stopped_first in (False, True):
+        if stopped_first:
+            raw.append(rows)
+            with monkeypatch.context() as patch, pytest.raises(Stopped):
+                stop_at_publish(patch, after=1)
+                run(spark, "prune_old_versions", odd_dir, store)
+            raw.append(rows)
+            rows = rows.union(rows).union(rows)
+        finish_despite_stops(spark, monkeypatch, "prune_old_versions", odd_dir, store)
+        run(spark, "prune_old_versions", odd_dir, store)
+        assert not archive.read().isEmpty()
+        assert_same_rows(raw.read().union(archive.read()), rows)
+
+
+def test_a_batch_moves_whole_when_later_records_change_its_verdict(
+    spark, monkeypatch, store, tmp_path
+):
+    def record(number, batch, phone):
+        time = at("2026-01-01")
+        ids = {"record_id": number, "batch_id": batch, "customer_id": number}
+        return {**ids, "arrived_at": time, "created_at": time, "phone": phone}
+
+    feeds = [
+        [record(1, 1, "1"), record(2, 2, None), record(3, 3, None)],
+        [record(4, 1, None), *(record(n, 2, "1") for n in (5, 6, 7))],
+        [record(8, 4, "1")],
+    ]
+    for number, feed in enumerate(feeds):
+        folder = write_tables(tmp_path / str(number), customer_feed=feed)
+        if number == 1:
+            # Both batches are in both tables when this run stops; the next feed holds neither.
+            with monkeypatch.context() as patch, pytest.raises(Stopped):
+                stop_at_publish(patch, after=2)
+                run(spark, "feed_quality_gate", folder, store)
+            continue
+        verdicts = run(spark, "feed_quality_gate", folder, store)
+        assert verdicts.count() == len({row["batch_id"] for row in feed})
+    stored = {
+        v: tuples(store.table(name).read().select("record_id")) for v, name in GATE_TABLES.items()
+    }
+    assert stored == {"admitted": [(2,), (5,), (6,), (7,), (8,)], "held": [(1,), (3,), (4,)]}
+    verdicts = store.table("audit.feed_verdict").read().select("batch_id", "verdict")
+    assert tuples(verdicts) == [(1, "held"), (2, "admitted"), (3, "held"), (4, "admitted")]
+
+
+def test_any_reader_gets_the_current_table_by_name_and_never_two_versions(spark, odd_dir, store):
+    for _ in range(2):
+        silver = refresh_silver(store, input_path(odd_dir, "raw_customer"))
+    assert_same_rows(spark.table(SILVER_TABLE), silver.read())
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(silver.path)
+    first, second = (silver.read().where(F.col("customer_id") == key) for key in (5, 77))
+    silver.upsert(first.withColumn("city", F.lit("Elsewhere")), ["customer_id"], delete=second)
+    assert silver.version().changes
+    assert_same_rows(spark.table(SILVER_TABLE), silver.read())
 
 
 def test_a_strict_load_check_fails_only_beyond_the_allowed_deviation(spark):

@@ -94,7 +94,7 @@ def test_single_columns_are_those_of_the_whole_table(spark):
 def test_filling_meets_the_size(store, target):
     (report,) = records(generate.fill_to_size(store, target))
     table = store.table(RAW_TABLE)
-    files = Path(table.path.removeprefix("file:")).glob("*/part-*.parquet")
+    files = Path(table.data.root.removeprefix("file:")).glob("*/part-*.parquet")
     assert report["table_bytes"] == sum(path.stat().st_size for path in files)
     assert abs(report["table_bytes"] - target) <= max(0.02 * target, 32 * 1024)
     assert report["total_relation_bytes"] > report["table_bytes"]

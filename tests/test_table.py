@@ -29,7 +29,7 @@ def table(spark, store):
 
 
 def data_files(table):
-    folder = Path(table.path.removeprefix("file:"))
+    folder = Path(table.data.root.removeprefix("file:"))
     return {path: path.stat().st_mtime_ns for path in folder.glob("**/part-*")}
 
 
@@ -54,7 +54,7 @@ def test_replacing_disturbs_no_reader_and_removes_no_file(spark, table):
     assert tuples(table.read()) == [(2, None)]
     assert tuples(reader) == tuples(table.read(table.version(1))) == [(1, "old")]
     assert files.items() < data_files(table).items()
-    assert table.superseded_folders() == [table.storage.uri(table.version(1).folders[0])]
+    assert table.superseded_folders() == [table.data.uri(table.version(1).folders[0])]
 
 
 @pytest.mark.parametrize("partition_by", [None, "id"])
