@@ -25,6 +25,7 @@ from cupel.errors import SettingError
 from cupel.llm.parity_sketch import ShingleSets, Similarity, Sketches, shingle_set
 from cupel.llm.tables import broadcast_if_small, unpacked
 from cupel.llm.words import first_of_runs, in_chunks, list_array
+from cupel.operators.frames import total
 from cupel.operators.graph import connected_components
 from cupel.session import parallelism, tasks_for
 from cupel.sources.files import read_input
@@ -120,9 +121,12 @@ def _not_alone(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     A sketch is named by its set's fingerprint plus its band, so equal sets count as one. Keys are
     cut to 32 bits within a part; a chance collision only keeps a set in the running.
     """
-    tokens = sets.agg(F.sum("size")).first()[0] or 0
-    keys_in_all = tokens * similarity.slack(3000) // 1000
-    parts = max(keys_in_all // KEYS_PER_TASK + 1, texts.sparkSession.sparkContext.defaultParallelism)
+    tokens, count = sets.agg(total("size"), F.count("*")).first()
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    # A set has two to three keys for each token of its slack, and gets a count from each part at most.
+    keys = 3 * similarity.slack(tokens)
+    parts = max(keys // KEYS_PER_TASK + 1, cores)
+    receivers = max(min(keys, 2 * count * parts) // KEYS_PER_TASK + 1, cores)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, owners = [], []
@@ -142,12 +146,19 @@ def _not_alone(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
         keys, owners = (pc.list_flatten(part[name]).to_numpy() for name in ("keys", "owners"))
         entries, shared = _one_per_key(keys, owners)
         sketches, own = np.unique(owners[entries[~shared]], return_counts=True)
-        return pa.table({"sketch": sketches, "own": own})
+        return pa.table(_by_part(sketches, receivers, sketches=sketches, own=own.astype(np.int32)))
+
+    def add_up(part: pa.Table) -> pa.Table:
+        lists = {"sketch": part["sketches"], "n": part["own"]}
+        rows = pa.table({name: pc.list_flatten(column) for name, column in lists.items()})
+        sums = rows.group_by("sketch", use_threads=False).aggregate([("n", "sum")])
+        return pa.table({"sketch": sums["sketch"], "own": sums["n_sum"]})
 
     dealt = texts.select("text").mapInArrow(deal, "part int, keys array<int>, owners array<long>")
     counted = dealt.repartitionById(parts, F.col("part")).groupBy("part")
-    own = counted.applyInArrow(count_own, "sketch long, own long")
-    own = own.groupBy("sketch").agg(F.sum("own").alias("own"))
+    counted = counted.applyInArrow(count_own, "part int, sketches array<long>, own array<int>")
+    own = counted.repartitionById(receivers, F.col("part")).groupBy("part")
+    own = own.applyInArrow(add_up, "sketch long, own long")
 
     smallest_partner = F.ceil(F.col("size") * similarity.percent / 100)
     banded = sets.withColumn("band", F.explode(F.sequence(_band(smallest_partner), _band("size"))))
@@ -157,7 +168,7 @@ def _not_alone(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
 
 def _dealt(keys: np.ndarray, owners: np.ndarray, parts: int) -> pa.RecordBatch:
-    """One row per part. However many sketches hold a key, at most two entries stand for them."""
+    """The keys by part. However many sketches hold a key, at most two entries stand for them."""
     entries, shared = _one_per_key(keys, owners)
     kept = np.zeros(len(keys), bool)
     kept[entries] = True
@@ -165,17 +176,18 @@ def _dealt(keys: np.ndarray, owners: np.ndarray, parts: int) -> pa.RecordBatch:
     witnesses = keys[entries[shared]]
     keys = np.concatenate([keys[kept], witnesses])
     owners = np.concatenate([owners[kept], np.zeros_like(witnesses)])
-    part = ((keys.view(np.uint64) >> 32) * np.uint64(parts) >> 32).astype(np.min_scalar_type(parts))
+    return _by_part(keys, parts, keys=keys.astype(np.int32), owners=owners)
+
+
+def _by_part(hashes: np.ndarray, parts: int, /, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row of lists for each `part` that the high bits of the hashes point to."""
+    part = (hashes.view(np.uint64) >> 32) * np.uint64(parts) >> 32
+    part = part.astype(np.min_scalar_type(parts))
     order = np.argsort(part, kind="stable")
     counts = np.bincount(part, minlength=parts)
     filled = np.flatnonzero(counts)
-    return pa.record_batch(
-        {
-            "part": filled.astype(np.int32),
-            "keys": list_array(keys[order].astype(np.int32), counts[filled]),
-            "owners": list_array(owners[order], counts[filled]),
-        }
-    )
+    lists = {name: list_array(values[order], counts[filled]) for name, values in columns.items()}
+    return pa.record_batch({"part": filled.astype(np.int32), **lists})
 
 
 def _one_per_key(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
