@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each one's result as Parquet in the shared folder."""
+    """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
     docs = read_input(spark, sf_dir, "documents")
     for _, stage in STAGES:
         kept = materialize(stage(spark, docs, sf_dir))

@@ -95,7 +95,9 @@ def _with_shingles(df: DataFrame, name: str, width: int, as_text: bool) -> DataF
 
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
     shingles = F.array_distinct(F.transform(starts, shingle))
-    return evaluated_once(worded, name, shingles if as_text else F.sort_array(shingles)).drop("words")
+    return (
+        evaluated_once(worded, name, shingles if as_text else F.sort_array(shingles)).drop("words")
+    )
 
 
 def _item_signatures(item_sets: DataFrame, width: int, min_containment: float) -> DataFrame:

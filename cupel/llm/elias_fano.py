@@ -80,7 +80,7 @@ class EliasFano:
         return joined.view(np.int64) & (1 << self.shape[1]) - 1
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
-        """The positions of the ones, or zeros, that have `ranks` others of their kind before them."""
+        """The positions of the ones, or zeros, with `ranks` others of their kind before them."""
         before = self.ones_before if ones else self.zeros_before
         ranks = ranks.astype(np.int32)
         words = np.searchsorted(before, ranks, "right") - 1

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.errors import SettingError
@@ -56,7 +56,9 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     rows = materialize(_fingerprinted(texts, similarity))
     first = F.min(F.struct("doc_id", "text_hash")).alias("first")
     sets = rows.where(F.col("size") > 0).groupBy(*_FINGERPRINT, "size").agg(first)
-    sets = sets.select(*_FINGERPRINT, "size", "first.*", F.monotonically_increasing_id().alias("node"))
+    sets = sets.select(
+        *_FINGERPRINT, "size", "first.*", F.monotonically_increasing_id().alias("node")
+    )
     sets = materialize(sets)
 
     suspects = materialize(_not_alone(texts, sets, similarity))
@@ -112,7 +114,9 @@ def _fingerprinted(texts: DataFrame, similarity: Similarity) -> DataFrame:
             columns = [chunk["doc_id"], chunk["text_hash"], sets.sizes, *sets.fingerprints()]
             yield pa.record_batch(columns, ["doc_id", "text_hash", "size", *_FINGERPRINT])
 
-    return texts.mapInArrow(fingerprint, "doc_id long, text_hash long, size long, high long, low long")
+    return texts.mapInArrow(
+        fingerprint, "doc_id long, text_hash long, size long, high long, low long"
+    )
 
 
 def _not_alone(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -123,7 +127,7 @@ def _not_alone(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     """
     tokens, count = sets.agg(total("size"), F.count("*")).first()
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    # A set has two to three keys for each token of its slack, and gets a count from each part at most.
+    # A set has two or three keys per token of its slack, and at most one count from each part.
     keys = 3 * similarity.slack(tokens)
     parts = max(keys // KEYS_PER_TASK + 1, cores)
     receivers = max(min(keys, 2 * count * parts) // KEYS_PER_TASK + 1, cores)
@@ -135,7 +139,9 @@ def _not_alone(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
             sketches = Sketches.of(shingles, similarity)
             chunk_keys, counts = sketches.segment_keys(similarity)
             keys.append(chunk_keys)
-            owners.append(np.repeat(shingles.fingerprints()[0][sketches.sets] ^ sketches.bands, counts))
+            owners.append(
+                np.repeat(shingles.fingerprints()[0][sketches.sets] ^ sketches.bands, counts)
+            )
             if sum(map(len, keys)) >= KEYS_PER_TASK:
                 yield _dealt(np.concatenate(keys), np.concatenate(owners), parts)
                 keys, owners = [], []
@@ -259,8 +265,8 @@ def _rarest_segments(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         F.explode("keys").alias("key"),
     )
     shared = materialize(entries.groupBy("key").count().where(F.col("count") > 1))
-    ranked = entries.join(shared.hint("shuffle_hash"), "key").groupBy("node", "band", "slack", "segments")
-    ranked = ranked.agg(
+    counted = entries.join(shared.hint("shuffle_hash"), "key")
+    ranked = counted.groupBy("node", "band", "slack", "segments").agg(
         F.sort_array(F.collect_list(F.struct("count", "key"))).alias("ranked"),
         F.sum(1 / F.col("count")).alias("rarity"),
     )
@@ -302,7 +308,9 @@ def _undecided_pairs(
     )
     buckets = buckets.where("mixed").groupBy("band", "members", "outsiders", "membership")
     buckets = materialize(buckets.agg(F.min("key").alias("key")).drop("band", "membership"))
-    listed = materialize(rest.join(broadcast_if_small(buckets), "key").join(bitmaps, ["node", "band"]))
+    listed = materialize(
+        rest.join(broadcast_if_small(buckets), "key").join(bitmaps, ["node", "band"])
+    )
     release(rest, buckets)
 
     def tile_of(count: str) -> Column:
@@ -316,14 +324,18 @@ def _undecided_pairs(
         *carried, tile_of("outsiders").alias("row"), every_tile("members").alias("column")
     )
     everyone = listed.select(
-        *carried, "outside", every_tile("outsiders").alias("row"), tile_of("members").alias("column")
+        *carried,
+        "outside",
+        every_tile("outsiders").alias("row"),
+        tile_of("members").alias("column"),
     )
     everyone = _as_other(everyone).withColumnRenamed("group", "other_group")
     tile, tasks = ["key", "row", "column"], parallelism(postings.sparkSession)
     pairs = outsiders.repartition(tasks, *tile).join(everyone.repartition(tasks, *tile), tile)
     once = ~F.col("outside") | (F.col("node") < F.col("other"))
     apart = F.col("group") != F.col("other_group")
-    undecided = materialize(pairs.where(apart & once & _within_bound(similarity)).select("node", "other").distinct())
+    possible = pairs.where(apart & once & _within_bound(similarity))
+    undecided = materialize(possible.select("node", "other").distinct())
     release(listed)
     return undecided
 
@@ -349,12 +361,15 @@ def _verified(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> D
                     last, theirs = other, shingle_set(other.as_py(), similarity.words)
                 ours = shingle_set(text.as_py(), similarity.words)
                 common = len(ours & theirs)
-                linked.append(100 * common >= similarity.percent * (len(ours) + len(theirs) - common))
+                linked.append(
+                    100 * common >= similarity.percent * (len(ours) + len(theirs) - common)
+                )
             yield batch.select(["node", "other"]).filter(pa.array(linked, pa.bool_()))
 
     texts = members.select("node", F.col("text").cast("binary"))
     both = pairs.select("node", "other").distinct().join(texts, "node")
-    return both.join(texts.toDF("other", "other_text"), "other").mapInArrow(verify, "node long, other long")
+    both = both.join(texts.toDF("other", "other_text"), "other")
+    return both.mapInArrow(verify, "node long, other long")
 
 
 def _as_other(df: DataFrame) -> DataFrame:

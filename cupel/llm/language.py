@@ -48,7 +48,7 @@ class _Level:
     gains: np.ndarray
 
     def score(self, features: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per feature: each language's log frequency above that of the unseen; whether it is known."""
+        """Per feature: each language's log frequency over the unseen, and whether it is known."""
         first = np.searchsorted(self.features, features, "left")
         found = np.searchsorted(self.features, features, "right") - first
         entries = np.repeat(first, found) + positions_in(found)
@@ -142,7 +142,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """The `lang` and `ticket` of the sampled texts. A language is cut to size before it is sorted."""
+    """The `lang` and `ticket` of the sampled texts. A language is thinned before it is sorted."""
     sizes = labelled.select("lang", "ticket", F.octet_length("text").alias("bytes")).distinct()
     sizes = materialize(sizes)
     totals = sizes.groupBy("lang").agg(F.count("*").alias("rows"), F.sum("bytes").alias("total"))
@@ -155,7 +155,9 @@ def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     order = Window.partitionBy("lang").orderBy("ticket")
     before = F.sum("bytes").over(order) - F.col("bytes")
     wanted = (F.row_number().over(order) <= max_rows) & (before < share)
-    sample = materialize(likely.withColumn("wanted", wanted).where("wanted").select("lang", "ticket"))
+    sample = materialize(
+        likely.withColumn("wanted", wanted).where("wanted").select("lang", "ticket")
+    )
     release(sizes, totals)
     return sample
 
@@ -206,7 +208,9 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _model(counts: pa.Table) -> LanguageModel:
-    words = counts.filter(pc.field("level") == _WORD_LEVEL).group_by("lang").aggregate([("n", "sum")])
+    words = (
+        counts.filter(pc.field("level") == _WORD_LEVEL).group_by("lang").aggregate([("n", "sum")])
+    )
     languages = words.sort_by([("n_sum", "descending"), ("lang", "ascending")])["lang"]
     levels = {}
     for level in range(LONGEST_NGRAM + 1):

@@ -53,7 +53,11 @@ _NAMES = {
 
 # Pairs of a license and one way of stating it.
 NOTICES: tuple[tuple[str, str], ...] = (
-    *((key, f"{verb} under {name}") for key, name in _NAMES.items() for verb in ("Licensed", "Released")),
+    *(
+        (key, f"{verb} under {name}")
+        for key, name in _NAMES.items()
+        for verb in ("Licensed", "Released")
+    ),
     *((key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
     *((key, _GNU_HEADER.format(name=name, version=v)) for key, (name, v) in _GNU.items()),
     *(
@@ -63,7 +67,10 @@ NOTICES: tuple[tuple[str, str], ...] = (
     ("MIT", _MIT_GRANT),
     ("BSD-2-Clause", _BSD_CLAUSES),
     ("BSD-3-Clause", f"{_BSD_CLAUSES} {_BSD_ENDORSEMENT}"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("All-Rights-Reserved", "All rights reserved."),
 )

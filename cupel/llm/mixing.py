@@ -20,7 +20,7 @@ from cupel.sources.scratch import materialize, release
 
 MAX_NEWTON_STEPS = 60
 
-# A source is balanced once its expected tokens are off by this share of its target, or half a token.
+# A source is balanced once its expected tokens are within this share of its target, or half of one.
 TOLERANCE = 1e-4
 
 
@@ -113,8 +113,12 @@ def _targets(
         F.try_divide(F.sum(tokens * tilt), F.sum(tokens)).alias("mean_tilt"),
     )
     given = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
-    weighted = totals.join(given.toDF("key", "weight"), F.col("source").eqNullSafe(F.col("key")), "left")
-    sources = materialize(weighted.withColumn("weight", F.greatest("weight", F.lit(0.0))).drop("key"))
+    weighted = totals.join(
+        given.toDF("key", "weight"), F.col("source").eqNullSafe(F.col("key")), "left"
+    )
+    sources = materialize(
+        weighted.withColumn("weight", F.greatest("weight", F.lit(0.0))).drop("key")
+    )
 
     weight, ceiling = F.col("weight"), F.col("source_size") * float(max_copies)
     level, capped_before = 0.0, -1
@@ -159,13 +163,14 @@ def _balance(cells: DataFrame, state: DataFrame, tilt: Column, max_copies: int)
     settled = F.abs(expected - target) <= F.greatest(TOLERANCE * target, F.lit(0.5))
     moved = F.when(settled, multiplier).when(newton.between(low, high), newton)
     update = {"multiplier": moved.otherwise((low + high) / 2), "low": low, "high": high}
+    is_free = (F.col("size") > 0) & (rate < max_copies)
     fixed = ["source", "source_size", "target", "multiplier", "low", "high"]
     filled = cells.withColumn("size", F.col("size").cast("double"))
     for _ in range(MAX_NEWTON_STEPS):
         sums = _with_source(filled, state, *fixed[1:]).groupBy(*fixed).agg(
             F.sum("documents").alias("documents"),
             F.sum(F.when(F.col("size") > 0, tokens).otherwise(0.0)).alias("expected"),
-            F.sum(F.when((F.col("size") > 0) & (rate < max_copies), tokens * tilt)).alias("curvature"),
+            F.sum(F.when(is_free, tokens * tilt)).alias("curvature"),
         )
         stepped = materialize(sums.withColumns({"settled": settled, **update}))
         release(state)

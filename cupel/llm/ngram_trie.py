@@ -35,7 +35,9 @@ class Level:
     values: np.ndarray
 
     @classmethod
-    def build(cls, parents: np.ndarray, words: np.ndarray, values: np.ndarray, above: int) -> "Level":
+    def build(
+        cls, parents: np.ndarray, words: np.ndarray, values: np.ndarray, above: int
+    ) -> "Level":
         """From nodes sorted by parent and word. `above` is the number of nodes one level up."""
         steps = np.where(first_of_runs(parents), words + 1, np.diff(words, prepend=0))
         pointers = np.append(0, np.cumsum(np.bincount(parents, minlength=above)))
@@ -43,7 +45,7 @@ class Level:
         return cls(EliasFano.encode(pointers), EliasFano.encode(keys), *quantise(values))
 
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The child of each parent under each word, or -1. Sorted questions are answered fastest."""
+        """The child of each parent under each word, or -1. Sorted questions are fastest."""
         found = np.empty(len(words), np.int64)
         for start in range(0, len(words), _BATCH):
             some = slice(start, start + _BATCH)
@@ -82,7 +84,9 @@ def sort_order(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
 def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A byte for each value, in equal steps over their range, and the mean value of each step."""
     low, high = values.min(initial=0), values.max(initial=0)
-    codes = np.rint((values - low) * ((QUANTISATION_STEPS - 1) / (high - low or 1))).astype(np.uint8)
+    codes = (
+        np.rint((values - low) * ((QUANTISATION_STEPS - 1) / (high - low or 1))).astype(np.uint8)
+    )
     counts = np.bincount(codes, minlength=QUANTISATION_STEPS)
     return codes, np.bincount(codes, values, QUANTISATION_STEPS) / np.maximum(counts, 1)
 

@@ -125,7 +125,9 @@ def fit_quality_model(
     targets = targets.agg(F.avg("quality").alias("label"))
     tickets = targets.withColumn("ticket", F.xxhash64(F.lit(seed), "doc_id"))
     chosen = F.broadcast(tickets.orderBy("ticket").limit(max_rows))
-    rows = docs.select("doc_id", *_inputs(metadata)).join(chosen, "doc_id").drop("doc_id").distinct()
+    rows = (
+        docs.select("doc_id", *_inputs(metadata)).join(chosen, "doc_id").drop("doc_id").distinct()
+    )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):

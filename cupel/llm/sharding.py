@@ -35,7 +35,9 @@ def shuffle_into_shards(
     hashable = [f for f in docs.schema if "map<" not in f.dataType.simpleString()]
     fields = [F.col("row")[field.name] for field in hashable]
     records = records.withColumn("hash", F.xxhash64(F.lit(seed), *fields))
-    size = sum((_bytes(F.col("row")[f.name], f.dataType.simpleString()) for f in docs.schema), F.lit(0))
+    size = sum(
+        (_bytes(F.col("row")[f.name], f.dataType.simpleString()) for f in docs.schema), F.lit(0)
+    )
 
     census = records.groupBy("hash").agg(F.count("*").alias("copies"), F.sum(size).alias("bytes"))
     census = materialize(census)
@@ -47,7 +49,9 @@ def shuffle_into_shards(
     if (most_copies or 0) > 1:
         # Equal rows have equal hashes. Each is moved once, and numbered copies are made from it.
         release(census)
-        records = census = materialize(records.groupBy("hash", "row").agg(F.count("*").alias("copies")))
+        records = census = materialize(
+            records.groupBy("hash", "row").agg(F.count("*").alias("copies"))
+        )
     else:
         records = records.withColumn("copies", F.lit(1).cast("long"))
 
@@ -59,7 +63,9 @@ def shuffle_into_shards(
 
     # A bucket is one partition, as `shuffle` adds the partition's number to its seed.
     gathered = _scattered(records, buckets).repartitionById(buckets, F.col("bucket"))
-    gathered = gathered.groupBy("bucket").agg(F.collect_list(F.struct("ticket", "row")).alias("all"))
+    gathered = gathered.groupBy("bucket").agg(
+        F.collect_list(F.struct("ticket", "row")).alias("all")
+    )
     in_order = F.array_sort("all", _by_ticket)
     shuffled = gathered.select("bucket", F.posexplode(F.shuffle(in_order, seed * 2**32 % 2**62)))
     placed = shuffled.join(broadcast_if_small(offsets), "bucket").select(
@@ -113,7 +119,8 @@ def _scattered(records: DataFrame, buckets: int) -> DataFrame:
 
 
 def _by_ticket(one: Column, other: Column) -> Column:
-    return (one["ticket"] > other["ticket"]).cast("int") - (one["ticket"] < other["ticket"]).cast("int")
+    ours, theirs = one["ticket"], other["ticket"]
+    return (ours > theirs).cast("int") - (ours < theirs).cast("int")
 
 
 def _bytes(value: Column, kind: str) -> Column:

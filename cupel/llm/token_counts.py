@@ -79,7 +79,9 @@ class UnigramCounter:
         """The token count and log probability of each one's best segmentation."""
         counts, scores = np.zeros(len(pretokens), np.int64), np.zeros(len(pretokens))
         short = np.fromiter(map(len, pretokens), np.int64, len(pretokens)) <= SHARED_DEPTH
-        counts[short], scores[short] = self._solve_shared([p for p in pretokens if len(p) <= SHARED_DEPTH])
+        counts[short], scores[short] = self._solve_shared(
+            [p for p in pretokens if len(p) <= SHARED_DEPTH]
+        )
         for index in np.flatnonzero(~short):
             counts[index], scores[index] = self._solve_alone(pretokens[index])
         return counts, scores
@@ -104,17 +106,23 @@ class UnigramCounter:
                 score[alive[better]] = reached[better]
             states, count_before, score_before = unfinished[-1]
             fallback = np.isinf(self._scores[states]) & (score_before + self._unknown > score)
-            utf8_bytes = np.searchsorted([0, 0x80, 0x800, 0x10000], level.characters[fallback], "right")
+            utf8_bytes = np.searchsorted(
+                [0, 0x80, 0x800, 0x10000], level.characters[fallback], "right"
+            )
             count[fallback] = count_before[fallback] + utf8_bytes
             score[fallback] = score_before[fallback] + self._unknown
-            counts[level.ended], scores[level.ended] = count[level.terminals], score[level.terminals]
+            counts[level.ended], scores[level.ended] = count[level.terminals], score[
+                level.terminals
+            ]
             unfinished = [piece for piece in unfinished if (piece[0] != _DEAD).any()]
         return counts, scores
 
     def _solve_alone(self, pretoken: str) -> tuple[int, float]:
         count, score, unfinished = 0, 0.0, []
         for character in pretoken:
-            longer = ((piece + character, *before) for piece, *before in [*unfinished, ("", count, score)])
+            longer = (
+                (piece + character, *before) for piece, *before in [*unfinished, ("", count, score)]
+            )
             unfinished = [piece for piece in longer if piece[0] in self._beginnings]
             ways = [(n + 1, s + self._pieces[p]) for p, n, s in unfinished if p in self._pieces]
             if character not in self._pieces:

@@ -93,7 +93,8 @@ def search(index: DataFrame, queries: DataFrame, k: int, *, block_queries: int =
     found = tiles.mapInArrow(search_tiles, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     others = found.where(F.col("query_id") != F.col("vec_id"))
-    return others.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = others.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ from tests.support import data_dir
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 
 # Null, empty, blank, letterless, astral, and very long texts with and without spaces.
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "12 34 !!", "\U0001f600   é", "ab " * 150_000, "x" * 70_000]
+ODD_TEXTS = [
+    None, "", " \t\n\x0b\x0c\r", "12 34 !!", "\U0001f600   é", "ab " * 150_000, "x" * 70_000
+]
 
 
 def prose(seed: int, words: int, vocabulary: int = 5_000) -> str:

@@ -30,11 +30,23 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, monkeypat
     for _, item in items:
         for around in (0, 40, 5_000):
             cut = item.rsplit(" ", len(item.split()) // 6)[0]
-            for form in (item.upper().replace(" ", ",\n"), cut, edited(item, around, 1), item[: len(item) // 2]):
-                docs.append((len(docs), f"{prose(len(docs) + 50, around)} {form} {prose(-len(docs), around)}"))
+            for form in (
+                item.upper().replace(" ", ",\n"),
+                cut,
+                edited(item, around, 1),
+                item[: len(item) // 2],
+            ):
+                docs.append(
+                    (
+                        len(docs),
+                        f"{prose(len(docs) + 50, around)} {form} {prose(-len(docs), around)}",
+                    )
+                )
     docs += [docs[-4], (None, items[5][1])]
     items += [items[5], (20, None), (21, ""), (22, "?!")]
-    table = frame(spark, docs, "doc_id bigint, text string").withColumns({"hash": F.lit(1), "item": F.lit(1)})
+    table = frame(spark, docs, "doc_id bigint, text string").withColumns(
+        {"hash": F.lit(1), "item": F.lit(1)}
+    )
     expected = brute_force(docs, items)
     assert len(expected) > 35 and any(share < 1 for *_, share in expected)
     assert tuples(find_contamination(table, frame(spark, items, ITEMS))) == expected
@@ -54,6 +66,8 @@ def test_the_given_documents(spark):
 
 
 def test_empty_tables(spark):
-    docs, items = frame(spark, [(1, "a b", None, None)], DOCUMENTS), frame(spark, [(1, "a b")], ITEMS)
+    docs, items = frame(spark, [(1, "a b", None, None)], DOCUMENTS), frame(
+        spark, [(1, "a b")], ITEMS
+    )
     assert find_contamination(docs.limit(0), items).isEmpty()
     assert tuples(drop_contaminated(docs, items.limit(0))) == [(1, "a b", None, None)]

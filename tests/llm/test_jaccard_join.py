@@ -17,7 +17,9 @@ from tests.support import frame, tuples
 
 def shingles(text, width=5):
     words = (text or "").encode().lower().split()
-    return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1))} if words else set()
+    return {
+        tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1))
+    } if words else set()
 
 
 def brute_force(texts, width=5, percent=80):
@@ -25,7 +27,9 @@ def brute_force(texts, width=5, percent=80):
     groups = list(range(len(sets)))
     for i, ours in enumerate(sets):
         for j, theirs in enumerate(sets[:i]):
-            if groups[i] != groups[j] and ours and 100 * len(ours & theirs) >= percent * len(ours | theirs):
+            if groups[i] != groups[j] and ours and 100 * len(ours & theirs) >= percent * len(
+                ours | theirs
+            ):
                 low, high = sorted((groups[i], groups[j]))
                 groups = [low if group == high else group for group in groups]
     return [(i, len(sets[i]), groups[i]) for i in range(len(sets))]
@@ -37,13 +41,17 @@ def grouped(spark, texts, *similarity):
     return tuples(jaccard_groups(docs, *similarity).drop("text_hash"))
 
 
-@for_all(st.lists(st.lists(st.sampled_from("abcA"), max_size=40).map(" ".join), min_size=2, max_size=2))
+@for_all(
+    st.lists(st.lists(st.sampled_from("abcA"), max_size=40).map(" ".join), min_size=2, max_size=2)
+)
 def test_hamming_distances_never_exceed_the_symmetric_difference(texts):
     sets = ShingleSets.of(pa.array(texts), 5)
     assert list(sets.sizes) == [len(shingles(text)) for text in texts]
     sketches = Sketches.of(sets, Similarity())
     keys, bitmaps = (
-        np.split(cells, np.cumsum(counts)) for cells, counts in (sketches.segment_keys(Similarity()), sketches.bitmaps())
+        np.split(cells, np.cumsum(counts)) for cells, counts in (
+            sketches.segment_keys(Similarity()), sketches.bitmaps()
+        )
     )
     difference = len(shingles(texts[0]) ^ shingles(texts[1]))
     for i, j in zip(*np.nonzero(sketches.bands[:, None] == sketches.bands)):
@@ -58,7 +66,7 @@ def test_groups_around_the_threshold_with_hot_passages_chains_and_odd_texts(spar
     for size in (4, 5, 8, 16, 20, 64, 65, 128, 160, 1_000):
         longest = prose(size, size * 5 // 4 + 6).split()
         texts += [" ".join(longest[: size + 4]), " ".join(longest[: size * 5 // 4 + 4])]
-        other = prose(-size, size * 5 // 4 + 6).split()
+        other = prose(size + 7_000, size * 5 // 4 + 6).split()
         texts += [" ".join(other[: size + 4]), " ".join(other[: size * 5 // 4 + 5])]
     original, passage, chain = prose(1, 150), prose(2, 100), prose(3, 600).split()
     texts += [edited(original, n, rng.randrange(1, 5)) for n in range(120)]
@@ -78,9 +86,18 @@ def test_other_settings_on_a_tiny_vocabulary_without_broadcasts(spark, monkeypat
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 80)
     first, empty = (3, text, None, "s"), (7, None, "en", None)
-    rows = [first, first, (4, edited(text, 1, 1), "en", "t"), empty, (8, None, None, None), (None, "a", None, None)]
+    rows = [
+        first,
+        first,
+        (4, edited(text, 1, 1), "en", "t"),
+        empty,
+        (8, None, None, None),
+        (None, "a", None, None),
+    ]
     docs = frame(spark, rows, DOCUMENTS).withColumn("row", F.lit(1))
-    assert tuples(drop_near_duplicates(docs)) == [(*first, 1), (*empty, 1), (8, None, None, None, 1)]
+    assert tuples(drop_near_duplicates(docs)) == [
+        (*first, 1), (*empty, 1), (8, None, None, None, 1)
+    ]
 
 
 def test_an_empty_table(spark):

@@ -44,11 +44,15 @@ def test_changed_wording_is_listed_and_changed_terms_are_not_confirmed(scan):
 
 def test_talk_of_licenses_is_no_notice_and_a_long_run_of_notices_loses_none(scan):
     assert scan("My driving license was released, and the rights of way are all reserved.") == []
-    assert [f["license"] for f in scan(" ".join(LINES) + " " + " ".join([*LINES] * 19))] == [*LINES.values()] * 20
+    assert [
+        f["license"] for f in scan(" ".join(LINES) + " " + " ".join([*LINES] * 19))
+    ] == [*LINES.values()] * 20
 
 
 def test_the_documents_have_just_the_licenses_whose_lines_they_hold(spark):
-    found = {r["doc_id"]: r["licenses"] for r in records(document_licenses(spark, data_dir("sf0.01")))}
+    found = {
+        r["doc_id"]: r["licenses"] for r in records(document_licenses(spark, data_dir("sf0.01")))
+    }
     assert any(found.values())
     assert found == {
         doc["doc_id"]: sorted(name for line, name in LINES.items() if line in doc["text"])

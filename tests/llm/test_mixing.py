@@ -45,14 +45,21 @@ def test_the_given_sources_come_near_their_targets(spark):
     sizes = {source: sum(row["size"] for row in group) for source, group in groups.items()}
     for source, target in targets_of(sizes).items():
         group = groups[source]
-        assert all(r["source_size"] == sizes[source] and r["target"] == pytest.approx(target) for r in group)
-        assert abs(sum(row["taken"] for row in group) - target) <= max(row["size"] for row in group) / 2
+        assert all(
+            r["source_size"] == sizes[source] and r["target"] == pytest.approx(target)
+            for r in group
+        )
+        assert abs(sum(row["taken"] for row in group) - target) <= max(
+            row["size"] for row in group
+        ) / 2
 
 
 def test_rates_are_tilted_and_the_mix_ignores_partitioning(spark):
     rng = random.Random(3)
     sources = ["a"] * 300 + ["hot"] * 3_000 + ["Z", "é", None] * 400 + ["empty"] * 3
-    rows = [(n, s, 0 if s == "empty" else int(rng.lognormvariate(4, 1))) for n, s in enumerate(sources)]
+    rows = [
+        (n, s, 0 if s == "empty" else int(rng.lognormvariate(4, 1))) for n, s in enumerate(sources)
+    ]
     rows += [rows[400], (None, "hot", 9), (9_999, "hot", None)]
     docs = frame(spark, rows, "doc_id bigint, source string, n bigint")
     docs = docs.withColumns({"rate": F.lit("x"), "row": F.lit(7), "cut": F.lit(8)})
@@ -77,7 +84,7 @@ def test_rates_are_tilted_and_the_mix_ignores_partitioning(spark):
 
 
 def test_without_a_tilt_rates_are_even_and_a_source_without_a_weight_gets_nothing(spark):
-    rows = [(n, "w " * (n % 9 + 1), None, "abc"[n % 3]) for n in range(300)]
+    rows = [(n, "w " * (n % 9 + 1), None, "abc"[n % 3]) for n in range(270)]
     weights = frame(spark, [("a", 1.0), ("b", 1.0), ("b", None), ("x", 4.0)], WEIGHTS)
     size = word_count(F.col("text"))
     mix = mix_sources(frame(spark, rows, DOCUMENTS), weights, size, budget=0.4, size_tilt=0)

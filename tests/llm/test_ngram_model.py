@@ -25,7 +25,9 @@ NUMBERS = st.lists(st.integers(0, 40) | st.integers(0, 2**50), max_size=300)
 class PlainModel:
     def __init__(self, texts, smoothing=Smoothing()):
         self.smoothing = smoothing
-        self.counts = Counter(ngram[i:] for text in texts for ngram in self.trigrams(text) for i in range(3))
+        self.counts = Counter(
+            ngram[i:] for text in texts for ngram in self.trigrams(text) for i in range(3)
+        )
         self.words = {ngram[0]: n for ngram, n in self.counts.items() if len(ngram) == 1}
         self.total = sum(self.words.values())
 
@@ -41,7 +43,9 @@ class PlainModel:
         seen = self.words.get(u, 0)
         a, b = self.smoothing.bigram_prior(seen), self.smoothing.trigram
         bigram = (self.counts[u, w] + a * self.unigram(w)) / (seen + a)
-        return bigram if u is None else (self.counts[v, u, w] + b * bigram) / (self.counts[v, u] + b)
+        return (
+            bigram if u is None else (self.counts[v, u, w] + b * bigram) / (self.counts[v, u] + b)
+        )
 
     def check(self, text, n_tokens, n_known, base_score, score):
         ngrams = self.trigrams(text)
@@ -57,7 +61,9 @@ def test_elias_fano_gives_back_its_values_and_their_successors(numbers, probes):
     sequence = EliasFano.encode(values)
     index, equal = sequence.successor(asked)
     assert (sequence.access(np.arange(len(values))) == values).all()
-    assert (index == np.searchsorted(values, asked)).all() and (equal == np.isin(asked, values)).all()
+    assert (
+        (index == np.searchsorted(values, asked)).all() and (equal == np.isin(asked, values)).all()
+    )
     assert (unpack(pack([values, values // 3])) == [values, values // 3]).all()
 
 
@@ -74,7 +80,9 @@ def test_a_stored_trie_is_mapped_and_children_belong_to_their_context_only(tmp_p
 def test_the_models_probabilities_sum_to_one():
     model = PlainModel([prose(n, n, vocabulary=6) for n in range(20)])
     for context in [(None, None), (None, b"w1"), (b"w1", b"w2"), (b"new", b"w2"), (b"w1", b"new")]:
-        assert sum(model.probability(*context, w) for w in [*model.words, b"new"]) == pytest.approx(1)
+        assert (
+            sum(model.probability(*context, w) for w in [*model.words, b"new"]) == pytest.approx(1)
+        )
 
 
 def test_odd_rows_over_many_parts_score_as_in_plain_python(spark, tmp_path, monkeypatch):
@@ -82,7 +90,9 @@ def test_odd_rows_over_many_parts_score_as_in_plain_python(spark, tmp_path, monk
     training = [*ODD_TEXTS[:5], "A b", "A b", *(prose(n, 40, vocabulary=30) for n in range(100))]
     texts = [*training, ODD_TEXTS[-1], "w1 unseen w2 w3", prose(-1, 9_000, vocabulary=33)]
     docs = frame(spark, list(enumerate(texts)), TEXTS).withColumn("chunk", F.lit("x"))
-    model = fit_ngram_model(docs.where(F.col("doc_id") < len(training)).repartition(3), str(tmp_path))
+    model = fit_ngram_model(
+        docs.where(F.col("doc_id") < len(training)).repartition(3), str(tmp_path)
+    )
     extra = frame(spark, [(None, texts[0]), (5, texts[5])], TEXTS)
     rows = tuples(model.score(docs.unionByName(extra, allowMissingColumns=True)))
     assert model.parts > 4 and len(rows) == len(texts) + 2
@@ -98,7 +108,9 @@ def test_the_given_documents_score_above_their_unigram_base(spark):
     assert len(rows) == len(texts) and {row["train_tokens"] for row in rows} == {plain.total}
     held_out = [row for row in rows if row["held_out"]]
     for row in held_out:
-        plain.check(texts[row["doc_id"]], *(row[n] for n in ("n_tokens", "n_known", "base_score", "score")))
+        plain.check(
+            texts[row["doc_id"]], *(row[n] for n in ("n_tokens", "n_known", "base_score", "score"))
+        )
     assert sum(row["score"] > row["base_score"] for row in held_out) > 0.8 * len(held_out)
 
 

@@ -7,12 +7,14 @@ from cupel.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, edited, prose
 from tests.support import arrow_table, records
 
-ITEM = prose(-1, 30)
+ITEM = prose(999, 30)
 
 
 def folder_of(path, rows):
     pq.write_table(arrow_table(rows, DOCUMENTS), path / "documents.parquet")
-    pq.write_table(arrow_table([(1, ITEM)], "item_id bigint, text string"), path / "benchmark.parquet")
+    pq.write_table(
+        arrow_table([(1, ITEM)], "item_id bigint, text string"), path / "benchmark.parquet"
+    )
     return str(path)
 
 
@@ -30,7 +32,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     docs, ids = spark.read.parquet(f"{folder}/documents.parquet"), []
     for name, stage in corpus_pipeline.STAGES:
         kept = materialize(stage(spark, docs, folder))
-        assert kept.dtypes == docs.dtypes + [("shard", "int"), ("slot", "bigint")] * (name == "sharding")
+        assert kept.dtypes == docs.dtypes + [
+            ("shard", "int"), ("slot", "bigint")
+        ] * (name == "sharding")
         docs = kept
         ids.append(sorted(row["doc_id"] for row in records(docs)))
     identified, distinct, decontaminated, mixed, sharded = ids

@@ -43,7 +43,9 @@ def test_the_forward_scores_are_the_best_of_all_segmentations(pretokens):
 
 
 def test_a_shared_prefix_is_one_node():
-    assert [len(level.parents) for level in trie_levels(["abc", "abd", "ab", "x", "abc"])] == [2, 1, 2]
+    assert (
+        [len(level.parents) for level in trie_levels(["abc", "abd", "ab", "x", "abc"])] == [2, 1, 2]
+    )
 
 
 def test_counts_equal_those_of_a_unigram_tokenizer_with_the_same_pieces(spark):

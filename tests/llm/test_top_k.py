@@ -20,12 +20,19 @@ EMBEDDINGS = "vec_id bigint, embedding array<float>"
 
 
 @tries(deadline=None, max_examples=60)
-@for_all(st.integers(1, 150), st.integers(0, 14), st.sampled_from([1, 4, 1000, 2**24]), st.integers(1, 12))
+@for_all(
+    st.integers(1, 150),
+    st.integers(0, 14),
+    st.sampled_from([1, 4, 1000, 2**24]),
+    st.integers(1, 12),
+)
 def test_sums_and_top_rows_are_exact(rows, attributes, largest, k):
     rng = np.random.default_rng(rows)
     values, weights = (rng.integers(-largest, largest + 1, (n, attributes)) for n in (rows, 3))
     slices = bit_slices.slice_rows(values, bit_slices.bits_needed(largest))
-    sums = bit_slices.weighted_sums(slices, weights, bit_slices.bits_needed(largest**2 * attributes))
+    sums = bit_slices.weighted_sums(
+        slices, weights, bit_slices.bits_needed(largest**2 * attributes)
+    )
     which, found = bit_slices.top_rows(sums, rows, k)
     scores = weights @ values.T
     assert (bit_slices.read_values(sums, which, found) == scores[which, found]).all()
@@ -41,15 +48,23 @@ def test_many_blocks_with_ties_and_odd_vectors(spark):
     rng = random.Random(4)
     usable = {n: [rng.randrange(-2, 3) / 4 for _ in range(4)] for n in range(-20, 130)}
     usable |= {200: [], 201: [0.5], 202: [0.25] * 9, 203: [1000.0, -0.0001, 0, 0]}
-    unusable = [(300, None), (301, [1.0, None]), (302, [math.nan]), (303, [-math.inf]), (None, [1.0])]
+    unusable = [
+        (300, None), (301, [1.0, None]), (302, [math.nan]), (303, [-math.inf]), (None, [1.0])
+    ]
     rows = frame(spark, [*usable.items(), (5, usable[5]), *unusable], EMBEDDINGS)
     vectors = quantise(rows.withColumns({"vector": F.lit(1), "score": F.lit(1)}))
     integers = {n: [math.floor(1024 * x) for x in vector] for n, vector in usable.items()}
     expected = []
     for query, ours in sorted(integers.items()):
-        scores = [(-sum(a * b for a, b in zip(ours, v)), n) for n, v in integers.items() if n != query]
-        expected += [(query, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:7], 1)]
-    assert tuples(search(build_index(vectors, block_rows=40), vectors, 7, block_queries=50)) == expected
+        scores = [
+            (-sum(a * b for a, b in zip(ours, v)), n) for n, v in integers.items() if n != query
+        ]
+        expected += [
+            (query, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:7], 1)
+        ]
+    assert tuples(
+        search(build_index(vectors, block_rows=40), vectors, 7, block_queries=50)
+    ) == expected
 
 
 def test_few_rows_no_rows_and_scores_that_would_overflow(spark):
