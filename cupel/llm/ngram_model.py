@@ -40,7 +40,7 @@ from cupel.sources.scratch import materialize, release, scratch_folder
 from cupel.sources.storage import Storage
 
 # The tokens that one task builds a trie from, or looks up in one.
-TOKENS_PER_PART = 2_000_000
+TOKENS_PER_PART = 1_000_000
 
 # Terms are added as whole multiples of one over this, which gives the same sum in any order.
 _UNITS = 2**20
@@ -80,8 +80,7 @@ class NgramModel:
         tokens = chunks.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0] or 0
         # A part that is asked more than a task's worth is searched by several tasks.
         lanes = tokens // (2 * parts * TOKENS_PER_PART) + 1
-        encoded = materialize(with_ids(chunks, self.vocabulary))
-        release(chunks)
+        encoded = with_ids(chunks, self.vocabulary)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in read_chunks(batches):
@@ -110,12 +109,11 @@ class NgramModel:
         task = (F.col("part") * lanes + F.pmod(F.xxhash64("chunk"), lanes)).cast("int")
         questions = questions.withColumn("task", task).repartitionById(parts * lanes, F.col("task"))
         answers = questions.groupBy("task").applyInArrow(answer, "chunk long, sums binary")
-        # Reading the table under new column ids keeps the two sides of the cogroup apart.
-        stored = encoded.select(*(F.col(name).alias(name) for name in encoded.columns))
-        both = stored.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+        answers = materialize(answers)
+        both = encoded.groupBy("chunk").cogroup(answers.groupBy("chunk"))
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         scores = materialize(both.applyInArrow(add_up, schema))
-        release(encoded)
+        release(encoded, answers)
         return scores
 
 
@@ -148,10 +146,11 @@ def fit_ngram_model(
         size = write_trie(build_levels(*_summed(*ngrams), counts, smoothing), file)
         return pa.table({"part": part["part"][:1], "file": [file], "bytes": [size]})
 
-    dealt = with_ids(chunks, vocabulary).mapInArrow(count_ngrams, "part int, packed binary")
+    encoded = with_ids(chunks, vocabulary)
+    dealt = encoded.mapInArrow(count_ngrams, "part int, packed binary")
     grouped = dealt.repartitionById(parts, F.col("part")).groupBy("part")
     tries = materialize(grouped.applyInArrow(build, "part int, file string, bytes long"))
-    release(chunks)
+    release(encoded)
     return NgramModel(vocabulary, counts, tries, parts, smoothing)
 
 

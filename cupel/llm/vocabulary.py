@@ -24,7 +24,7 @@ from cupel.sources.scratch import materialize, release
 END, UNKNOWN = 0, 1
 _FIRST_WORD = 2
 
-_CHUNK_BYTES = 12 * 2**20
+_CHUNK_BYTES = 8 * 2**20
 _CHUNK_SCHEMA = (
     "doc_ids array<long>, lengths array<long>, words array<long>, counts array<long>, tokens binary"
 )
@@ -73,6 +73,8 @@ def chunked(docs: DataFrame) -> DataFrame:
             }
             columns = {name: list_array(a, np.array([len(a)])) for name, a in lists.items()}
             yield pa.record_batch({**columns, "tokens": [pack([tokens])]})
+        # The worker lives on after the task, and would keep what splitting the texts took.
+        pa.default_memory_pool().release_unused()
 
     chunks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _CHUNK_SCHEMA)
     return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()))
@@ -80,7 +82,7 @@ def chunked(docs: DataFrame) -> DataFrame:
 
 def count_words(chunks: DataFrame) -> tuple[DataFrame, Counts]:
     """The stored table of each `word` and its `id`, and the counts of the ids."""
-    entries = _one_by_one(chunks).select(F.inline(F.arrays_zip("words", "counts")))
+    entries = chunks.select(F.inline(F.arrays_zip("words", "counts")))
     counted = materialize(entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n")))
     vocabulary = numbered(counted, "id", F.desc("n"), F.col("word"))
     release(counted)
@@ -97,15 +99,20 @@ def count_words(chunks: DataFrame) -> tuple[DataFrame, Counts]:
 
 
 def with_ids(chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The chunks with the ids of their known words. `read_chunks` takes the result."""
-    entries = _one_by_one(chunks).select("chunk", F.posexplode("words").alias("place", "word"))
+    """Store the chunks with the ids of their known words, for `read_chunks`, and free the old ones.
+
+    The ids are stored before they meet the tokens, so that the two shuffles do not add up on disk.
+    """
+    entries = chunks.select("chunk", F.posexplode("words").alias("place", "word"))
     known = entries.join(vocabulary.select("word", "id").hint("shuffle_hash"), "word")
-    tasks = max(chunks.count() // 2, parallelism(chunks.sparkSession))
-    lists = known.repartition(tasks, "chunk").groupBy("chunk").agg(
-        F.collect_list("place").alias("places"), F.collect_list("id").alias("ids")
-    )
+    tasks = max(chunks.count() // 3, parallelism(chunks.sparkSession))
+    by_chunk = known.repartition(tasks, "chunk").groupBy("chunk")
+    lists = by_chunk.agg(F.collect_list("place").alias("places"), F.collect_list("id").alias("ids"))
+    lists = materialize(lists)
     rest = chunks.select("chunk", "doc_ids", "lengths", "tokens").repartition(tasks, "chunk")
-    return rest.join(lists, "chunk", "left")
+    encoded = materialize(rest.join(lists.hint("merge"), "chunk", "left"))
+    release(chunks, lists)
+    return encoded
 
 
 def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
@@ -137,9 +144,3 @@ def unpack(packed: bytes) -> np.ndarray:
     for plane in range(planes):
         digits[:, :, plane] = content[:, plane]
     return digits.view("<i8")[:, :, 0]
-
-
-def _one_by_one(chunks: DataFrame) -> DataFrame:
-    """Deal the chunks' word lists out over all cores; their bytes understate the rows they hold."""
-    tasks = max(chunks.count() // 2, parallelism(chunks.sparkSession))
-    return chunks.select("chunk", "words", "counts").repartition(tasks, "chunk")
