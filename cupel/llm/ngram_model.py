@@ -7,9 +7,10 @@ Each order is smoothed with a Dirichlet prior on the next lower one (MacKay and
     P(w | v u) = (c(v u w) + b P(w | u)) / (c(v u) + b)
 
 The logarithm of that is a sum of terms that each belong to one word, one bigram or one trigram.
-Word terms follow from the word's id. The others are the quantised values on the trie's path u, w, v.
-Tries are split by a hash of the bigram, so a common word is spread over all parts, and n-grams
-travel to their part in packed rows both for training and for scoring. No task holds the model whole.
+Word terms follow from the word's id. The others are the quantised values on the trie's path u, w,
+v. Tries are split by a hash of the bigram, so a common word is spread over all parts, and n-grams
+travel to their part in packed rows both for training and for scoring. No task holds the model
+whole.
 """
 
 import uuid
@@ -93,7 +94,9 @@ class NgramModel:
             with mapped_trie(part["file"][0].as_py()) as levels:
                 terms = path_sums(levels, np.concatenate(asked, axis=1)[:3])
             rows = np.split(terms, np.cumsum([columns.shape[1] for columns in asked])[:-1])
-            sums = [_sums_by_text(columns[3], some) for columns, some in zip(asked, rows, strict=True)]
+            sums = [
+                _sums_by_text(columns[3], some) for columns, some in zip(asked, rows, strict=True)
+            ]
             return pa.table({"chunk": part["chunk"], "sums": sums})
 
         def add_up(stored: pa.Table, answers: pa.Table) -> pa.Table:
@@ -187,7 +190,9 @@ def build_levels(
     expected = prior * _unigram(counts.of(bigram_w), counts)
     probability = (bigram_counts + expected) / (context_counts + prior)
     # A bigram carries its own gain over the unigram, and what it costs to back off from it next.
-    backoff = np.where(bigram_w == END, 1.0, smoothing.trigram / (bigram_counts + smoothing.trigram))
+    backoff = np.where(
+        bigram_w == END, 1.0, smoothing.trigram / (bigram_counts + smoothing.trigram)
+    )
     bigram_terms = np.log10((1 + bigram_counts / expected) * backoff)
     real = u != END
     trigram_terms = np.log10(1 + n[real] / (smoothing.trigram * probability[bigram[real]]))
@@ -227,7 +232,9 @@ def _dealt(columns: list[np.ndarray], parts: int) -> pa.RecordBatch:
     filled, starts = np.flatnonzero(sizes), starts_of(sizes)
     rows = (order[starts[p] : starts[p] + sizes[p]] for p in filled)
     packed = [pack([column[some] for column in columns]) for some in rows]
-    return pa.record_batch({"part": filled.astype(np.int32), "packed": pa.array(packed, pa.binary())})
+    return pa.record_batch(
+        {"part": filled.astype(np.int32), "packed": pa.array(packed, pa.binary())}
+    )
 
 
 def _sums_by_text(texts: np.ndarray, terms: np.ndarray) -> bytes:
@@ -237,7 +244,9 @@ def _sums_by_text(texts: np.ndarray, terms: np.ndarray) -> bytes:
     return pack([texts[first], np.maximum(sums, 0), np.maximum(-sums, 0)])
 
 
-def _scores(chunk: Chunk, ngram_terms: np.ndarray, counts: Counts, smoothing: Smoothing) -> pa.Table:
+def _scores(
+    chunk: Chunk, ngram_terms: np.ndarray, counts: Counts, smoothing: Smoothing
+) -> pa.Table:
     """Add the terms that need no trie. A text's tokens are also its contexts, end for start."""
 
     def per_text(values: np.ndarray) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 Texts are cut into chunks. A chunk keeps its distinct words and, compressed, its tokens as positions
 among them. Only those distinct words are counted and joined, so the commonest word costs one row
-per chunk. Ids follow falling frequency: an id tells its word's count, and most tokens have small ids.
+per chunk. Ids follow falling frequency: an id tells its word's count, and most tokens have small
+ids.
 """
 
 from collections.abc import Iterator, Sequence
@@ -83,7 +84,9 @@ def chunked(docs: DataFrame) -> DataFrame:
 def count_words(chunks: DataFrame) -> tuple[DataFrame, Counts]:
     """The stored table of each `word` and its `id`, and the counts of the ids."""
     entries = chunks.select(F.inline(F.arrays_zip("words", "counts")))
-    counted = materialize(entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n")))
+    counted = materialize(
+        entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n"))
+    )
     vocabulary = numbered(counted, "id", F.desc("n"), F.col("word"))
     release(counted)
     steps = vocabulary.groupBy("n").count().toArrow().sort_by([("n", "descending")])
