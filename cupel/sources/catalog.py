@@ -1,4 +1,4 @@
-"""Views in the session's catalog, through which any reader opens a stored table by name."""
+"""Entries in the session's catalog, through which any reader opens a stored table by name."""
 
 from collections.abc import Sequence
 
@@ -6,17 +6,53 @@ from cupel.errors import SettingError
 from cupel.sources.table import CHANGE_NO, DELETED, Table
 
 
-def register(table: Table, name: str) -> None:
-    """Point the view `namespace.table` at the table's current version, in one step."""
-    if table.version().partition_by:
+def register(table: Table, name: str, *, with_location: bool = False) -> None:
+    """Point `namespace.table` at the table's current version.
+
+    The entry is a view, or `with_location` an external table on the version's folder. It stays one
+    while versions are single folders; after an append or upsert only a view can describe the rows.
+    Moving an entry takes one step. Only to change its kind, or the columns of an external table,
+    is it dropped first, which touches no file.
+    """
+    spark, version = table.spark, table.version()
+    if version.partition_by:
         raise SettingError(f"{table.path} is partitioned, and cannot be registered")
-    table.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.partition('.')[0]}")
-    owner = table.path.replace("\\", "\\\\").replace("'", "\\'")
-    table.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{owner}' AS {_definition(table)}")
+    found = entry_kind(table, name)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.partition('.')[0]}")
+    owner = _literal(table.path)
+    is_one_folder = len(version.folders) == 1 and not version.changes
+    if not is_one_folder or not (with_location or found == "EXTERNAL"):
+        if found == "EXTERNAL":
+            spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {owner} AS {_definition(table)}")
+        return
+    location = _literal(table.data.uri(version.folders[0]))
+    columns = [(field.name, field.dataType.simpleString()) for field in version.schema]
+    listed = spark.catalog.listColumns(name) if found == "EXTERNAL" else []
+    if [(column.name, column.dataType) for column in listed] == columns:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        spark.sql(f"COMMENT ON TABLE {name} IS {owner}")
+        return
+    if found:
+        spark.sql(f"DROP {'VIEW' if found == 'VIEW' else 'TABLE'} {name}")
+    declared = version.schema.toDDL()
+    spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet COMMENT {owner} LOCATION {location}")
+
+
+def entry_kind(table: Table, name: str) -> str | None:
+    """`VIEW`, `EXTERNAL` or None. A table that no warehouse has registered is never taken over."""
+    catalog = table.spark.catalog
+    if not catalog.tableExists(name):
+        return None
+    entry = catalog.getTable(name)
+    registered = (entry.description or "").endswith("/" + name.replace(".", "/"))
+    if entry.tableType != "VIEW" and not (entry.tableType == "EXTERNAL" and registered):
+        raise SettingError(f"the catalog already has another table named {name}")
+    return entry.tableType
 
 
 def keep_registered(table: Table, name: str) -> None:
-    """Bring the view up to date, if there is one of this very table."""
+    """Bring the entry up to date, if there is one of this very table."""
     catalog = table.spark.catalog
     if catalog.tableExists(name) and catalog.getTable(name).description == table.path:
         register(table, name)
@@ -51,3 +87,7 @@ def _definition(table: Table) -> str:
 
 def _listed(names: Sequence[str]) -> str:
     return ", ".join("`" + name.replace("`", "``") + "`" for name in names)
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -66,6 +66,19 @@ class Warehouse:
         if not self._is_trial:
             catalog.register(self.table(name), name)
 
+    def publish(self, name: str, rows: DataFrame) -> None:
+        """Replace the table, and make it a catalog table whose location holds just these rows.
+
+        The name moves only once the new files are complete, so a stopped run leaves the last good
+        table to its readers. A trial run may only use a catalog that goes with the application.
+        """
+        if self._is_trial and self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            raise SettingError(f"give a warehouse, since {name} outlasts this application")
+        with self.table(name).writing() as table:
+            catalog.entry_kind(table, name)
+            table.replace(rows)
+            catalog.register(table, name, with_location=True)
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream remembers what it has read."""
         return self.storage.uri(f"_checkpoints/{stream}")

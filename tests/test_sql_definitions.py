@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, data_dir, run_sql
 
 STATED = [name for name, job in JOBS.items() if sql_definition(job)]
 NOT_STATED = [name for name in JOBS if name not in STATED]
+SHARING_A_CATALOG_NAME = ["publish_silver_by_name"]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +30,7 @@ def test_a_job_agrees_with_its_sql(spark, other_session, odd_dir, empty_dir, nam
         return expected.num_rows
 
     # Runs this small are mostly planning, so they go side by side.
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(1 if name in SHARING_A_CATALOG_NAME else None) as pool:
         given = pool.submit(rows_that_agree, spark, data_dir("sf0.01"))
         odd = pool.submit(rows_that_agree, spark, odd_dir)
         odd_in_other_session = pool.submit(rows_that_agree, other_session, odd_dir)
