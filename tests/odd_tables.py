@@ -132,6 +132,17 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
             )
             for _ in range(1500)
         ],
+        "customer": [(key, rng.choice([" Ada ", "", None]), None) for key in range(0, 400, 7)],
+        "lineitem": [
+            (
+                rng.choice([5, rng.randrange(1000), rng.randrange(1000)]),
+                rng.choice([1, 2, 3, None]),
+                rng.choice([-0.0, float("nan"), None]),
+                rng.choice([" R\t", None]),
+                rng.choice([*TIMES[:3], None]),
+            )
+            for _ in range(3000)
+        ],
     }
 
 

@@ -33,6 +33,9 @@ SCHEMAS = {
     "same_person boolean",
     "known_country": "country string, dial_code string, aliases array<string>",
     "known_city": "city string, country string",
+    "customer": "c_custkey bigint, c_name string, c_acctbal double",
+    "lineitem": "l_orderkey bigint, l_linenumber int, l_quantity double, l_returnflag string, "
+    "l_shipdate timestamp_ntz",
     "orders": "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
     "o_orderdate timestamp_ntz, o_orderpriority string",
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, "
