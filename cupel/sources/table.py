@@ -166,7 +166,9 @@ class Table:
                 verify(self.read(staged))
             return self.publish(staged, notes)
 
-    def append(self, df: DataFrame, *, by_position: bool = False) -> Version:
+    def append(
+        self, df: DataFrame, *, by_position: bool = False, notes: Mapping[str, Any] | None = None
+    ) -> Version:
         """Add a batch, after refusing one with missing columns or unfit types."""
         with self.writing():
             current = self.version()
@@ -176,8 +178,8 @@ class Table:
             staged = self.stage(rows, current.partition_by)
             # Without partitions, Spark writes a file even for no rows.
             if staged.is_empty or (not staged.partition_by and self.read(staged).isEmpty()):
-                return current
-            return self.publish(current.with_folders([*current.folders, *staged.folders]))
+                return self.publish(current, notes) if notes else current
+            return self.publish(current.with_folders([*current.folders, *staged.folders]), notes)
 
     def upsert(
         self,
