@@ -19,6 +19,7 @@ from cupel.operators.spec import CleansingSpec
 from cupel.plans.customers import RAW_TABLE, SILVER_CUSTOMER, SILVER_TABLE
 from cupel.plans.ingest.snapshot import SNAPSHOT_TABLE, extract_snapshot
 from cupel.plans.profiling.suggestions import suggest, to_spec
+from cupel.plans.silver.database_loads import load_and_refresh
 from cupel.plans.silver.refresh import DEFAULT_SPLIT, refresh_database_silver, refresh_silver
 from cupel.plans.synthetic import generate
 from cupel.plans.synthetic.customers import DEFAULT_AS_OF
@@ -110,7 +111,8 @@ def _add_database_commands(command: Callable[..., argparse.ArgumentParser]) -> N
     extract = command("extract-snapshot", _extract_snapshot)
     scan = command("read-table", _read_table)
     load = command("generate-database", _generate_database)
-    for parser in (refresh, extract, scan, load):
+    append = command("load-and-refresh", _load_and_refresh)
+    for parser in (refresh, extract, scan, load, append):
         parser.add_argument("--url", required=True, help="JDBC URL of the database")
         parser.add_argument("--user", help=f"whose password is in ${PASSWORD_VARIABLE}")
         parser.add_argument("--jdbc-class", help="class name; needed for a jar given with --jars")
@@ -133,6 +135,9 @@ def _add_database_commands(command: Callable[..., argparse.ArgumentParser]) -> N
     refresh.add_argument("--lower-bound", type=int, default=DEFAULT_SPLIT.lower)
     refresh.add_argument("--upper-bound", type=int, default=DEFAULT_SPLIT.upper)
     refresh.add_argument("--find-bounds", action="store_true", help="ask the database for them")
+    append.add_argument("--load", required=True, help="a Parquet file or folder of raw rows")
+    append.add_argument("--name", required=True, help="of the load, or of its records' sender")
+    append.add_argument("--record-key", help="a column of record numbers, each to be taken once")
     load.add_argument("--rows", type=int, required=True, help="22 million take about 5 GiB")
     load.add_argument("--seed", type=int, default=DEFAULT_SEED)
     load.add_argument("--as-of", default=DEFAULT_AS_OF, help="default: %(default)s")
@@ -164,6 +169,12 @@ def _raw_to_silver(spark: SparkSession, args: Arguments) -> DataFrame:
     )
 
 
+def _load_and_refresh(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Append a load to the raw database table once, refresh silver, and show the log of runs."""
+    rows = spark.read.parquet(args.load)
+    return load_and_refresh(_database(args), rows, args.name, args.record_key).orderBy("run_no")
+
+
 def _extract_snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy the raw database table into the warehouse, in one folder per year."""
     return extract_snapshot(
