@@ -155,7 +155,8 @@ def _contested(records: DataFrame, silver: DataFrame) -> DataFrame:
 
 def _carry_out(tables: dict[str, Table]) -> None:
     """Bring every table up to the journal. The outcomes come last, and mark it as done."""
-    taken = {"feed_journal": tables[JOURNAL_TABLE].version().number}
+    # A journal is known by its run, since an erasure gives it a new version.
+    taken = {"feed_run": tables[JOURNAL_TABLE].version().notes["run_no"]}
     decided, outcome = tables[JOURNAL_TABLE].read(), F.col("outcome")
 
     def is_done(name: str) -> bool:

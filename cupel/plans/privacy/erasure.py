@@ -1,6 +1,7 @@
 """Erasing customers from stored tables."""
 
 import dataclasses
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,14 @@ from cupel.errors import IncompleteErasureError
 from cupel.operators.frames import literal_frame
 from cupel.operators.skew import join_list
 from cupel.plans.customers import RAW_TABLE, SILVER_TABLE
+from cupel.plans.versions.raw_rows import settle_archive
 from cupel.sources.files import read_input
 from cupel.sources.scratch import materialize
 from cupel.sources.storage import Storage
 from cupel.sources.table import Table
-from cupel.sources.warehouse import Warehouse
+from cupel.sources.warehouse import Warehouse, split_table_name
+
+log = logging.getLogger(__name__)
 
 STORED_COPIES = {
     "raw_customer": RAW_TABLE,
@@ -22,6 +26,9 @@ STORED_COPIES = {
     "prior_silver": SILVER_TABLE,
 }
 
+# The namespaces in which jobs keep rows of real customers.
+CUSTOMER_NAMESPACES = ("raw", "silver", "archive", "quarantine", "audit")
+
 
 class Erasure(NamedTuple):
     """What went from one table."""
@@ -40,6 +47,10 @@ def erase_customers(
     A table that is not stored yet is copied from the data folder without them. Each table changes
     in one step, so a stopped run is simply started again. Returns what went from each.
 
+    The customers also go from the tables that other jobs have made of them, such as the archive,
+    the history, the quarantines and the load's journal; those counts are logged. The state of
+    streams, in the namespace `stream`, is not reached.
+
     Older versions of a stored table can no longer be read, but their files stay, since this library
     deletes nothing that an earlier run has published. While any of them holds an erased row the run
     ends with `IncompleteErasureError`, which lists the folders for the storage's owner to delete.
@@ -47,17 +58,32 @@ def erase_customers(
     store = Warehouse(spark, warehouse)
     requests = read_input(spark, data_dir, "retired_key").where(F.col("reason") == "erased")
     erased = materialize(requests.select("customer_id").dropna().distinct())
+    settle_archive(store)
     report = [
         (name, *erase_from(store.table(copy), erased, read_input(spark, data_dir, name)))
         for name, copy in STORED_COPIES.items()
     ]
-    copies = map(store.table, STORED_COPIES.values())
+    derived = derived_copies(store)
+    for name in derived:
+        log.info("erased from %s: %s", name, erase_from(store.table(name), erased))
+    copies = map(store.table, [*STORED_COPIES.values(), *derived])
     if left := [folder for table in copies for folder in folders_holding(table, erased)]:
         raise IncompleteErasureError(left)
     counts = ", ".join(f"{name} bigint" for name in Erasure._fields)
     return literal_frame(spark, report, f"table_name string, {counts}")
 
 
+def derived_copies(store: Warehouse) -> list[str]:
+    """The other tables of `CUSTOMER_NAMESPACES` that have a `customer_id`."""
+    return [
+        name
+        for name in store.table_names()
+        if split_table_name(name)[0] in CUSTOMER_NAMESPACES
+        and name not in STORED_COPIES.values()
+        and "customer_id" in store.table(name).version().schema.names
+    ]
+
+
 def erase_from(table: Table, erased: DataFrame, original: DataFrame | None = None) -> Erasure:
     """Rewrite `table` without the distinct `customer_id`s of `erased`; start it from `original`.
 

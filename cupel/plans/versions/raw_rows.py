@@ -78,6 +78,14 @@ def prune_old_versions(
         return table.read(table.replace(kept, stored and stored.partition_by, notes=notes))
 
 
+def settle_archive(store: Warehouse) -> None:
+    """Finish or undo the last pruning's move, after which the archive may be rewritten."""
+    archive = store.table(ARCHIVE_TABLE)
+    if archive.exists() and archive.version().notes.get("move"):
+        with store.table(RAW_TABLE).writing() as table, archive.writing():
+            archive.publish(_settled_archive(archive, table), {"move": None})
+
+
 def _settled_archive(archive: Table, raw: Table) -> Version:
     """The archive without the rows of a move that stopped before they left the raw table."""
     version = archive.version()

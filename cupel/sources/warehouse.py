@@ -58,6 +58,12 @@ class Warehouse:
             stored.after_publish = lambda: catalog.keep_registered(stored, name)
         return stored
 
+    def table_names(self) -> list[str]:
+        """The names of all tables that have a published version."""
+        folders = self.storage.find("*/*/_versions")
+        names = filter(_TABLE_NAME.fullmatch, (".".join(f.split("/")[:2]) for f in folders))
+        return sorted(name for name in names if self.table(name).exists())
+
     def register(self, name: str) -> None:
         """Let `spark.table(name)` read the table, now and after every later change.
 

@@ -2,14 +2,17 @@
 
 import pytest
 
+from cupel.errors import IncompleteErasureError
 from cupel.plans.customers import SILVER_TABLE
 from cupel.plans.feed.to_silver import (
     ACCEPTED_TABLE,
+    JOURNAL_TABLE,
     OUTCOME_TABLE,
     REFUSED_TABLE,
     feed_to_silver_job,
     load_new_records,
 )
+from cupel.plans.privacy.erasure import erase_customers
 from tests.support import Stopped, at, frame, run_sql, stop_at_publish, tuples, write_tables
 
 
@@ -72,3 +75,21 @@ def test_a_late_record_is_judged_with_the_rest_of_its_batch(spark, store):
         load_new_records(store, frame(spark, feed, "customer_feed"), frame(spark, [], "retired_key"))
     late = stored(store, OUTCOME_TABLE, "record_id", "run_no", "outcome")[-2:]
     assert late == [(11, 2, "held"), (12, 2, "applied")]
+
+
+def test_a_later_erasure_reaches_every_table_and_the_next_run_adds_nothing(spark, store, tmp_path):
+    store.table(SILVER_TABLE).replace(frame(spark, PRIOR, "prior_silver"))
+    feed, nobody = frame(spark, FIRST, "customer_feed"), frame(spark, [], "retired_key")
+    load_new_records(store, feed, nobody)
+    requests = [(key, "erased", None, None) for key in (10, 50)]
+    folder = write_tables(tmp_path / "data", retired_key=requests)
+    with pytest.raises(IncompleteErasureError) as incomplete:
+        erase_customers(spark, folder, warehouse=store.storage.root)
+    for name in (JOURNAL_TABLE, ACCEPTED_TABLE, REFUSED_TABLE):
+        assert set(store.table(name).superseded_folders()) & set(incomplete.value.folders)
+
+    load_new_records(store, feed, nobody)
+    assert stored(store, JOURNAL_TABLE, "record_id") == [(3,), (4,), (5,), (7,)]
+    assert stored(store, ACCEPTED_TABLE, "record_id") == [(3,), (4,)]
+    assert stored(store, REFUSED_TABLE, "record_id") == [(5,), (7,)]
+    assert stored(store, OUTCOME_TABLE, "record_id") == [(n,) for n in range(1, 8)]

@@ -202,6 +202,31 @@ def test_an_erasure_from_stored_tables_fails_until_their_old_files_are_gone(spar
     assert spark.read.parquet(f"{silver.data.root}/*").where("customer_id = 1").isEmpty()
 
 
+def test_an_erasure_after_a_stopped_pruning_leaves_the_other_rows_in_one_table(
+    spark, monkeypatch, store, tmp_path
+):
+    rows = [
+        {"customer_id": key, "phone": str(n), "created_at": at(f"201{n}-01-01")}
+        for key in (1, 2)
+        for n in range(8)
+    ]
+    request = {"customer_id": 1, "reason": "erased"}
+    folder = write_tables(tmp_path / "in", raw_customer=rows, retired_key=[request])
+    raw, archive = store.table(RAW_TABLE), store.table(ARCHIVE_TABLE)
+    raw.replace(read_input(spark, folder, "raw_customer"))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at_publish(patch, after=1)
+        run(spark, "prune_old_versions", folder, store)
+    with pytest.raises(IncompleteErasureError) as incomplete:
+        run(spark, "erase_customers", folder, store)
+    assert set(archive.superseded_folders()) & set(incomplete.value.folders)
+
+    run(spark, "prune_old_versions", folder, store)
+    assert not archive.read().isEmpty()
+    left = raw.read().unionByName(archive.read()).select("customer_id", "phone")
+    assert sorted(map(tuple, left.collect())) == [(2, str(n)) for n in range(8)]
+
+
 def test_pruning_a_stored_table_twice_leaves_each_row_in_one_table(
     spark, monkeypatch, odd_dir, store
 ):
