@@ -18,7 +18,7 @@ from cupel.jobs import JOBS, sql_definition
 from cupel.operators.cleansing import cleanse
 from cupel.plans.customers import RAW_TABLE, SILVER_CUSTOMER, SILVER_TABLE
 from cupel.plans.feed.loads import GATE_TABLES, check_loads
-from cupel.plans.privacy.erasure import STORED_COPIES
+from cupel.plans.privacy.erasure import STORED_COPIES, derived_copies
 from cupel.plans.silver.incremental import merge_into_silver
 from cupel.plans.silver.refresh import refresh_silver
 from cupel.plans.versions.raw_rows import ARCHIVE_TABLE, split_old_versions
@@ -202,6 +202,22 @@ def test_an_erasure_from_stored_tables_fails_until_their_old_files_are_gone(spar
     assert spark.read.parquet(f"{silver.data.root}/*").where("customer_id = 1").isEmpty()
 
 
+def test_an_erasure_reaches_the_tables_of_other_jobs_and_keeps_their_other_rows(
+    spark, odd_dir, store
+):
+    jobs = ("feed_quality_gate", "quarantine_rejected_rows", "stream_feed_to_raw")
+    for job in jobs:
+        run(spark, job, odd_dir, store)
+    before = {name: store.table(name).read() for name in derived_copies(store)}
+    assert {"raw.admitted_feed", "raw.landed_feed", "quarantine.rejected_customer"} <= set(before)
+    with pytest.raises(IncompleteErasureError):
+        run(spark, "erase_customers", odd_dir, store)
+    erased = read_input(spark, odd_dir, "retired_key").where("reason = 'erased'")
+    for name, rows in before.items():
+        kept = rows.join(erased, "customer_id", "left_anti").select(*rows.columns)
+        assert_same_rows(store.table(name).read(), kept)
+
+
 def test_an_erasure_after_a_stopped_pruning_leaves_the_other_rows_in_one_table(
     spark, monkeypatch, store, tmp_path
 ):
