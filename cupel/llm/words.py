@@ -60,9 +60,13 @@ def split_words(texts: pa.Array) -> Words:
 
 def chunk_ranges(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """The start and length of runs of whole texts that hold about `limit` bytes each."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
-    cuts = np.flatnonzero(np.diff(ends // limit)) + 1
-    return ((start, end - start) for start, end in pairwise([0, *cuts, len(texts)]) if end > start)
+    return runs_of_size(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+
+
+def runs_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """The start and length of runs of rows whose sizes add up to about `limit` each."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes + 1) // limit)) + 1
+    return ((start, end - start) for start, end in pairwise([0, *cuts, len(sizes)]) if end > start)
 
 
 def in_chunks(
