@@ -18,40 +18,55 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.errors import SettingError
 from cupel.llm.tables import broadcast_if_small, unpacked
 from cupel.llm.tokenizing import JointEncoder, Tokens, Vocabulary, byte_level_bpe, sentence_pieces
-from cupel.llm.words import list_array, per_text, runs_of_size, starts_of, struct_array
+from cupel.llm.words import in_chunks, list_array, starts_of
 from cupel.operators.frames import spread_out, total
 from cupel.sources.files import read_input
 from cupel.sources.scratch import materialize, release
 
 DEFAULT_A, DEFAULT_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
-ALIGNMENT = "a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>"
-
 # A link is one number: the A id, then the B id in this many bits.
 _ID_BITS = 32
-_TOKENS_AT_ONCE = 2**18
+_CHUNK_BYTES = 2**20
+_LISTS = ("a_ids", "b_ids", "a_ends", "b_ends")
+_SUMMARY = "doc_id long, n_a long, n_b long, links array<long>, groups_sha256 string"
+
 
+def align_tokens(
+    docs: DataFrame,
+    a: Vocabulary,
+    b: Vocabulary,
+    derive: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda alignments: alignments,
+    schema: str = ", ".join(["doc_id long", *(f"{name} array<int>" for name in _LISTS)]),
+) -> DataFrame:
+    """Encode a space and each whole `text` by both vocabularies, and cut the tokens into groups.
 
-def align_tokens(text: Column, a: Vocabulary, b: Vocabulary) -> Column:
-    """Encode a space and the whole text by both vocabularies, and cut the tokens into groups.
+    Gives each row's `doc_id`, its `a_ids` and `b_ids`, and its `a_ends` and `b_ends`: for each
+    group, how many tokens of that side lie before its end. These are several times the size of the
+    text, so `derive` can turn each batch of them into rows of another `schema` within the task.
 
-    Gives a struct of `a_ids` and `b_ids`, and of `a_ends` and `b_ends`: for each group, how many
-    tokens of that side lie before its end. All four are empty if the text is null or empty, or if
-    either side's tokens do not spell its bytes. The result depends on the text alone, so repeated
-    rows get equal ones, and no other column is touched.
+    All four lists are empty if the text is null or empty, or if either side's tokens do not spell
+    its bytes. Rows with a null or repeated id are aligned like any others. Other columns are
+    ignored, and an empty table gives an empty one.
     """
 
-    def start() -> Callable[[pa.Array], dict]:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = JointEncoder([a, b])
-        return lambda texts: _alignments(*encoder.encode(texts))
+        for chunk in in_chunks(batches, _CHUNK_BYTES):
+            lists = _alignments(*encoder.encode(chunk["text"]))
+            yield derive(pa.record_batch({"doc_id": chunk["doc_id"], **lists}))
+        # The worker lives on after the task, and would keep what the remembered words took.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
-    return per_text(text, ALIGNMENT, start)
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    return spread_out(texts).mapInArrow(align, schema)
 
 
 def shared_cuts(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
@@ -72,22 +87,6 @@ def shared_cuts(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return cuts, partner[cuts]
 
 
-def summarise_alignment(alignment: Column) -> Column:
-    """A struct of `n_a`, `n_b`, the `links` of the groups, and `groups_sha256`.
-
-    The digest is that of the groups spelled as `a1,a2|b1;a3|b2,b3`, and empty without tokens.
-    """
-
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for alignments in batches:
-            sizes = alignments.field("a_ids").value_lengths().to_numpy()
-            runs = runs_of_size(sizes, _TOKENS_AT_ONCE)
-            yield pa.concat_arrays([_summaries(alignments.slice(*run)) for run in runs])
-
-    schema = "n_a long, n_b long, links array<long>, groups_sha256 string"
-    return F.arrow_udf(apply, schema)(alignment)
-
-
 def count_links(rows: DataFrame, links: str = "links") -> DataFrame:
     """Each `link` with its `a_id`, `b_id` and `count`, and whether it `is_best` for its B id.
 
@@ -105,15 +104,14 @@ def alignment_report(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame
     """For each row of `docs`: how its `text` aligns, and how usual its links are in the corpus.
 
     `n_best` counts the links that are best for their B id, and `count_sum` adds up the links'
-    counts. A text without tokens has zeros. Rows with a null or repeated `doc_id` each keep their
-    row and all count. Other columns are ignored, and an empty table gives an empty one.
+    counts. `groups_sha256` is the digest of the groups, spelled as `a1,a2|b1;a3|b2,b3`. A text
+    without tokens has zeros and an empty digest. Rows with a null or repeated `doc_id` each keep
+    their row and all count. Other columns are ignored, and an empty table gives an empty one.
     """
-    summary = summarise_alignment(align_tokens(F.col("text"), a, b)).alias("summary")
-    summaries = spread_out(docs.select("doc_id", "text")).select("doc_id", summary)
     n_links = F.size("links").cast("long")
     sizes = ["n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links")]
     stored = materialize(
-        summaries.select("doc_id", "summary.*").select(
+        align_tokens(docs, a, b, _summaries, _SUMMARY).select(
             F.monotonically_increasing_id().alias("row"),
             F.struct("doc_id", *sizes).alias("sizes"),
             "links",
@@ -189,11 +187,9 @@ def _alignments(a: Tokens, b: Tokens) -> dict:
     }
 
 
-def _summaries(alignments: pa.StructArray) -> pa.StructArray:
-    a_ids, b_ids, a_ends, b_ends = (lists.flatten().to_numpy() for lists in alignments.flatten())
-    n_a, n_b, groups, _ = (
-        lists.value_lengths().to_numpy().astype(np.int64) for lists in alignments.flatten()
-    )
+def _summaries(alignments: pa.RecordBatch) -> pa.RecordBatch:
+    a_ids, b_ids, a_ends, b_ends = (alignments[name].flatten().to_numpy() for name in _LISTS)
+    n_a, n_b, groups, _ = (np.int64(alignments[name].value_lengths()) for name in _LISTS)
     a_ends = a_ends + np.repeat(starts_of(n_a), groups)
     b_ends = b_ends + np.repeat(starts_of(n_b), groups)
     links = (a_ids[a_ends - 1].astype(np.int64) << _ID_BITS) | b_ids[b_ends - 1]
@@ -206,9 +202,8 @@ def _summaries(alignments: pa.StructArray) -> pa.StructArray:
     turn_ends = np.cumsum(turns) - 1
     marks[turn_ends[0::2]], marks[turn_ends[1::2]] = 1, 2
     digests = _digests(_spelled(ids, marks, ",|;"), n_a + n_b)
-    return struct_array(
-        {"n_a": n_a, "n_b": n_b, "links": list_array(links, groups), "groups_sha256": digests}
-    )
+    sizes = {"doc_id": alignments["doc_id"], "n_a": n_a, "n_b": n_b}
+    return pa.record_batch({**sizes, "links": list_array(links, groups), "groups_sha256": digests})
 
 
 def _spelled(ids: np.ndarray, marks: np.ndarray, symbols: str) -> pa.Array:

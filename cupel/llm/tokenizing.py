@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from cupel.llm.words import list_array, range_sums
 
 # How much a task remembers of the words that it has encoded. Common words come first anyway.
-REMEMBERED_BYTES = 48 * 2**20
+REMEMBERED_BYTES = 32 * 2**20
 
 # The bytes that white space can start with in UTF-8. A word starts at a space before any other.
 _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])

@@ -27,7 +27,7 @@ from cupel.llm.token_alignment import (
 )
 from cupel.llm.tokenizing import JointEncoder, Tokens, Vocabulary, byte_level_bpe, sentence_pieces
 from tests.llm.corpus import ODD_TEXTS, given
-from tests.support import data_dir, frame, records, tuples
+from tests.support import data_dir, frame, tuples
 
 TEXTS = "doc_id bigint, text string"
 AWKWARD = [
@@ -134,11 +134,11 @@ def test_tokens_that_span_words_are_kept_and_a_full_memory_changes_nothing(monke
 
 
 def test_the_groups_themselves(spark, plain):
-    docs = frame(spark, list(enumerate([None, *AWKWARD])), TEXTS).coalesce(1)
-    for row in records(docs.withColumn("found", align_tokens(F.col("text"), *plain.vocabularies))):
-        a_ids, b_ids, a_ends, b_ends = row["found"].values()
+    texts = [None, *AWKWARD]
+    rows = tuples(align_tokens(frame(spark, list(enumerate(texts)), TEXTS), *plain.vocabularies))
+    for text, (_, a_ids, b_ids, a_ends, b_ends) in zip(texts, rows, strict=True):
         spans = zip(pairwise([0, *a_ends]), pairwise([0, *b_ends]))
-        assert [(a_ids[slice(*a)], b_ids[slice(*b)]) for a, b in spans] == plain.groups(row["text"])
+        assert [(a_ids[slice(*a)], b_ids[slice(*b)]) for a, b in spans] == plain.groups(text)
 
 
 def test_odd_repeated_and_very_long_rows(spark, plain):
