@@ -25,7 +25,7 @@ from cupel.operators.skew import join_list
 from cupel.session import tasks_for
 from cupel.sources.scratch import materialize, release
 
-GRAM_SIZES = (4, 5, 6, 7, 8, 10, 12, 16, 32)
+GRAM_SIZES = (5, 7, 9, 12, 32)
 MAX_LIST = 8
 
 _END_MARK = " "
@@ -136,7 +136,7 @@ def _ring_arcs(ring: str, length: int, spelled: int) -> list[str]:
 def _grow_grams(arcs: DataFrame, max_list: int, gram_sizes: Sequence[int]) -> list[DataFrame]:
     """Prune the trie of grams level by level, and cut each arc to its first gram that is rare.
 
-    In each stored level, the rows whose gram is in the dictionary have lost their `arc`.
+    A row of a stored level has either its `gram` of the dictionary, or the `arc` to go on with.
     """
     levels, arc, band = [], F.col("arc"), F.col("band")
     for size in sorted(gram_sizes):
@@ -144,9 +144,10 @@ def _grow_grams(arcs: DataFrame, max_list: int, gram_sizes: Sequence[int]) -> li
         grams = arcs.withColumns({"size": F.least(F.lit(size), band), "gram": gram})
         counted = grams.where(band > size).groupBy("gram").count()
         pruned = materialize(counted.where(F.col("count") > max_list))
-        marked = join_list(grams, pruned, ["gram"])
-        still_growing = F.when(F.col("count").isNotNull(), arc)
-        levels.append(materialize(marked.withColumn("arc", still_growing).drop("count")))
+        is_rare = F.col("count").isNull()
+        either = {"gram": F.when(is_rare, F.col("gram")), "arc": F.when(~is_rare, arc)}
+        marked = join_list(grams, pruned, ["gram"]).withColumns(either)
+        levels.append(materialize(marked.drop("count")))
         arcs, is_done = levels[-1].where(arc.isNotNull()), pruned.isEmpty()
         release(pruned)
         if is_done:
@@ -156,10 +157,11 @@ def _grow_grams(arcs: DataFrame, max_list: int, gram_sizes: Sequence[int]) -> li
 
 
 def _without_subsuming(ring: Column) -> Column:
-    """Leave out each gram that holds the next one, which survives every edit that it survives."""
+    """Leave out each gram that holds one of the next two, which survives whenever it does."""
 
     def is_minimal(gram: Column, start: Column) -> Column:
-        return ring[(start + 1) % F.size(ring)]["size"] >= gram["size"]
+        ends = [step + ring[(start + step) % F.size(ring)]["size"] for step in (1, 2)]
+        return F.least(*ends) > gram["size"]
 
     return F.filter(ring, is_minimal)
 
