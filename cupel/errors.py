@@ -29,6 +29,18 @@ class LoadCheckError(CupelError):
     """A load came out with another size than it should have."""
 
 
+class SourceChangedError(CupelError):
+    """A database table kept changing while it was read, so that no read of it was consistent."""
+
+
+class NotSettledError(CupelError):
+    """An iteration did not reach its tolerance in the steps that it is allowed."""
+
+
+class CommandError(CupelError):
+    """A command that ran as a process of its own has failed."""
+
+
 class IncompleteErasureError(CupelError):
     """Erased rows are gone from the tables, but still lie in folders of their older versions."""
 

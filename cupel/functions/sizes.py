@@ -23,6 +23,11 @@ def row_bytes(schema: StructType) -> Column:
     return reduce(add, map(_value_bytes, schema), F.lit(0).cast("bigint"))
 
 
+def text_bytes(schema: StructType) -> Column:
+    """The UTF-8 length of a row's texts. A null counts nothing."""
+    return row_bytes(StructType([f for f in schema if isinstance(f.dataType, StringType)]))
+
+
 def _value_bytes(field: StructField) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):

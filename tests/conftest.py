@@ -1,3 +1,4 @@
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -6,6 +7,10 @@ from cupel.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+# A first example also pays for imports, and a busy machine must not fail a property.
+hypothesis.settings.register_profile("untimed", deadline=None)
+hypothesis.settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -3,7 +3,7 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cupel.schemas import CUSTOMER_FEED, LOAD_BATCH, RAW_CUSTOMER
+from cupel.sources.scratch import materialize
 from cupel.sources.table import Table
 
 SCHEMAS = {
@@ -31,6 +32,9 @@ SCHEMAS = {
     "retired_at timestamp_ntz",
     "match_review": "pair_id bigint, left_id bigint, right_id bigint, queued_at timestamp_ntz, "
     "same_person boolean",
+    "junk_review": "review_id bigint, queued_at timestamp_ntz, customer_id bigint, "
+    "first_name string, last_name string, email string, phone string, address string, city string, "
+    "country string, created_at timestamp_ntz, is_junk boolean",
     "known_country": "country string, dial_code string, aliases array<string>",
     "known_city": "city string, country string",
     "customer": "c_custkey bigint, c_name string, c_acctbal double",
@@ -129,6 +133,24 @@ def stop_at_publish(monkeypatch, after: int = 0) -> None:
     monkeypatch.setattr(Table, "publish", publish_or_stop)
 
 
+def write_between_ranges(monkeypatch, module, writes: Iterable[Callable]) -> list[int]:
+    """Have `module` fetch a read's first range, then let the next write commit, then the others.
+
+    Returns a list to which the number of rows of each such read is added.
+    """
+    pending, fetched = iter(writes), []
+
+    def in_two_steps(rows: DataFrame) -> DataFrame:
+        first = materialize(rows.where("spark_partition_id() = 0"))
+        next(pending, lambda: None)()
+        stored = materialize(first.union(materialize(rows.where("spark_partition_id() > 0"))))
+        fetched.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(module, "materialize", in_two_steps)
+    return fetched
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
