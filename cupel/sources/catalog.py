@@ -1,92 +1,114 @@
-"""Entries in the session's catalog, through which any reader opens a stored table by name."""
+"""Entries in the session's catalog, through which any reader opens a stored table by name.
 
-from collections.abc import Sequence
+An entry is always an external Parquet table on a folder that holds exactly one version's rows. It
+is created once and from then on only altered, so there is no moment without the name.
+"""
+
+import json
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from cupel.errors import SettingError
-from cupel.sources.table import CHANGE_NO, DELETED, Table
+from cupel.schemas import fits
+from cupel.sources.storage import Storage
+from cupel.sources.table import Table
 
+# The note of a version, and the property of its entry, that names the table it was made from.
+SOURCE_TABLE = "source_table"
 
-def register(table: Table, name: str, *, with_location: bool = False) -> None:
-    """Point `namespace.table` at the table's current version.
+# A file in the folder of each table that has an entry. Writers of others need not open the catalog.
+_LISTED = "_listed"
 
-    The entry is a view, or `with_location` an external table on the version's folder. It stays one
-    while versions are single folders; after an append or upsert only a view can describe the rows.
-    Moving an entry takes one step. Only to change its kind, or the columns of an external table,
-    is it dropped first, which touches no file.
-    """
-    spark, version = table.spark, table.version()
-    if version.partition_by:
-        raise SettingError(f"{table.path} is partitioned, and cannot be registered")
-    found = entry_kind(table, name)
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.partition('.')[0]}")
-    owner = _literal(table.path)
-    is_one_folder = len(version.folders) == 1 and not version.changes
-    if not is_one_folder or not (with_location or found == "EXTERNAL"):
-        if found == "EXTERNAL":
-            spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {owner} AS {_definition(table)}")
-        return
-    location = _literal(table.data.uri(version.folders[0]))
-    columns = [(field.name, field.dataType.simpleString()) for field in version.schema]
-    listed = spark.catalog.listColumns(name) if found == "EXTERNAL" else []
-    if [(column.name, column.dataType) for column in listed] == columns:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        spark.sql(f"COMMENT ON TABLE {name} IS {owner}")
-        return
-    if found:
-        spark.sql(f"DROP {'VIEW' if found == 'VIEW' else 'TABLE'} {name}")
-    declared = version.schema.toDDL()
-    spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet COMMENT {owner} LOCATION {location}")
 
+class Entry(NamedTuple):
+    """What the catalog knows of a name. A view has no location."""
 
-def entry_kind(table: Table, name: str) -> str | None:
-    """`VIEW`, `EXTERNAL` or None. A table that no warehouse has registered is never taken over."""
-    catalog = table.spark.catalog
-    if not catalog.tableExists(name):
+    location: str
+    source_table: str | None
+
+
+def find_entry(spark: SparkSession, name: str) -> Entry | None:
+    """The entry of `namespace.table`, if there is one."""
+    if not spark.catalog.tableExists(name):
         return None
-    entry = catalog.getTable(name)
-    registered = (entry.description or "").endswith("/" + name.replace(".", "/"))
-    if entry.tableType != "VIEW" and not (entry.tableType == "EXTERNAL" and registered):
+    facts = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    location = Storage(spark, facts["location"]).root if "location" in facts else ""
+    return Entry(location, facts.get("table_properties", {}).get(SOURCE_TABLE))
+
+
+def own_entry(spark: SparkSession, name: str) -> Entry | None:
+    """As `find_entry`, but refusing a table or view that no warehouse has registered."""
+    entry = find_entry(spark, name)
+    if entry and not entry.location.rpartition("/")[0].endswith(f"/{name.replace('.', '/')}/_data"):
         raise SettingError(f"the catalog already has another table named {name}")
-    return entry.tableType
+    return entry
+
+
+def register(table: Table, name: str) -> None:
+    """Point `namespace.table` at the table's current rows. Only inside `table.writing`.
+
+    Wherever this is stopped, the name reads either the earlier rows or the current ones.
+    """
+    spark, version = table.spark, table.version()
+    entry = own_entry(spark, name)
+    location = table.flat_folder(entry and entry.location)
+    source = version.notes.get(SOURCE_TABLE)
+    recorded = f"TBLPROPERTIES ({SOURCE_TABLE} = {_literal(source)})" if source else ""
+    table.storage.write_text(_LISTED, name)
+    if not entry:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.partition('.')[0]}")
+        declared = f"{name} ({version.schema.toDDL()})"
+        spark.sql(f"CREATE TABLE {declared} USING parquet LOCATION {_literal(location)} {recorded}")
+        return
+    if entry.location != location:
+        _set_columns(spark, name, _bridge(_columns(spark, name), version.schema))
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+    _set_columns(spark, name, version.schema)
+    if entry.source_table != source:
+        change = f"SET {recorded}" if source else f"UNSET TBLPROPERTIES ({SOURCE_TABLE})"
+        spark.sql(f"ALTER TABLE {name} {change}")
 
 
 def keep_registered(table: Table, name: str) -> None:
     """Bring the entry up to date, if there is one of this very table."""
-    catalog = table.spark.catalog
-    if catalog.tableExists(name) and catalog.getTable(name).description == table.path:
+    entry = find_entry(table.spark, name) if table.storage.is_file(_LISTED) else None
+    if entry and entry.location.startswith(f"{table.path}/"):
         register(table, name)
 
 
-def _definition(table: Table) -> str:
-    """What `Table.read` does, as SQL."""
-    version = table.version()
-    columns = _listed(version.schema.names)
-
-    def scan(folders: Sequence[str], wanted: str) -> str:
-        paths = (_listed([table.data.uri(folder)]) for folder in folders)
-        return " UNION ALL ".join(f"SELECT {wanted} FROM parquet.{path}" for path in paths)
-
-    nulls = (
-        f"CAST(NULL AS {f.dataType.simpleString()}) AS {_listed([f.name])}" for f in version.schema
-    )
-    rows = scan(version.folders, columns) or f"SELECT {', '.join(nulls)} WHERE false"
-    if not version.changes:
-        return rows
-    keys = _listed(version.keys)
-    changes = scan(version.changes, f"{columns}, {DELETED}, {CHANGE_NO}")
-    return f"""
-        SELECT {columns} FROM ({rows}) LEFT ANTI JOIN ({changes}) USING ({keys})
-        UNION ALL
-        SELECT {columns} FROM (
-            SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {CHANGE_NO} DESC) AS _age
-            FROM ({changes})
-        ) WHERE _age = 1 AND NOT {DELETED}
+def _bridge(old: StructType, new: StructType) -> StructType:
+    """Columns under which both the old files and the new ones can be read.
+
+    Parquet reads a missing column as null and a narrow integer as a wide one. A column whose type
+    changes in any other way is out of sight while the location moves.
     """
+    fields = {field.name: field for field in new}
+    for field in old:
+        if field.name not in fields or fits(fields[field.name].dataType, field.dataType):
+            fields[field.name] = field
+        elif not fits(field.dataType, fields[field.name].dataType):
+            del fields[field.name]
+    return StructType(list(fields.values())) if fields else StructType.fromDDL("moving string")
+
+
+def _columns(spark: SparkSession, name: str) -> StructType:
+    """As the catalog has them, which works even if the files are gone."""
+    stored = _external_catalog(spark).getTable(*name.lower().split("."))
+    return StructType.fromJson(json.loads(stored.schema().json()))
+
+
+def _set_columns(spark: SparkSession, name: str, columns: StructType) -> None:
+    """Spark SQL can only add columns to a Parquet table. Its catalog can replace them."""
+    if _columns(spark, name).simpleString() != columns.simpleString():
+        in_jvm = spark._jsparkSession.parseDataType(columns.json())
+        _external_catalog(spark).alterTableSchema(*name.lower().split("."), in_jvm)
+        spark._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
 
 
-def _listed(names: Sequence[str]) -> str:
-    return ", ".join("`" + name.replace("`", "``") + "`" for name in names)
+def _external_catalog(spark: SparkSession):
+    return spark._jsparkSession.sharedState().externalCatalog()
 
 
 def _literal(text: str) -> str:

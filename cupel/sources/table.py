@@ -8,7 +8,7 @@ that lists the table's folders appears::
     <table>/_data/[<partition column>=<value>/]write_id=v2-<random>/part-*.parquet
 
 Spark passes over folders that start with an underscore, so a plain read of `<table>` cannot mix
-versions. Other readers use the table's view in the catalog.
+versions. Other readers use the table's entry in the catalog.
 
 Published files are never changed or removed, so a running reader is not disturbed and an old
 version stays readable. `Table.superseded_folders` tells what may be cleared away.
@@ -91,7 +91,7 @@ class Table:
         self.spark = spark
         self.storage = Storage(spark, path)
         self.data = Storage(spark, self.storage.uri("_data"))
-        self.after_publish: Callable[[], None] = lambda: None
+        self.after_writing: Callable[[], None] = lambda: None
         self._lease_seconds = lease_seconds
         self._lease: Lease | None = None
         self._held: Version | None = None
@@ -140,6 +140,7 @@ class Table:
             self._lease = lease
             try:
                 yield self
+                self.after_writing()
             finally:
                 self._lease = None
                 while self._unpublished:
@@ -273,9 +274,23 @@ class Table:
             self._unpublished.pop(folder.rpartition("=")[2], None)
         self.storage.rename(draft, _version_file(number))
         self._held = version
-        self.after_publish()
         return version
 
+    def flat_folder(self, known: str | None = None) -> str:
+        """A folder whose files hold exactly the current rows. Only inside `writing`.
+
+        After an append or upsert that takes a copy, unless the folder `known` is one already. The
+        copy counts as superseded once the next version is published.
+        """
+        version = self.version()
+        if len(version.all_folders) == 1 and not version.partition_by:
+            return self.data.uri(version.folders[0])
+        if known and known.startswith(f"{self.data.root}/") and _staged_for(known) > version.number:
+            return known
+        (copy,) = self.stage(self.read()).folders
+        del self._unpublished[copy.rpartition("=")[2]]
+        return self.data.uri(copy)
+
     def data_bytes(self, version: Version | None = None) -> int:
         """The size of a version's data files, without Spark's marker files."""
         folders = (version or self.version()).all_folders

@@ -55,7 +55,7 @@ class Warehouse:
         self.storage.make_folder(namespace)
         stored = Table(self.spark, self.storage.uri(f"{namespace}/{table}"))
         if not self._is_trial:
-            stored.after_publish = lambda: catalog.keep_registered(stored, name)
+            stored.after_writing = lambda: catalog.keep_registered(stored, name)
         return stored
 
     def table_names(self) -> list[str]:
@@ -65,14 +65,16 @@ class Warehouse:
         return sorted(name for name in names if self.table(name).exists())
 
     def register(self, name: str) -> None:
-        """Let `spark.table(name)` read the table, now and after every later change.
+        """Let `spark.table(name)` read the table, now and after every later run that writes it.
 
-        A trial run leaves the catalog alone, as its files do not last.
+        Such a reader needs all rows in one folder, so a run that appends or upserts then ends with
+        copying the table. A trial run leaves the catalog alone, as its files do not last.
         """
         if not self._is_trial:
-            catalog.register(self.table(name), name)
+            with self.table(name).writing() as table:
+                catalog.register(table, name)
 
-    def publish(self, name: str, rows: DataFrame) -> None:
+    def publish(self, name: str, rows: DataFrame, source_table: str | None = None) -> None:
         """Replace the table, and make it a catalog table whose location holds just these rows.
 
         The name moves only once the new files are complete, so a stopped run leaves the last good
@@ -81,9 +83,9 @@ class Warehouse:
         if self._is_trial and self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
             raise SettingError(f"give a warehouse, since {name} outlasts this application")
         with self.table(name).writing() as table:
-            catalog.entry_kind(table, name)
-            table.replace(rows)
-            catalog.register(table, name, with_location=True)
+            catalog.own_entry(self.spark, name)
+            table.replace(rows, notes={catalog.SOURCE_TABLE: source_table})
+            catalog.register(table, name)
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream remembers what it has read."""

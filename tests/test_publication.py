@@ -1,6 +1,9 @@
 """Tables published in the catalog, as readers without this library find them."""
 
+from itertools import count
+
 import pytest
+from pyspark.sql import SparkSession
 
 from cupel.errors import SettingError
 from cupel.plans.silver.publication import ordinary_reads
@@ -38,6 +41,51 @@ def test_the_name_follows_appends_and_changes_of_columns(spark, store):
         assert found(spark) == [tuples(rows)] * 2
 
 
+def stop_at_catalog_change(patch, allowed):
+    """Let so many changes of the catalog through, and stop the run at the next."""
+    left = iter(range(allowed))
+
+    def guarded(change, is_change):
+        def change_or_stop(*arguments):
+            if is_change(*arguments) and next(left, None) is None:
+                raise Stopped
+            return change(*arguments)
+
+        return change_or_stop
+
+    statements = guarded(SparkSession.sql, lambda _, sql, *__: not sql.startswith("DESCRIBE"))
+    patch.setattr(SparkSession, "sql", statements)
+    patch.setattr(catalog, "_set_columns", guarded(catalog._set_columns, lambda *_: True))
+
+
+@pytest.mark.parametrize("change", ["upsert", "wider key", "narrower key"])
+def test_a_stop_at_any_catalog_statement_leaves_both_routes_readable(spark, store, change):
+    old = spark.range(200).selectExpr("int(id) AS id").coalesce(1)
+    table, key = store.table(NAME), "smallint" if change == "narrower key" else "bigint"
+
+    def run():
+        if change == "upsert":
+            table.upsert(old.selectExpr("-1 AS id").limit(1), ["id"])
+        else:
+            store.publish(NAME, spark.range(1).selectExpr(f"{key}(id) AS id"), "raw.numbers")
+
+    for allowed in count():
+        store.publish(NAME, old)
+        table.upsert(old.limit(1), ["id"])
+        try:
+            with pytest.MonkeyPatch.context() as patch:
+                stop_at_catalog_change(patch, allowed)
+                run()
+            break
+        except Stopped:
+            assert found(spark) in ([tuples(old)] * 2, [tuples(table.read())] * 2)
+        with table.writing():
+            pass
+        assert spark.table(NAME).dtypes == table.read().dtypes
+    assert allowed >= 3 and found(spark) == [tuples(table.read())] * 2
+    assert catalog.find_entry(spark, NAME).location not in table.superseded_folders()
+
+
 def test_a_table_of_someone_else_is_left_alone(spark, store):
     spark.sql("CREATE SCHEMA IF NOT EXISTS published")
     spark.range(3).write.saveAsTable("published.theirs")
