@@ -18,6 +18,10 @@ class TableSet:
     def __init__(self, store: Warehouse, name: str):
         self._index = store.table(name)
 
+    def exists(self) -> bool:
+        """Whether any replacement has been completed."""
+        return self._index.exists()
+
     def read(self) -> dict[str, DataFrame]:
         """Every member by its name, all from the last replacement that was completed."""
         numbers = self._index.version().notes[_MEMBERS]
