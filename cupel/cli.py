@@ -16,10 +16,13 @@ from cupel.errors import CupelError
 from cupel.functions.randomness import DEFAULT_SEED
 from cupel.jobs import JOBS, Job
 from cupel.operators.spec import CleansingSpec
-from cupel.plans.customers import RAW_TABLE, SILVER_CUSTOMER, SILVER_TABLE
+from cupel.plans.customers import RAW_TABLE, SILVER_CUSTOMER, SILVER_TABLE, WIDE_KEY_SILVER
+from cupel.plans.identity.master import refresh_masters
 from cupel.plans.ingest.snapshot import SNAPSHOT_TABLE, extract_snapshot
 from cupel.plans.profiling.suggestions import suggest, to_spec
 from cupel.plans.silver.database_loads import load_and_refresh
+from cupel.plans.silver.database_sync import BY_BATCH, FEED_TABLE, sync_changes
+from cupel.plans.silver.layers import cleanse_by_name, report_by_name
 from cupel.plans.silver.refresh import DEFAULT_SPLIT, refresh_database_silver, refresh_silver
 from cupel.plans.synthetic import generate
 from cupel.plans.synthetic.customers import DEFAULT_AS_OF
@@ -41,7 +44,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     running = SparkSession.getActiveSession()
-    spark = running or start_session(f"cupel {args.command}", args.master)
+    warehouse = getattr(args, "warehouse", None)
+    spark = running or start_session(f"cupel {args.command}", args.master, warehouse=warehouse)
     try:
         result = args.run(spark, args)
         if result is not None and args.output:
@@ -75,6 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_database_commands(command)
     _add_generator_commands(command)
     _add_table_commands(command)
+    _add_catalog_commands(command)
     for name, job in JOBS.items():
         added = command(name.replace("_", "-"), partial(_run_job, job), inspect.getdoc(job))
         added.add_argument("--data", required=True, help="the folder of the input tables")
@@ -112,14 +117,17 @@ def _add_database_commands(command: Callable[..., argparse.ArgumentParser]) -> N
     scan = command("read-table", _read_table)
     load = command("generate-database", _generate_database)
     append = command("load-and-refresh", _load_and_refresh)
-    for parser in (refresh, extract, scan, load, append):
+    sync = command("sync-silver", _sync_silver)
+    for parser in (refresh, extract, scan, load, append, sync):
         parser.add_argument("--url", required=True, help="JDBC URL of the database")
         parser.add_argument("--user", help=f"whose password is in ${PASSWORD_VARIABLE}")
         parser.add_argument("--jdbc-class", help="class name; needed for a jar given with --jars")
-    for parser in (refresh, extract, scan):
-        parser.add_argument("--source", default=RAW_TABLE, help="default: %(default)s")
+    for parser in (refresh, extract, scan, sync):
+        source = FEED_TABLE if parser is sync else RAW_TABLE
+        parser.add_argument("--source", default=source, help="default: %(default)s")
         parser.add_argument("--fetch-size", type=int, default=jdbc.FETCH_SIZE)
-    for parser, target in ((refresh, SILVER_TABLE), (extract, SNAPSHOT_TABLE), (load, RAW_TABLE)):
+    targets = {refresh: SILVER_TABLE, sync: SILVER_TABLE, extract: SNAPSHOT_TABLE, load: RAW_TABLE}
+    for parser, target in targets.items():
         parser.add_argument("--target", default=target, help="default: %(default)s")
     for parser in (refresh, extract):
         parser.add_argument("--split-column", default=DEFAULT_SPLIT.column)
@@ -128,6 +136,7 @@ def _add_database_commands(command: Callable[..., argparse.ArgumentParser]) -> N
         parser.add_argument("--then-by", help="a time column that splits a key with many rows")
     for parser in (refresh, load):
         parser.add_argument("--warehouse", help="a folder in which to keep the record of the run")
+    for parser in (refresh, load, sync):
         parser.add_argument("--batch-size", type=int, default=jdbc.BATCH_SIZE)
         parser.add_argument("--writers", type=int, default=jdbc.WRITERS, help="connections")
     _add_warehouse(extract)
@@ -135,6 +144,11 @@ def _add_database_commands(command: Callable[..., argparse.ArgumentParser]) -> N
     refresh.add_argument("--lower-bound", type=int, default=DEFAULT_SPLIT.lower)
     refresh.add_argument("--upper-bound", type=int, default=DEFAULT_SPLIT.upper)
     refresh.add_argument("--find-bounds", action="store_true", help="ask the database for them")
+    refresh.add_argument("--whole-ranges", action="store_true", help="even if one is overfull")
+    refresh.add_argument("--read-twice", action="store_true", help="if rows are edited in place")
+    sync.add_argument("--spec", help="a JSON description; default: the customer rules")
+    sync.add_argument("--batch-column", default=BY_BATCH.column)
+    sync.add_argument("--parts", type=int, default=BY_BATCH.parts, help="parallel reads")
     append.add_argument("--load", required=True, help="a Parquet file or folder of raw rows")
     append.add_argument("--name", required=True, help="of the load, or of its records' sender")
     append.add_argument("--record-key", help="a column of record numbers, each to be taken once")
@@ -147,9 +161,9 @@ def _database(args: Arguments) -> jdbc.Database:
     return jdbc.Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), args.jdbc_class)
 
 
-def _spec(args: Arguments) -> CleansingSpec:
+def _spec(args: Arguments, default: CleansingSpec = SILVER_CUSTOMER) -> CleansingSpec:
     if not args.spec:
-        return SILVER_CUSTOMER
+        return default
     return CleansingSpec.from_json(Path(args.spec).read_text(encoding="utf-8"))
 
 
@@ -162,13 +176,31 @@ def _raw_to_silver(spark: SparkSession, args: Arguments) -> DataFrame:
         args.source,
         args.target,
         spec=_spec(args),
-        split=jdbc.ReadSplit(args.split_column, args.parts, *bounds, args.cuts, args.then_by),
+        split=jdbc.ReadSplit(
+            args.split_column, args.parts, *bounds, args.cuts, args.then_by, not args.whole_ranges
+        ),
         fetch_size=args.fetch_size,
         batch_size=args.batch_size,
         writers=args.writers,
+        read_twice=args.read_twice,
     )
 
 
+def _sync_silver(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the source's new batches into the silver table in place, and show the log of runs."""
+    return sync_changes(
+        spark,
+        _database(args),
+        args.source,
+        args.target,
+        spec=_spec(args, WIDE_KEY_SILVER),
+        split=jdbc.ReadSplit(args.batch_column, args.parts),
+        fetch_size=args.fetch_size,
+        batch_size=args.batch_size,
+        writers=args.writers,
+    ).orderBy("run_no")
+
+
 def _load_and_refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append a load to the raw database table once, refresh silver, and show the log of runs."""
     rows = spark.read.parquet(args.load)
@@ -246,7 +278,12 @@ def _add_table_commands(command: Callable[..., argparse.ArgumentParser]) -> None
     for parser in (cleanse, propose):
         parser.add_argument("--source", required=True, help="a Parquet file or folder")
     cleanse.add_argument("--spec", help="a JSON description; default: the customer rules")
-    upkeep = {"export": _export, "compact": _compact, "superseded": _superseded}
+    upkeep = {
+        "export": _export,
+        "compact": _compact,
+        "superseded": _superseded,
+        "refresh-masters": _refresh_masters,
+    }
     for parser in (cleanse, *(command(name, run) for name, run in upkeep.items())):
         _add_warehouse(parser)
         parser.add_argument("--table", default=SILVER_TABLE, help="default: %(default)s")
@@ -280,7 +317,36 @@ def _superseded(spark: SparkSession, args: Arguments) -> None:
         print(folder)
 
 
+def _refresh_masters(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rebuild the master records from a stored silver table, keeping their ids."""
+    store = Warehouse(spark, args.warehouse)
+    return refresh_masters(store, store.table(args.table).read())
+
+
 def _runs(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the recorded runs, the latest first."""
     runs = Warehouse(spark, args.warehouse).runs()
     return runs.orderBy(runs["run_id"].desc())
+
+
+def _add_catalog_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    cleanse = command("cleanse-by-name", _cleanse_by_name)
+    report = command("report-by-name", _report_by_name)
+    for parser in (cleanse, report):
+        _add_warehouse(parser)
+    cleanse.add_argument("--source", default=RAW_TABLE, help="default: %(default)s")
+    cleanse.add_argument("--target", default=SILVER_TABLE, help="default: %(default)s")
+    cleanse.add_argument("--spec", help="a JSON description; default: the customer rules")
+    report.add_argument("--tables", nargs="+", default=[RAW_TABLE, SILVER_TABLE])
+    report.add_argument("--key", default="customer_id", help="default: %(default)s")
+
+
+def _cleanse_by_name(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Cleanse one table of the catalog into another, with 64-bit keys."""
+    store = Warehouse(spark, args.warehouse)
+    return cleanse_by_name(store, args.source, args.target, _spec(args, WIDE_KEY_SILVER))
+
+
+def _report_by_name(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Measure tables of the catalog, and show the source that each one's writer recorded."""
+    return report_by_name(spark, args.tables, args.key)

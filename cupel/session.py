@@ -1,22 +1,57 @@
 """Starting a Spark session, and reading from one how widely work should be spread."""
 
 from collections.abc import Mapping
+from pathlib import Path
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Sorting this many narrow rows stays within the processor's caches.
 ROWS_PER_TASK = 1_000_000
 MAX_TASK_WAVES = 32
 
+CATALOG_FOLDER = "_catalog"
+_CATALOG_SETTING = "spark.sql.catalogImplementation"
+
 
 def start_session(
-    name: str, master: str | None = None, settings: Mapping[str, str] | None = None
+    name: str,
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
+    warehouse: str | None = None,
 ) -> SparkSession:
-    """A session in UTC. Sizing is left to `spark-submit` and the cluster's defaults."""
-    builder = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
+    """A session in UTC. Sizing is left to `spark-submit` and the cluster's defaults.
+
+    Given a `warehouse` on a mounted file system, table names are kept in its `lasting_catalog`,
+    unless the settings or the cluster have chosen a catalog.
+    """
+    wanted = {"spark.app.name": name, "spark.sql.session.timeZone": "UTC", **(settings or {})}
     if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+        wanted["spark.master"] = master
+    context = SparkContext.getOrCreate(SparkConf().setAll(list(wanted.items())))
+    folder = warehouse and _mounted_path(context, warehouse)
+    if folder and not context.getConf().contains(_CATALOG_SETTING):
+        (folder / CATALOG_FOLDER).mkdir(parents=True, exist_ok=True)
+        system = getattr(context._jvm, "java.lang.System")
+        system.setProperty("derby.stream.error.file", str(folder / CATALOG_FOLDER / "derby.log"))
+        # Once the context runs, Spark hands a session's settings to Hadoop just as they are.
+        wanted |= {k.removeprefix("spark.hadoop."): v for k, v in lasting_catalog(folder).items()}
+    return SparkSession.builder.config(map=wanted).getOrCreate()
+
+
+def lasting_catalog(warehouse: str | Path) -> dict[str, str]:
+    """The settings with which any Spark program opens a warehouse's tables by name.
+
+    They choose the metastore that comes with Spark, embedded in the process and kept in the
+    warehouse. No server runs, and so only one process at a time can have it open.
+    """
+    folder = Path(warehouse).absolute() / CATALOG_FOLDER
+    return {
+        _CATALOG_SETTING: "hive",
+        "spark.sql.warehouse.dir": f"file:{folder}/namespaces",
+        "spark.hadoop.javax.jdo.option.ConnectionURL": f"jdbc:derby:{folder}/metastore;create=true",
+        "spark.hadoop.hive.metastore.disallow.incompatible.col.type.changes": "false",
+    }
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -29,3 +64,9 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     """Tasks for a step that multiplies its rows, which Spark would size by its small input."""
     wanted = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK)
     return min(wanted, MAX_TASK_WAVES * parallelism(spark))
+
+
+def _mounted_path(context: SparkContext, address: str) -> Path | None:
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(address)
+    uri = path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    return Path(uri.getPath()) if uri.getScheme() == "file" else None

@@ -8,8 +8,10 @@ from cupel.jobs import JOBS, sql_definition
 from cupel.plans.privacy.copies import SECRET_VARIABLE
 from tests.support import assert_same_rows, data_dir, run_sql
 
-STATED = [name for name, job in JOBS.items() if sql_definition(job)]
-NOT_STATED = [name for name in JOBS if name not in STATED]
+# This job starts three applications. test_layers.py compares it with its SQL on the same tables.
+IN_PROCESS = [name for name in JOBS if name != "layers_across_processes"]
+STATED = [name for name in IN_PROCESS if sql_definition(JOBS[name])]
+NOT_STATED = [name for name in IN_PROCESS if name not in STATED]
 SHARING_A_CATALOG_NAME = ["publish_silver_by_name"]
 
 
