@@ -1,9 +1,13 @@
-"""The standard wording of common license notices, by SPDX identifier where there is one."""
+"""The standard wording of common license notices, by SPDX identifier where there is one.
+
+Square brackets mark a part that may vary: its standard words, and then each other form after a bar.
+The form `*` stands for any name of a few words.
+"""
 
 _GNU_HEADER = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of "
-    "the {name} as published by the Free Software Foundation, either version {version} of the "
-    "License, or (at your option) any later version."
+    "This [program|library|file|software] is free software: you can redistribute it and/or modify "
+    "it under the terms of the {name} as published by the Free Software Foundation, either version "
+    "{version} of the License, or (at your option) any later version."
 )
 _GNU = {
     "GPL-2.0": ("GNU General Public License", "2"),
@@ -22,43 +26,49 @@ _CREATIVE_COMMONS = {
 }
 _BSD_CLAUSES = (
     "Redistribution and use in source and binary forms, with or without modification, are "
-    "permitted provided that the following conditions are met: 1. Redistributions of source code "
-    "must retain the above copyright notice, this list of conditions and the following disclaimer. "
-    "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
-    "conditions and the following disclaimer in the documentation and/or other materials provided "
-    "with the distribution."
+    "permitted provided that the following conditions are met: [1.|a|] Redistributions of source "
+    "code must retain the [above|] copyright notice, this list of conditions and the following "
+    "disclaimer. [2.|b|] Redistributions in binary form must reproduce the [above|] copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or "
+    "other materials provided with the distribution."
 )
 _BSD_ENDORSEMENT = (
-    "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
-    "endorse or promote products derived from this software without specific prior written "
+    "[3.|c|] Neither the name of [the copyright holder|*] nor the names of its contributors may be "
+    "used to endorse or promote products derived from this software without specific prior written "
     "permission."
 )
 _MIT_GRANT = (
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-    'and associated documentation files (the "Software"), to deal in the Software without '
-    "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
-    "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
-    "Software is furnished to do so, subject to the following conditions:"
+    "Permission is hereby granted, free of charge, to any [person|individual] obtaining a copy of "
+    'this software and associated documentation files (the "[Software|Materials]"), to deal in the '
+    "[Software|Materials] without restriction, including without limitation the rights to use, "
+    "copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+    "[Software|Materials], and to permit persons to whom the [Software is|Materials are] furnished "
+    "to do so, subject to the following conditions:"
 )
 _NAMES = {
-    "MIT": "the MIT License",
-    "Apache-2.0": "the Apache License, Version 2.0",
-    "MPL-2.0": "the Mozilla Public License, version 2.0",
-    "BSD-2-Clause": "the BSD 2-Clause License",
-    "BSD-3-Clause": "the BSD 3-Clause License",
+    "MIT": "[the|an|] MIT [License|Licence]",
+    "Apache-2.0": "[the|] Apache [License|Licence], [Version|v|] 2.0",
+    "MPL-2.0": "[the|] Mozilla Public [License|Licence], [version|v|] 2.0",
+    "BSD-2-Clause": "[the|a|] BSD 2-Clause [License|Licence]",
+    "BSD-3-Clause": "[the|a|] BSD 3-Clause [License|Licence]",
     "CC0-1.0": "CC0 1.0",
-    **{key: f"the {name}, version {version}" for key, (name, version) in _GNU.items()},
+    **{key: f"[the|] {name}, [version|v|] {version}" for key, (name, version) in _GNU.items()},
     **{f"CC-{terms}-4.0": f"CC {terms} 4.0" for terms in _CREATIVE_COMMONS},
 }
 
-# Pairs of a license and one way of stating it.
+# Pairs of a license and the template of one way of stating it.
 NOTICES: tuple[tuple[str, str], ...] = (
     *(
         (key, f"{verb} under {name}")
         for key, name in _NAMES.items()
-        for verb in ("Licensed", "Released")
+        for verb in ("[Licensed|Licenced]", "[Released|Distributed|Published|Provided|Available]")
     ),
     *((key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
+    *(
+        (key, f"SPDX-License-Identifier: {key}-{versions}")
+        for key in _GNU
+        for versions in ("only", "or-later")
+    ),
     *((key, _GNU_HEADER.format(name=name, version=v)) for key, (name, v) in _GNU.items()),
     *(
         (f"CC-{terms}-4.0", f"licensed under a Creative Commons {name} 4.0 International License")
@@ -76,10 +86,14 @@ NOTICES: tuple[tuple[str, str], ...] = (
 )
 
 # Beginnings of words, one of which every notice holds. They say where in a text to look.
-CUES = ("licen", "copyright", "releas", "reserved", "permission", "redistribut", "unencumbered")
+CUES = tuple("cc copyright licen permission redistribut releas reserved unencumbered".split())
 
-# Words that change what a notice grants. So does any word with a digit.
-DECISIVE_WORDS = frozenset(
-    "no not never nor only except without commercial noncommercial nc nd sa noderivatives "
-    "sharealike lesser affero mit apache mozilla bsd gpl lgpl agpl mpl cc".split()
+# Words that take a notice back or put it in doubt, before or after it in its sentence.
+NEGATIONS = frozenset("no not never neither nor none nothing cannot false untrue".split())
+DOUBTS_BEFORE = NEGATIONS | frozenset(
+    "if unless whether were would could might should formerly previously once".split()
+)
+LIMITS_AFTER = NEGATIONS | frozenset(
+    "but however only except exception exceptions excluding unless until restriction restrictions "
+    "prohibited forbidden revoked withdrawn".split()
 )

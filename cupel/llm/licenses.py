@@ -2,11 +2,13 @@
 
 Blocks are the stretches around cue words. Each is compressed by Zstandard alone, and once with
 each template as a raw dictionary: a block that holds the template shrinks by about as much as the
-template itself would. The templates that save most are then aligned with the block word by word,
-and the exact differences decide whether a notice is confirmed.
+template itself would. The templates that save most are then aligned with the block word by word.
+A notice is confirmed only if every difference is one that its template marks as variable, its
+identifier ends where the template's does, and the rest of its sentence does not take it back.
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.errors import SettingError
-from cupel.llm.license_notices import CUES, DECISIVE_WORDS, NOTICES
+from cupel.llm.license_notices import CUES, DOUBTS_BEFORE, LIMITS_AFTER, NOTICES
 from cupel.llm.words import per_text
 from cupel.sources.files import read_input
 
@@ -38,6 +40,11 @@ _FINDING = pa.struct(
     }
 )
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+_VARIABLE_PART = re.compile(r"\[([^\[\]]*\|[^\[\]]*)\]")
+_ANY_NAME = rf"(?:(?!(?:{'|'.join(sorted(LIMITS_AFTER))}) )\S+ ){{1,8}}"
+# A sentence ends at a stop, at a blank line, and where a line starts with a capitalised word.
+_SENTENCE_END = re.compile(r"[.!?;](?=\W|\Z)|\n(?=[^\w\n]*+(?:\n|[A-Z][a-z]|SPDX))")
+_JOINERS = ("-", "_", ".", "+")
 
 # The lowest level at which Zstandard looks for matches as short as three bytes.
 _LEVEL = 14
@@ -55,11 +62,18 @@ class _Match:
 class _Template:
     def __init__(self, license_id: str, wording: str):
         self.license = license_id
-        self.words = [word.lower() for word in _WORD.findall(wording)]
+        self.words = _words_of(standard_wording(wording))
+        self.introduces_terms = wording.endswith(":")
+        parts = (part.split("|") for part in _VARIABLE_PART.split(wording))
+        self._allowed = "".join(f"(?:{'|'.join(map(_form_pattern, forms))})" for forms in parts)
         content = _joined(self.words)
         raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(level=_LEVEL, dict_data=raw)
 
+    def allows(self, words: Sequence[str]) -> bool:
+        """Whether the words differ from the standard ones in variable parts only."""
+        return re.fullmatch(self._allowed, " ".join([*words, ""])) is not None
+
     def align(self, words: np.ndarray) -> tuple[int, int, int]:
         """The range of `words` with the fewest word edits to the template, and those edits."""
         # A cell holds its edits in the high bits and the start of its range in the low ones.
@@ -74,6 +88,46 @@ class _Template:
         return int(row[last] % edit), last, int(row[last] >> 32)
 
 
+class _Sentences:
+    """The surroundings of the notices in one text."""
+
+    def __init__(self, text: str, found: list[re.Match], words: list[str]):
+        self._text, self._found, self._words = text, found, words
+        self._ends = [-1, *(end.start() for end in _SENTENCE_END.finditer(text)), len(text)]
+        # The "n't" of a contraction is cut off as the word "t".
+        self._meant = [
+            "not" if word == "t" and self._gap(index) in ("'", "’") else word
+            for index, word in enumerate(words)
+        ]
+        self._doubts = [index for index, word in enumerate(self._meant) if word in DOUBTS_BEFORE]
+        self._limits = [index for index, word in enumerate(self._meant) if word in LIMITS_AFTER]
+
+    def objections(self, match: _Match) -> tuple[list[str], list[str]]:
+        """The words before and after a match that make it something else than its template."""
+        found, first, last = self._found, match.first, match.last
+        start = self._ends[bisect_right(self._ends, found[first].start()) - 1]
+        end = self._ends[bisect_left(self._ends, found[last - 1].end())]
+        doubt, limit = bisect_left(self._doubts, first), bisect_left(self._limits, last)
+        before = [i for i in self._doubts[max(doubt - 1, 0) : doubt] if found[i].start() > start]
+        if self._gap(first) == "-" and self._words[first - 1] in ("non", "un"):
+            before.append(first - 1)
+        joined = last
+        while self._gap(joined) in _JOINERS:
+            joined += 1
+        after = self._words[last:joined]
+        if not after and not match.template.introduces_terms:
+            nearest = self._limits[limit : limit + 1]
+            after = [self._meant[index] for index in nearest if found[index].end() <= end]
+            after += ["?"] * self._text.startswith("?", end)
+        return [self._meant[index] for index in before], after
+
+    def _gap(self, index: int) -> str | None:
+        """What stands between a word and the one before it."""
+        if not 0 < index < len(self._found):
+            return None
+        return self._text[self._found[index - 1].end() : self._found[index].start()]
+
+
 class LicenseScanner:
     """Scans one text at a time. A task builds it once, as its compressors cannot be shipped."""
 
@@ -97,21 +151,24 @@ class LicenseScanner:
         found = list(_WORD.finditer(text))
         words = [word[0].lower() for word in found]
         matches = [m for span in self._blocks(words) for m in self._matches(words, *span)]
-        taken = np.zeros(len(words), bool)
+        if not matches:
+            return []
+        sentences, taken = _Sentences(text, found, words), np.zeros(len(words), bool)
         findings = []
         # Where notices overlap, the one with most agreeing words and fewest edits stands.
         for match in sorted(matches, key=_merit):
             if not taken[match.first : match.last].any():
                 taken[match.first : match.last] = True
-                differing = _differing(match.template.words, words[match.first : match.last])
+                own = words[match.first : match.last]
+                before, after = sentences.objections(match)
                 findings.append(
                     {
                         "license": match.template.license,
                         "start": found[match.first].start(),
                         "end": found[match.last - 1].end(),
                         "saved_bytes": match.saved,
-                        "confirmed": not any(_is_decisive(change[1:]) for change in differing),
-                        "differences": differing,
+                        "confirmed": match.template.allows(own) and not before and not after,
+                        "differences": _differing(match.template.words, [*before, *own, *after]),
                     }
                 )
         return sorted(findings, key=lambda finding: finding["start"])
@@ -165,21 +222,27 @@ def scan_licenses(
     A finding has the `license`, the `start` and `end` of the notice in characters, `saved_bytes`,
     and the `differences` from the template, as `-word` and `+word`. Case, punctuation and line
     breaks do not count. A template is tried if it saves `min_saving` of what it saves on itself,
-    and is reported if at most `max_difference` of its words differ. It is `confirmed` unless a
-    differing word changes the terms, like "not" or a version number. Null and empty texts give an
-    empty array.
+    and is reported if at most `max_difference` of its words differ. It is `confirmed` if they
+    differ only as the template's variable parts allow. A negation or limit in its sentence, or the
+    rest of a longer identifier, is listed as a difference too, and rules that out.
+
+    Null and empty texts give an empty array, and an empty table no rows. Of overlapping notices
+    that tie, the one that saves more and then the earlier one stands. The result depends on the
+    text alone, so repeated rows get equal ones, and no other column is touched.
     """
     if not 0 <= max_difference < 1:
         raise SettingError("max_difference must be at least 0 and below 1")
     for license_id, wording in notices:
-        if not any(word.lower().startswith(tuple(cues)) for word in _WORD.findall(wording)):
+        if not any(word.startswith(tuple(cues)) for word in _words_of(standard_wording(wording))):
             raise SettingError(f"a notice of {license_id} holds none of the cues")
 
+    any_cue = f"(?:^|[^a-z0-9])(?:{'|'.join(map(re.escape, cues))})"
+
     def start():
         scanner = LicenseScanner(notices, cues, min_saving, max_difference)
 
         def scan(texts: pa.Array) -> dict:
-            cued = pc.match_substring_regex(texts, "|".join(map(re.escape, cues)), ignore_case=True)
+            cued = pc.match_substring_regex(texts, any_cue, ignore_case=True)
             wanted = enumerate(cued.to_pylist())
             findings = [scanner.scan(texts[row].as_py()) if cue else [] for row, cue in wanted]
             return {"findings": pa.array(findings, pa.list_(_FINDING))}
@@ -198,6 +261,19 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", licenses.alias("licenses"), "findings")
 
 
+def standard_wording(template: str) -> str:
+    """The template with the standard words in each of its variable parts."""
+    return _VARIABLE_PART.sub(lambda part: part[1].partition("|")[0], template)
+
+
+def _words_of(text: str) -> list[str]:
+    return [word.lower() for word in _WORD.findall(text)]
+
+
+def _form_pattern(form: str) -> str:
+    return _ANY_NAME if form == "*" else "".join(f"{re.escape(word)} " for word in _words_of(form))
+
+
 def _joined(words: Sequence[str]) -> bytes:
     return f" {' '.join(words)} ".encode()
 
@@ -214,7 +290,3 @@ def _differing(expected: list[str], actual: list[str]) -> list[str]:
         if kind != "equal"
         for change in (*(f"-{w}" for w in expected[i:j]), *(f"+{w}" for w in actual[k:m]))
     ]
-
-
-def _is_decisive(word: str) -> bool:
-    return word in DECISIVE_WORDS or any(character.isdigit() for character in word)

@@ -1,11 +1,14 @@
 """License scans: every notice is found, near relatives are told apart, and changes are shown."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from cupel.errors import SettingError
 from cupel.llm.license_notices import CUES, NOTICES
-from cupel.llm.licenses import LicenseScanner, document_licenses, scan_licenses
+from cupel.llm.licenses import LicenseScanner, document_licenses, scan_licenses, standard_wording
 from tests.llm.corpus import ODD_TEXTS, given, prose
 from tests.support import data_dir, frame, records, tuples
 
@@ -16,6 +19,8 @@ LINES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "All rights reserved.": "All-Rights-Reserved",
 }
+STANDARD = [(license_id, standard_wording(template)) for license_id, template in NOTICES]
+MIT_GRANT, BSD_2, BSD_3 = (text for _, text in STANDARD if text.startswith(("Permi", "Redist")))
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +30,7 @@ def scan():
 
 def test_every_notice_is_found_inside_other_text_whatever_its_case_and_line_breaks(scan):
     for seed, (license_id, wording) in enumerate(NOTICES):
-        notice = wording.upper().replace(" ", "\n# ", 2)
+        notice = standard_wording(wording).upper().replace(" ", "\n# ", 2)
         text = f"{prose(seed, 200)} {notice} {prose(-seed, 200)}"
         (finding,) = scan(text)
         assert (finding["license"], finding["differences"]) == (license_id, [])
@@ -34,14 +39,85 @@ def test_every_notice_is_found_inside_other_text_whatever_its_case_and_line_brea
 
 
 def test_changed_wording_is_listed_and_changed_terms_are_not_confirmed(scan):
-    grant = next(wording for _, wording in NOTICES if wording.startswith("Permission"))
-    (harmless,) = scan(grant.replace("any person", "any individual"))
-    (decisive,) = scan(grant.replace("is hereby", "is not hereby"))
+    (harmless,) = scan(MIT_GRANT.replace("any person", "any individual"))
+    (decisive,) = scan(MIT_GRANT.replace("is hereby", "is not hereby"))
     assert (harmless["confirmed"], harmless["differences"]) == (True, ["-person", "+individual"])
     assert (decisive["confirmed"], decisive["differences"]) == (False, ["+not"])
     assert not any(f["confirmed"] for f in scan("Licensed under the Apache License, Version 1.1."))
 
 
+@pytest.mark.parametrize(
+    ("text", "differences"),
+    [
+        ("This software is not licensed under the MIT License.", ["+not"]),
+        ("It isn’t, as some say,\nlicensed under the MIT License.", ["+not"]),
+        ("NO LONGER\nRELEASED UNDER THE MIT LICENSE", ["+no"]),
+        ("Is this licensed under the MIT License?", ["+?"]),
+        ("Licensed under the MIT License, except for commercial use.", ["+except"]),
+        ("Unlicensed under the MIT License.", None),
+        (MIT_GRANT.replace("granted", "denied"), ["-granted", "+denied"]),
+        (MIT_GRANT.replace("and/or sell ", ""), ["-and", "-or", "-sell"]),
+        (BSD_2.replace("permitted", "prohibited"), ["-permitted", "+prohibited"]),
+        (BSD_3.replace("the copyright holder", "anyone except us"), None),
+        ("SPDX-License-Identifier: MIT-0", ["+0"]),
+        (
+            "SPDX-License-Identifier: BSD-3-Clause-No-Nuclear-License",
+            ["+no", "+nuclear", "+license"],
+        ),
+    ],
+)
+def test_denied_altered_and_longer_notices_are_not_confirmed(scan, text, differences):
+    (finding,) = scan(text)
+    assert not finding["confirmed"] and differences in (None, finding["differences"])
+
+
+@pytest.mark.parametrize(
+    ("text", "license_id"),
+    [
+        ("There is no warranty. Distributed under the MIT License. Do not call.", "MIT"),
+        ("The text is available under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("No warranty\nLicensed under MIT License\n\nno support", "MIT"),
+        ('Licensed under the Apache License, Version 2.0 ("License"); you may not', "Apache-2.0"),
+        ("# do not edit\n# SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"),
+        (re.sub(r"\d\.", "*", BSD_3).replace("the copyright holder", "Made Up"), "BSD-3-Clause"),
+    ],
+)
+def test_variable_parts_and_other_sentences_do_no_harm(scan, text, license_id):
+    assert [(f["license"], f["confirmed"]) for f in scan(text)] == [(license_id, True)]
+
+
+def test_the_scan_finds_what_aligning_every_template_with_the_whole_text_finds(scan):
+    def words_of(text):
+        return re.findall(r"\d+(?:\.\d+)+|[^\W_]+", text.lower())
+
+    def fewest_edits(template, words):
+        row = [0] * (len(words) + 1)
+        for expected in template:
+            above, row = row, [row[0] + 1]
+            for n, word in enumerate(words):
+                row.append(min(above[n] + (word != expected), above[n + 1] + 1, row[n] + 1))
+        return min(row)
+
+    rng, templates = random.Random(0), [(name, words_of(text)) for name, text in STANDARD]
+    for seed, (_, standard) in enumerate(templates * 2):
+        notice = list(standard)
+        for place in rng.sample(range(1, len(notice)), rng.randrange(len(notice) // 5 + 2)):
+            notice[place] = "other"
+        words = [*prose(seed, 8).split(), *notice, *prose(-seed, 8).split()]
+        merits = [
+            (3 * edits - len(template), edits, name)
+            for name, template in templates
+            if (edits := fewest_edits(template, words)) <= len(template) // 5
+        ]
+        least = min(merits, default=())[:2]
+        best = {(name, not edits) for merit, edits, name in merits if (merit, edits) == least}
+        found = {(f["license"], f["confirmed"]) for f in scan(" ".join(words))}
+        if any(word.startswith(CUES) for word in notice):
+            assert found <= best and len(found) == bool(best), notice
+        else:
+            assert not found and not any(confirmed for _, confirmed in best), notice
+
+
 def test_talk_of_licenses_is_no_notice_and_a_long_run_of_notices_loses_none(scan):
     assert scan("My driving license was released, and the rights of way are all reserved.") == []
     assert [
