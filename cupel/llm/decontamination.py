@@ -1,24 +1,34 @@
-"""Finding benchmark items inside documents, by MinHash containment search in size classes.
-
-A set's signature is its bottom-k MinHash: the k smallest hashes of its word shingles. A short item
-inside a long document has a tiny Jaccard similarity to it, so no single k suits all pairs. As in
-LSH Ensemble (Zhu, Nargesian, Pu and Miller, 2016), documents and items are therefore partitioned
-by size, and k is chosen for each pair of classes from their bounds. Pairs whose signatures meet
-are verified on the shingles themselves. All of it is Spark SQL.
+"""Finding benchmark items inside documents, by MinHash containment search in size partitions.
+
+A short item has a tiny Jaccard similarity to a long document, so the MinHash of the whole document
+would rarely fall on it. Items are therefore partitioned by size, and for each partition a document
+is cut into windows so short that an item of that size fills some of them. The document's signature
+is the MinHash of each window. That falls on an item with a chance equal to the window's containment
+in the item, so the hits on an item estimate how much of it the document holds. Documents with
+enough hits are verified on the shingles themselves. All of it is Spark SQL.
 """
 
-import math
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.errors import SettingError
 from cupel.llm.tables import NARROW_ROW_BYTES, broadcast_if_small
-from cupel.operators.frames import evaluated_once
+from cupel.operators.frames import evaluated_once, spread_out
+from cupel.operators.skew import join_lookup
 from cupel.sources.files import read_input
 from cupel.sources.scratch import materialize, release
 
+# The partitions: from how many shingles that a match must share on, the shingles in a window.
+WINDOWS = {1: 1, 4: 2, 8: 4, 32: 8, 128: 16}
+# The share of its expected hits that makes a document a suspect.
+DEMANDED_SHARE = 0.4
+# A hit on a shingle of more items than this makes a suspect by itself, and no pair with each.
+MAX_HOLDERS = 8
+
 _SEPARATORS = r"[^\p{L}\p{N}\p{M}]+"
+_TEXT = ["doc_id", "text_hash"]
 
 
 def find_contamination(
@@ -27,38 +37,33 @@ def find_contamination(
     *,
     shingle_words: int = 5,
     min_containment: float = 0.8,
-    miss_chance: float = 1e-6,
+    exact: bool = False,
 ) -> DataFrame:
     """The `doc_id`, `item_id` and `containment` of each item that a document holds.
 
     Containment is the share of the item's distinct shingles that occur anywhere in the document.
-    Words are runs of letters and digits, in lower case. Every reported pair is exact, and a pair
-    that reaches `min_containment` is overlooked with a chance of at most `miss_chance`.
+    Words are runs of letters and digits, in lower case. An item of fewer than `shingle_words` words
+    is one shingle, and is found wherever those words follow each other.
+
+    Every reported pair is exact. An item whose shared shingles lie in one stretch is always found,
+    and an edited one nearly always. With `exact`, all documents are verified and none is missed.
+    The work grows in proportion to a text's length and to the items that it holds.
 
-    A text with too few words is one shingle, so such an item is found only in a document of just
-    its words. Null and wordless texts, and documents without an id, match nothing. Rows that share
-    an id give one result, the highest. Columns other than the ids and `text` are ignored.
+    Null and wordless texts, and documents without an id, match nothing. Rows that share an id give
+    one result, the highest. Columns other than the ids and `text` are ignored. If either table is
+    empty, so is the result.
     """
-    if not (0 < min_containment <= 1 and 0 < miss_chance < 1):
-        raise SettingError("min_containment and miss_chance must lie between 0 and 1")
-    texts = docs.select("doc_id", "text")
-    distinct_items = items.select("item_id", "text").distinct()
-    item_sets = _with_shingles(distinct_items, "wanted", shingle_words, as_text=True)
-    item_sets = materialize(item_sets.withColumn("item", F.monotonically_increasing_id()))
-    signatures = materialize(_item_signatures(item_sets, shingle_words, min_containment))
-    probes = _document_signatures(texts, shingle_words, signatures, miss_chance)
-    met = probes.join(broadcast_if_small(signatures), "hash")
-    met = met.where(F.col("position") < _signature_length(F.col("fewest_shared"), miss_chance))
-    candidates = materialize(met.select("doc_id", "item").distinct())
-
-    suspects = texts.join(broadcast_if_small(candidates), "doc_id")
-    item_bytes = NARROW_ROW_BYTES + (shingle_words + 4) * F.octet_length("text")
-    wanted = broadcast_if_small(item_sets, item_bytes).select("item", "item_id", "wanted")
-    pairs = _with_shingles(suspects, "held", shingle_words, as_text=True).join(wanted, "item")
-    containment = F.size(F.array_intersect("held", "wanted")) / F.size("wanted")
-    best = pairs.groupBy("doc_id", "item_id").agg(F.max(containment).alias("containment"))
+    index = index_items(items, shingle_words, min_containment)
+    texts = spread_out(docs.select("doc_id", "text").dropna())
+    stored = [index]
+    if not exact:
+        stored.append(suspects := materialize(_suspects(signatures(texts, index), index)))
+        texts = texts.join(broadcast_if_small(suspects), "doc_id", "left_semi")
+    stored.append(held := held_shingles(texts, index))
+    shares = _containments(candidate_pairs(held, index), held, index)
+    best = shares.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
     found = materialize(best.where(F.col("containment") >= min_containment))
-    release(item_sets, signatures, candidates)
+    release(*stored)
     return found
 
 
@@ -84,51 +89,124 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_shingles(df: DataFrame, name: str, width: int, as_text: bool) -> DataFrame:
-    """Add the distinct shingles, spelled out or as sorted hashes. Texts without a word go."""
-    split = F.split(F.lower(F.make_valid_utf8("text")), _SEPARATORS)
-    worded = evaluated_once(df, "words", F.array_remove(split, "")).where(F.size("words") > 0)
+def index_items(
+    items: DataFrame, shingle_words: int = 5, min_containment: float = 0.8
+) -> DataFrame:
+    """A stored row for each `item` and `shingle`, with the `width` and `window` of its partition.
 
-    def shingle(start: Column) -> Column:
-        words = [F.get("words", start + offset) for offset in range(width)]
-        return F.concat_ws(" ", *words) if as_text else F.xxhash64(*words)
+    A match must share `needed` of the item's `size` shingles. `holders` counts the items that have
+    the shingle. Every match shares one of those marked `is_rarest`, as too few others are left.
+    """
+    if not 0 < min_containment <= 1 or shingle_words < 1:
+        raise SettingError("min_containment must lie above 0 and up to 1, and shingles need a word")
+    worded = _with_words(items.select("item_id", "text").distinct())
+    worded = worded.withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
-    shingles = F.array_distinct(F.transform(starts, shingle))
-    return (
-        evaluated_once(worded, name, shingles if as_text else F.sort_array(shingles)).drop("words")
-    )
+    def both_forms(words: Column) -> Column:
+        return F.struct(_spelled(words).alias("shingle"), F.xxhash64(words).alias("hash"))
 
+    own = _shingles(F.col("width"), both_forms).alias("own")
+    listed = materialize(
+        worded.select(F.monotonically_increasing_id().alias("item"), "item_id", "width", own)
+    )
+    entries = listed.select("item", "item_id", "width", F.inline("own")).distinct()
+    counted = entries.groupBy("shingle").agg(F.count("*").alias("holders"))
+    shingles = materialize(counted.withColumn("shingle_id", F.monotonically_increasing_id()))
+
+    item, size, needed = Window.partitionBy("item"), F.col("size"), F.col("needed")
+    about = F.round(size * min_containment).cast("long")
+    windows = (F.when(needed >= fewest, window) for fewest, window in WINDOWS.items())
+    rarity = F.row_number().over(item.orderBy("holders", "shingle"))
+    index = materialize(
+        entries.join(shingles, "shingle")
+        .withColumn("size", F.count("*").over(item))
+        .withColumn("needed", about + (about / size < min_containment).cast("int"))
+        .withColumns({"window": F.greatest(*windows), "is_rarest": rarity <= size - needed + 1})
+    )
+    release(listed, shingles)
+    return index
+
+
+def signatures(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """For each `doc_id` and each partition of the index, the least `hash` of every `window`."""
+    # Widths and windows are a handful each, and this is one row for each pair of them.
+    partitions = index.select("width", "window").distinct().collect() or [(1, 1)]
+    hashed = _with_words(texts)
+    for width in {width for width, _ in partitions}:
+        hashed = evaluated_once(hashed, f"hashes_{width}", _shingles(F.lit(width), F.xxhash64))
+
+    def signature(width: int, window: int) -> Column:
+        hashes = F.col(f"hashes_{width}")
+        starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(window))
+        least = F.transform(starts, lambda start: F.array_min(F.slice(hashes, start, window)))
+        minima = least if window > 1 else hashes
+        return F.struct(F.lit(window).alias("window"), minima.alias("minima"))
+
+    every = F.array(*(signature(*partition) for partition in sorted(partitions)))
+    signed = hashed.select("doc_id", F.inline(every))
+    return signed.select("doc_id", "window", F.explode("minima").alias("hash"))
+
+
+def held_shingles(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """Shingle each text once, and store the `shingle_id` of those that any item spells alike."""
+    widths = sorted(width for (width,) in index.select("width").distinct().collect()) or [1]
+    spelled = F.concat(*(_shingles(F.lit(width), _spelled) for width in widths))
+    worded = _with_words(texts.withColumn("text_hash", F.xxhash64("text")))
+    shingles = worded.select(*_TEXT, F.explode(spelled).alias("shingle"))
+    known = index.select("shingle", "shingle_id").distinct()
+    row_bytes = NARROW_ROW_BYTES + 2 * F.octet_length("shingle")
+    held = _looked_up(shingles, known, ["shingle"], row_bytes)
+    return materialize(held.select(*_TEXT, "shingle_id").distinct())
+
+
+def candidate_pairs(held: DataFrame, index: DataFrame) -> DataFrame:
+    """Each text with each `item` of which it holds one of the rarest shingles."""
+    rarest = broadcast_if_small(index.where("is_rarest").select("shingle_id", "item"))
+    return held.join(rarest, "shingle_id").select(*_TEXT, "item").distinct()
+
+
+def _suspects(signed: DataFrame, index: DataFrame) -> DataFrame:
+    is_own = F.col("holders") <= MAX_HOLDERS
+    demanded = F.floor(DEMANDED_SHARE * F.col("needed") / F.col("window"))
+    targets = index.select(
+        "window",
+        "hash",
+        F.when(is_own, F.col("item")).alias("item"),
+        F.when(is_own, demanded).otherwise(1).alias("demanded"),
+    )
+    hits = _looked_up(signed, targets.distinct(), ["window", "hash"])
+    counted = hits.groupBy("doc_id", "item", "demanded").count()
+    return counted.where(F.col("count") >= F.col("demanded")).select("doc_id").distinct()
 
-def _item_signatures(item_sets: DataFrame, width: int, min_containment: float) -> DataFrame:
-    """One row per `item` and `hash`, with the `fewest_shared` shingles of a match in its class.
 
-    An item that must share s of its q shingles has the least shared hash among its q - s + 1 least.
-    """
-    hashed = _with_shingles(item_sets.select("item", "text"), "hashes", width, as_text=False)
-    size = F.size("hashes")
-    smallest_in_class = F.pow(2, F.floor(F.log2(size)))
-    shared = F.greatest(F.floor(size * min_containment), F.lit(1)).cast("int")
-    return hashed.select(
-        "item",
-        F.greatest(F.floor(smallest_in_class * min_containment), F.lit(1)).alias("fewest_shared"),
-        F.explode(F.slice("hashes", 1, size - shared + 1)).alias("hash"),
-    )
+def _containments(pairs: DataFrame, held: DataFrame, index: DataFrame) -> DataFrame:
+    shingles = broadcast_if_small(index.select("item", "item_id", "size", "shingle_id"))
+    shared = pairs.join(shingles, "item").join(held, [*_TEXT, "shingle_id"], "left_semi")
+    containment = (F.count("*") / F.col("size")).alias("containment")
+    return shared.groupBy(*_TEXT, "item", "item_id", "size").agg(containment)
 
 
-def _document_signatures(
-    texts: DataFrame, width: int, signatures: DataFrame, miss_chance: float
+def _looked_up(
+    rows: DataFrame, lookup: DataFrame, keys: Iterable[str], size: Column | int = NARROW_ROW_BYTES
 ) -> DataFrame:
-    """One row per document and `hash`, as many as the class of the shortest items calls for."""
-    fewest_shared = signatures.agg(F.min("fewest_shared")).first()[0] or 1
-    hashed = _with_shingles(texts, "hashes", width, as_text=False)
-    sized = hashed.withColumn("class_bound", F.pow(2, F.ceil(2 * F.log2(F.size("hashes"))) / 2))
-    signature = F.slice("hashes", 1, _signature_length(F.lit(fewest_shared), miss_chance))
-    return sized.select("doc_id", "class_bound", F.posexplode(signature).alias("position", "hash"))
+    """Join a lookup of few rows per key. If it is too large to broadcast, only its hot keys are."""
+    small = broadcast_if_small(lookup, size)
+    if small is not lookup:
+        return rows.join(small, list(keys))
+    return join_lookup(materialize(rows), lookup, list(keys), "inner")
 
 
-def _signature_length(shared: Column, miss_chance: float) -> Column:
-    """The k for a document class: all s shared hashes lie beyond the k least of u with a chance of
-    at most (1 - k/u) to the power of s.
-    """
-    return F.ceil(F.col("class_bound") * (1 - F.exp(math.log(miss_chance) / shared))).cast("int")
+def _with_words(df: DataFrame) -> DataFrame:
+    """Add the `words` of `text`. Rows without any go."""
+    split = F.split(F.lower(F.make_valid_utf8("text")), _SEPARATORS)
+    return evaluated_once(df, "words", F.array_remove(split, "")).where(F.size("words") > 0)
+
+
+def _shingles(width: Column, form: Callable[[Column], Column]) -> Column:
+    """The `form` of each run of `width` words. Fewer words than that are one shorter run."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
+    return F.transform(starts, lambda start: form(F.slice("words", start, width)))
+
+
+def _spelled(words: Column) -> Column:
+    return F.concat_ws(" ", words)

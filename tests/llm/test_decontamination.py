@@ -1,31 +1,51 @@
 """Benchmark decontamination against comparing every document with every item."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
 
 from cupel.llm import tables
-from cupel.llm.decontamination import contaminated_documents, drop_contaminated, find_contamination
+from cupel.llm.decontamination import (
+    candidate_pairs,
+    contaminated_documents,
+    drop_contaminated,
+    find_contamination,
+    held_shingles,
+    index_items,
+    signatures,
+)
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, edited, given, prose
 from tests.support import data_dir, frame, records, tuples
 
-ITEMS = "item_id bigint, text string"
+ITEMS, TEXTS = "item_id bigint, text string", "doc_id bigint, text string"
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
+def words_of(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def shingles(words):
+    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
 
 
 def brute_force(docs, items):
-    wanted = [(item_id, shingles(text)) for item_id, text in items]
-    held = [(doc_id, shingles(text)) for doc_id, text in docs if doc_id is not None]
-    shares = {(d, i, len(a & b) / len(b)) for d, a in held for i, b in wanted if b}
+    """Long items by their shingles, and short ones by substring search."""
+    held, wanted = (
+        [(key, f" {' '.join(w)} ", shingles(w)) for key, text in rows if (w := words_of(text))]
+        for rows in (docs, items)
+    )
+    shares = {
+        (doc_id, item_id, len(a & b) / len(b) if b else float(item in text))
+        for doc_id, text, a in held
+        for item_id, item, b in wanted
+        if doc_id is not None
+    }
     return sorted(share for share in shares if share[2] >= 0.8)
 
 
 def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, monkeypatch):
-    items = [(n, prose(n, words)) for n, words in enumerate([2, 5, 6, 9, 14, 30, 54, 300])]
+    items = [(n, prose(n, words)) for n, words in enumerate([2, 5, 6, 9, 14, 30, 54, 1, 3, 4, 300])]
     docs = [(n, text) for n, text in enumerate(ODD_TEXTS)]
     for _, item in items:
         for around in (0, 40, 5_000):
@@ -57,6 +77,36 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, monkeypat
     assert kept.count() == sum(doc_id not in {row[0] for row in expected} for doc_id, _ in docs)
 
 
+def test_small_signatures_find_nearly_all_edited_items_and_the_exact_mode_all(spark):
+    rng = random.Random(0)
+    items = [(n, prose(n, rng.randrange(14, 200))) for n in range(600)]
+
+    def changed(n, item):
+        if n % 3:
+            return edited(item, n, (len(item.split()) - 4) // 25)
+        return " x ".join(" ".join(shingle) for shingle in sorted(shingles(item.split())))
+
+    docs = [(n, f"{prose(n + 999, n % 50)} {changed(n, item)} end") for n, item in items]
+    texts, benchmark = frame(spark, docs, TEXTS), frame(spark, items, ITEMS)
+    expected, found = brute_force(docs, items), tuples(find_contamination(texts, benchmark))
+    assert len(expected) == len(items)
+    assert set(found) <= set(expected) and len(found) >= 0.99 * len(expected)
+    assert tuples(find_contamination(texts, benchmark, exact=True)) == expected
+    signed = signatures(texts, index_items(benchmark)).select("doc_id", "hash").distinct()
+    assert signed.count() < 0.26 * sum(len(text.split()) for _, text in docs)
+
+
+def test_pairs_follow_the_leaks_despite_a_common_opening_and_a_page_of_all_items(spark):
+    opening = prose(5_000, 15)
+    items = [(n, f"{opening} {prose(n, 10 + n % 20)}") for n in range(800)]
+    docs = [(n, f"{opening} then {prose(n + 999, 30)}") for n in range(1_000)]
+    docs.append((1_000, " ".join(text for _, text in items)))
+    texts, benchmark = frame(spark, docs, TEXTS), frame(spark, items, ITEMS)
+    index = index_items(benchmark)
+    assert candidate_pairs(held_shingles(texts, index), index).count() == len(items)
+    assert tuples(find_contamination(texts, benchmark)) == [(1_000, n, 1.0) for n, _ in items]
+
+
 def test_the_given_documents(spark):
     docs = [(doc["doc_id"], doc["text"]) for doc in given("documents")]
     leaks = brute_force(docs, [tuple(item.values()) for item in given("benchmark")])
