@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cupel.errors import SettingError
+from cupel.errors import NotSettledError, SettingError
 from cupel.llm.tables import NARROW_ROW_BYTES, broadcast_if_small, draw, numbered, unpacked
 from cupel.sources.files import read_input
 from cupel.sources.scratch import materialize, release
@@ -56,14 +56,15 @@ def mix_sources(
     ones first; at 0 all documents of a source have the same rate.
 
     Null is a source like any other, and one without a positive weight gets nothing. A row of size 0
-    or null is kept once. Rows equal in source, size and `doc_id` get the same copies. The result
-    depends on `seed` and not on the partitioning. The new columns replace any of the same name.
+    or null is kept once. Repeated rows are rounded one by one, like any others. The result depends
+    on `seed` and not on the partitioning. The new columns replace any of the same name, and an
+    empty table gives an empty one. Rates that do not settle raise `NotSettledError`.
     """
     if budget < 0 or max_copies < 1:
         raise SettingError("the budget must not be negative, and max_copies must be at least 1")
     tokens = F.greatest(size.cast("long"), F.lit(0)).alias("size")
     rows = docs.select(F.struct("*").alias("row"), "source", "doc_id", tokens)
-    sizes = materialize(rows.drop("row"))
+    rows, sizes = _told_apart(rows)
     cells = materialize(sizes.groupBy("source", "size").agg(F.count("*").alias("documents")))
     tilt = F.pow("size", size_tilt)
     targets = _targets(cells, weights, tilt, budget, max_copies)
@@ -71,7 +72,7 @@ def mix_sources(
 
     rate = F.when(F.col("size") == 0, 1.0).otherwise(_rate(tilt, max_copies))
     fraction = rate - F.floor(rate)
-    luck = draw(seed, "doc_id", "size")
+    luck = draw(seed, "doc_id", "size", "copy")
     # Pareto order sampling: the odds of the draw over the odds of rounding up, mapped to 0..1.
     priority = luck * (1 - fraction) / (luck * (1 - fraction) + (1 - luck) * fraction)
     rated = _with_source(sizes, balanced).select(
@@ -102,6 +103,25 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", taken, "copies", "rate")
 
 
+def _told_apart(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a `copy` number where source, size and id repeat, and their stored sizes."""
+    rows = rows.withColumn("copy", F.lit(None).cast("long"))
+    sizes = materialize(rows.drop("row"))
+    key = F.xxhash64("source", "size", "doc_id")
+    counted = sizes.groupBy(key.alias("key")).count()
+    repeated = materialize(counted.where(F.col("count") > 1).select("key"))
+    if repeated.isEmpty():
+        return rows, sizes
+    keys, is_repeated = broadcast_if_small(repeated), key == F.col("key")
+    copies = rows.join(keys, is_repeated, "left_semi")
+    # The last part of the order only lets a great number of equal rows spread over several tasks.
+    copies = materialize(copies.withColumn("copy", F.monotonically_increasing_id()))
+    in_order = numbered(copies, "copy", key, F.xxhash64(F.to_json("row")), F.col("copy"))
+    rows = rows.join(keys, is_repeated, "left_anti").unionByName(in_order)
+    release(sizes, copies)
+    return rows, materialize(rows.drop("row"))
+
+
 def _targets(
     cells: DataFrame, weights: DataFrame, tilt: Column, budget: float, max_copies: int
 ) -> DataFrame:
@@ -176,8 +196,8 @@ def _balance(cells: DataFrame, state: DataFrame, tilt: Column, max_copies: int)
         release(state)
         state = stepped
         if state.where(~F.col("settled")).isEmpty():
-            break
-    return state
+            return state
+    raise NotSettledError(f"the sources' rates did not settle in {MAX_NEWTON_STEPS} Newton steps")
 
 
 def _rate(tilt: Column, max_copies: int) -> Column:

@@ -8,6 +8,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from cupel.errors import NotSettledError
+from cupel.llm import mixing
 from cupel.llm.mixing import cycled_weights, document_mix, mix_sources, mixed_documents, word_count
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, given
 from tests.support import data_dir, frame, records, tuples
@@ -92,6 +94,27 @@ def test_without_a_tilt_rates_are_even_and_a_source_without_a_weight_gets_nothin
     assert rates == [("a", 0.75), ("b", 0.6), ("c", 0.0)]
 
 
+def test_rates_equal_those_of_bisection_and_repeated_rows_meet_their_target(spark, monkeypatch):
+    def rates(sizes, target):
+        low, high = -20.0, 1.0
+        for _ in range(60):
+            middle = (low + high) / 2
+            found = [min(math.exp(middle * size), 2) for size in sizes]
+            low, high = (middle, high) if math.sumprod(found, sizes) < target else (low, middle)
+        return found
+
+    rows = [(1, "same", 3)] * 100 + [(n, "ab"[n % 2], n % 17 + 1) for n in range(66)]
+    docs = frame(spark, rows, "doc_id bigint, source string, n bigint")
+    weights = frame(spark, [("same", 3.0), ("a", 1.0), ("b", 3.0)], WEIGHTS)
+    for group in by_source(records(mix_sources(docs, weights, F.col("n"), budget=1.2))).values():
+        sizes, target = [row["size"] for row in group], group[0]["target"]
+        assert [row["rate"] for row in group] == pytest.approx(rates(sizes, target), rel=0.01)
+        assert abs(sum(r["copies"] * r["size"] for r in group) - target) <= max(sizes) / 2
+    monkeypatch.setattr(mixing, "MAX_NEWTON_STEPS", 1)
+    with pytest.raises(NotSettledError):
+        mix_sources(docs.distinct(), weights, F.col("n"), budget=1.0)
+
+
 def test_word_counts_of_odd_texts_and_an_empty_table(spark):
     docs = frame(spark, [(n, text, None, None) for n, text in enumerate(ODD_TEXTS)], DOCUMENTS)
     size = word_count(F.col("text"))
