@@ -10,7 +10,9 @@ three times over:
 3. Each is tried against the most central set of its buckets. After that, only sets that share a
    bucket but not yet a group are compared, so a large group of near copies costs linear work.
 
-A pair must pass the Hamming bound of its bitmaps before its texts are fetched and compared.
+Pages of one site share most of their segments without linking, and crowd a bucket. Such sets are
+divided again, down to single tokens, and leave unless the tokens outside their common core allow a
+partner. A pair must pass the Hamming bound of its bitmaps before its texts are compared.
 """
 
 from collections.abc import Iterator
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.errors import SettingError
@@ -27,6 +29,7 @@ from cupel.llm.tables import broadcast_if_small, unpacked
 from cupel.llm.words import first_of_runs, in_chunks, list_array
 from cupel.operators.frames import total
 from cupel.operators.graph import connected_components
+from cupel.operators.skew import join_list
 from cupel.session import parallelism, tasks_for
 from cupel.sources.files import read_input
 from cupel.sources.scratch import materialize, release
@@ -36,6 +39,8 @@ KEYS_PER_TASK = 1_500_000
 
 # Members of one bucket are compared in tiles of this many by this many.
 TILE = 512
+# A bucket is crowded if more of its sets than this are outside the leader's group.
+CROWD = 64
 
 _FINGERPRINT = ["high", "low"]
 
@@ -46,15 +51,50 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     Links count directly or through others. Words are split at ASCII white space, with A to Z in
     lower case. A text with too few words is one shingle; a null or wordless text has none and links
     with nothing. Rows without an id are left out. Rows that share an id each get the result of
-    their own text, which `text_hash` tells apart. Columns but `doc_id` and `text` are ignored.
+    their own text, which `text_hash` tells apart. Columns but `doc_id` and `text` are ignored, and
+    an empty table gives an empty one.
     """
+    return _grouped(docs, similarity).drop("is_first")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of each group, with all its columns: that of the least id. Rows without an id go.
+
+    Among near copies that share that id, a hash of the text decides.
+    """
+    groups = _grouped(docs, similarity)
+    keys = ["doc_id", "text_hash"]
+    verdicts = groups.groupBy(*keys, "is_first").count()
+    stays = F.col("is_first")
+    exceptions = materialize(verdicts.where(~stays | (F.col("count") > 1)))
+    release(groups)
+    rows = docs.where(F.col("doc_id").isNotNull()).select(
+        F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")
+    )
+    listed = broadcast_if_small(exceptions)
+    kept = rows.join(listed, keys, "left_anti")
+    if not exceptions.where(stays).isEmpty():
+        repeated = rows.join(listed.where(stays), keys, "left_semi").dropDuplicates(keys)
+        kept = kept.unionByName(repeated)
+    return unpacked(kept, "row", {})
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, at five words to a shingle and a similarity of 0.8."""
+    docs = read_input(spark, data_dir, "documents", ["doc_id", "text"])
+    return jaccard_groups(docs).drop("text_hash")
+
+
+def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The stored `jaccard_groups`, with whether a row `is_first` in its group by id and hash."""
     if similarity.words < 1 or not 0 < similarity.percent <= 100:
         raise SettingError("shingles need a word or more, and a similarity from 1 to 100 percent")
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"
     )
     rows = materialize(_fingerprinted(texts, similarity))
-    first = F.min(F.struct("doc_id", "text_hash")).alias("first")
+    own = F.struct("doc_id", "text_hash")
+    first, first_or_own = F.min(own).alias("first"), F.coalesce("first", own)
     sets = rows.where(F.col("size") > 0).groupBy(*_FINGERPRINT, "size").agg(first)
     sets = sets.select(
         *_FINGERPRINT, "size", "first.*", F.monotonically_increasing_id().alias("node")
@@ -68,45 +108,21 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     components = _linked_components(members, similarity)
 
     labelled = sets.join(components, "node")
-    least = materialize(labelled.groupBy("component").agg(F.min("doc_id").alias("least")))
+    least = materialize(labelled.groupBy("component").agg(first))
     labels = sets.join(components.join(least, "component"), "node", "left")
-    labels = materialize(labels.select(*_FINGERPRINT, F.coalesce("least", "doc_id").alias("least")))
+    labels = materialize(labels.select(*_FINGERPRINT, first_or_own.alias("first")))
     groups = rows.join(labels, _FINGERPRINT, "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.coalesce("least", "doc_id").alias("component_id"),
+        first_or_own["doc_id"].alias("component_id"),
         "text_hash",
+        (first_or_own == own).alias("is_first"),
     )
     groups = materialize(groups)
     release(rows, sets, suspects, members, components, least, labels)
     return groups
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group, with all its columns: that of the least id. Rows without an id go."""
-    groups = jaccard_groups(docs, similarity)
-    keys = ["doc_id", "text_hash"]
-    verdicts = groups.groupBy(*keys, "component_id").count()
-    stays = F.col("doc_id") == F.col("component_id")
-    exceptions = materialize(verdicts.where(~stays | (F.col("count") > 1)))
-    release(groups)
-    rows = docs.where(F.col("doc_id").isNotNull()).select(
-        F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")
-    )
-    listed = broadcast_if_small(exceptions)
-    kept = rows.join(listed, keys, "left_anti")
-    if not exceptions.where(stays).isEmpty():
-        repeated = rows.join(listed.where(stays), keys, "left_semi").dropDuplicates(keys)
-        kept = kept.unionByName(repeated)
-    return unpacked(kept, "row", {})
-
-
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of every document, at five words to a shingle and a similarity of 0.8."""
-    docs = read_input(spark, data_dir, "documents", ["doc_id", "text"])
-    return jaccard_groups(docs).drop("text_hash")
-
-
 def _fingerprinted(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
@@ -221,7 +237,12 @@ def _linked_components(members: DataFrame, similarity: Similarity) -> DataFrame:
     links = materialize(_verified(led.where(_within_bound(similarity)), members, similarity))
     components = connected_components(links)
 
-    undecided = _undecided_pairs(postings, leaders, components, bitmaps, similarity)
+    followers = _thinned(_followers(postings, leaders, components), members, similarity)
+    listed = _mixed_buckets(followers, bitmaps)
+    undecided = materialize(
+        _tiled_pairs(listed).where(_within_bound(similarity)).select("node", "other").distinct()
+    )
+    release(followers, listed)
     more_links = materialize(_verified(undecided, members, similarity))
     if not more_links.isEmpty():
         joined_so_far = components
@@ -278,18 +299,8 @@ def _rarest_segments(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     return postings
 
 
-def _undecided_pairs(
-    postings: DataFrame,
-    leaders: DataFrame,
-    components: DataFrame,
-    bitmaps: DataFrame,
-    similarity: Similarity,
-) -> DataFrame:
-    """The pairs of one bucket and different groups that pass the Hamming bound.
-
-    One of such a pair is outside the leader's group. A bucket's outsiders meet all of its members
-    in tiles, and of buckets with the same members only one is searched.
-    """
+def _followers(postings: DataFrame, leaders: DataFrame, components: DataFrame) -> DataFrame:
+    """The postings but the leaders', with their `group` and whether that is `outside` theirs."""
 
     def group_of(df: DataFrame, node: str, name: str) -> DataFrame:
         labelled = df.join(broadcast_if_small(components).toDF(node, name), node, "left")
@@ -299,8 +310,68 @@ def _undecided_pairs(
     rest = postings.join(led_by, "key").where(F.col("node") != F.col("other"))
     rest = group_of(rest, "node", "group")
     outside = (F.col("group") != F.col("leading")).alias("outside")
-    rest = materialize(rest.select("key", "node", "band", "group", outside))
-    buckets = rest.groupBy("key", "band").agg(
+    return materialize(rest.select("key", "node", "band", "group", outside))
+
+
+def _thinned(followers: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take the sets that cannot have a partner in them out of the crowded buckets."""
+    outsiders = followers.where("outside").groupBy("key").count()
+    crowded = materialize(outsiders.where(F.col("count") > CROWD).select("key"))
+    if crowded.isEmpty():
+        return followers
+    keys = broadcast_if_small(crowded)
+    crowd = followers.join(keys, "key", "left_semi")
+    hopeful = _hopeful(members.join(crowd.select("node", "group").distinct(), "node"), similarity)
+    staying = crowd.join(hopeful, "node", "left_semi")
+    thinned = materialize(followers.join(keys, "key", "left_anti").unionByName(staying))
+    release(followers, crowded, hopeful)
+    return thinned
+
+
+def _hopeful(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets whose single tokens leave room for a link with a set of another `group`.
+
+    Put the tokens in order of rarity. From their first common token on, both sets must have enough
+    tokens `left` for the whole overlap. A set is tested against the best case among each token's
+    holders, which is an aggregate, so no pair is formed.
+    """
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            sets = ShingleSets.of(chunk["text"], similarity.words)
+            tokens = list_array(sets.tokens.view(np.int64), sets.sizes)
+            yield chunk.select(["node", "group"]).append_column("tokens", tokens)
+
+    spark, size, left = crowd.sparkSession, F.col("size"), F.col("left")
+    sets = materialize(crowd.mapInArrow(shingle, "node long, group long, tokens array<long>"))
+    sized = sets.withColumn("size", F.size("tokens").cast("long"))
+    tasks = tasks_for(spark, sized.agg(total(size)).first()[0])
+    token = F.explode("tokens").alias("token")
+    entries = sized.repartition(tasks, "node").select("node", "group", size, token)
+    shared = materialize(entries.groupBy("token").count().where(F.col("count") > 1))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "token")
+    placed = join_list(entries, shared, ["token"], "inner").repartition(tasks, "node")
+    placed = placed.withColumn("left", F.row_number().over(commonest_first).cast("long"))
+    early = materialize(placed.where(100 * left >= similarity.percent * size))
+    # A partner's size, times the percentage, can be this at most.
+    room = left * (100 + similarity.percent) - size * similarity.percent
+    holders = early.groupBy("token").agg(
+        F.max(room).alias("most_room"),
+        F.min(size).alias("least_size"),
+        (F.min("group") != F.max("group")).alias("mixed"),
+    )
+    best_cases = materialize(holders.where("mixed"))
+    has_room = F.col("least_size") * similarity.percent <= room
+    finds_room = size * similarity.percent <= F.col("most_room")
+    tested = join_list(early, best_cases, ["token"], "inner")
+    hopeful = materialize(tested.where(has_room & finds_room).select("node").distinct())
+    release(sets, shared, early, best_cases)
+    return hopeful
+
+
+def _mixed_buckets(followers: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The postings of buckets with several groups. Of those with the same members, one is kept."""
+    buckets = followers.groupBy("key", "band").agg(
         F.count("*").alias("members"),
         F.count_if("outside").alias("outsiders"),
         F.bit_xor(F.xxhash64("node", "outside")).alias("membership"),
@@ -309,9 +380,17 @@ def _undecided_pairs(
     buckets = buckets.where("mixed").groupBy("band", "members", "outsiders", "membership")
     buckets = materialize(buckets.agg(F.min("key").alias("key")).drop("band", "membership"))
     listed = materialize(
-        rest.join(broadcast_if_small(buckets), "key").join(bitmaps, ["node", "band"])
+        followers.join(broadcast_if_small(buckets), "key").join(bitmaps, ["node", "band"])
     )
-    release(rest, buckets)
+    release(buckets)
+    return listed
+
+
+def _tiled_pairs(listed: DataFrame) -> DataFrame:
+    """The pairs of one bucket and different groups, with their bitmaps.
+
+    One of such a pair is outside the leader's group. The outsiders meet all members in tiles.
+    """
 
     def tile_of(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / TILE))
@@ -330,14 +409,11 @@ def _undecided_pairs(
         tile_of("members").alias("column"),
     )
     everyone = _as_other(everyone).withColumnRenamed("group", "other_group")
-    tile, tasks = ["key", "row", "column"], parallelism(postings.sparkSession)
+    tile, tasks = ["key", "row", "column"], parallelism(listed.sparkSession)
     pairs = outsiders.repartition(tasks, *tile).join(everyone.repartition(tasks, *tile), tile)
     once = ~F.col("outside") | (F.col("node") < F.col("other"))
     apart = F.col("group") != F.col("other_group")
-    possible = pairs.where(apart & once & _within_bound(similarity))
-    undecided = materialize(possible.select("node", "other").distinct())
-    release(listed)
-    return undecided
+    return pairs.where(apart & once)
 
 
 def _within_bound(similarity: Similarity) -> Column:

@@ -61,6 +61,7 @@ def test_hamming_distances_never_exceed_the_symmetric_difference(texts):
 
 def test_groups_around_the_threshold_with_hot_passages_chains_and_odd_texts(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE", 8)
+    monkeypatch.setattr(jaccard_join, "CROWD", 3)
     rng = random.Random(5)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a b", "A\tB", "a b c", "É b", "é b", ODD_TEXTS[-2] + "z"]
     for size in (4, 5, 8, 16, 20, 64, 65, 128, 160, 1_000):
@@ -79,10 +80,26 @@ def test_groups_around_the_threshold_with_hot_passages_chains_and_odd_texts(spar
 
 def test_other_settings_on_a_tiny_vocabulary_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(tables, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(jaccard_join, "CROWD", 1)
     texts = [prose(n, n % 12, vocabulary=45) for n in range(200)]
     assert grouped(spark, texts, Similarity(1, 45)) == brute_force(texts, 1, 45)
 
 
+def test_pages_with_a_common_core_are_not_paired_but_their_near_copies_are(spark, monkeypatch):
+    compared, tiled_pairs = [], jaccard_join._tiled_pairs
+
+    def counting(listed):
+        compared.append(tiled_pairs(listed).count())
+        return tiled_pairs(listed)
+
+    monkeypatch.setattr(jaccard_join, "_tiled_pairs", counting)
+    core = prose(0, 160)
+    pages = [f"{core} {prose(n, 40)}" for n in range(1, 2_001)]
+    rows = grouped(spark, [*pages, f"{pages[5]} more", f"{core} {prose(-1, 3, 9)}"])
+    assert [(n, group) for n, _, group in rows if n != group] == [(2_000, 5)]
+    assert compared[0] < len(pages)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 80)
     first, empty = (3, text, None, "s"), (7, None, "en", None)
@@ -90,14 +107,14 @@ def test_one_row_of_each_group_stays(spark):
         first,
         first,
         (4, edited(text, 1, 1), "en", "t"),
+        *((9, f"{prose(2, 80)} {word}", "en", "t") for word in "abc"),
         empty,
         (8, None, None, None),
         (None, "a", None, None),
     ]
     docs = frame(spark, rows, DOCUMENTS).withColumn("row", F.lit(1))
-    assert tuples(drop_near_duplicates(docs)) == [
-        (*first, 1), (*empty, 1), (8, None, None, None, 1)
-    ]
+    *others, tied = tuples(drop_near_duplicates(docs))
+    assert others == [(*first, 1), (*empty, 1), (8, None, None, None, 1)] and tied[0] == 9
 
 
 def test_an_empty_table(spark):
