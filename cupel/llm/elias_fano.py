@@ -2,20 +2,13 @@
 
 Each value's low bits are packed plainly. Its high part h sets bit h + i of a bit vector, where i is
 its index. That takes about 2 + log2(universe / n) bits a value. Counts of the ones before each
-word of the vector make selecting the k-th one or zero a binary search.
+word of the vector tell which stretch of it a batch of questions needs, and only that is decoded.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-# For each byte, the positions of its ones in order.
-_ONES_IN_BYTE = np.argsort(
-    1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"),
-    axis=1,
-    kind="stable",
-).astype(np.uint8)
-
 
 @dataclass(frozen=True)
 class EliasFano:
@@ -31,12 +24,12 @@ class EliasFano:
     def encode(cls, values: np.ndarray) -> "EliasFano":
         count, last = len(values), int(values[-1]) if len(values) else -1
         low_bits = max(((last + 1) // max(count, 1)).bit_length() - 1, 0)
-        low = (values & (1 << low_bits) - 1).astype(np.uint64)
+        low = (values & ((1 << low_bits) - 1)).astype(np.uint64)
         offsets = np.arange(count) * low_bits
         shifts = (offsets & 63).astype(np.uint64)
         lower = np.zeros(count * low_bits // 64 + 2, np.uint64)
         np.add.at(lower, offsets >> 6, low << shifts)
-        np.add.at(lower, (offsets >> 6) + 1, low >> 1 >> 63 - shifts)
+        np.add.at(lower, (offsets >> 6) + 1, low >> 1 >> (63 - shifts))
         bits = np.zeros((((max(last, 0) >> low_bits) + count) // 64 + 2) * 64, bool)
         bits[(values >> low_bits) + np.arange(count)] = True
         upper = np.packbits(bits, bitorder="little").view(np.uint64)
@@ -50,21 +43,21 @@ class EliasFano:
 
     def access(self, indices: np.ndarray) -> np.ndarray:
         """The values at the indices."""
-        return self._select(indices, ones=True) - indices << self.shape[1] | self._low(indices)
+        return ((self._select(indices, ones=True) - indices) << self.shape[1]) | self._low(indices)
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value that is at least each given one, and whether it is equal."""
         _, low_bits, last = self.shape
         beyond = values > last
         values = np.where(beyond, 0, values)
-        high, low = values >> low_bits, values & (1 << low_bits) - 1
+        high, low = values >> low_bits, values & ((1 << low_bits) - 1)
         # The values with high part h lie between the zeros h - 1 and h of the bit vector.
         end = self._select(high, ones=False) - high
         first = np.where(high > 0, self._select(np.maximum(high - 1, 0), ones=False) - high + 1, 0)
         stop, equal = end, np.zeros(len(values), bool)
         searching = np.flatnonzero((first < stop) & ~beyond)
         while len(searching):
-            middle = first[searching] + stop[searching] >> 1
+            middle = (first[searching] + stop[searching]) >> 1
             difference = self._low(middle) - low[searching]
             less = difference < 0
             first[searching[less]] = middle[less] + 1
@@ -76,20 +69,15 @@ class EliasFano:
     def _low(self, indices: np.ndarray) -> np.ndarray:
         offsets = indices * self.shape[1]
         words, shifts = offsets >> 6, (offsets & 63).view(np.uint64)
-        joined = self.lower[words] >> shifts | self.lower[words + 1] << 1 << 63 - shifts
-        return joined.view(np.int64) & (1 << self.shape[1]) - 1
+        joined = (self.lower[words] >> shifts) | (self.lower[words + 1] << 1 << (63 - shifts))
+        return joined.view(np.int64) & ((1 << self.shape[1]) - 1)
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """The positions of the ones, or zeros, with `ranks` others of their kind before them."""
         before = self.ones_before if ones else self.zeros_before
-        ranks = ranks.astype(np.int32)
-        words = np.searchsorted(before, ranks, "right") - 1
-        bits = self.upper[words] if ones else ~self.upper[words]
-        left, position = (ranks - before[words]).astype(np.uint8), np.zeros(len(ranks), np.uint8)
-        for half, narrower in ((32, np.uint32), (16, np.uint16), (8, np.uint8)):
-            below = np.bitwise_count(bits.astype(narrower))
-            skip = (left >= below).view(np.uint8)
-            left -= below * skip
-            position += skip * half
-            bits = (bits >> skip * half).astype(narrower)
-        return words * 64 + position + _ONES_IN_BYTE[bits, left]
+        if not len(ranks):
+            return ranks
+        first, last = np.searchsorted(before, np.int32([ranks.min(), ranks.max()]), "right") - 1
+        words = self.upper[first : last + 1] if ones else ~self.upper[first : last + 1]
+        bits = np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
+        return np.flatnonzero(bits)[ranks - before[first]] + 64 * first

@@ -8,60 +8,63 @@ Each order is smoothed with a Dirichlet prior on the next lower one (MacKay and
 
 The logarithm of that is a sum of terms that each belong to one word, one bigram or one trigram.
 Word terms follow from the word's id. The others are the quantised values on the trie's path u, w,
-v. Tries are split by a hash of the bigram, so a common word is spread over all parts, and n-grams
-travel to their part in packed rows both for training and for scoring. No task holds the model
-whole.
+v. Tries are split by a hash of the bigram, so a common word is spread over all parts. A bigram of
+two common words lies in every part, and its trigrams are spread too. For training and for scoring,
+a chunk of texts sends each of its distinct paths once. No task holds the model whole.
 """
 
+import dataclasses
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.llm.ngram_trie import Level, mapped_trie, path_sums, sort_order, write_trie
-from cupel.llm.tables import broadcast_if_small, in_fold
+from cupel.llm.exchange import (
+    FAN_OUT,
+    PACKED_ROWS,
+    Columns,
+    Exchange,
+    by_destination,
+    pack,
+    received,
+    unpack,
+)
+from cupel.llm.ngram_trie import Level, mapped_trie, path_sums, write_trie
+from cupel.llm.smoothing import CELLS, Smoothing, cells_of, likeliest_prior
+from cupel.llm.tables import in_fold
 from cupel.llm.vocabulary import (
     END,
     Chunk,
+    Corpus,
     Counts,
     chunked,
     count_words,
-    pack,
     read_chunks,
-    unpack,
     with_ids,
 )
-from cupel.llm.words import first_of_runs, mixed, range_sums, starts_of
+from cupel.llm.words import first_of_runs, mixed, range_sums, sort_order
 from cupel.sources.files import read_input
 from cupel.sources.scratch import materialize, release, scratch_folder
 from cupel.sources.storage import Storage
 
 # The tokens that one task builds a trie from, or looks up in one.
 TOKENS_PER_PART = 1_000_000
+# The ids below this are common. Any bigram with another word holds under 0.4% of the tokens.
+COMMON_IDS = 256
 
-# Terms are added as whole multiples of one over this, which gives the same sum in any order.
-_UNITS = 2**20
-
-
-@dataclass(frozen=True)
-class Smoothing:
-    """The priors' weights, in tokens. a(u) grows like the number of different words after u."""
-
-    bigram: float = 40.0
-    bigram_growth: float = 0.4
-    trigram: float = 200.0
-
-    def bigram_prior(self, context_counts: np.ndarray) -> np.ndarray:
-        return self.bigram * (context_counts + 1.0) ** self.bigram_growth
+# Terms travel as whole multiples of one over this, which is finer than their quantisation.
+_UNITS = 256
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """`tries` has the `file` of each `part` that holds any n-gram, and its `bytes`."""
+    """`tries` has the `file` of each `part`, and its `bytes`."""
 
     vocabulary: DataFrame
     counts: Counts
@@ -72,97 +75,42 @@ class NgramModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row of `docs`: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
 
-        `score` is the log10 probability of the whole text and its end; `base_score` is that under
-        the unigram level alone. A null text is an empty one, whose only token is its end. Rows with
-        a null or repeated id are scored like any others. Other columns are ignored.
+        `score` is the log10 probability of the whole text and its end, however long; `base_score`
+        is that under the unigram level alone. A null text is an empty one, whose only token is its
+        end. Rows with a null or repeated id are scored like any others. Other columns are ignored,
+        and an empty table gives an empty one.
         """
-        counts, parts, smoothing = self.counts, self.parts, self.smoothing
-        chunks = chunked(docs)
-        tokens = chunks.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0] or 0
-        # A part that is asked more than a task's worth is searched by several tasks.
-        lanes = tokens // (2 * parts * TOKENS_PER_PART) + 1
-        encoded = with_ids(chunks, self.vocabulary)
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in read_chunks(batches):
-                texts = np.repeat(np.arange(len(chunk.lengths)), chunk.lengths)
-                questions = _dealt([*_paths(chunk), texts], parts)
-                yield questions.append_column("chunk", pa.repeat(chunk.number, len(questions)))
-
-        def answer(part: pa.Table) -> pa.Table:
-            asked = [unpack(packed.as_py()) for packed in part["packed"]]
-            with mapped_trie(part["file"][0].as_py()) as levels:
-                terms = path_sums(levels, np.concatenate(asked, axis=1)[:3])
-            rows = np.split(terms, np.cumsum([columns.shape[1] for columns in asked])[:-1])
-            sums = [
-                _sums_by_text(columns[3], some) for columns, some in zip(asked, rows, strict=True)
-            ]
-            return pa.table({"chunk": part["chunk"], "sums": sums})
-
-        def add_up(stored: pa.Table, answers: pa.Table) -> pa.Table:
-            (chunk,) = read_chunks(stored.to_batches())
-            ngram_terms = np.zeros(len(chunk.lengths), np.int64)
-            for sums in answers["sums"]:
-                texts, gains, losses = unpack(sums.as_py())
-                ngram_terms[texts] += gains - losses
-            return _scores(chunk, ngram_terms / _UNITS, counts, smoothing)
-
-        questions = encoded.mapInArrow(ask, "part int, packed binary, chunk long")
-        questions = questions.join(broadcast_if_small(self.tries, 512).drop("bytes"), "part")
-        task = (F.col("part") * lanes + F.pmod(F.xxhash64("chunk"), lanes)).cast("int")
-        questions = questions.withColumn("task", task).repartitionById(parts * lanes, F.col("task"))
-        answers = questions.groupBy("task").applyInArrow(answer, "chunk long, sums binary")
-        answers = materialize(answers)
-        both = encoded.groupBy("chunk").cogroup(answers.groupBy("chunk"))
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        scores = materialize(both.applyInArrow(add_up, schema))
-        release(encoded, answers)
-        return scores
-
-
-def fit_ngram_model(
-    docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing()
-) -> NgramModel:
+        return _score(self, with_ids(chunked(docs, F.lit(False)), self.vocabulary))
+
+
+def fit_ngram_model(docs: DataFrame, folder: str, smoothing: Smoothing | None = None) -> NgramModel:
     """Count every n-gram of every `text`, and write the tries into `folder`, which executors share.
 
     Words are split at ASCII white space, with A to Z in lower case, and each text ends with an end
-    token. A null text is an empty one, and repeated rows count as often as they occur. Without any
-    rows, every token is unknown and has the probability 1. Each attempt of a task writes a file of
-    its own, and only those of the attempts that succeed belong to the model.
+    token. Unless it is given, the smoothing is estimated from the counts. A null text is an empty
+    one, and repeated rows count as often as they occur. Without any rows, every token is unknown
+    and has the probability 1. Each attempt of a task writes a file of its own, and only those of
+    the attempts that succeed belong to the model.
     """
-    storage = Storage(docs.sparkSession, folder)
-    storage.make_folder()
-    root = storage.uri()
-    chunks = chunked(docs)
-    vocabulary, counts = count_words(chunks)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    parts = max(counts.tokens // TOKENS_PER_PART + 1, min(cores, counts.tokens // 100_000))
-
-    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in read_chunks(batches):
-            paths = _paths(chunk)
-            yield _dealt(_summed(*paths, np.ones(len(chunk.codes), np.int64)), parts)
+    model, corpus = _fit(docs, F.lit(True), folder, smoothing)
+    release(corpus.chunks)
+    return model
 
-    def build(part: pa.Table) -> pa.Table:
-        ngrams = np.concatenate([unpack(packed.as_py()) for packed in part["packed"]], axis=1)
-        file = f"{root}/trie-{part['part'][0].as_py():05}-{uuid.uuid4().hex}.arrow"
-        size = write_trie(build_levels(*_summed(*ngrams), counts, smoothing), file)
-        return pa.table({"part": part["part"][:1], "file": [file], "bytes": [size]})
 
-    encoded = with_ids(chunks, vocabulary)
-    dealt = encoded.mapInArrow(count_ngrams, "part int, packed binary")
-    grouped = dealt.repartitionById(parts, F.col("part")).groupBy("part")
-    tries = materialize(grouped.applyInArrow(build, "part int, file string, bytes long"))
-    release(encoded)
-    return NgramModel(vocabulary, counts, tries, parts, smoothing)
+def fit_and_score(
+    docs: DataFrame, learn: Column, folder: str, smoothing: Smoothing | None = None
+) -> tuple[NgramModel, DataFrame]:
+    """The model of the rows where `learn` is true, and its scores of all rows, from one reading."""
+    model, corpus = _fit(docs, learn, folder, smoothing)
+    return model, _score(model, corpus)
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability of every document, under a model that has not seen a seventh of them."""
     docs = read_input(spark, data_dir, "documents", ["doc_id", "text"])
     held_out = in_fold(7, 2)
-    model = fit_ngram_model(docs.where(~held_out), scratch_folder(spark))
-    return model.score(docs).select(
+    model, scores = fit_and_score(docs, ~held_out, scratch_folder(spark))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
@@ -173,34 +121,195 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_levels(
-    u: np.ndarray, w: np.ndarray, v: np.ndarray, n: np.ndarray, counts: Counts, smoothing: Smoothing
-) -> list[Level]:
-    """The trie of distinct trigrams `v u w`, sorted by u, w and v, that occur `n` times each."""
-    new_bigram = first_of_runs(u, w)
-    bigram = np.cumsum(new_bigram) - 1
-    bigram_counts = np.bincount(bigram, n)
-    bigram_u, bigram_w = u[new_bigram], w[new_bigram]
-    new_context = first_of_runs(bigram_u)
-    context = np.cumsum(new_context) - 1
-    contexts = bigram_u[new_context]
-
-    context_counts = counts.of(contexts)[context]
-    prior = smoothing.bigram_prior(context_counts)
-    expected = prior * _unigram(counts.of(bigram_w), counts)
-    probability = (bigram_counts + expected) / (context_counts + prior)
-    # A bigram carries its own gain over the unigram, and what it costs to back off from it next.
-    backoff = np.where(
-        bigram_w == END, 1.0, smoothing.trigram / (bigram_counts + smoothing.trigram)
-    )
-    bigram_terms = np.log10((1 + bigram_counts / expected) * backoff)
-    real = u != END
-    trigram_terms = np.log10(1 + n[real] / (smoothing.trigram * probability[bigram[real]]))
-    return [
-        Level.build(np.zeros_like(contexts), contexts, np.zeros(len(contexts)), 1),
-        Level.build(context, bigram_w, bigram_terms, len(contexts)),
-        Level.build(bigram[real], v[real], trigram_terms, len(bigram_w)),
-    ]
+@dataclass(frozen=True)
+class _Part:
+    """The distinct trigrams `v u w` of one part, sorted by u, w and v, that occur `n` times."""
+
+    u: np.ndarray
+    w: np.ndarray
+    v: np.ndarray
+    n: np.ndarray
+
+    @cached_property
+    def starts_bigram(self) -> np.ndarray:
+        return first_of_runs(self.u, self.w)
+
+    def bigrams(self, common: np.ndarray) -> list[np.ndarray]:
+        """Each bigram's u and w, its count in this part, and its count in the corpus."""
+        first = np.flatnonzero(self.starts_bigram)
+        u, w = self.u[first], self.w[first]
+        here = np.diff(np.append(0, np.cumsum(self.n))[np.append(first, len(self.n))])
+        everywhere, spread = here.copy(), _are_common(u, w)
+        everywhere[spread] = common[u[spread], w[spread]]
+        return [u, w, here, everywhere]
+
+    def levels(self, counts: Counts, common: np.ndarray, smoothing: Smoothing) -> list[Level]:
+        u, w, _, seen = self.bigrams(common)
+        new_context = first_of_runs(u)
+        contexts, context = u[new_context], np.cumsum(new_context) - 1
+        context_counts = counts.of(contexts)
+        prior = smoothing.bigram_prior(context_counts)
+        expected = prior[context] * _unigram(counts.of(w), counts)
+        probability = (seen + expected) / (context_counts + prior)[context]
+        # A bigram carries its gain over the unigram, and what it costs to back off from it next.
+        backoff = np.where(w == END, 1.0, smoothing.trigram / (seen + smoothing.trigram))
+        bigram_terms = np.log10((1 + seen / expected) * backoff)
+        real = (self.u != END) & (self.n > 0)
+        bigram = (np.cumsum(self.starts_bigram) - 1)[real]
+        trigram_terms = np.log10(1 + self.n[real] / (smoothing.trigram * probability[bigram]))
+        return [
+            Level.build(np.zeros_like(contexts), contexts, np.zeros(len(contexts)), 1),
+            Level.build(context, w, bigram_terms, len(contexts)),
+            Level.build(bigram, self.v[real], trigram_terms, len(w)),
+        ]
+
+
+def _fit(
+    docs: DataFrame, learn: Column, folder: str, smoothing: Smoothing | None
+) -> tuple[NgramModel, Corpus]:
+    storage = Storage(docs.sparkSession, folder)
+    storage.make_folder()
+    root = storage.uri()
+    chunks = chunked(docs, learn)
+    vocabulary, counts = count_words(chunks)
+    corpus = with_ids(chunks, vocabulary)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    parts = max(counts.tokens // TOKENS_PER_PART + 1, min(cores, counts.tokens // 100_000))
+    common = _count_common_bigrams(corpus)
+    counted = _count_trigrams(corpus, parts, common)
+    smoothing = smoothing or _estimate_smoothing(counted, counts, common)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, part in _read_parts(batches):
+            file = f"{root}/trie-{number:05}-{uuid.uuid4().hex}.arrow"
+            size = write_trie(part.levels(counts, common, smoothing), file)
+            yield pa.record_batch({"part": np.int32([number]), "file": [file], "bytes": [size]})
+
+    tries = materialize(counted.mapInArrow(build, "part int, file string, bytes long"))
+    release(counted)
+    return NgramModel(vocabulary, counts, tries, parts, smoothing), corpus
+
+
+def _count_common_bigrams(corpus: Corpus) -> np.ndarray:
+    """The count of each bigram of two common ids, as a square."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, None]]:
+        for chunk in read_chunks(batches):
+            u, w, _ = _paths(chunk)
+            counted = chunk.learned & _are_common(u, w)
+            yield u[counted] * COMMON_IDS + w[counted], None
+
+    return _tally(corpus.chunks, places, COMMON_IDS**2).reshape(COMMON_IDS, COMMON_IDS)
+
+
+def _count_trigrams(corpus: Corpus, parts: int, common: np.ndarray) -> DataFrame:
+    """A stored row for each part, with the columns of its `_Part` packed."""
+    to_parts = Exchange(parts, FAN_OUT)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in read_chunks(batches):
+            paths = [column[chunk.learned] for column in _paths(chunk)]
+            distinct = _summed([_part_of(*paths, parts), *paths, np.ones_like(paths[0])])
+            yield to_parts.dealt(distinct, chunk.number)
+
+    def add_up(rows: pa.Table, part: pa.Table) -> pa.Table:
+        u, w = np.nonzero(common)
+        columns = np.stack([u, w, np.full_like(u, END), np.zeros_like(u)])
+        if len(rows):
+            columns = np.concatenate([columns, received(rows)[1:]], axis=1)
+        return pa.table({"task": part["task"], "packed": [pack(_summed(columns))]})
+
+    arrived = to_parts.delivered(corpus.chunks.mapInArrow(send, PACKED_ROWS), _summed)
+    every = corpus.chunks.sparkSession.range(parts).select(F.col("id").cast("int").alias("task"))
+    return materialize(arrived.cogroup(to_parts.beside(every)).applyInArrow(add_up, PACKED_ROWS))
+
+
+def _estimate_smoothing(counted: DataFrame, counts: Counts, common: np.ndarray) -> Smoothing:
+    """Estimate a from all tokens, and b from those after a common bigram, which all parts know."""
+
+    def unigram_without(w: np.ndarray) -> np.ndarray:
+        return counts.of(w) / (counts.tokens + counts.distinct)
+
+    def bigram_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, part in _read_parts(batches):
+            u, w, here, seen = part.bigrams(common)
+            yield cells_of(seen - 1, counts.of(u) - 1, unigram_without(w)), here
+
+    smoothing = Smoothing(*likeliest_prior(_tally(counted, bigram_cells, CELLS)))
+
+    def trigram_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, part in _read_parts(batches):
+            rows = np.flatnonzero(_are_common(part.v, part.u) & (part.u != END) & (part.n > 0))
+            u, w, v, n = part.u[rows], part.w[rows], part.v[rows], part.n[rows]
+            seen = part.bigrams(common)[-1][np.cumsum(part.starts_bigram)[rows] - 1]
+            context_counts = counts.of(u)
+            prior = smoothing.bigram_prior(context_counts)
+            lower_order = (seen - 1 + prior * unigram_without(w)) / (context_counts - 1 + prior)
+            yield cells_of(n - 1, common[v, u] - 1, lower_order), n
+
+    trigram, _ = likeliest_prior(_tally(counted, trigram_cells, CELLS), growths=[0])
+    return dataclasses.replace(smoothing, trigram=trigram)
+
+
+def _tally(rows: DataFrame, places: Callable, size: int) -> np.ndarray:
+    """The sums of the weights that `places` gives for each place below `size`, over all rows."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum((np.bincount(*weighted, size) for weighted in places(batches)), np.zeros(size))
+        filled = np.flatnonzero(sums)
+        yield pa.record_batch({"place": filled, "n": sums[filled].astype(np.int64)})
+
+    summed = rows.mapInArrow(add_up, "place long, n long").groupBy("place").sum("n").toArrow()
+    tally = np.zeros(size, np.int64)
+    tally[summed[0].to_numpy()] = summed[1].to_numpy()
+    return tally
+
+
+def _score(model: NgramModel, corpus: Corpus) -> DataFrame:
+    """Ask the parts for the terms of each chunk's distinct paths, and free the corpus."""
+    counts, parts, smoothing = model.counts, model.parts, model.smoothing
+    # A part that is asked more than a task's worth is searched by several tasks.
+    lanes = corpus.tokens // (2 * parts * TOKENS_PER_PART) + 1
+    to_tries, to_chunks = Exchange(parts * lanes, FAN_OUT), Exchange(corpus.size, FAN_OUT)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in read_chunks(batches):
+            (part, *paths), _ = _questions(chunk, parts)
+            address = np.full_like(part, chunk.number), np.arange(len(part))
+            task = part * lanes + chunk.number % lanes
+            yield to_tries.dealt([task, *address, *paths], chunk.number)
+
+    def answer(questions: pa.Table, trie: pa.Table) -> pa.Table:
+        if not len(questions):
+            return questions
+        task, chunk, place, *paths = received(questions)
+        with mapped_trie(trie["file"][0].as_py()) as levels:
+            terms = np.rint(path_sums(levels, paths) * _UNITS).astype(np.int64)
+        return pa.table(to_chunks.dealt(by_destination([chunk, place, terms]), task[0]))
+
+    def add_up(answers: pa.Table, stored: pa.Table) -> pa.Table:
+        (chunk,) = read_chunks(stored.to_batches())
+        _, place, terms = received(answers)
+        in_order = np.empty_like(terms)
+        in_order[place] = terms
+        sums = range_sums(in_order[_questions(chunk, parts)[1]], chunk.lengths)
+        return _scores(chunk, sums / _UNITS, counts, smoothing)
+
+    first_task = F.col("part") * lanes
+    tasks = F.explode(F.sequence(first_task, first_task + lanes - 1)).alias("task")
+    questions = to_tries.delivered(corpus.chunks.mapInArrow(ask, PACKED_ROWS))
+    asked = questions.cogroup(to_tries.beside(model.tries.select(tasks, "file")))
+    answers = materialize(asked.applyInArrow(answer, PACKED_ROWS))
+    answered = to_chunks.delivered(answers).cogroup(to_chunks.beside(corpus.chunks))
+    scores = materialize(answered.applyInArrow(add_up, _SCORES))
+    release(corpus.chunks, answers)
+    return scores
+
+
+def _read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Part]]:
+    for batch in batches:
+        for number, packed in zip(batch["task"], batch["packed"], strict=True):
+            yield number.as_py(), _Part(*unpack(packed.as_py()))
 
 
 def _paths(chunk: Chunk) -> list[np.ndarray]:
@@ -213,35 +322,32 @@ def _paths(chunk: Chunk) -> list[np.ndarray]:
     return [u, w, np.where(u == END, END, np.roll(u, 1))]
 
 
-def _summed(u: np.ndarray, w: np.ndarray, v: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
-    """The distinct paths in order, with the sums of their counts."""
-    order = sort_order(u, w)
-    order = order[sort_order(np.cumsum(first_of_runs(u[order], w[order])), v[order])]
-    u, w, v = u[order], w[order], v[order]
-    first = np.flatnonzero(first_of_runs(u, w, v))
-    return [u[first], w[first], v[first], np.add.reduceat(n[order], first)]
-
-
-def _dealt(columns: list[np.ndarray], parts: int) -> pa.RecordBatch:
-    """One packed row for each part that the first two columns hash to."""
-    u, w = (column.view(np.uint64) for column in columns[:2])
-    hashes = mixed(u * np.uint64(0x9E3779B97F4A7C15) + w) >> 32
-    part = (hashes * np.uint64(parts) >> 32).astype(np.min_scalar_type(parts))
-    order = np.argsort(part, kind="stable")
-    sizes = np.bincount(part)
-    filled, starts = np.flatnonzero(sizes), starts_of(sizes)
-    rows = (order[starts[p] : starts[p] + sizes[p]] for p in filled)
-    packed = [pack([column[some] for column in columns]) for some in rows]
-    return pa.record_batch(
-        {"part": filled.astype(np.int32), "packed": pa.array(packed, pa.binary())}
-    )
+def _are_common(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return (one < COMMON_IDS) & (other < COMMON_IDS)
+
+
+def _part_of(u: np.ndarray, w: np.ndarray, v: np.ndarray, parts: int) -> np.ndarray:
+    key = (u << 32) ^ w ^ ((v * _are_common(u, w)) << 8)
+    return (((mixed(key.view(np.uint64)) >> 32) * np.uint64(parts)) >> 32).view(np.int64)
+
+
+def _questions(chunk: Chunk, parts: int) -> tuple[Columns, np.ndarray]:
+    """The part and words of a chunk's distinct paths in order, and each token's place in them."""
+    paths = _paths(chunk)
+    columns = [_part_of(*paths, parts), *paths]
+    order = sort_order(*columns)
+    is_new = first_of_runs(*(column[order] for column in paths))
+    first, places = order[is_new], np.empty_like(order)
+    places[order] = np.cumsum(is_new) - 1
+    return [column[first] for column in columns], places
 
 
-def _sums_by_text(texts: np.ndarray, terms: np.ndarray) -> bytes:
-    """The terms of each text of a chunk added up, packed as the text, its gain and its loss."""
-    first = np.flatnonzero(first_of_runs(texts))
-    sums = np.add.reduceat(np.rint(terms * _UNITS).astype(np.int64), first)
-    return pack([texts[first], np.maximum(sums, 0), np.maximum(-sums, 0)])
+def _summed(columns: Columns) -> Columns:
+    """The distinct rows of all columns but the last, in order, with the sums of the last."""
+    order = sort_order(*columns[:-1])
+    keys = [column[order] for column in columns[:-1]]
+    last = np.flatnonzero(np.roll(first_of_runs(*keys), -1))
+    return [*(key[last] for key in keys), np.diff(np.cumsum(columns[-1][order])[last], prepend=0)]
 
 
 def _scores(

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 from cupel.llm.elias_fano import EliasFano
-from cupel.llm.words import first_of_runs
+from cupel.llm.words import first_of_runs, sort_order
 
 QUANTISATION_STEPS = 256
 
@@ -60,33 +60,24 @@ class Level:
 
 def path_sums(levels: Sequence[Level], paths: Sequence[np.ndarray]) -> np.ndarray:
     """For each path of word ids, the sum of the values along as much of it as the trie holds."""
-    sums = np.zeros(len(paths[0]))
-    alive, nodes = np.arange(len(sums)), np.zeros(len(sums), np.int64)
+    order = sort_order(*paths)
+    sums = np.zeros(len(order))
+    alive, nodes = np.arange(len(order)), np.zeros(len(order), np.int64)
     for level, words in zip(levels, paths, strict=True):
-        order = sort_order(nodes, words[alive])
-        alive, nodes = alive[order], nodes[order]
-        asked = words[alive].astype(np.int64)
+        asked = words[order[alive]]
         new = first_of_runs(nodes, asked)
         nodes = level.find(nodes[new], asked[new])[np.cumsum(new) - 1]
         alive, nodes = alive[nodes >= 0], nodes[nodes >= 0]
         sums[alive] += level.values[level.codes[nodes]]
+    sums[order] = sums.copy()
     return sums
 
 
-def sort_order(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
-    """The order of rows by two columns of non-negative integers."""
-    width = int(minor.max(initial=0)).bit_length()
-    if int(major.max(initial=0)).bit_length() + width < 64:
-        return np.argsort(major.astype(np.int64) << width | minor)
-    return np.lexsort((minor, major))
-
-
 def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A byte for each value, in equal steps over their range, and the mean value of each step."""
     low, high = values.min(initial=0), values.max(initial=0)
-    codes = (
-        np.rint((values - low) * ((QUANTISATION_STEPS - 1) / (high - low or 1))).astype(np.uint8)
-    )
+    steps_per_unit = (QUANTISATION_STEPS - 1) / (high - low or 1)
+    codes = np.rint((values - low) * steps_per_unit).astype(np.uint8)
     counts = np.bincount(codes, minlength=QUANTISATION_STEPS)
     return codes, np.bincount(codes, values, QUANTISATION_STEPS) / np.maximum(counts, 1)
 

@@ -39,12 +39,13 @@ def unpacked(df: DataFrame, record: str, results: Mapping[str, Column]) -> DataF
     return df.select(*fields, *(value.alias(name) for name, value in results.items()))
 
 
-def numbered(df: DataFrame, name: str, *order: Column) -> DataFrame:
+def numbered(df: DataFrame, name: str, *order: Column, tasks: int | None = None) -> DataFrame:
     """Number the rows from 0 in a global order that has no ties, and store the result.
 
     Each task sorts and numbers one range. Only the sizes of the ranges meet in one task.
     """
-    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = df.repartitionByRange(tasks, *order) if tasks else df.repartitionByRange(*order)
+    ranges = ranges.sortWithinPartitions(*order)
     stored = materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
     part, local = F.shiftright(name, 33), F.col(name) % 2**33
     sizes = stored.groupBy(part.alias("_range")).count()

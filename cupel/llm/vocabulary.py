@@ -6,19 +6,20 @@ per chunk. Ids follow falling frequency: an id tells its word's count, and most
 ids.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.tables import numbered
-from cupel.llm.words import in_chunks, list_array, split_words
-from cupel.session import parallelism
+from cupel.llm.exchange import pack, unpack
+from cupel.llm.tables import broadcast_if_small, numbered
+from cupel.llm.words import in_chunks, list_array, sort_order, split_words
+from cupel.operators.frames import total
+from cupel.session import tasks_for
 from cupel.sources.scratch import materialize, release
 
 # The id of the token that ends each text, and that of any word outside the vocabulary.
@@ -27,7 +28,8 @@ _FIRST_WORD = 2
 
 _CHUNK_BYTES = 8 * 2**20
 _CHUNK_SCHEMA = (
-    "doc_ids array<long>, lengths array<long>, words array<long>, counts array<long>, tokens binary"
+    "doc_ids array<long>, learn array<boolean>, lengths array<long>, words array<long>, "
+    "counts array<long>, tokens binary, n_words long, n_tokens long, n_learned long"
 )
 
 
@@ -53,45 +55,64 @@ class Chunk:
     lengths: np.ndarray
     ids: np.ndarray
     codes: np.ndarray
+    learned: np.ndarray
 
 
-def chunked(docs: DataFrame) -> DataFrame:
-    """Tokenise `text` once and store it. Words are known by a 64-bit hash, with A to Z lowered."""
+@dataclass(frozen=True)
+class Corpus:
+    """`size` stored rows for `read_chunks`, numbered from 0 in `task`, with `tokens` in all."""
+
+    chunks: DataFrame
+    size: int
+    tokens: int
+
+
+def chunked(docs: DataFrame, learn: Column) -> DataFrame:
+    """Tokenise `text` once and store it, counting the words of the rows where `learn` is true.
+
+    Words are known by a 64-bit hash, with A to Z lowered.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, _CHUNK_BYTES):
             words = split_words(pc.ascii_lower(chunk["text"]))
-            counts = words.counts()
-            by_count = np.argsort(-counts, kind="stable")
+            learned = chunk["learn"].to_numpy(zero_copy_only=False)
+            counted = words.codes[np.repeat(learned, words.lengths)]
+            by_count = sort_order(words.counts())[::-1]
             places = np.empty_like(by_count)
-            places[by_count] = np.arange(1, len(counts) + 1)
+            places[by_count] = np.arange(1, len(by_count) + 1)
             tokens = np.insert(places[words.codes], np.cumsum(words.lengths), 0)
             lists = {
                 "doc_ids": chunk["doc_id"],
+                "learn": learned,
                 "lengths": words.lengths + 1,
                 "words": words.hashes().view(np.int64)[by_count],
-                "counts": counts[by_count],
+                "counts": np.bincount(counted, minlength=len(by_count))[by_count],
             }
             columns = {name: list_array(a, np.array([len(a)])) for name, a in lists.items()}
-            yield pa.record_batch({**columns, "tokens": [pack([tokens])]})
+            sizes = {"n_words": len(places), "n_tokens": len(tokens), "n_learned": learned.sum()}
+            values = {"tokens": pack([tokens]), **sizes}
+            yield pa.record_batch(columns | {name: [value] for name, value in values.items()})
         # The worker lives on after the task, and would keep what splitting the texts took.
         pa.default_memory_pool().release_unused()
 
-    chunks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _CHUNK_SCHEMA)
+    rows = docs.select(F.col("doc_id").cast("long"), "text", learn.eqNullSafe(True).alias("learn"))
+    chunks = rows.mapInArrow(cut, _CHUNK_SCHEMA)
     return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()))
 
 
 def count_words(chunks: DataFrame) -> tuple[DataFrame, Counts]:
-    """The stored table of each `word` and its `id`, and the counts of the ids."""
-    entries = chunks.select(F.inline(F.arrays_zip("words", "counts")))
-    counted = materialize(
-        entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n"))
-    )
-    vocabulary = numbered(counted, "id", F.desc("n"), F.col("word"))
-    release(counted)
-    steps = vocabulary.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    """The stored table of each counted `word` and its `id`, and the counts of the ids."""
+    spark = chunks.sparkSession
+    rows, texts = chunks.agg(total("n_words"), total("n_learned")).first()
+    entries = chunks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "n")
+    by_word = entries.where(F.col("n") > 0).repartition(tasks_for(spark, rows), "word")
+    counted = materialize(by_word.groupBy("word").agg(F.sum("n").alias("n")))
+    steps = counted.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     n, words = steps["n"].to_numpy(), steps["count"].to_numpy()
-    texts = chunks.agg(F.sum(F.size("doc_ids"))).first()[0] or 0
+    tasks = tasks_for(spark, int(words.sum()))
+    vocabulary = numbered(counted, "id", F.desc("n"), F.col("word"), tasks=tasks)
+    release(counted)
     counts = Counts(
         np.concatenate([[END, UNKNOWN], _FIRST_WORD + np.cumsum(words) - words]),
         np.concatenate([[texts, 0], n]),
@@ -101,49 +122,36 @@ def count_words(chunks: DataFrame) -> tuple[DataFrame, Counts]:
     return vocabulary, counts
 
 
-def with_ids(chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Store the chunks with the ids of their known words, for `read_chunks`, and free the old ones.
+def with_ids(chunks: DataFrame, vocabulary: DataFrame) -> Corpus:
+    """Store the chunks with the ids of their words, and free the old ones."""
 
-    The ids are stored before they meet the tokens, so that the two shuffles do not add up on disk.
-    """
-    entries = chunks.select("chunk", F.posexplode("words").alias("place", "word"))
-    known = entries.join(vocabulary.select("word", "id").hint("shuffle_hash"), "word")
-    tasks = max(chunks.count() // 3, parallelism(chunks.sparkSession))
-    by_chunk = known.repartition(tasks, "chunk").groupBy("chunk")
-    lists = by_chunk.agg(F.collect_list("place").alias("places"), F.collect_list("id").alias("ids"))
-    lists = materialize(lists)
-    rest = chunks.select("chunk", "doc_ids", "lengths", "tokens").repartition(tasks, "chunk")
-    encoded = materialize(rest.join(lists.hint("merge"), "chunk", "left"))
-    release(chunks, lists)
-    return encoded
+    def attach(known: pa.Table, chunk: pa.Table) -> pa.Table:
+        ids = np.full(chunk["n_words"][0].as_py() + 1, UNKNOWN, np.int64)
+        ids[0] = END
+        ids[known["place"].to_numpy() + 1] = known["id"].to_numpy() + _FIRST_WORD
+        return chunk.append_column("ids", pa.array([pack([ids])]))
+
+    size, rows, tokens = chunks.agg(F.count("*"), total("n_words"), total("n_tokens")).first()
+    numbers = numbered(chunks.select("chunk"), "task", F.col("chunk"))
+    task = F.col("task").cast("int").alias("task")
+    listed = chunks.join(broadcast_if_small(numbers), "chunk")
+    entries = listed.select(task, F.posexplode("words").alias("place", "word"))
+    tasks = tasks_for(chunks.sparkSession, rows)
+    lookup = vocabulary.select("word", "id").repartition(tasks, "word").hint("shuffle_hash")
+    known = entries.repartition(tasks, "word").join(lookup, "word").select("task", "place", "id")
+    rest = listed.select(task, "doc_ids", "learn", "lengths", "tokens", "n_words")
+    one, other = (df.repartitionById(max(size, 1), "task").groupBy("task") for df in (known, rest))
+    schema = f"{rest.schema.toNullable().toDDL()}, ids binary"
+    encoded = materialize(one.cogroup(other).applyInArrow(attach, schema))
+    release(chunks, numbers)
+    return Corpus(encoded, size, tokens)
 
 
 def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+    """The chunks in rows of a `Corpus`."""
     for batch in batches:
         for row in range(len(batch)):
-            (codes,) = unpack(batch["tokens"][row].as_py())
-            ids = np.full(codes.max() + 1, UNKNOWN, np.int64)
-            ids[0] = END
-            if batch["ids"][row].is_valid:
-                places, known = (batch[name][row].values.to_numpy() for name in ("places", "ids"))
-                ids[places + 1] = known + _FIRST_WORD
-            doc_ids, lengths = (batch[name][row].values for name in ("doc_ids", "lengths"))
-            yield Chunk(batch["chunk"][row].as_py(), doc_ids, lengths.to_numpy(), ids, codes)
-
-
-def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Equally long columns of non-negative integers, byte plane by byte plane, compressed."""
-    table = np.stack(columns)
-    planes = max(-(-int(table.max(initial=0)).bit_length() // 8), 1)
-    digits = table.astype("<i8", copy=False).view(np.uint8).reshape(len(columns), -1, 8)
-    content = digits[:, :, :planes].transpose(0, 2, 1).tobytes()
-    return bytes([len(columns), planes]) + zstandard.compress(content, 1)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    columns, planes = packed[:2]
-    content = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8).reshape(columns, planes, -1)
-    digits = np.zeros((columns, content.shape[2], 8), np.uint8)
-    for plane in range(planes):
-        digits[:, :, plane] = content[:, plane]
-    return digits.view("<i8")[:, :, 0]
+            (codes,), (ids,) = (unpack(batch[name][row].as_py()) for name in ("tokens", "ids"))
+            doc_ids, lengths = batch["doc_ids"][row].values, batch["lengths"][row].values.to_numpy()
+            learned = np.repeat(batch["learn"][row].values.to_numpy(zero_copy_only=False), lengths)
+            yield Chunk(batch["task"][row].as_py(), doc_ids, lengths, ids, codes, learned)

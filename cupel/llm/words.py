@@ -129,6 +129,32 @@ def first_of_runs(*columns: np.ndarray) -> np.ndarray:
     return first
 
 
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows by columns of non-negative integers.
+
+    NumPy sorts plain numbers several times faster than it finds an order. So the columns' bits are
+    sorted from the last to the first, as many at a time as fit into a number with the row's place.
+    """
+    places = np.arange(len(columns[0]))
+    place_bits = len(places).bit_length()
+    keys, used = [np.zeros_like(places)], place_bits
+    for column in reversed(columns):
+        column, bits = column.astype(np.int64, copy=False), int(column.max(initial=0)).bit_length()
+        while bits > (room := 63 - used):
+            keys[-1] |= (column & ((1 << room) - 1)) << used
+            keys.append(np.zeros_like(places))
+            column, bits, used = column >> room, bits - room, place_bits
+        keys[-1] |= column << used
+        used += bits
+    order = None
+    for key in keys:
+        step = (key if order is None else key[order]) | places
+        step.sort()
+        step &= (1 << place_bits) - 1
+        order = step if order is None else order[step]
+    return order
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

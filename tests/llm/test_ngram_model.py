@@ -1,6 +1,7 @@
 """Elias-Fano coding by round trips, and the model against counting in plain Python."""
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 
 from cupel.llm import ngram_model
 from cupel.llm.elias_fano import EliasFano
-from cupel.llm.ngram_model import Smoothing, document_likelihoods, fit_ngram_model
+from cupel.llm.exchange import Exchange, pack, unpack
+from cupel.llm.ngram_model import document_likelihoods, fit_and_score, fit_ngram_model
 from cupel.llm.ngram_trie import Level, mapped_trie, path_sums, write_trie
-from cupel.llm.vocabulary import pack, unpack
+from cupel.llm.smoothing import GROWTHS, SCALES, Smoothing
+from cupel.llm.words import sort_order
 from tests.llm.corpus import ODD_TEXTS, given, prose
 from tests.support import data_dir, frame, records, tuples
 
@@ -23,7 +26,7 @@ NUMBERS = st.lists(st.integers(0, 40) | st.integers(0, 2**50), max_size=300)
 
 
 class PlainModel:
-    def __init__(self, texts, smoothing=Smoothing()):
+    def __init__(self, texts, smoothing=Smoothing(40, 0.4, 200)):
         self.smoothing = smoothing
         self.counts = Counter(
             ngram[i:] for text in texts for ngram in self.trigrams(text) for i in range(3)
@@ -47,6 +50,17 @@ class PlainModel:
             bigram if u is None else (self.counts[v, u, w] + b * bigram) / (self.counts[v, u] + b)
         )
 
+    def left_out(self, smoothing):
+        """The mean log probability, by bigrams and by trigrams, of tokens that are left out."""
+        trigrams = [ngram for ngram in self.counts if len(ngram) == 3]
+        c = self.counts
+        rows = [(c[v, u, w], c[v, u], c[u, w], c[u,], c[w,], u is None) for v, u, w in trigrams]
+        vuw, vu, uw, u, w, starts = np.array(rows).T
+        a, b = smoothing.bigram_prior(u), smoothing.trigram
+        bigram = (uw - 1 + a * w / (self.total + len(self.words))) / (u - 1 + a)
+        trigram = np.where(starts, bigram, (vuw - 1 + b * bigram) / (np.maximum(vu - 1, 0) + b))
+        return [np.average(np.log(p), weights=vuw) for p in (bigram, trigram)]
+
     def check(self, text, n_tokens, n_known, base_score, score):
         ngrams = self.trigrams(text)
         assert (n_tokens, n_known) == (len(ngrams), sum(w in self.words for *_, w in ngrams))
@@ -67,6 +81,21 @@ def test_elias_fano_gives_back_its_values_and_their_successors(numbers, probes):
     assert (unpack(pack([values, values // 3])) == [values, values // 3]).all()
 
 
+@for_all(st.lists(st.tuples(*[st.integers(0, 2) | st.integers(0, 2**61)] * 3), max_size=50))
+def test_rows_are_sorted_stably_and_packed_whatever_their_order_and_sign(rows):
+    columns = np.array(rows, np.int64).reshape(-1, 3).T
+    assert list(sort_order(*columns)) == sorted(range(len(rows)), key=rows.__getitem__)
+    assert (unpack(pack(columns - 2**60)) == columns - 2**60).all()
+
+
+@pytest.mark.parametrize("tasks", [1, 256, 257, 7_000, 65_537, 15_000_000])
+def test_no_sender_writes_more_rows_than_the_fan_out(tasks):
+    exchange = Exchange(tasks)
+    sizes = [tasks, *exchange.spans]
+    assert sizes[-1] == 1 and all(size <= 256 * span for size, span in zip(sizes, sizes[1:]))
+    assert len(exchange.dealt([np.linspace(0, tasks - 1, 20_000).astype(np.int64)], 9)) <= 256
+
+
 def test_a_stored_trie_is_mapped_and_children_belong_to_their_context_only(tmp_path):
     top = Level.build(np.array([0, 0, 0]), np.array([2, 5, 9]), np.zeros(3), 1)
     below = Level.build(np.array([0, 0, 2]), np.array([0, 3, 1]), np.array([1.0, 2.0, 4.0]), 3)
@@ -87,24 +116,54 @@ def test_the_models_probabilities_sum_to_one():
 
 def test_odd_rows_over_many_parts_score_as_in_plain_python(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ngram_model, "TOKENS_PER_PART", 700)
+    monkeypatch.setattr(ngram_model, "FAN_OUT", 3)
+    monkeypatch.setattr(ngram_model, "COMMON_IDS", 16)
     training = [*ODD_TEXTS[:5], "A b", "A b", *(prose(n, 40, vocabulary=30) for n in range(100))]
     texts = [*training, ODD_TEXTS[-1], "w1 unseen w2 w3", prose(-1, 9_000, vocabulary=33)]
     docs = frame(spark, list(enumerate(texts)), TEXTS).withColumn("chunk", F.lit("x"))
-    model = fit_ngram_model(
-        docs.where(F.col("doc_id") < len(training)).repartition(3), str(tmp_path)
-    )
+    learned = docs.where(F.col("doc_id") < len(training)).repartition(3)
+    model = fit_ngram_model(learned, str(tmp_path), Smoothing(2, 0.4, 3))
     extra = frame(spark, [(None, texts[0]), (5, texts[5])], TEXTS)
-    rows = tuples(model.score(docs.unionByName(extra, allowMissingColumns=True)))
+    rows = tuples(model.score(docs.unionByName(extra, allowMissingColumns=True).repartition(5)))
     assert model.parts > 4 and len(rows) == len(texts) + 2
-    plain = PlainModel(training)
+    plain = PlainModel(training, model.smoothing)
     for doc_id, *scores in rows:
         plain.check(texts[doc_id or 0], *scores)
 
 
-def test_the_given_documents_score_above_their_unigram_base(spark):
-    texts = {doc["doc_id"]: doc["text"] for doc in given("documents")}
-    plain = PlainModel([text for n, text in texts.items() if zlib.crc32(str(n).encode()) % 7 != 2])
+def test_the_estimated_smoothing_is_the_likeliest_and_a_very_long_text_is_scored(spark, tmp_path):
+    def chained(seed):
+        # Each made-up word depends on the two before it.
+        rng, words = random.Random(seed), [0, 0]
+        for _ in range(80):
+            words.append(rng.choice([3 * words[-1], words[-1] + words[-2], rng.randrange(99)]) % 50)
+        return " ".join(f"w{word}" for word in words)
+
+    texts = [*map(chained, range(200)), *ODD_TEXTS]
+    docs = frame(spark, list(enumerate(texts)), TEXTS).coalesce(2)
+    model, scores = fit_and_score(docs, F.col("doc_id") < 180, str(tmp_path))
+    plain, found = PlainModel(texts[:180], model.smoothing), model.smoothing
+    for doc_id, *values in tuples(scores):
+        plain.check(texts[doc_id], *values)
+    bigram, trigram = plain.left_out(found)
+    for scale in SCALES[:32:4]:
+        assert all(plain.left_out(Smoothing(scale, g))[0] < bigram + 0.01 for g in GROWTHS[::3])
+        other = Smoothing(found.bigram, found.bigram_growth, scale)
+        assert plain.left_out(other)[1] < trigram + 0.01
+    assert trigram > bigram + 0.1
+
+
+def test_the_given_documents_score_above_their_unigram_base(spark, monkeypatch):
+    texts, fitted = {doc["doc_id"]: doc["text"] for doc in given("documents")}, []
+
+    def remembering(*arguments):
+        fitted.extend(fit_and_score(*arguments))
+        return fitted
+
+    monkeypatch.setattr(ngram_model, "fit_and_score", remembering)
     rows = records(document_likelihoods(spark, data_dir("sf0.01")))
+    training = [text for n, text in texts.items() if zlib.crc32(str(n).encode()) % 7 != 2]
+    plain = PlainModel(training, fitted[0].smoothing)
     assert len(rows) == len(texts) and {row["train_tokens"] for row in rows} == {plain.total}
     held_out = [row for row in rows if row["held_out"]]
     for row in held_out:
