@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cupel.errors import SettingError
 from cupel.llm.tables import broadcast_if_small, in_fold
 from cupel.llm.words import (
     Words,
@@ -122,13 +123,20 @@ def fit_language_model(
     return _model(counts)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, fill: str | None = None
+) -> DataFrame:
     """The rows whose text scores above `min_score`: by default, above all other languages together.
 
-    Null texts and texts without a letter always go.
+    Null texts and texts without a letter always go. Nulls in the column `fill` get the prediction.
+    A model without languages would reject everything, and is refused if any text has a letter.
     """
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise SettingError("the model knows no language; fit it on documents that have a lang")
     rows = docs.select(F.struct("*").alias("row"), model.predict(F.col("text")).alias("guess"))
-    return rows.where(F.col("guess.score") > min_score).select("row.*")
+    row = F.col("row")
+    filled = row.withField(fill, F.coalesce(row[fill], "guess.lang")) if fill else row
+    return rows.where(F.col("guess.score") > min_score).select(filled.alias("row")).select("row.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """The pipeline, stage by stage, on planted cases."""
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cupel.errors import SettingError
 from cupel.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, edited, prose
 from tests.support import arrow_table, records
@@ -26,10 +29,12 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
         (101, "12 + 34", "en", "a"),
         (102, clean[0][1], "en", "b"),
         (103, edited(clean[1][1], 1, 1), "en", "a"),
-        (104, f"{prose(104, 500)} {ITEM} {prose(105, 500)}", "en", "a"),
+        (104, f"{prose(104, 150_000)} {ITEM} {prose(105, 500)}", "en", "a"),
     ]
     folder = folder_of(tmp_path, [*clean, *planted, clean[2]])
     docs, ids = spark.read.parquet(f"{folder}/documents.parquet"), []
+    clashing = "row guess size copy key hash words item node rate count".split()
+    docs = docs.withColumns({name: F.lit(name) for name in clashing})
     for name, stage in corpus_pipeline.STAGES:
         kept = materialize(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes + [
@@ -42,6 +47,14 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert distinct == [*range(60), 104] and decontaminated == list(range(60))
     assert len(mixed) == 90 and mixed == sharded
     assert all(mixed.count(n) == 2 for n in range(0, 60, 4))
+    assert all(row["lang"] == "en" for row in records(docs))
+    assert all(row[name] == name for row in records(docs) for name in clashing)
+
+
+def test_a_corpus_without_any_language_label_is_refused_and_not_emptied(spark, tmp_path):
+    folder = folder_of(tmp_path, [(n, prose(n, 20), None, "a") for n in range(5)])
+    with pytest.raises(SettingError, match="no language"):
+        corpus_pipeline.run(spark, folder)
 
 
 def test_an_empty_corpus_gives_empty_shards(spark, tmp_path):
