@@ -2,6 +2,9 @@
 
 Each stage is a function of the session, the documents that the stage before kept, and the data
 folder. All but the last return the columns of `documents`; the last adds `shard` and `slot`.
+
+Every stage reads texts whole, however long, and gives an empty table for an empty one. Extra
+columns are carried along, whatever their names, except that `shard` and `slot` are replaced.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,27 +23,44 @@ SHARDS = 16
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in none of the labelled languages, or have no letter at all."""
-    return keep_identified(docs, fit_language_model(docs))
+    """Drop documents that are in none of the labelled languages, or have no letter at all.
+
+    A null `lang` gets the prediction. Repeated rows stay, and a tie between two languages rejects
+    the text. A corpus without any `lang` to learn from raises `SettingError`.
+    """
+    return keep_identified(docs, fit_language_model(docs), fill="lang")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of least id from each group of exact and near copies."""
+    """Keep the document of least id from each group of exact and near copies.
+
+    Of repeated rows, and of near copies that tie on the id, one stays. Null and empty texts are
+    near nothing, and rows without an id go.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the table `benchmark`."""
+    """Drop documents that hold an item of the table `benchmark`.
+
+    Rows that share an id, repeated ones among them, stay or go together. Null texts and ids stay.
+    """
     return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until the sources' words follow their weights."""
+    """Drop or repeat documents until the sources' words follow their weights.
+
+    Null is a source, a wordless text is kept once, and repeated or tied rows are rounded singly.
+    """
     return mixed_documents(docs, cycled_weights(docs, SOURCE_WEIGHTS), word_count(F.col("text")))
 
 
 def shuffle_and_shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the mix into a random order, cut into shards of equal row counts."""
+    """Put the mix into a random order, cut into shards of equal row counts.
+
+    Every row gets a place of its own, also a repeated one or one of nulls.
+    """
     return shuffle_into_shards(docs, SHARDS)
 
 
