@@ -99,13 +99,10 @@ class Sketches:
     def bitmaps(self) -> tuple[np.ndarray, np.ndarray]:
         """The words of the one-bit sketches, of twice the band's size; and how many per sketch."""
         counts = np.maximum((2 << self.bands) // 64, 1)
-        word = (
-            self.tokens >> 6 & np.repeat(counts - 1, self.sizes).astype(np.uint64)
-        ).astype(np.int64)
+        word = (self.tokens >> 6).view(np.int64) & np.repeat(counts - 1, self.sizes)
         cells = np.repeat(starts_of(counts), self.sizes) + word
-        return _xor_into(
-            counts.sum(), cells, np.uint64(1) << (self.tokens & 63)
-        ).view(np.int64), counts
+        bits = np.uint64(1) << (self.tokens & 63)
+        return _xor_into(counts.sum(), cells, bits).view(np.int64), counts
 
 
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:

@@ -80,7 +80,7 @@ class QualityModel:
         """The chance, from 0 to 1, that a row deserves label 1, from `text` and the metadata.
 
         The whole text is read. A null text is scored as an empty one, and null metadata is a value
-        of its own.
+        of its own. Other columns are ignored, and repeated rows get equal scores.
         """
 
         def score_batch(rows: pa.Array) -> pa.Array:
@@ -118,7 +118,7 @@ def fit_quality_model(
     The two are matched on `doc_id`. The fit uses a sample of whole texts, in the order of a hash of
     the id: at most `max_rows` labels, and at most `max_values` non-zero features in all. Null ids
     and labels are passed over, repeated rows count once, and an id with conflicting labels gets
-    their mean. Without any label, every score is 0.5.
+    their mean. Without any label, every score is 0.5. Other columns are ignored.
     """
     slots = STRUCTURE_SLOTS + word_slots
     targets = labels.select("doc_id", "quality").dropna().distinct().groupBy("doc_id")

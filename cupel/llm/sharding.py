@@ -27,7 +27,8 @@ def shuffle_into_shards(
     and `seed` decide the order; partitioning and retries do not. A task holds a few copies of one
     bucket, so choose `bucket_bytes` near a twentieth of its heap. Repeated rows are scattered like
     any others, and nulls are values like any others. `shard` and `slot` replace columns of those
-    names. An empty table gives no rows.
+    names. An empty table gives no rows. The scatter is uniform, so equal texts do not stay in one
+    shard.
     """
     if shards < 1 or bucket_bytes < 1:
         raise SettingError("shards and bucket_bytes must be at least 1")

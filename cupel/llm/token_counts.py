@@ -111,9 +111,8 @@ class UnigramCounter:
             )
             count[fallback] = count_before[fallback] + utf8_bytes
             score[fallback] = score_before[fallback] + self._unknown
-            counts[level.ended], scores[level.ended] = count[level.terminals], score[
-                level.terminals
-            ]
+            counts[level.ended] = count[level.terminals]
+            scores[level.ended] = score[level.terminals]
             unfinished = [piece for piece in unfinished if (piece[0] != _DEAD).any()]
         return counts, scores
 
@@ -141,7 +140,8 @@ def count_tokens(text: Column, pieces: Mapping[str, float]) -> Column:
 
     `pieces` maps each piece to its log probability. A pre-token starts at the start of the text and
     at every space, with U+2581 in place of the space. A character that is no piece takes one token
-    per UTF-8 byte. Null and empty texts give zeros.
+    per UTF-8 byte. Null and empty texts give zeros, and an empty table no rows. Equally likely
+    segmentations are always decided the same way, so repeated rows get equal counts.
     """
     counter = UnigramCounter(pieces)
 

@@ -69,7 +69,8 @@ def search(index: DataFrame, queries: DataFrame, k: int, *, block_queries: int =
 
     Both sides should be stored tables, as they are read twice. The row with the query's own id is
     no candidate, and ties go to the smaller id. With fewer than k candidates all are returned. A
-    score that might not fit 64 bits raises an error.
+    score that might not fit 64 bits raises an error. Other columns are ignored, and if either side
+    is empty, so is the result.
     """
     if k < 1:
         raise SettingError("k must be at least 1")
@@ -115,7 +116,7 @@ def _search_tile(tile: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         some = queries.slice(start, _QUERIES_AT_ONCE)
         weights = _matrix(some.field("vector"))[:, :attributes]
-        largest = int(np.abs(weights.astype(np.float64)).sum(axis=1).max()) + 1 << bits - 1
+        largest = (int(np.abs(weights.astype(np.float64)).sum(axis=1).max()) + 1) << (bits - 1)
         width = bit_slices.bits_needed(largest)
         if width > 64:
             raise OverflowError("the scores might not fit 64 bits; quantise with a smaller scale")

@@ -64,3 +64,16 @@ def test_odd_and_repeated_rows_are_written_in_slot_order(spark, tmp_path):
 def test_fewer_rows_than_shards_and_none(spark, tmp_path):
     assert_even_and_gapless(records(shuffle_into_shards(spark.range(3), 16)), 16)
     assert write_shards(frame(spark, [], DOCUMENTS), str(tmp_path / "out"), 16).isEmpty()
+
+
+def test_places_are_those_of_laying_the_hash_buckets_end_to_end(spark):
+    rows, shards, buckets = 500, 7, 11
+    docs = spark.range(rows)
+    placed = tuples(shuffle_into_shards(docs, shards, bucket_bytes=10_000, seed=3))
+    tickets = dict(tuples(docs.selectExpr("id", "xxhash64(xxhash64(3, id), 0L)")))
+    by_bucket = sorted(tickets, key=lambda row: (tickets[row] % buckets, tickets[row]))
+    in_order = sorted(placed, key=lambda row: row[1:])
+    assert [shard for _, shard, _ in in_order] == [n * shards // rows for n in range(rows)]
+    assert all((tickets[row[0]] - tickets[n]) % buckets == 0 for row, n in zip(in_order, by_bucket))
+    # A uniform shuffle leaves one row of each bucket in its place, on average.
+    assert sum(row[0] == n for row, n in zip(in_order, by_bucket)) < 3 * buckets
