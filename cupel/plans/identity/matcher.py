@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions import text
@@ -152,22 +152,34 @@ def _keys(raw: DataFrame) -> DataFrame:
         for trait, (family, value) in traits.items()
     }
     values = stack(scrub_contacts(raw), "trait", variants).dropna(subset="value").distinct()
-    value, length = F.col("value"), F.length("value")
+    values = values.withColumn("whole", F.xxhash64("family", "value", F.lit(0)))
+    equal = values.select("customer_id", "trait", F.col("whole").alias("key"))
+    forgiving = values.where(F.col("family").isin("name", "mailbox", "address", "city"))
+    keys = equal.withColumn("likeness", F.lit(1.0)).unionByName(_typo_keys(forgiving))
+    return keys.groupBy("customer_id", "key", "trait").agg(F.max("likeness").alias("likeness"))
+
 
-    def without(place: Column) -> Column:
-        """Texts one typo apart have a character each, or none, that leaves the same text."""
-        rest = F.overlay(value, F.lit(""), place, 1)
-        likeness = 1 - 1 / F.least(length, F.lit(TYPO_SCALE))
-        return F.struct(F.xxhash64("family", rest).alias("key"), likeness.alias("likeness"))
+def _typo_keys(values: DataFrame) -> DataFrame:
+    """Texts one typo apart have a character each, or none, without which they are the same.
 
-    equal = F.struct(
-        F.xxhash64("family", value, F.lit(0)).alias("key"), F.lit(1.0).alias("likeness")
+    A text's hash is the XOR over its characters with their places. Running XORs therefore give the
+    hashes without each character in one pass, however long the value is.
+    """
+    one_value, place, character = ["customer_id", "trait", "whole"], F.col("pos"), F.col("col")
+    likeness = (1 - 1 / F.least(F.length("value"), F.lit(TYPO_SCALE))).alias("likeness")
+    each_or_none = F.posexplode(F.array_append(F.split("value", ""), F.lit(None)))
+    filled = values.where(F.col("value") != "").repartition(*one_value)
+    characters = filled.select(*one_value, "family", likeness, each_or_none)
+    staying, moving_up = (
+        F.when(character.isNotNull(), F.xxhash64(place - step, character)).otherwise(0)
+        for step in (0, 1)
     )
-    forgiving = F.col("family").isin("name", "mailbox", "address", "city") & (length > 0)
-    near = F.when(forgiving, F.transform(F.sequence(F.lit(1), length + 1), without))
-    all_keys = F.array_append(F.coalesce(near, F.array()), equal)
-    keys = values.select("customer_id", "trait", F.inline(all_keys))
-    return keys.groupBy("customer_id", "key", "trait").agg(F.max("likeness").alias("likeness"))
+    in_order = Window.partitionBy(*one_value).orderBy(place)
+    all_places = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = F.bit_xor(staying.bitwiseXOR(moving_up)).over(in_order)
+    rest = F.bit_xor(moving_up).over(all_places).bitwiseXOR(so_far).bitwiseXOR(staying)
+    key = F.xxhash64("family", rest).alias("key")
+    return characters.select("customer_id", "trait", key, "likeness")
 
 
 # The two traits that each measure compares, whichever customer has which.

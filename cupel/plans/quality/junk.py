@@ -1,5 +1,6 @@
 """Spotting rows that nobody meant: test entries, keyboard mashing and the like."""
 
+import logging
 from collections.abc import Callable
 from functools import reduce
 from operator import mul
@@ -10,10 +11,19 @@ from pyspark.sql import functions as F
 
 from cupel.functions import text
 from cupel.functions.times import timestamp
-from cupel.operators.frames import spread_out
+from cupel.operators.frames import share, spread_out
 from cupel.plans.customers import cleaned, is_eligible
+from cupel.plans.quality.junk_model import predict_junk, train_junk_model, with_evidence
 from cupel.schemas import BUSINESS_COLUMNS
-from cupel.sources.files import read_input
+from cupel.sources.files import has_input, read_input
+from cupel.sources.scratch import materialize, release
+from cupel.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+MODEL_NAME = "junk_classifier"
+# The verdicts of each kind that it takes to learn a model.
+MIN_VERDICTS = 30
 
 # What people enter when they only want to get past a form.
 TEST_WORDS = ("test", "testing", "tester", "dummy", "demo", "sample", "fake", "abc", "nobody")
@@ -57,10 +67,43 @@ _LETTER_PAIR = "(?=([a-z]{2}))[a-z]"
 _ONE_DIGIT_OR_COUNTING = r"\D*+(?:(\d)(?:\D|\1)*+|0?12345678?9?0?)"
 
 
-def junk_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each raw row from 0 to 1 for being a test entry, a keyboard mash or other junk."""
+def junk_record_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    train_before: str = "2025-10-01",
+) -> DataFrame:
+    """Score each raw row from 0 to 1 for being a test entry, a keyboard mash or other junk.
+
+    A model learns from the earlier verdicts in `junk_review`; the later ones serve only to measure
+    the precision and recall that are stored with it. While there are too few verdicts, the signs
+    named in `reasons` decide alone.
+    """
     raw = read_input(spark, data_dir, "raw_customer", BUSINESS_COLUMNS)
-    return score_junk(raw, learn_rare_pairs(raw))
+    rare_pairs = learn_rare_pairs(raw)
+    by_signs = score_junk(raw, rare_pairs)
+    if not has_input(spark, data_dir, "junk_review"):
+        return by_signs
+    verdicts = read_input(spark, data_dir, "junk_review").dropna(subset="is_junk")
+    rare_pair = _any_of(rare_pairs)
+    checked = materialize(with_evidence(score_junk(verdicts, rare_pairs), rare_pair))
+    is_junk, is_training = F.col("is_junk"), F.col("queued_at") < timestamp(train_before)
+    training = checked.where(is_training)
+    if min(training.agg(F.count_if(is_junk), F.count_if(~is_junk)).first()) < MIN_VERDICTS:
+        log.warning("too few verdicts to learn from; scoring junk by its signs alone")
+        return by_signs
+
+    model, flagged = train_junk_model(training), F.col("junk_score") >= 0.5
+    caught = F.count_if(flagged & is_junk)
+    held_out = predict_junk(model, checked.where(~is_training)).agg(
+        F.count("*").alias("held_out_rows"),
+        share(caught, F.count_if(flagged)).alias("precision"),
+        share(caught, F.count_if(is_junk)).alias("recall"),
+    )
+    Warehouse(spark, warehouse).store_model(MODEL_NAME, model.save, held_out.first().asDict())
+    release(checked)
+    return predict_junk(model, with_evidence(by_signs, rare_pair))
 
 
 def learn_rare_pairs(raw: DataFrame) -> set[str]:
@@ -153,10 +196,11 @@ def _mostly_runs(name: Column) -> Column:
 
 def _mostly_rare(name: Column, rare_pairs: set[str]) -> Column:
     """Whether at least three pairs, and half of all, are rare. One typo makes two at most."""
-    followers = {
-        a: "".join(b for b in ascii_lowercase if a + b in rare_pairs) for a in ascii_lowercase
-    }
-    pattern = "|".join(f"{letter}(?=[{rare}])" for letter, rare in followers.items() if rare)
-    if not pattern:
-        return F.lit(False)
-    return F.regexp_count(name, F.lit(pattern)) >= F.greatest(F.lit(3), (F.length(name) - 1) / 2)
+    rare = F.regexp_count(name, F.lit(_any_of(rare_pairs)))
+    return rare >= F.greatest(F.lit(3), (F.length(name) - 1) / 2)
+
+
+def _any_of(pairs: set[str]) -> str:
+    """A pattern for the first letter of any of the pairs."""
+    followers = {a: "".join(b for b in ascii_lowercase if a + b in pairs) for a in ascii_lowercase}
+    return "|".join(f"{a}(?=[{others}])" for a, others in followers.items() if others) or "(?!)"

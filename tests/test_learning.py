@@ -11,7 +11,7 @@ from cupel.operators.cleansing import cleanse
 from cupel.operators.spec import CleansingSpec
 from cupel.plans.identity import matcher
 from cupel.plans.profiling.suggestions import suggest, to_spec
-from cupel.plans.quality import country_model
+from cupel.plans.quality import country_model, junk
 from cupel.plans.quality.junk import learn_rare_pairs, score_junk
 from cupel.sources.files import read_input
 from tests.support import assert_same_rows, at, data_dir, frame, records, tuples, write_tables
@@ -183,6 +183,27 @@ def test_planted_junk_scores_high_and_real_names_low(spark):
     assert flagged.where(F.col("reasons") == "").isEmpty()
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_learned_junk_model_finds_held_out_junk(spark, store, scale):
+    scored = junk.junk_record_scores(spark, data_dir(scale), warehouse=store.storage.root)
+    scores = [row["junk_score"] for row in records(scored)]
+    _, measures = store.latest_model(junk.MODEL_NAME)
+    later = [row for row in given(scale, "junk_review") if row["queued_at"] >= at("2025-10-01")]
+    assert measures["held_out_rows"] == sum(row["is_junk"] is not None for row in later)
+    assert measures["precision"] >= 0.85 and measures["recall"] >= 0.85
+    assert len(scores) == len(given(scale, "raw_customer"))
+    assert 0 < sum(score >= 0.5 for score in scores) < 0.03 * len(scores)
+
+
+def test_a_typo_anywhere_in_a_very_long_value_is_forgiven(spark):
+    long = "".join(random.Random(0).choices("abcd\N{GRINNING FACE}", k=100_000))
+    addresses = [long, long[:70_000] + long[70_001:], f"x{long[1:-1]}x"]
+    rows = [{"customer_id": n, "address": address} for n, address in enumerate(addresses)]
+    pairs = frame(spark, [(0, 1), (0, 2)], "left_id bigint, right_id bigint")
+    compared = matcher.compare_pairs(pairs, frame(spark, rows, "raw_customer"))
+    assert [max(evidence) for *_, evidence in tuples(compared)] == [0.8, 0.0]
+
+
 def test_the_suggested_description_cleanses_the_staging_table(spark):
     staged = read_input(spark, data_dir("sf0.1"), "staged_customer")
     suggestions = {s.column_name: s for s in suggest(staged)}
