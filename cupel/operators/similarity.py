@@ -4,8 +4,8 @@ Texts that agree on all hashes of some band become candidates, and candidates ar
 exactly. So no reported pair is wrong, and a true pair is missed with a known, small chance.
 
 Many texts with a long part in common, such as different people at one address, crowd the same
-buckets. Those are not paired up. Their members are joined on their rarest trigrams instead, which
-misses no pair among them.
+buckets. Those are not paired up. Their members are joined on their rarest trigrams instead, or on
+several of those at once where single ones are too common. That misses no pair among them.
 """
 
 import math
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cupel.errors import SettingError
 from cupel.functions.randomness import DEFAULT_SEED
 from cupel.functions.text import trigrams
-from cupel.operators.frames import evaluated_once, spread_out
+from cupel.operators.frames import evaluated_once, spread_out, union_all
 from cupel.operators.skew import join_list, join_lookup
 from cupel.session import tasks_for
 from cupel.sources.scratch import materialize, release
@@ -111,36 +111,69 @@ def _by_rarest_grams(texts: DataFrame, threshold: float) -> DataFrame:
     With each text's trigrams in order of rarity, the first that two texts share must leave enough
     after it in both. So the shorter text offers only its first few, and the longer one a few more.
     """
+    keys = _prefix_keys(_in_order_of_rarity(texts), threshold)
+    a, b = (
+        rows.withColumnsRenamed({name: f"{side}_{name}" for name in ("text_id", "n", "overlap")})
+        for side, rows in (("a", keys), ("b", keys.where("is_offered").drop("is_offered")))
+    )
+    met = _tiled_join(a, b, "key", "offers", "b_text_id", keys.count())
+    is_longer = F.struct("a_n", "a_text_id") > F.struct("b_n", "b_text_id")
+    possible = _reaches(F.least("a_overlap", "b_overlap"), F.col("a_n") + F.col("b_n"), threshold)
+    ids = ("a_text_id", "b_text_id")
+    return met.where(is_longer & possible).select(F.least(*ids), F.greatest(*ids))
+
+
+def _in_order_of_rarity(texts: DataFrame) -> DataFrame:
     entries = materialize(texts.select("text_id", F.explode("grams").alias("gram")))
     counts = materialize(entries.groupBy("gram").count())
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams")
-    ordered = join_list(entries, counts, ["gram"]).groupBy("text_id").agg(by_rarity)
-    placed = ordered.select(
-        "text_id", F.size("grams").alias("n"), F.posexplode("grams").alias("at", "gram")
-    )
+    ordered = materialize(join_list(entries, counts, ["gram"]).groupBy("text_id").agg(by_rarity))
+    release(entries, counts)
+    return ordered
 
-    def reaches(common: Column, both_sizes: Column) -> Column:
-        return common * (1 + threshold) >= both_sizes * threshold - 1e-9
 
-    n, left = F.col("n"), F.col("n") - F.col("at")
-    prefixes = materialize(placed.where(reaches(left, n + left)))
-    release(entries, counts)
-    offered = prefixes.where(reaches(left, 2 * n))
-    offers = materialize(offered.groupBy("gram").agg(F.count("*").alias("size")))
-    a, b = (
-        join_list(rows, offers, ["gram"], "inner").select(
-            "gram", "size", F.col("text_id").alias(f"{side}_id"), n.alias(f"{side}_n"), left.alias(
-                f"{side}_left"
+def _prefix_keys(ordered: DataFrame, threshold: float) -> DataFrame:
+    """Each `key` that a text can have with a partner: their first common trigram, or first few.
+
+    A key is lengthened by the next common trigram for as long as that costs fewer rows than pairing
+    its texts would. `overlap` is the most that the text can share with a partner under the key.
+    """
+    n, at, overlap = F.col("n"), F.col("at"), F.col("overlap")
+    fewest_common = F.ceil(n * threshold - 1e-9).cast("int")
+    choices = overlap - fewest_common + 1
+    is_offered = _reaches(overlap, 2 * n, threshold).alias("is_offered")
+    start = {"n": F.size("grams"), "overlap": F.size("grams"), "at": F.lit(0), "key": F.lit(0)}
+    growing, settled = ordered.withColumns(start), []
+    while True:
+        following = F.posexplode(F.slice("grams", at + 1, choices)).alias("skipped", "gram")
+        keys = materialize(
+            growing.select("*", following).select(
+                "text_id",
+                n,
+                (overlap - F.col("skipped")).alias("overlap"),
+                (at + F.col("skipped") + 1).alias("at"),
+                F.xxhash64("key", "gram").alias("key"),
             )
         )
-        for side, rows in (("a", prefixes), ("b", offered))
-    )
-    met = _tiled_join(a, b, "gram", "size", "b_id", prefixes.count())
-    is_longer = F.struct("a_n", "a_id") > F.struct("b_n", "b_id")
-    possible = reaches(F.least("a_left", "b_left"), F.col("a_n") + F.col("b_n"))
-    return met.where(is_longer & possible).select(
-        F.least("a_id", "b_id"), F.greatest("a_id", "b_id")
-    )
+        needs_more = F.min(fewest_common) > len(settled) + 1
+        is_cheaper = F.sum(choices) < F.count("*") * F.count_if(is_offered)
+        shared = keys.groupBy("key").agg(
+            F.count("*").alias("holders"),
+            F.count_if(is_offered).alias("offers"),
+            (needs_more & is_cheaper).alias("grows"),
+        )
+        shared = materialize(shared.where((F.col("holders") > 1) & (F.col("offers") > 0)))
+        marked = materialize(join_list(keys, shared, ["key"], "inner"))
+        release(keys, shared)
+        settled.append(marked.where(~F.col("grows")))
+        if marked.where("grows").isEmpty():
+            release(ordered)
+            return union_all(settled).select("key", "offers", "text_id", n, overlap, is_offered)
+        growing = spread_out(marked.where("grows")).join(ordered, "text_id")
+
+
+def _reaches(common: Column, both_sizes: Column, threshold: float) -> Column:
+    return common * (1 + threshold) >= both_sizes * threshold - 1e-9
 
 
 def _measured(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:

@@ -1,6 +1,7 @@
 """Near matches of texts, against comparing every pair. All texts are made up."""
 
 import random
+import zlib
 from itertools import combinations
 from string import ascii_lowercase
 
@@ -153,3 +154,25 @@ def test_of_different_people_at_one_address_few_pairs_are_measured(spark, monkey
     found = similar_pairs(frame(spark, texts.items(), "id bigint, text string"), 0.7)
     assert_sound_and_nearly_complete(tuples(found), texts)
     assert counts[0] < 0.02 * len(texts) ** 2 / 2
+
+
+def test_twice_the_people_at_one_address_take_about_twice_the_pairs_and_none_is_lost(spark):
+    def candidates(texts):
+        rows = [(n, list({zlib.crc32(g.encode()) for g in trigrams(t)})) for n, t in texts.items()]
+        table = frame(spark, rows, "text_id bigint, grams array<bigint>")
+        return set(tuples(similarity._by_rarest_grams(table, 0.7)))
+
+    def trigrams(text):
+        return [text[start : start + 3] for start in range(len(text) - 2)]
+
+    def people(count):
+        # The names and the address are made up for the test. Every name has a misspelt twin.
+        rng = random.Random(count)
+        names = ["".join(rng.choices("abcdefghijkl", k=15)) for _ in range(count // 2)]
+        names += [name[:-1] + "x" for name in names]
+        return dict(enumerate(f"{name} 14 MILL ROAD, UNIT 7 PORT ELSEWHERE" for name in names))
+
+    few = people(1_500)
+    found = candidates(few)
+    assert found >= all_similar_pairs(few, 0.7).keys()
+    assert len(candidates(people(3_000))) <= 2.5 * len(found)
