@@ -11,11 +11,13 @@ from cupel.errors import IncompleteErasureError
 from cupel.operators.frames import literal_frame
 from cupel.operators.skew import join_list
 from cupel.plans.customers import RAW_TABLE, SILVER_TABLE
+from cupel.plans.identity.master import LOOKUP_TABLE, MASTER_LAYER, MASTER_TABLE
 from cupel.plans.versions.raw_rows import settle_archive
 from cupel.sources.files import read_input
 from cupel.sources.scratch import materialize
 from cupel.sources.storage import Storage
 from cupel.sources.table import Table
+from cupel.sources.table_set import TableSet
 from cupel.sources.warehouse import Warehouse, split_table_name
 
 log = logging.getLogger(__name__)
@@ -48,8 +50,8 @@ def erase_customers(
     in one step, so a stopped run is simply started again. Returns what went from each.
 
     The customers also go from the tables that other jobs have made of them, such as the archive,
-    the history, the quarantines and the load's journal; those counts are logged. The state of
-    streams, in the namespace `stream`, is not reached.
+    the history, the quarantines, the load's journal and the master records. The state of a stream
+    cannot be rewritten: one that holds an erased customer must be deleted, and is then built anew.
 
     Older versions of a stored table can no longer be read, but their files stay, since this library
     deletes nothing that an earlier run has published. While any of them holds an erased row the run
@@ -67,7 +69,8 @@ def erase_customers(
     for name in derived:
         log.info("erased from %s: %s", name, erase_from(store.table(name), erased))
     copies = map(store.table, [*STORED_COPIES.values(), *derived])
-    if left := [folder for table in copies for folder in folders_holding(table, erased)]:
+    old_versions = [folder for table in copies for folder in folders_holding(table, erased)]
+    if left := [*old_versions, *erase_from_masters(store, erased), *streams_holding(store, erased)]:
         raise IncompleteErasureError(left)
     counts = ", ".join(f"{name} bigint" for name in Erasure._fields)
     return literal_frame(spark, report, f"table_name string, {counts}")
@@ -109,6 +112,39 @@ def erase_from(table: Table, erased: DataFrame, original: DataFrame | None = Non
         return Erasure(rows_before, rows_removed, keys_removed, table.read().count())
 
 
+def erase_from_masters(store: Warehouse, erased: DataFrame) -> list[str]:
+    """Remove the customers' lookup rows and master values, and list the old folders that hold any.
+
+    A group whose survivor is erased gets a master record again with the next refresh.
+    """
+    layer = TableSet(store, MASTER_LAYER)
+    if not layer.exists():
+        return []
+    keys = {LOOKUP_TABLE: erased, MASTER_TABLE: erased.toDF("survivor_id")}
+    if not join_list(layer.read()[LOOKUP_TABLE], erased, erased.columns, "left_semi").isEmpty():
+        with layer.replacing() as write:
+            for name, rows in layer.read().items():
+                kept = join_list(rows, keys[name], keys[name].columns, "left_anti")
+                write(name, kept.select(*rows.columns))
+    return [folder for name in keys for folder in folders_holding(layer.member(name), keys[name])]
+
+
+def streams_holding(store: Warehouse, erased: DataFrame) -> list[str]:
+    """The tables and the checkpoint of each stream whose state holds an erased customer."""
+
+    def holds_any(table: Table) -> bool:
+        live = map(table.data.uri, table.version().all_folders)
+        has_key = "customer_id" in table.version().schema.names
+        return has_key and bool(_holding(table, [*live, *table.superseded_folders()], erased))
+
+    folders, names = [], store.table_names()
+    for stream in store.stream_names():
+        tables = [store.table(name) for name in names if name.startswith(f"stream.{stream}")]
+        if any(map(holds_any, tables)):
+            folders += [*(table.path for table in tables), store.checkpoint(stream)]
+    return folders
+
+
 def folders_holding(table: Table, erased: DataFrame) -> list[str]:
     """The folders of older versions and killed writes that hold an erased row, or may."""
     superseded = table.superseded_folders()
@@ -119,10 +155,11 @@ def folders_holding(table: Table, erased: DataFrame) -> list[str]:
 def _holding(table: Table, folders: list[str], erased: DataFrame) -> list[str]:
     if not folders:
         return []
-    reader = table.spark.read.schema("customer_id bigint").option("recursiveFileLookup", True)
+    (key,) = erased.columns
+    reader = table.spark.read.schema(f"{key} bigint").option("recursiveFileLookup", True)
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     rows = reader.parquet(*folders).select(
-        "customer_id", F.regexp_replace(path, "/[^/]*$", "").alias("folder")
+        key, F.regexp_replace(path, "/[^/]*$", "").alias("folder")
     )
-    hits = join_list(rows, erased, ["customer_id"], "left_semi")
+    hits = join_list(rows, erased, [key], "left_semi")
     return [row["folder"] for row in hits.select("folder").distinct().collect()]

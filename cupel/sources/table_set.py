@@ -25,7 +25,7 @@ class TableSet:
     def read(self) -> dict[str, DataFrame]:
         """Every member by its name, all from the last replacement that was completed."""
         numbers = self._index.version().notes[_MEMBERS]
-        members = {name: self._member(name) for name in numbers}
+        members = {name: self.member(name) for name in numbers}
         return {name: table.read(table.version(numbers[name])) for name, table in members.items()}
 
     @contextmanager
@@ -37,7 +37,7 @@ class TableSet:
         numbers: dict[str, int] = {}
 
         def write(name: str, rows: DataFrame) -> DataFrame:
-            member = self._member(name)
+            member = self.member(name)
             written = member.replace(rows)
             numbers[name] = written.number
             return member.read(written)
@@ -46,6 +46,7 @@ class TableSet:
             yield write
             self._index.publish(Version(StructType()), {_MEMBERS: numbers})
 
-    def _member(self, name: str) -> Table:
+    def member(self, name: str) -> Table:
+        """The table behind a member, for upkeep. Its latest version may be of a stopped run."""
         folder = "/".join(("_members", *split_table_name(name)))
         return Table(self._index.spark, self._index.storage.uri(folder))

@@ -91,6 +91,10 @@ class Warehouse:
         """Where a stream remembers what it has read."""
         return self.storage.uri(f"_checkpoints/{stream}")
 
+    def stream_names(self) -> list[str]:
+        """The streams that have a checkpoint."""
+        return [folder.rpartition("/")[2] for folder in self.storage.find("_checkpoints/*")]
+
     def store_model(self, name: str, save: Callable[[str], None], measures: dict[str, Any]) -> str:
         """Have `save` write a model to a new path, and make it the latest one of that name."""
         folder = f"_models/{name}/{_new_id()}"

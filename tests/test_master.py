@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from cupel.errors import IncompleteErasureError
 from cupel.plans.customers import SILVER_VALUES
 from cupel.plans.identity.master import (
     MASTER_LAYER,
@@ -13,9 +14,11 @@ from cupel.plans.identity.master import (
     refresh_masters,
     same_person_links,
 )
+from cupel.plans.privacy.erasure import erase_customers
 from cupel.plans.silver.refresh import silver_customer
 from cupel.sources.files import read_input
 from cupel.sources.table_set import TableSet
+from cupel.streaming.edits import stream_contact_changes
 from tests.support import (
     Stopped,
     at,
@@ -25,6 +28,7 @@ from tests.support import (
     records,
     stop_at_publish,
     tuples,
+    write_tables,
 )
 
 
@@ -120,3 +124,18 @@ def test_a_stopped_run_leaves_both_earlier_tables(spark, store):
             stop_at_publish(patch, published)
             refresh_masters(store, people(spark, [2], [3]))
         assert stored(store) == before
+
+
+def test_an_erasure_reaches_the_masters_and_reports_the_state_of_streams(spark, store, tmp_path):
+    edit = {"record_id": 1, "batch_id": 1, "customer_id": 1, "phone": "1"}
+    edit |= dict.fromkeys(("arrived_at", "created_at"), at("2026-01-01"))
+    requests = [(1, "erased", None, None)]
+    folder = write_tables(tmp_path / "data", customer_feed=[edit], retired_key=requests)
+    refresh_masters(store, people(spark, [1], [2]))
+    stream_contact_changes(spark, folder, warehouse=store.storage.root)
+    with pytest.raises(IncompleteErasureError) as incomplete:
+        erase_customers(spark, folder, warehouse=store.storage.root)
+    assert [[row[0] for row in rows] for rows in stored(store).values()] == [[2], [2]]
+    left = incomplete.value.folders
+    assert sum("/master/" in folder for folder in left) == 2
+    assert store.table("stream.contact_changes_edits").path in left
