@@ -1,8 +1,11 @@
 """Starting a Spark session, and reading from one how widely work should be spread."""
 
+import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
@@ -31,9 +34,7 @@ def start_session(
     context = SparkContext.getOrCreate(SparkConf().setAll(list(wanted.items())))
     folder = warehouse and _mounted_path(context, warehouse)
     if folder and not context.getConf().contains(_CATALOG_SETTING):
-        (folder / CATALOG_FOLDER).mkdir(parents=True, exist_ok=True)
-        system = getattr(context._jvm, "java.lang.System")
-        system.setProperty("derby.stream.error.file", str(folder / CATALOG_FOLDER / "derby.log"))
+        _prepare_metastore(context, folder / CATALOG_FOLDER)
         # Once the context runs, Spark hands a session's settings to Hadoop just as they are.
         wanted |= {k.removeprefix("spark.hadoop."): v for k, v in lasting_catalog(folder).items()}
     return SparkSession.builder.config(map=wanted).getOrCreate()
@@ -70,3 +71,20 @@ def _mounted_path(context: SparkContext, address: str) -> Path | None:
     path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(address)
     uri = path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toUri()
     return Path(uri.getPath()) if uri.getScheme() == "file" else None
+
+
+def _prepare_metastore(context: SparkContext, folder: Path) -> None:
+    """Create its database under another name first: a half-made one could never be opened."""
+    folder.mkdir(parents=True, exist_ok=True)
+    system = getattr(context._jvm, "java.lang.System")
+    system.setProperty("derby.stream.error.file", str(folder / "derby.log"))
+    if (folder / "metastore").exists():
+        return
+    draft = folder / f"draft-{uuid.uuid4().hex}"
+    manager = getattr(context._jvm, "java.sql.DriverManager")
+    manager.getConnection(f"jdbc:derby:{draft};create=true").close()
+    # Derby reports a clean shutdown by raising.
+    with suppress(Py4JJavaError):
+        manager.getConnection(f"jdbc:derby:{draft};shutdown=true")
+    if not (folder / "metastore").exists():
+        draft.rename(folder / "metastore")
