@@ -135,41 +135,59 @@ def _in_order_of_rarity(texts: DataFrame) -> DataFrame:
 def _prefix_keys(ordered: DataFrame, threshold: float) -> DataFrame:
     """Each `key` that a text can have with a partner: their first common trigram, or first few.
 
-    A key is lengthened by the next common trigram for as long as that costs fewer rows than pairing
-    its texts would. `overlap` is the most that the text can share with a partner under the key.
+    A key is lengthened by the next common trigram for as long as that leaves fewer pairs. It
+    does not where the texts are truly alike, and would only multiply their keys.
     """
-    n, at, overlap = F.col("n"), F.col("at"), F.col("overlap")
+    size, zero = F.size("grams"), F.lit(0)
+    empty_key = {"n": size, "overlap": size, "at": zero, "key": zero, "pairs": zero}
+    level, settled = _lengthened(ordered.withColumns(empty_key), 1, threshold), []
+    while not level.where("may_grow").isEmpty():
+        growing = spread_out(level.where("may_grow")).join(ordered, "text_id")
+        longer = _lengthened(growing, len(settled) + 2, threshold)
+        partners = F.col("offers") - F.col("is_offered").cast("int")
+        costs = longer.groupBy("stem", "stem_pairs").agg(F.sum(partners).alias("pairs"))
+        futile = materialize(costs.where(F.col("pairs") >= F.col("stem_pairs")).select("stem"))
+        kept_short = level.join(futile.toDF("key"), "key", "left_semi")
+        settled.append(level.where(~F.col("may_grow")).unionByName(kept_short))
+        level = longer.join(futile, "stem", "left_anti")
+    release(ordered)
+    return union_all([*settled, level]).select(
+        "key", "offers", "text_id", "n", "overlap", "is_offered"
+    )
+
+
+def _lengthened(stems: DataFrame, length: int, threshold: float) -> DataFrame:
+    """The stored keys of `length` trigrams that go on from the given ones and have any `pairs`.
+
+    `overlap` is the most that a text of `n` trigrams can share with a partner under the key, and
+    `at` is the place of the key's last trigram.
+    """
+    n, at, overlap, skipped = map(F.col, ("n", "at", "overlap", "skipped"))
     fewest_common = F.ceil(n * threshold - 1e-9).cast("int")
     choices = overlap - fewest_common + 1
-    is_offered = _reaches(overlap, 2 * n, threshold).alias("is_offered")
-    start = {"n": F.size("grams"), "overlap": F.size("grams"), "at": F.lit(0), "key": F.lit(0)}
-    growing, settled = ordered.withColumns(start), []
-    while True:
-        following = F.posexplode(F.slice("grams", at + 1, choices)).alias("skipped", "gram")
-        keys = materialize(
-            growing.select("*", following).select(
-                "text_id",
-                n,
-                (overlap - F.col("skipped")).alias("overlap"),
-                (at + F.col("skipped") + 1).alias("at"),
-                F.xxhash64("key", "gram").alias("key"),
-            )
-        )
-        needs_more = F.min(fewest_common) > len(settled) + 1
-        is_cheaper = F.sum(choices) < F.count("*") * F.count_if(is_offered)
-        shared = keys.groupBy("key").agg(
-            F.count("*").alias("holders"),
-            F.count_if(is_offered).alias("offers"),
-            (needs_more & is_cheaper).alias("grows"),
+    following = F.posexplode(F.slice("grams", at + 1, choices)).alias("skipped", "gram")
+    keys = materialize(
+        stems.select("*", following).select(
+            "text_id",
+            n,
+            F.col("key").alias("stem"),
+            F.col("pairs").alias("stem_pairs"),
+            F.xxhash64("key", "gram").alias("key"),
+            (at + skipped + 1).alias("at"),
+            (overlap - skipped).alias("overlap"),
+            _reaches(overlap - skipped, 2 * n, threshold).alias("is_offered"),
         )
-        shared = materialize(shared.where((F.col("holders") > 1) & (F.col("offers") > 0)))
-        marked = materialize(join_list(keys, shared, ["key"], "inner"))
-        release(keys, shared)
-        settled.append(marked.where(~F.col("grows")))
-        if marked.where("grows").isEmpty():
-            release(ordered)
-            return union_all(settled).select("key", "offers", "text_id", n, overlap, is_offered)
-        growing = spread_out(marked.where("grows")).join(ordered, "text_id")
+    )
+    pairs = (F.count("*") - 1) * F.count_if("is_offered")
+    shared = keys.groupBy("key").agg(
+        F.count_if("is_offered").alias("offers"),
+        pairs.alias("pairs"),
+        ((F.min(fewest_common) > length) & (F.sum(choices) < pairs)).alias("may_grow"),
+    )
+    shared = materialize(shared.where(F.col("pairs") > 0))
+    marked = materialize(join_list(keys, shared, ["key"], "inner"))
+    release(keys, shared)
+    return marked
 
 
 def _reaches(common: Column, both_sizes: Column, threshold: float) -> Column:

@@ -176,3 +176,10 @@ def test_twice_the_people_at_one_address_take_about_twice_the_pairs_and_none_is_
     found = candidates(few)
     assert found >= all_similar_pairs(few, 0.7).keys()
     assert len(candidates(people(3_000))) <= 2.5 * len(found)
+
+
+def test_the_keys_of_texts_that_are_truly_alike_are_not_lengthened(spark):
+    rows = [(n, [-n, *range(50)]) for n in range(1, 301)]
+    keys = similarity._prefix_keys(frame(spark, rows, "text_id bigint, grams array<bigint>"), 0.7)
+    # A text offers the first 10 of its 51 trigrams, and no other text has the very first.
+    assert keys.count() == 9 * len(rows)
