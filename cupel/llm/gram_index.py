@@ -15,19 +15,20 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.errors import SettingError
-from cupel.llm.words import positions_in
-from cupel.operators.frames import evaluated_once, total, union_all
+from cupel.llm.words import positions_in, range_sums, sort_order
+from cupel.operators.frames import total, union_all
 from cupel.operators.skew import join_list
 from cupel.session import tasks_for
 from cupel.sources.scratch import materialize, release
 
-GRAM_SIZES = (5, 7, 9, 12, 32)
+GRAM_SIZES = (6, 8, 10, 14, 32)
 MAX_LIST = 8
 
+_POSTINGS = "id long, is_longer boolean, unaffected int, start int, size int, gram long"
 _END_MARK = " "
 # The rolling hash of long arcs: a polynomial in this base, modulo a Mersenne prime.
 _BASE, _PRIME = 0x9E3779B97F4A7C15, 2**61 - 1
@@ -70,16 +71,9 @@ def index_words(
     arcs = _arcs(words.repartition(tasks, "id"), max(gram_sizes))
     # The shortest words have none to be the longer one of.
     levels = _grow_grams(arcs.where(F.col("band") >= (shortest or 0)), max_list, gram_sizes)
-    grams = union_all(levels).where(F.col("arc").isNull()).repartition(tasks, "id")
-    in_order = F.sort_array(F.collect_list(F.struct("start", "size", "gram")))
-    rings = grams.groupBy("id", "band").agg(in_order.alias("ring"))
-    rings = evaluated_once(rings, "grams", _without_subsuming(F.col("ring")))
-    unaffected = F.size("grams") - _most_affected(F.col("grams"), F.size("ring"))
-    postings = materialize(
-        evaluated_once(rings, "unaffected", unaffected)
-        .withColumn("is_longer", F.size("ring") > F.col("band") + 1)
-        .select("id", "is_longer", "unaffected", F.inline("grams"))
-    )
+    grams = union_all(levels).where(F.col("arc").isNull()).drop("arc")
+    dealt = grams.withColumn("task", F.pmod(F.hash("id"), tasks)).repartitionById(tasks, "task")
+    postings = materialize(dealt.groupBy("task").applyInArrow(_with_bounds, _POSTINGS))
     release(*levels)
     return postings
 
@@ -156,26 +150,20 @@ def _grow_grams(arcs: DataFrame, max_list: int, gram_sizes: Sequence[int]) -> li
     return [*levels, arcs.withColumns(whole)]
 
 
-def _without_subsuming(ring: Column) -> Column:
-    """Leave out each gram that holds one of the next two, which survives whenever it does."""
-
-    def is_minimal(gram: Column, start: Column) -> Column:
-        ends = [step + ring[(start + step) % F.size(ring)]["size"] for step in (1, 2)]
-        return F.least(*ends) > gram["size"]
-
-    return F.filter(ring, is_minimal)
-
-
-def _most_affected(grams: Column, length: Column) -> Column:
-    """The most grams that cover one letter of the ring, by a sweep over their starts and ends."""
-    ends = F.transform(grams, lambda gram: gram["start"] + gram["size"])
-    wrapping = F.size(F.filter(ends, lambda end: end >= length))
-    # An event is twice its place, plus one for a start, so that ends sort before starts.
-    starting = F.transform(grams, lambda gram: 2 * gram["start"] + 1)
-    events = F.sort_array(F.concat(starting, F.transform(ends, lambda end: 2 * (end % length))))
-
-    def sweep(state: Column, event: Column) -> Column:
-        covering = state[0] + 2 * (event % 2) - 1
-        return F.array(covering, F.greatest(covering, state[1]))
-
-    return F.aggregate(events, F.array(wrapping, wrapping), sweep, lambda state: state[1])
+def _with_bounds(grams: pa.Table) -> pa.Table:
+    """The postings of some words, from the gram at every start of their rings."""
+    columns = [grams[name].to_numpy() for name in ("id", "band", "start", "size", "gram")]
+    order = sort_order(*columns[:3])
+    word, band, start, size, gram = (column[order] for column in columns)
+    firsts = np.flatnonzero(start == 0)
+    lengths = np.diff(firsts, append=len(start))
+    first, length, end = np.repeat(firsts, lengths), np.repeat(lengths, lengths), start + size
+    # A gram that holds one of the next two is left out, as that one survives whenever it does.
+    kept = np.all([step + size[first + (start + step) % length] > size for step in (1, 2)], axis=0)
+    # An edit affects the grams that cover its letter. Those that wrap around start out covering.
+    ending = np.bincount((first + end % length)[kept], minlength=len(start))
+    wrapping = range_sums(kept & (end >= length), lengths)
+    most_affected = wrapping + np.maximum.reduceat(np.cumsum(kept - ending), firsts)
+    unaffected = np.repeat(range_sums(kept, lengths) - most_affected, lengths).astype(np.int32)
+    bounds = {"id": word, "is_longer": length > band + 1, "unaffected": unaffected}
+    return pa.table({**bounds, "start": start, "size": size, "gram": gram}).filter(kept)
