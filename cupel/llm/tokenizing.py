@@ -1,5 +1,6 @@
 """Tokenizers loaded from their files, and encoding that handles each distinct word once."""
 
+import json
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -24,6 +26,11 @@ _SPANS_WORDS = re.compile(b"[^ ] (?![%s])" % re.escape(_SPACE_LEADS))
 # The bytes that stand for themselves in a byte-level vocabulary. The others count on from U+0100.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# How a byte-level tokenizer splits a text before merging.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Short texts of Latin, Greek or Cyrillic letters, which all versions of Unicode class alike.
+_ORDINARY = re.compile(r"[\x00-žΑ-ωЀ-џ]{1,100}")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -52,22 +59,32 @@ class Tokens:
 def byte_level_bpe(file: str) -> Vocabulary:
     """From a JSON file of the `tokenizers` library. Strings of special tokens are plain text."""
     content = Path(file).read_text(encoding="utf-8")
+    tokenizer = Tokenizer.from_str(content)
+    unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
+    as_bytes = {0x100 + place: byte for place, byte in enumerate(unprintable)}
+    entries = {number: entry for entry, number in tokenizer.get_vocab().items()}
+    spelled = (entries.get(number, "").translate(as_bytes) for number in range(max(entries) + 1))
+    token_bytes = pa.array([entry.encode("latin-1", "replace") for entry in spelled], pa.binary())
+    ranked = _ids_that_are_ranks(tokenizer)
 
     def load() -> Callable[[str], list[int]]:
-        tokenizer = Tokenizer.from_str(content)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        own = Tokenizer.from_str(content)
+        own.encode_special_tokens = True
+        own.no_truncation()
+        own.no_padding()
 
-    unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-    as_bytes = {0x100 + place: byte for place, byte in enumerate(unprintable)}
-    entries = {number: entry for entry, number in Tokenizer.from_str(content).get_vocab().items()}
-    token_bytes = [
-        entries.get(number, "").translate(as_bytes).encode("latin-1", "replace")
-        for number in range(max(entries) + 1)
-    ]
-    return Vocabulary(pa.array(token_bytes, pa.binary()), load)
+        def by_merges(text: str) -> list[int]:
+            return own.encode(text, add_special_tokens=False).ids
+
+        if not ranked:
+            return by_merges
+        ranks = {token: rank for rank, token in enumerate(token_bytes[:ranked].to_pylist())}
+        by_ranks = tiktoken.Encoding(
+            "ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        ).encode_ordinary
+        return lambda text: by_ranks(text) if _ORDINARY.fullmatch(text) else by_merges(text)
+
+    return Vocabulary(token_bytes, load)
 
 
 def sentence_pieces(file: str) -> Vocabulary:
@@ -155,3 +172,22 @@ class JointEncoder:
             spelled = pc.and_(spelled, pc.equal(pc.binary_join(parts, b""), words.cast("binary")))
             columns[f"ids_{len(columns)}"] = ids
         return pa.record_batch({**columns, "word": words, "spelled": spelled})
+
+
+def _ids_that_are_ranks(tokenizer: Tokenizer) -> int:
+    """How many ids can be merged by rank, which is quicker for single words; 0 if none can.
+
+    That gives the same tokens if the file only splits and merges, the ids follow the order of the
+    merges, and the merges make each token out of its own bytes.
+    """
+    setup = json.loads(tokenizer.to_str())
+    split = {"type": "ByteLevel", "use_regex": True}
+    is_plain = (
+        not setup["normalizer"]
+        and split.items() <= (setup["pre_tokenizer"] or {}).items()
+        and all(token["special"] for token in setup["added_tokens"])
+    )
+    merged = ["".join(pair) for pair in setup["model"].get("merges", [])]
+    found = ([token.id for token in tokenizer.model.tokenize(text)] for text in merged)
+    is_in_order = all(ids == [rank] for rank, ids in enumerate(found, start=256))
+    return 256 + len(merged) if is_plain and merged and is_in_order else 0

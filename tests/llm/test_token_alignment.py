@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Lowercase
 
 from cupel.llm import tokenizing
 from cupel.llm.token_alignment import (
@@ -119,6 +120,17 @@ def test_word_by_word_gives_the_tokens_of_the_whole_text(plain, encoder, texts):
         assert list(tokens.ids) == [number for ids in expected for number in ids]
 
 
+def test_merging_by_rank_gives_the_files_own_tokens_for_every_ordinary_character(plain):
+    assert tokenizing._ids_that_are_ranks(plain.a) == 50_256
+    encode = plain.vocabularies[0].load()
+    for c in map(chr, range(0x500)):
+        text = f" a{c}b 1{c}2 .{c}. {c}{c} {c} "
+        assert encode(text) == plain.a.encode(text, add_special_tokens=False).ids
+    lowering = Tokenizer.from_str(plain.a.to_str())
+    lowering.normalizer = Lowercase()
+    assert not tokenizing._ids_that_are_ranks(lowering)
+
+
 def test_token_bytes_are_what_the_libraries_decode(plain):
     decoded = plain.a.decode_batch([[n] for n in range(len(plain.token_bytes[0]))], False)
     assert [entry.decode(errors="replace") for entry in plain.token_bytes[0]] == decoded
