@@ -22,7 +22,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
@@ -38,6 +38,9 @@ from cupel.sources.storage import Storage
 MAX_CHANGE_SETS = 32
 MAX_CHANGED_SHARE = 0.5
 
+# The least that a filter on its keys reads from a file of a sorted table.
+SORTED_PAGE_ROWS = 500
+
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 CHANGE_NO, DELETED = "_change_no", "_deleted"
@@ -85,13 +88,17 @@ class Version:
 
 
 class Table:
-    """A stored table with one writer at a time and any number of readers."""
+    """A stored table with one writer at a time and any number of readers.
+
+    A writer that looks rows up by key sets `sorted_by`, to have its files written in that order.
+    """
 
     def __init__(self, spark: SparkSession, path: str, lease_seconds: float = LEASE_SECONDS):
         self.spark = spark
         self.storage = Storage(spark, path)
         self.data = Storage(spark, self.storage.uri("_data"))
         self.after_writing: Callable[[], None] = lambda: None
+        self.sorted_by: Sequence[str] = ()
         self._lease_seconds = lease_seconds
         self._lease: Lease | None = None
         self._held: Version | None = None
@@ -111,16 +118,19 @@ class Table:
             raise MissingTableError(f"there is no table at {self.path}")
         return found
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of `version`, by default the current one. Later writes do not affect them."""
+    def read(self, version: Version | None = None, where: Column | bool = True) -> DataFrame:
+        """The rows of `version`, by default the current one. Later writes do not affect them.
+
+        `where` filters the files before upserts are applied, and may then name only their keys.
+        """
         if version and version.number and version.number < self.version().readable_from:
             raise MissingTableError(f"version {version.number} of {self.path} holds erased rows")
         version = version or self.version()
-        rows = self._scan(version.schema, version.folders)
+        rows = self._scan(version.schema, version.folders).where(F.lit(where))
         if not version.changes:
             return rows
         keys = list(version.keys)
-        changes = self._scan(_change_schema(version), version.changes)
+        changes = self._scan(_change_schema(version), version.changes).where(F.lit(where))
         changed = keep_latest(changes, keys, CHANGE_NO).where(~F.col(DELETED))
         untouched = rows.join(changes.select(*keys), keys, "left_anti")
         return untouched.select(*rows.columns).unionByName(changed.select(*rows.columns))
@@ -248,6 +258,10 @@ class Table:
         if partition_by:
             rows = df.withColumn(_WRITE_ID, F.lit(write_id))
             rows.write.mode("append").partitionBy(partition_by, _WRITE_ID).parquet(self.data.root)
+        elif self.sorted_by:
+            rows = df.repartitionByRange(*self.sorted_by).sortWithinPartitions(*self.sorted_by)
+            writer = rows.write.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
+            writer.parquet(self.data.uri(f"{_WRITE_ID}={write_id}"))
         else:
             df.write.parquet(self.data.uri(f"{_WRITE_ID}={write_id}"))
         folders = self._folders_of(write_id, partition_by)
@@ -342,11 +356,12 @@ class Table:
         if sum(sizes) > MAX_CHANGED_SHARE * self._bytes(version.folders):
             rewritten = self.stage(self.read(version))
             return dataclasses.replace(version, folders=rewritten.folders, changes=())
-        if len(sizes) <= MAX_CHANGE_SETS:
-            return version
         # Older sets that outweigh all later ones stay, so a row is rewritten only a few times.
-        small = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
-        first = next(small, len(sizes) - 2)
+        small = [i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])]
+        # A look-up reads a page of every set, so a sorted table joins them as early as it can.
+        if len(sizes) <= MAX_CHANGE_SETS and not (small and self.sorted_by):
+            return version
+        first = min(small, default=len(sizes) - 2)
         recent = self._scan(_change_schema(version), version.changes[first:])
         joined = keep_latest(recent, version.keys, CHANGE_NO).withColumn(CHANGE_NO, F.lit(first))
         changes = (*version.changes[:first], *self.stage(joined).folders)

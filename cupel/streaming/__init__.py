@@ -2,7 +2,7 @@
 
 The feed sets no limit on how late or how often a record comes, so no watermark could ever let a
 state store forget anything. These jobs keep their state in stored tables instead, where it can be
-pruned by partition, read with SQL, and updated together with a note of how far it has got.
+looked up by key and time, read with SQL, and updated together with a note of how far it has got.
 
 Every job takes a `warehouse` to resume from, `max_files_per_batch`, and `interval`. Without an
 interval it works off the files that are there and returns; with one, such as `1 minute`, it keeps

@@ -5,25 +5,29 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.times import seconds_between, timestamp
-from cupel.operators.slices import Slices, previous
+from cupel.operators.slices import Slices, following, previous
 from cupel.plans.customers import CHANNELS, contact_values
+from cupel.sources.table import Table
 from cupel.sources.warehouse import Warehouse
 from cupel.streaming.runner import (
     ARRIVAL_DAY,
     Arrivals,
     Change,
+    Extract,
     Input,
     Result,
     feed_stream,
     keep_current,
-    with_history,
 )
+from cupel.streaming.state import SINCE, UNTIL, epoch_second, look_up
 
 BURST_GAP = timedelta(minutes=30)
 
 _MOMENT = ("customer_id", "created_at")
 
+# More seconds than any timestamp lies from 1970.
+_FOREVER = 2**62
+
 
 def stream_edit_bursts(
     spark: SparkSession,
@@ -37,27 +41,32 @@ def stream_edit_bursts(
     feed = feed_stream(spark, data_dir, max_files_per_batch)
     edits = feed.select("record_id", ARRIVAL_DAY, *_MOMENT).dropna(subset=list(_MOMENT))
     schema = (
-        "customer_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, records bigint"
+        "customer_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, records bigint, "
+        f"{SINCE} bigint, {UNTIL} bigint"
     )
-    result = Result("edit_bursts", schema, ["customer_id", "burst_start"], extend_bursts)
-    return keep_current(Warehouse(spark, warehouse), result, {"edits": Input(edits)}, interval)
+    result = Result("edit_bursts", schema, ["customer_id", SINCE], extend_bursts)
+    bursts = keep_current(Warehouse(spark, warehouse), result, {"edits": Input(edits)}, interval)
+    return bursts.drop(SINCE, UNTIL)
 
 
-def extend_bursts(bursts: DataFrame, edits: Arrivals) -> Change:
+def extend_bursts(bursts: Table, edits: Arrivals) -> Change:
     """Merge the new records into their customers' bursts, which a late one may join together.
 
     Records of the same half hour always share a burst and are first summed up as one piece. So
-    however many records a customer has, the window below sees 48 pieces a day at most.
+    however many records a customer has, the window below sees 48 pieces a day at most. Only the
+    stored bursts around the new pieces are read.
     """
-    second = seconds_between(timestamp("1970-01-01"), F.col("created_at"))
-    half_hour = F.floor(second / BURST_GAP.total_seconds()).alias("half_hour")
+    gap = int(BURST_GAP.total_seconds())
+    span = {SINCE: epoch_second("burst_start"), UNTIL: epoch_second("burst_end")}
+    half_hour = F.floor(epoch_second("created_at") / gap).alias("half_hour")
     new_pieces = edits.new.groupBy("customer_id", half_hour).agg(
         F.min("created_at").alias("burst_start"),
         F.max("created_at").alias("burst_end"),
         F.count("*").alias("records"),
         F.lit(True).alias("is_new"),
     )
-    stored = bursts.join(edits.new.select("customer_id").distinct(), "customer_id", "left_semi")
+    within_gap = new_pieces.withColumns({SINCE: span[SINCE] - gap, UNTIL: span[UNTIL] + gap})
+    stored = look_up(bursts, within_gap).drop(*span)
     pieces = new_pieces.drop("half_hour").unionByName(stored.withColumn("is_new", F.lit(False)))
 
     start, merged_start = F.col("burst_start"), F.col("merged_start")
@@ -73,7 +82,7 @@ def extend_bursts(bursts: DataFrame, edits: Arrivals) -> Change:
         F.bool_or("is_new").alias("is_new"),
     )
     absorbed = placed.where(~F.col("is_new") & (start != merged_start))
-    return Change(merged.where("is_new"), delete=absorbed)
+    return Change(merged.where("is_new").withColumns(span), delete=absorbed.withColumns(span))
 
 
 def stream_contact_changes(
@@ -87,34 +96,56 @@ def stream_contact_changes(
     """Keep a log of each customer's email and phone changes, with the old and the new value."""
     feed = feed_stream(spark, data_dir, max_files_per_batch)
     edits = feed.select("record_id", ARRIVAL_DAY, *_MOMENT, *CHANNELS).dropna(subset=list(_MOMENT))
-    schema = (
+    log_schema = (
         "record_id bigint, column_name string, customer_id bigint, changed_at timestamp_ntz, "
         "old_value string, new_value string"
     )
-    result = Result("contact_changes", schema, ["record_id", "column_name"], log_changes)
+    schema = (
+        "customer_id bigint, second bigint, record_id bigint, column_name string, "
+        f"created_at timestamp_ntz, value string, {SINCE} bigint, {UNTIL} bigint"
+    )
+    log = Extract(log_schema, ["record_id", "column_name"], log_changes)
+    keys = ["customer_id", "second", *log.keys]
+    result = Result("contact_changes", schema, keys, place_values, log)
     return keep_current(Warehouse(spark, warehouse), result, {"edits": Input(edits)}, interval)
 
 
-def log_changes(_: DataFrame, edits: Arrivals) -> Change:
-    """Put each new record in its place in its customer's history, in order of creation.
+def place_values(timeline: Table, edits: Arrivals) -> Change:
+    """Put each new email and phone in its place in its customer's history, in order of creation.
 
-    That concerns the record itself and the one after it, which may become a change, stop being
-    one, or get another old value. Missing values are passed over, and a first value is no change.
+    A stored value's stretch runs from the value before it to the one after it. So the two
+    neighbours of a new value are among the rows whose stretch holds its time, however far off they
+    are, and the rest of the history is not read. Missing values are passed over.
     """
-    records = with_history(edits.new, edits.earlier, "customer_id")
-    values = contact_values(records, "column_name", ["record_id", *_MOMENT, "is_new"]).select(
-        "record_id", "column_name", *_MOMENT, F.struct("value", "is_new").alias("own")
+    second = F.col("second")
+    new = contact_values(edits.new, "column_name", ["record_id", *_MOMENT]).withColumns(
+        {"second": epoch_second("created_at"), SINCE: F.lit(-_FOREVER), UNTIL: F.lit(_FOREVER)}
     )
+    stored = look_up(timeline, new.withColumns({SINCE: second, UNTIL: second}))
+    values = new.select(*stored.columns, F.lit(True).alias("is_new")).unionByName(
+        stored.withColumn("is_new", F.lit(False))
+    )
+    own = F.struct("value", second, "is_new")
     slices = Slices.fit(values, ["customer_id", "column_name"], ["created_at", "record_id"])
-    compared = slices.measure(values, before=previous(F.col("own")))
-    concerned = compared.where(F.col("own.is_new") | F.col("before.is_new")).select(
+    placed = slices.measure(values, before=previous(own), after=following(own))
+    concerned = placed.where(F.col("is_new") | F.col("before.is_new") | F.col("after.is_new"))
+    narrowed = {SINCE: F.greatest(SINCE, "before.second"), UNTIL: F.least(UNTIL, "after.second")}
+    return Change(concerned.withColumns(narrowed))
+
+
+def log_changes(placed: DataFrame) -> Change:
+    """What newly placed values do to the log. A first value is no change.
+
+    The value after a new one may become a change, stop being one, or get another old value.
+    """
+    concerned = placed.where(F.col("is_new") | F.col("before.is_new")).select(
         "record_id",
         "column_name",
         "customer_id",
         F.col("created_at").alias("changed_at"),
         F.col("before.value").alias("old_value"),
-        F.col("own.value").alias("new_value"),
-        F.col("own.is_new").alias("is_new"),
+        F.col("value").alias("new_value"),
+        "is_new",
     )
     differs = F.col("old_value") != F.col("new_value")
     return Change(concerned.where(differs), delete=concerned.where(~differs & ~F.col("is_new")))

@@ -10,6 +10,7 @@ from cupel.sources.landing import append_new_records, compact_settled_partitions
 from cupel.sources.table import Table
 from cupel.sources.warehouse import Warehouse
 from cupel.streaming.runner import ARRIVAL_DAY, feed_stream, run_stream
+from cupel.streaming.state import look_up
 
 
 def stream_feed_to_raw(
@@ -51,6 +52,7 @@ def stream_silver_upsert(
     rows = clean_rows(feed_stream(spark, data_dir, max_files_per_batch), WIDE_KEY_SILVER)
     rows = rows.select("*", *(merge.column() for merge in WIDE_KEY_SILVER.merges))
     with store.table("silver.streamed_customer").writing() as table:
+        table.sorted_by = WIDE_KEY_SILVER.keys
         if not table.exists():
             table.create(rows.schema.toNullable())
         checkpoint = store.checkpoint("streamed_customer")
@@ -63,7 +65,7 @@ def upsert_newest(table: Table, rows: DataFrame) -> None:
     spec, keys = WIDE_KEY_SILVER, list(WIDE_KEY_SILVER.keys)
     winners = newest_rows(rows, spec)
     if not table.version().is_empty:
-        stored = table.read().join(winners, keys, "left_semi").withColumn("is_new", F.lit(False))
+        stored = look_up(table, rows.select(*keys)).withColumn("is_new", F.lit(False))
         contest = stored.unionByName(winners.withColumn("is_new", F.lit(True)))
         stored_first = [*spec.tie_order(), "is_new"]
         winners = keep_latest(contest, keys, spec.newest_by, stored_first).where("is_new")

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.times import hour_start
-from cupel.operators.slices import Slices, previous, running_sum
+from cupel.operators.frames import total
+from cupel.operators.skew import join_list
+from cupel.operators.slices import Slices, group_sum, running_sum
 from cupel.plans.customers import is_eligible
 from cupel.schemas import LOAD_BATCH
 from cupel.sources.files import stream_input
+from cupel.sources.scratch import materialize
+from cupel.sources.table import Table
 from cupel.sources.warehouse import Warehouse
 from cupel.streaming.runner import (
     ARRIVAL_DAY,
@@ -19,8 +23,8 @@ from cupel.streaming.runner import (
     Result,
     feed_stream,
     keep_current,
-    with_history,
 )
+from cupel.streaming.state import covering, look_up
 
 ON_TIME_WITHIN = timedelta(hours=1)
 
@@ -54,13 +58,13 @@ def stream_quality_windows(
     return keep_current(Warehouse(spark, warehouse), result, {"records": Input(flagged)}, interval)
 
 
-def add_to_hours(hours: DataFrame, records: Arrivals) -> Change:
+def add_to_hours(hours: Table, records: Arrivals) -> Change:
     """Add the new records to their hours' counts. No earlier record is read."""
     added = records.new.groupBy("window_start").agg(
         F.count("*").alias("records"),
         *(F.count_if(name).alias(name) for name in _HOURLY_COUNTS[1:]),
     )
-    both = added.unionByName(hours.join(added, "window_start", "left_semi"))
+    both = added.unionByName(hours.read().join(added, "window_start", "left_semi"))
     return Change(both.groupBy("window_start").agg(*(F.sum(n).alias(n) for n in _HOURLY_COUNTS)))
 
 
@@ -85,43 +89,65 @@ def stream_batch_completion(
         "loads": Input(planned, key="batch_id", partition_by=None),
     }
     schema = (
-        "batch_id bigint, target_rows bigint, received bigint, completed_at timestamp_ntz, "
-        "status string"
+        "batch_id bigint, target_rows bigint, opened_at timestamp_ntz, received bigint, "
+        "first_at timestamp_ntz, completed_at timestamp_ntz"
     )
-    result = Result("load_completion", schema, ["batch_id"], recount_loads)
-    return keep_current(Warehouse(spark, warehouse), result, inputs, interval)
-
-
-def recount_loads(_: DataFrame, records: Arrivals, loads: Arrivals) -> Change:
-    """Work out afresh each load that got a record or its announcement, whichever came first."""
-
-    def timeline(arrived: DataFrame, announced: DataFrame) -> DataFrame:
-        plans = announced.select("batch_id", F.struct("target_rows", "opened_at").alias("plan"))
-        return arrived.drop(ARRIVAL_DAY).unionByName(plans, allowMissingColumns=True)
-
-    new, earlier = timeline(records.new, loads.new), timeline(records.earlier, loads.earlier)
-    events = with_history(new, earlier, "batch_id")
-
-    # An announcement has no arrival time, so it sorts first and each record sees it before itself.
-    is_record = F.col("record_id").isNotNull()
-    placed = Slices.fit(events, ["batch_id"], ["arrived_at", "record_id"]).measure(
-        events, place=running_sum(is_record.cast("int")), planned=previous(F.col("plan"))
-    )
-    completes_load = F.col("place") == F.col("planned.target_rows")
+    result = Result("load_completion", schema, ["batch_id"], count_into_loads)
+    loads = keep_current(Warehouse(spark, warehouse), result, inputs, interval)
     completed_at = F.col("completed_at")
     status = (
         F.when(completed_at.isNull(), "incomplete")
         .when(completed_at <= F.col("opened_at") + ON_TIME_WITHIN, "on_time")
         .otherwise("late")
     )
-    return Change(
-        placed.groupBy("batch_id")
+    return loads.where(F.col("target_rows").isNotNull()).select(
+        "batch_id", "target_rows", "received", completed_at, status.alias("status")
+    )
+
+
+def count_into_loads(state: Table, records: Arrivals, loads: Arrivals) -> Change:
+    """Add the new records and announcements to their loads' counts, whichever come first.
+
+    Earlier records are read only for a load that becomes complete, or gets a record from before
+    its completion. Fewer than its target arrived before the first new one, so the search starts
+    there, unless the load had all its records before it was announced.
+    """
+    counted = records.new.groupBy("batch_id").agg(
+        F.count("*").alias("added"), F.min("arrived_at").alias("added_from")
+    )
+    news = counted.unionByName(loads.new, allowMissingColumns=True)
+    given_once = ("target_rows", "opened_at", "completed_at", "added_from")
+    tallies = materialize(
+        news.unionByName(look_up(state, news), allowMissingColumns=True)
+        .groupBy("batch_id")
         .agg(
-            F.max("plan.target_rows").alias("target_rows"),
-            F.max("plan.opened_at").alias("opened_at"),
-            F.count_if(is_record).alias("received"),
-            F.max(F.when(completes_load, F.col("arrived_at"))).alias("completed_at"),
+            *(F.max(name).alias(name) for name in given_once),
+            total("received").alias("received_before"),
+            (total("received") + total("added")).alias("received"),
+            F.min(F.least("first_at", "added_from")).alias("first_at"),
         )
-        .where(F.col("target_rows").isNotNull())
-        .withColumn("status", status)
     )
+    target, completed_at, added_from = map(F.col, ("target_rows", "completed_at", "added_from"))
+    announced_last = completed_at.isNull() & (F.col("received_before") >= target)
+    search_from = F.when(announced_last, F.col("first_at")).otherwise(added_from)
+    unsettled = tallies.where(
+        (F.col("received") >= target) & (completed_at.isNull() | (added_from < completed_at))
+    ).select("batch_id", target, "received", search_from.alias("search_from"))
+    (first_day,) = unsettled.agg(F.min("search_from").cast("date").cast("string")).first()
+    if first_day is None:
+        return Change(tallies, scratch=[tallies])
+    recent = records.earlier.where(F.col(ARRIVAL_DAY) >= F.lit(first_day).cast("date"))
+    nearby = records.new.unionByName(recent.where(covering(unsettled, "batch_id")))
+    rows = tallies.join(_completions(nearby, unsettled), "batch_id", "left")
+    settled = rows.withColumn("completed_at", F.coalesce("arrived_at", completed_at))
+    return Change(settled, scratch=[tallies])
+
+
+def _completions(records: DataFrame, loads: DataFrame) -> DataFrame:
+    """The arrival that completes each load, given at least its records from `search_from` on."""
+    searched = join_list(records, loads, ["batch_id"], "inner").where("arrived_at >= search_from")
+    slices = Slices.fit(searched, ["batch_id"], ["arrived_at", "record_id"])
+    placed = slices.measure(searched, place=running_sum(F.lit(1)), searched=group_sum(F.lit(1)))
+    passed_over = F.col("received") - F.col("searched")
+    completing = placed.where(passed_over + F.col("place") == F.col("target_rows"))
+    return completing.select("batch_id", "arrived_at")

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.operators.skew import join_list
 from cupel.schemas import CUSTOMER_FEED
 from cupel.sources.files import stream_input
 from cupel.sources.landing import append_new_records, compact_settled_partitions
+from cupel.sources.scratch import materialize, release
 from cupel.sources.table import Table
 from cupel.sources.warehouse import Warehouse
 
@@ -63,23 +63,38 @@ class Arrivals:
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to put into a result, and keys to take out of it."""
+    """Rows to put into a table, keys to take out of it, and scratch results to free afterwards."""
 
     rows: DataFrame
     delete: DataFrame | None = None
+    scratch: Sequence[DataFrame] = ()
+
+
+@dataclass(frozen=True)
+class Extract:
+    """A table for readers, where the state holds more than they should see.
+
+    `update` is called with the rows that are about to be put into the state.
+    """
+
+    schema: str
+    keys: Sequence[str]
+    update: Callable[[DataFrame], Change]
 
 
 @dataclass(frozen=True)
 class Result:
-    """A table that follows streams.
+    """A table that follows streams and is their state, sorted by its keys.
 
-    `update` is called with the table's rows and, by name, the `Arrivals` of each input.
+    `update` is called with the table and, by name, the `Arrivals` of each input. An `extract`
+    takes over the name, and the state is then stored as `<name>_state`.
     """
 
     name: str
     schema: str
     keys: Sequence[str]
     update: Callable[..., Change]
+    extract: Extract | None = None
 
 
 def keep_current(
@@ -87,47 +102,56 @@ def keep_current(
 ) -> DataFrame:
     """Land each micro-batch's unseen records, then bring the result up to what has landed.
 
-    Landing adds nothing twice, and the result notes, in the same step as it changes, which version
-    of each landed table it reflects. A stop at any point is therefore made good by the replay.
+    Landing adds nothing twice, and the state notes, in the same step as it changes, which version
+    of each landed table it reflects. An extract is written before the state, and writing it again
+    changes nothing. A stop at any point is therefore made good by the next run. A state that is
+    missing or has other columns is built anew from the landed records.
     """
     output = store.table(f"stream.{result.name}")
+    state = store.table(f"stream.{result.name}_state") if result.extract else output
+    state.sorted_by = result.keys
     landed = {name: store.table(f"stream.{result.name}_{name}") for name in inputs}
 
     def on_batch(batch: DataFrame) -> None:
         for name, source in inputs.items():
             rows = batch.where(F.col(_INPUT) == name).select(*source.rows.columns)
             append_new_records(landed[name], rows, source.key, source.partition_by)
-        reflected = output.version().notes
-        versions = {name: table.version().number for name, table in landed.items()}
-        if versions != reflected:
-            arrivals = {name: _arrivals(landed[name], reflected.get(name)) for name in inputs}
-            change = result.update(output.read(), **arrivals)
-            output.upsert(change.rows, result.keys, delete=change.delete, notes=versions)
+        _catch_up(result, state, output, landed)
         for table in landed.values():
             compact_settled_partitions(table)
 
     tagged = (source.rows.withColumn(_INPUT, F.lit(name)) for name, source in inputs.items())
     stream = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
     with ExitStack() as leases:
-        for table in (output, *landed.values()):
+        for table in (output, state, *landed.values()):
             leases.enter_context(table.writing())
+        schema = StructType.fromDDL(result.schema)
+        if not (output.exists() and state.exists()) or state.version().schema.names != schema.names:
+            state.create(schema)
         if not output.exists():
-            output.create(StructType.fromDDL(result.schema))
+            output.create(StructType.fromDDL(result.extract.schema))
+        if all(table.exists() for table in landed.values()):
+            _catch_up(result, state, output, landed)
         run_stream(stream, store.checkpoint(result.name), on_batch, interval)
         return output.read()
 
 
-def with_history(new: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
-    """The new rows, and the earlier ones that share a `key` with any; `is_new` tells which."""
-    rows = new.withColumn("is_new", F.lit(True))
-    if earlier.isEmpty():
-        return rows
-    touched = new.select(key).distinct()
-    # Where keys rise with time, their range lets the scan pass over most of the earlier files.
-    lowest, highest = touched.agg(F.min(key), F.max(key)).first()
-    nearby = earlier.where(F.col(key).between(lowest, highest))
-    history = join_list(nearby, touched, [key], "left_semi")
-    return rows.unionByName(history.withColumn("is_new", F.lit(False)))
+def _catch_up(result: Result, state: Table, output: Table, landed: Mapping[str, Table]) -> None:
+    reflected = state.version().notes
+    versions = {name: table.version().number for name, table in landed.items()}
+    if versions == reflected:
+        return
+    arrivals = {name: _arrivals(table, reflected.get(name)) for name, table in landed.items()}
+    change = result.update(state, **arrivals)
+    rows = change.rows
+    if result.extract:
+        rows = materialize(rows)
+        shown = result.extract.update(rows)
+        if not reflected and not output.version().is_empty:
+            output.create(StructType.fromDDL(result.extract.schema))
+        output.upsert(shown.rows, result.extract.keys, delete=shown.delete)
+    state.upsert(rows, result.keys, delete=change.delete, notes=versions)
+    release(rows, *change.scratch)
 
 
 def _arrivals(landed: Table, reflected: int | None) -> Arrivals:

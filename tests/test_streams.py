@@ -3,6 +3,7 @@
 import random
 import threading
 import time
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,8 +15,17 @@ from cupel.jobs import JOBS, sql_definition
 from cupel.sources import landing
 from cupel.streaming.edits import stream_contact_changes, stream_edit_bursts
 from cupel.streaming.layers import stream_feed_to_raw, stream_silver_upsert
+from cupel.streaming.monitoring import stream_batch_completion
 from tests.odd_tables import odd_feed, odd_loads
-from tests.support import arrow_table, assert_same_rows, at, run_sql, stop_at_publish, tuples
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_same_rows,
+    at,
+    run_sql,
+    stop_at_publish,
+    tuples,
+)
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
@@ -54,8 +64,8 @@ def test_the_cut_into_batches_and_stops_do_not_matter(spark, monkeypatch, tmp_pa
             stop_at_publish(patch, after=published)
             try:
                 run()
-            except StreamingQueryException as error:
-                assert "Stopped" in str(error)
+            except (StreamingQueryException, Stopped) as error:
+                assert isinstance(error, Stopped) or "Stopped" in str(error)
 
     deliver(folder, "customer_feed", feed[:200])
     deliver(folder, "customer_feed", feed[1850:])
@@ -63,6 +73,60 @@ def test_the_cut_into_batches_and_stops_do_not_matter(spark, monkeypatch, tmp_pa
     assert_same_rows(run(), run_sql(sql_definition(JOBS[name]), folder))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [stream_batch_completion, stream_contact_changes, stream_edit_bursts, stream_silver_upsert],
+)
+def test_small_batches_find_their_place_in_a_long_history(spark, tmp_path, job):
+    rng, start = random.Random(4), at("2026-03-06")
+
+    def record(record_id):
+        return {
+            "record_id": record_id,
+            "batch_id": rng.randrange(5),
+            "arrived_at": start + timedelta(hours=rng.randrange(96)),
+            "customer_id": rng.choice([7, 7, rng.randrange(300)]),
+            "created_at": start + timedelta(minutes=15 * rng.randrange(4000)),
+            "email": rng.choice([None] * 60 + ["a@example.com", "b@example.com"]),
+            "phone": rng.choice(["1", "2", None]),
+        }
+
+    deliver(tmp_path, "customer_feed", map(record, range(3000)))
+    for batch_id, target_rows in enumerate([1, 590, 610, 625, 5000]):
+        first = 3000 + 30 * batch_id
+        deliver(tmp_path, "customer_feed", map(record, range(first, first + 30)))
+        deliver(tmp_path, "load_batch", [(batch_id, None, start, target_rows)])
+    expected = run_sql(sql_definition(job), tmp_path)
+    assert_same_rows(job(spark, tmp_path, max_files_per_batch=1), expected)
+
+
+def test_a_late_record_brings_a_completion_forward(spark, tmp_path):
+    def load_after(*arrivals):
+        rows = [edit(number, None, arrived_at=at(time)) for number, time in arrivals]
+        deliver(tmp_path, "customer_feed", rows)
+        (load,) = tuples(stream_batch_completion(spark, tmp_path, warehouse=tmp_path / "store"))
+        return load[2:]
+
+    opened, soon, next_day = "2026-01-01 10:00", "2026-01-01 11:00", "2026-01-02 09:00"
+    deliver(tmp_path, "load_batch", [(1, None, at(opened), 2)])
+    assert load_after((1, soon)) == (1, None, "incomplete")
+    assert load_after((2, next_day), (3, next_day)) == (3, at(next_day), "late")
+    assert load_after((4, opened)) == (4, at(soon), "on_time")
+
+
+def test_a_state_with_other_columns_is_rebuilt_from_the_landed_records(spark, tmp_path, store):
+    def log():
+        rows = stream_contact_changes(spark, tmp_path, warehouse=store.storage.root)
+        return tuples(rows.select("record_id", "old_value", "new_value"))
+
+    edits = [edit(1, "2020-01-01", phone="1"), edit(3, "2020-01-03", phone="2")]
+    deliver(tmp_path, "customer_feed", edits)
+    assert log() == [(3, "1", "2")]
+    store.table("stream.contact_changes_state").replace(spark.range(1))
+    deliver(tmp_path, "customer_feed", [edit(2, "2020-01-02", phone="2")])
+    assert log() == [(2, "1", "2")]
+
+
 def test_a_late_record_joins_two_bursts(spark, tmp_path):
     def bursts_after(*rows):
         deliver(tmp_path, "customer_feed", rows)
