@@ -18,7 +18,7 @@ from cupel.sources.table import Table
 
 SINCE, UNTIL = "since", "until"
 
-# A batch with more keys gets wider ranges, which read more rows but never miss one.
+# A batch with more keys gets one range around them all, which reads more rows but misses none.
 MAX_RANGES = 64
 
 
@@ -52,14 +52,14 @@ def covering(wanted: DataFrame, key: str, start: str = SINCE, end: str = UNTIL)
 
     If `wanted` has `since` and `until`, it also asks that `start` to `end` overlaps those.
     """
-    order, bounds = [key], [F.min(key).alias("low"), F.max(key).alias("high")]
+    ends = [F.col(key).alias("low"), F.col(key).alias("high")]
+    widest = [F.min("low").alias("low"), F.max("high").alias("high")]
     if is_timed := SINCE in wanted.columns:
-        order.append(SINCE)
-        bounds += [F.min(SINCE).alias(SINCE), F.max(UNTIL).alias(UNTIL)]
-    # Summed up per key and start first, so that a hot key does not fill one range's task.
-    points = wanted.groupBy(*order).agg(F.max(UNTIL if is_timed else key).alias(UNTIL))
-    dealt = points.repartitionByRange(MAX_RANGES, *order)
-    ranges = dealt.groupBy(F.spark_partition_id().alias("place")).agg(*bounds).collect()
+        ends += [SINCE, UNTIL]
+        widest += [F.min(SINCE).alias(SINCE), F.max(UNTIL).alias(UNTIL)]
+    ranges = wanted.select(*ends).distinct().take(MAX_RANGES + 1)
+    if len(ranges) > MAX_RANGES:
+        ranges = wanted.select(*ends).agg(*widest).collect()
 
     def any_of(part: Sequence[Row]) -> Column:
         """Nested by halves, so that a row is compared with few of the ranges."""
