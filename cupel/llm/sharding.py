@@ -87,7 +87,8 @@ def write_shards(docs: DataFrame, path: str, shards: int, **settings) -> DataFra
     with shuffles_freed(spark):
         ordered = placed.sortWithinPartitions("shard", "slot")
         ordered.write.partitionBy("shard").parquet(path, compression="zstd")
-    return spark.read.schema(placed.schema).parquet(path).to(placed.schema)
+    schema = placed.schema.toNullable()
+    return spark.read.schema(schema).parquet(path).to(schema)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

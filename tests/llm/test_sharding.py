@@ -66,6 +66,11 @@ def test_fewer_rows_than_shards_and_none(spark, tmp_path):
     assert write_shards(frame(spark, [], DOCUMENTS), str(tmp_path / "out"), 16).isEmpty()
 
 
+def test_a_column_that_cannot_be_null_is_read_back(spark, tmp_path):
+    docs = spark.range(20).withColumn("pair", F.struct(F.array("id").alias("ids"), "id"))
+    assert tuples(write_shards(docs, str(tmp_path / "out"), 3).select(docs.columns)) == tuples(docs)
+
+
 def test_places_are_those_of_laying_the_hash_buckets_end_to_end(spark):
     rows, shards, buckets = 500, 7, 11
     docs = spark.range(rows)
