@@ -53,7 +53,8 @@ def mix_sources(
     times its source's size; the excess is shared among the others. A source's copies miss its
     target by about half the size of one document at most. `size_tilt` is the power of the size in
     the exponent: at 1 the mix changes as few documents as it can, by dropping or repeating the long
-    ones first; at 0 all documents of a source have the same rate.
+    ones first; at 0 all documents of a source have the same rate. `size` is computed once for the
+    rates and once for the result, so store a costly one first.
 
     Null is a source like any other, and one without a positive weight gets nothing. A row of size 0
     or null is kept once. Repeated rows are rounded one by one, like any others. The result depends
@@ -98,7 +99,8 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, size: Column, **setting
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words `taken` from each document when sources weigh 5, 2 and 1 in turn."""
     docs = read_input(spark, data_dir, "documents", ["doc_id", "source", "text"])
-    mix = mix_sources(docs, cycled_weights(docs, (5, 2, 1)), word_count(F.col("text")))
+    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    mix = mix_sources(sized, cycled_weights(sized, (5, 2, 1)), F.col("size"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mix.select("doc_id", "size", "source_size", "target", taken, "copies", "rate")
 
