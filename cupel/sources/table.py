@@ -40,6 +40,8 @@ MAX_CHANGED_SHARE = 0.5
 
 # The least that a filter on its keys reads from a file of a sorted table.
 SORTED_PAGE_ROWS = 500
+# A look-up also reads a page of every set of pending upserts, so those pages are much smaller.
+CHANGE_PAGE_ROWS = 50
 
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -260,7 +262,8 @@ class Table:
             rows.write.mode("append").partitionBy(partition_by, _WRITE_ID).parquet(self.data.root)
         elif self.sorted_by:
             rows = df.repartitionByRange(*self.sorted_by).sortWithinPartitions(*self.sorted_by)
-            writer = rows.write.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
+            page_rows = CHANGE_PAGE_ROWS if CHANGE_NO in df.columns else SORTED_PAGE_ROWS
+            writer = rows.write.option("parquet.page.row.count.limit", page_rows)
             writer.parquet(self.data.uri(f"{_WRITE_ID}={write_id}"))
         else:
             df.write.parquet(self.data.uri(f"{_WRITE_ID}={write_id}"))

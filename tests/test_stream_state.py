@@ -49,6 +49,23 @@ def test_a_few_keys_cost_a_few_pages_however_long_the_history(spark, settings, t
     assert tuples(found.drop("until")) == [(GUEST, 150_000), (2000, 20_000), (29_000, 290_000)]
 
 
+def test_pending_upserts_add_little_to_what_a_look_up_reads(spark, settings, table):
+    def every(step):
+        ids = spark.range(0, 120_000, step)
+        return ids.selectExpr("id", "id AS since", f"id + {step} AS until")
+
+    wanted = frame(spark, [(key,) for key in range(7, 120_000, 20_000)], "id bigint")
+    table.replace(every(1))
+    before = look_up(table, wanted)
+    for step in (16, 50, 200):
+        table.upsert(every(step), table.sorted_by)
+    assert len(table.version().changes) == 3
+    settings({"spark.sql.adaptive.enabled": "false"})
+    after = look_up(table, wanted)
+    assert 0 < rows_scanned(after) <= 2 * rows_scanned(before)
+    assert tuples(after) == tuples(before)
+
+
 def test_more_keys_than_ranges_are_all_found(spark, table):
     table.replace(history(spark, 9000))
     wanted = spark.range(0, 9000, 9000 // (5 * MAX_RANGES))
