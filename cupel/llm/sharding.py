@@ -6,6 +6,8 @@ end, the buckets are a uniformly random order of the corpus, and the shards are
 All of it is Spark SQL.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,8 +59,7 @@ def shuffle_into_shards(
         records = records.withColumn("copies", F.lit(1).cast("long"))
 
     sizes = _scattered(census.select("hash", "copies"), buckets).groupBy("bucket").count()
-    before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
-    offsets = materialize(sizes.select("bucket", before.alias("offset")))
+    offsets = materialize(_offsets(sizes, buckets))
     if census is not records:
         release(census)
 
@@ -120,6 +121,18 @@ def _scattered(records: DataFrame, buckets: int) -> DataFrame:
     return tickets.drop("hash", "copies", "run", "copy").withColumn("bucket", bucket)
 
 
+def _offsets(sizes: DataFrame, buckets: int) -> DataFrame:
+    """The rows before each bucket. They are summed in runs, so that a task sees root-n of them."""
+    rows, run = F.col("count"), F.call_function("div", F.col("bucket"), F.lit(math.isqrt(buckets)))
+    sizes = sizes.withColumn("run", run)
+    runs = sizes.groupBy("run").agg(F.sum(rows).alias("count"))
+    starts = runs.select("run", (F.sum(rows).over(Window.orderBy("run")) - rows).alias("start"))
+    within = F.sum(rows).over(Window.partitionBy("run").orderBy("bucket")) - rows
+    # Bucket numbers have 31 bits, so there are fewer than 50,000 runs.
+    placed = sizes.join(F.broadcast(starts), "run")
+    return placed.select("bucket", (F.col("start") + within).alias("offset"))
+
+
 def _by_ticket(one: Column, other: Column) -> Column:
     ours, theirs = one["ticket"], other["ticket"]
     return (ours > theirs).cast("int") - (ours < theirs).cast("int")

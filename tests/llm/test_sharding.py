@@ -82,3 +82,9 @@ def test_places_are_those_of_laying_the_hash_buckets_end_to_end(spark):
     assert all((tickets[row[0]] - tickets[n]) % buckets == 0 for row, n in zip(in_order, by_bucket))
     # A uniform shuffle leaves one row of each bucket in its place, on average.
     assert sum(row[0] == n for row, n in zip(in_order, by_bucket)) < 3 * buckets
+
+
+def test_slots_have_no_gaps_where_whole_runs_of_buckets_are_empty(spark):
+    placed = records(shuffle_into_shards(spark.range(12), 5, bucket_bytes=20))
+    assert sorted(row["id"] for row in placed) == list(range(12))
+    assert_even_and_gapless(placed, 5)
