@@ -6,6 +6,7 @@ import signal
 import subprocess
 import sys
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -14,7 +15,7 @@ from cupel.jobs import sql_definition
 from cupel.plans.customers import RAW_TABLE, SILVER_TABLE
 from cupel.plans.ingest.batches import refresh_raw_layer
 from cupel.plans.silver.layers import cleanse_by_name, layers_across_processes, report_by_name
-from cupel.processes import run_command
+from cupel.processes import command_settings, room_for_commands, run_command
 from cupel.session import lasting_catalog
 from tests.support import assert_same_rows, data_dir, run_sql
 
@@ -92,3 +93,28 @@ def test_the_steps_on_odd_and_empty_tables_whatever_was_there(spark, store, odd_
         cleanse_by_name(store)
         expected = run_sql(sql_definition(layers_across_processes), folder)
         assert_same_rows(report_by_name(spark), expected)
+
+
+def test_a_command_starts_one_executor_for_all_cores_of_a_cluster_on_one_machine():
+    given = {"spark.executor.memory": "2g", "spark.executor.cores": "4", "spark.app.name": "caller"}
+    settings = command_settings("local-cluster[3, 4, 4096]", given)
+    assert settings["spark.master"] == "local-cluster[1,12,4096]"
+    assert (settings["spark.executor.cores"], settings["spark.executor.memory"]) == ("12", "2g")
+    assert command_settings("yarn", given) == {
+        "spark.master": "yarn",
+        "spark.executor.memory": "2g",
+        "spark.executor.cores": "4",
+        "spark.ui.enabled": "false",
+    }
+
+
+def test_a_standalone_cluster_has_its_cores_back_until_the_commands_end_or_fail():
+    caller = mock.MagicMock()
+    # The address is made up for the test.
+    caller.sparkContext.master = "spark://master.example:7077"
+    in_jvm = caller.sparkContext._jsc.sc()
+    with pytest.raises(CommandError), room_for_commands(caller):
+        assert in_jvm.requestTotalExecutors.call_args.args[0] == 0
+        in_jvm.killExecutors.assert_called_once_with(in_jvm.getExecutorIds())
+        raise CommandError("stopped")
+    assert in_jvm.requestTotalExecutors.call_args.args[0] > 0
