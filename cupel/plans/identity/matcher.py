@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cupel.functions import text
 from cupel.functions.times import timestamp
-from cupel.operators.frames import literal_frame, share, stack
-from cupel.operators.skew import join_list
+from cupel.operators.frames import literal_frame, share, stack, total
+from cupel.operators.skew import HotKeys, join_list
 from cupel.plans.ingest.staging import scrub_contacts
 from cupel.schemas import BUSINESS_COLUMNS
+from cupel.session import shuffles_sized_for
 from cupel.sources.files import read_input
 from cupel.sources.scratch import materialize, release
 from cupel.sources.warehouse import Warehouse
@@ -27,6 +28,9 @@ EVIDENCE_LENGTH = 13
 REGULARIZATION = 0.003
 MAX_ITERATIONS = 25
 
+# A row of values or keys is sorted and then hashed in one task, at the cost of so many narrow rows.
+_ROW_WEIGHT = 2
+
 
 def learned_duplicate_matcher(
     spark: SparkSession,
@@ -62,31 +66,13 @@ def compare_pairs(pairs: DataFrame, raw: DataFrame) -> DataFrame:
     other's. Every measure is symmetric, and is 0 where a customer lacks the value or has no rows at
     all.
     """
-    sides = ["left_id", "right_id"]
-    ids = pairs.select(F.explode(F.array(*sides)).alias("customer_id")).distinct()
-    keys = materialize(_keys(join_list(raw, ids, ["customer_id"], "left_semi")))
-    sizes = materialize(keys.groupBy("customer_id").count())
-    sized = pairs.select(*sides).distinct()
-    for side in sides:
-        sized = join_list(sized, sizes.toDF(side, f"{side}_keys"), [side], "inner")
-    left_is_smaller = F.col("left_id_keys") <= F.col("right_id_keys")
-    smaller, larger = (
-        F.when(left_is_smaller, F.col(a)).otherwise(F.col(b)) for a, b in (sides, sides[::-1])
-    )
-    asked = sized.select(*sides, smaller.alias("customer_id"), larger.alias("other_id"))
-    asked = asked.join(keys, "customer_id")
-    shared = asked.join(
-        keys.toDF("other_id", "key", "other_trait", "other_likeness"), ["other_id", "key"]
-    )
-
-    def best(traits: tuple[str, str]) -> Column:
-        meets = F.array_sort(F.array("trait", "other_trait")) == F.lit(sorted(traits))
-        return F.max(F.when(meets, F.least("likeness", "other_likeness")))
-
-    found = shared.groupBy(*sides).agg(
-        *(best(traits).alias(name) for name, traits in _MEASURES.items())
-    )
-    compared = pairs.join(found, sides, "left").fillna(0.0, list(_MEASURES))
+    ids = pairs.select(F.explode(F.array(*_SIDES)).alias("customer_id")).distinct()
+    values = _values(join_list(raw, ids, ["customer_id"], "left_semi"), raw.count())
+    keys = _keys(values)
+    release(values)
+    found = _best_matches(pairs.select(*_SIDES).distinct(), keys)
+    release(keys)
+    compared = pairs.join(found, _SIDES, "left").fillna(0.0, list(_MEASURES))
     # A household shares all but the first name, and namesakes share nothing else. It takes both.
     named_alike = F.greatest("first", "first_as_last", "initial")
     placed_alike = F.greatest("email", "phone", "address")
@@ -98,7 +84,7 @@ def compare_pairs(pairs: DataFrame, raw: DataFrame) -> DataFrame:
         named_alike * F.col("city"),
     )
     result = materialize(compared.select(*pairs.columns, evidence.alias("evidence")))
-    release(keys, sizes)
+    release(found)
     return result
 
 
@@ -128,8 +114,44 @@ def _with_features(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector(F.col("evidence")))
 
 
-def _keys(raw: DataFrame) -> DataFrame:
-    """Each customer's distinct `key`s, with the `trait` behind each and its `likeness`."""
+def _best_matches(pairs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored `_MEASURES` of the pairs that share any key.
+
+    The keys of a customer with very many are never gathered in one task. They stay where they are
+    and meet that customer's pairs with yet larger ones, which are few, by broadcast.
+    """
+    sizes = materialize(keys.groupBy("customer_id").count())
+    for side in _SIDES:
+        pairs = join_list(pairs, sizes.toDF(side, f"{side}_keys"), [side], "inner")
+    left_is_smaller = F.col("left_id_keys") <= F.col("right_id_keys")
+    smaller, larger = (
+        F.when(left_is_smaller, F.col(a)).otherwise(F.col(b)) for a, b in (_SIDES, _SIDES[::-1])
+    )
+    lookups = F.least("left_id_keys", "right_id_keys").alias("lookups")
+    asked = materialize(
+        pairs.select(*_SIDES, smaller.alias("customer_id"), larger.alias("other_id"), lookups)
+    )
+    rows = keys.count() + asked.agg(total("lookups")).first()[0]
+
+    def best(traits: tuple[str, str]) -> Column:
+        meets = F.array_sort(F.array("trait", "other_trait")) == F.lit(sorted(traits))
+        return F.max(F.when(meets, F.least("likeness", "other_likeness")))
+
+    with shuffles_sized_for(keys.sparkSession, _ROW_WEIGHT * rows):
+        wanted = HotKeys.find(keys, ["customer_id"]).join(keys, asked.drop("lookups"), "inner")
+        others = keys.toDF("other_id", "key", "other_trait", "other_likeness")
+        shared = wanted.hint("merge").join(others, ["other_id", "key"])
+        found = materialize(
+            shared.groupBy(*_SIDES).agg(
+                *(best(traits).alias(name) for name, traits in _MEASURES.items())
+            )
+        )
+    release(sizes, asked)
+    return found
+
+
+def _values(raw: DataFrame, most_rows: int) -> DataFrame:
+    """Each customer's distinct `value`s, stored with their `trait` and `family`."""
     email = F.when(~F.col("email").endswith(".invalid"), F.col("email"))
     subscriber = F.right("phone", F.lit(SUBSCRIBER_DIGITS))
     first_name = F.lower("first_name")
@@ -151,12 +173,24 @@ def _keys(raw: DataFrame) -> DataFrame:
         trait: {"customer_id": F.col("customer_id"), "family": F.lit(family), "value": value}
         for trait, (family, value) in traits.items()
     }
-    values = stack(scrub_contacts(raw), "trait", variants).dropna(subset="value").distinct()
+    with shuffles_sized_for(raw.sparkSession, most_rows * len(traits)) as tasks:
+        values = stack(scrub_contacts(raw.repartition(tasks)), "trait", variants)
+        return materialize(values.dropna(subset="value").distinct())
+
+
+def _keys(values: DataFrame) -> DataFrame:
+    """Each customer's distinct `key`s, stored with the `trait` behind each and its `likeness`.
+
+    A value has a key per character, so tasks are sized by the characters and not by the values.
+    """
     values = values.withColumn("whole", F.xxhash64("family", "value", F.lit(0)))
     equal = values.select("customer_id", "trait", F.col("whole").alias("key"))
     forgiving = values.where(F.col("family").isin("name", "mailbox", "address", "city"))
-    keys = equal.withColumn("likeness", F.lit(1.0)).unionByName(_typo_keys(forgiving))
-    return keys.groupBy("customer_id", "key", "trait").agg(F.max("likeness").alias("likeness"))
+    characters = forgiving.agg(total(F.length("value") + 1)).first()[0]
+    with shuffles_sized_for(values.sparkSession, _ROW_WEIGHT * characters):
+        near = _typo_keys(forgiving).groupBy("customer_id", "key", "trait")
+        near = near.agg(F.max("likeness").alias("likeness"))
+        return materialize(near.unionByName(equal.withColumn("likeness", F.lit(1.0))))
 
 
 def _typo_keys(values: DataFrame) -> DataFrame:
@@ -182,6 +216,8 @@ def _typo_keys(values: DataFrame) -> DataFrame:
     return characters.select("customer_id", "trait", key, "likeness")
 
 
+_SIDES = ["left_id", "right_id"]
+
 # The two traits that each measure compares, whichever customer has which.
 _MEASURES = {
     "first": ("first_name", "first_name"),

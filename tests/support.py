@@ -2,10 +2,12 @@
 
 import math
 import os
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -151,6 +153,33 @@ def write_between_ranges(monkeypatch, module, writes: Iterable[Callable]) -> lis
     return fetched
 
 
+class Work(NamedTuple):
+    """What Spark's stages did: the bytes they shuffled, and the most rows per task of one."""
+
+    shuffled_bytes: int
+    rows_per_task: float
+
+
+def measure_work(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """Run `action`, and add up the stages of the jobs that it starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds}
+    # Of many stages, Spark forgets first those that it skipped.
+    stages = [store.lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    return Work(
+        sum(stage.shuffleWriteBytes() for stage in stages),
+        max(stage.shuffleWriteRecords() / max(stage.numTasks(), 1) for stage in stages),
+    )
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cupel import session
 from cupel.operators.cleansing import cleanse
 from cupel.operators.spec import CleansingSpec
 from cupel.plans.identity import matcher
@@ -14,7 +15,16 @@ from cupel.plans.profiling.suggestions import suggest, to_spec
 from cupel.plans.quality import country_model, junk
 from cupel.plans.quality.junk import learn_rare_pairs, score_junk
 from cupel.sources.files import read_input
-from tests.support import assert_same_rows, at, data_dir, frame, records, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_dir,
+    frame,
+    measure_work,
+    records,
+    tuples,
+    write_tables,
+)
 
 
 def given(scale, name):
@@ -101,6 +111,20 @@ def test_a_contact_shared_only_on_a_middle_version_is_evidence(spark):
     assert row["evidence"][4:7] == [1.0, 1.0, 1.0]
 
 
+def test_tasks_stay_small_when_one_customer_has_most_of_the_keys(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10_000)
+    # The addresses are made up for the test: 2,000 of one account, and the first for another too.
+    addresses = [f"{random.Random(n).getrandbits(400):0100x}" for n in range(2_000)]
+    rows = [{"customer_id": 1, "address": address} for address in addresses]
+    raw = frame(spark, [*rows, rows[0] | {"customer_id": 2}], "raw_customer")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    values = matcher._values(raw, len(rows))
+    assert measure_work(spark, lambda: matcher._keys(values)).rows_per_task < 10_000
+    (row,) = records(matcher.compare_pairs(frame(spark, [(0, 1, 2)], "match_review"), raw))
+    assert row["evidence"][7] == 1.0
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_a_clue_seen_once_among_very_many_decides_a_country(spark):
     def rows(df, city):
         return df.withColumn("clues", F.array(F.concat(F.lit("city:"), city), *map(F.lit, "abc")))
