@@ -3,13 +3,20 @@
 Texts that agree on all hashes of some band become candidates, and candidates are then measured
 exactly. So no reported pair is wrong, and a true pair is missed with a known, small chance.
 
+A text has a bounded number of bands, and takes a sketch of its trigrams into each. Within a bucket,
+the sketches rule out nearly all pairs that cannot reach the threshold, and never one that can. So
+what is shuffled grows with the texts and not with their pairs.
+
 Many texts with a long part in common, such as different people at one address, crowd the same
-buckets. Those are not paired up. Their members are joined on their rarest trigrams instead, or on
-several of those at once where single ones are too common. That misses no pair among them.
+buckets, and their sketches are alike too. Those are not paired up. Their members are joined on
+their rarest trigrams instead, or on several of those at once where single ones are too common.
+That misses no pair among them.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +26,9 @@ from pyspark.sql import functions as F
 from cupel.errors import SettingError
 from cupel.functions.randomness import DEFAULT_SEED
 from cupel.functions.text import trigrams
-from cupel.operators.frames import evaluated_once, spread_out, union_all
+from cupel.operators.frames import spread_out, total, union_all
 from cupel.operators.skew import join_list, join_lookup
-from cupel.session import tasks_for
+from cupel.session import ROWS_PER_TASK, tasks_for
 from cupel.sources.scratch import materialize, release
 
 # The chance to miss a pair that lies right on the threshold. More similar pairs are safer.
@@ -30,10 +37,24 @@ MISS_CHANCE = 0.02
 # How alike unrelated records are when they share, say, a city and a kind of street.
 BACKGROUND_SIMILARITY = 0.15
 
+# Beyond so many texts the bands stay as they are. Buckets fill up, and the sketches sort them out.
+MAX_LAYOUT_TEXTS = 500_000
+
+# A larger bucket is crowded if its sketches leave more pairs than it has texts.
 MAX_PAIRED_BUCKET = 16
 
+# A larger bucket is crowded whatever its sketches say.
+MAX_SKETCHED_BUCKET = 8192
+
 _TILE_ROWS = 256
 _CHUNK_ROWS = 1000
+_BLOCK_GRAMS = 4_000_000
+
+_BAND_SCHEMA = "bucket bigint, low bigint, high bigint, n int, text_id bigint"
+_MET_SCHEMA = "a_text_id bigint, b_text_id bigint, crowded boolean"
+_ALIKE_SCHEMA = (
+    "a_text_id bigint, a_copies bigint, b_text_id bigint, b_copies bigint, similarity double"
+)
 
 
 def similar_pairs(rows: DataFrame, threshold: float, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -44,22 +65,19 @@ def similar_pairs(rows: DataFrame, threshold: float, seed: int = DEFAULT_SEED) -
     """
     if not BACKGROUND_SIMILARITY < threshold < 1:
         raise SettingError(f"the threshold must lie between {BACKGROUND_SIMILARITY} and 1")
-    # Sets of 64-bit hashes stand for the sets of trigrams, as they intersect much faster.
-    grams = F.array_distinct(F.transform(trigrams(F.col("text")), lambda gram: F.xxhash64(gram)))
     texts = materialize(
-        rows.groupBy("text")
-        .agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
-        .transform(spread_out)
-        .withColumn("grams", grams)
+        rows.groupBy("text").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
     )
     count = texts.count()
-    alike = _measured(_candidates(texts, count, threshold, seed), texts, threshold)
+    candidates = materialize(_candidates(texts, count, threshold, seed))
+    paired = candidates.select(F.explode(F.array("a_text_id", "b_text_id")).alias("text_id"))
+    alike = _measured(candidates, _with_grams(texts, paired), threshold)
     equal = texts.where(F.col("copies") > 1).select(
         *(F.col(name).alias(f"{side}_{name}") for side in "ab" for name in ("text_id", "copies")),
         F.lit(1.0).alias("similarity"),
     )
     pairs = alike.unionByName(equal)
-    members = join_lookup(rows, texts.drop("grams"), ["text"], "inner").drop("text")
+    members = join_lookup(rows, texts, ["text"], "inner").drop("text")
     members = materialize(members)
     for side in "ab":
         of_side = members.select(*(F.col(name).alias(f"{side}_{name}") for name in members.columns))
@@ -81,27 +99,36 @@ def band_layout(texts: int, threshold: float) -> tuple[int, int]:
     return math.ceil(math.log(MISS_CHANCE) / math.log1p(-(threshold**hashes))), hashes
 
 
+def _grams() -> Column:
+    """Sets of 64-bit hashes stand for the sets of trigrams, as they intersect much faster."""
+    return F.array_distinct(F.transform(trigrams(F.col("text")), lambda gram: F.xxhash64(gram)))
+
+
+def _with_grams(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts with one of these `text_id`s, stored with their `grams` in place of the `text`."""
+    ids = materialize(ids.distinct())
+    chosen = spread_out(materialize(join_list(texts, ids, ["text_id"], "left_semi")))
+    return materialize(chosen.select("text_id", "copies", _grams().alias("grams")))
+
+
 def _candidates(texts: DataFrame, count: int, threshold: float, seed: int) -> DataFrame:
-    bands, hashes = band_layout(count, threshold)
+    bands, hashes = band_layout(min(count, MAX_LAYOUT_TEXTS), threshold)
+    tasks = tasks_for(texts.sparkSession, count * bands)
     keyed = (
-        texts.where(F.size("grams") > 0)
-        .select("text_id", "grams")
-        .mapInArrow(_band_hasher(bands, hashes, seed), "bucket bigint, text_id bigint")
-        .transform(materialize)
+        texts.where(F.length("text") >= 3)
+        .repartition(tasks, "text")
+        .select("text_id", _grams().alias("grams"))
+        .mapInArrow(_band_hasher(bands, hashes, seed), _BAND_SCHEMA)
     )
-    sizes = materialize(keyed.groupBy("bucket").count().where(F.col("count") > 1))
-    shared = materialize(join_list(keyed, sizes, ["bucket"], "inner"))
-    release(keyed, sizes)
-    is_crowded = F.col("count") > MAX_PAIRED_BUCKET
-    members = shared.where(~is_crowded).groupBy("bucket").agg(
-        F.collect_list("text_id").alias("ids")
+    met = materialize(
+        keyed.repartition(tasks, "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_bucket_pairer(threshold), _MET_SCHEMA)
     )
-    pairs = members.select("ids", F.explode("ids").alias("a_text_id"))
-    pairs = pairs.select("a_text_id", F.explode("ids").alias("b_text_id"))
-    pairs = pairs.where(F.col("a_text_id") < F.col("b_text_id"))
-    crowded = shared.where(is_crowded).select("text_id")
+    pairs = met.where(~F.col("crowded") & (F.col("a_text_id") < F.col("b_text_id"))).drop("crowded")
+    crowded = met.where("crowded").select(F.col("a_text_id").alias("text_id"))
     if not crowded.isEmpty():
-        pairs = pairs.union(_by_rarest_grams(texts.join(crowded.distinct(), "text_id"), threshold))
+        pairs = pairs.union(_by_rarest_grams(_with_grams(texts, crowded), threshold))
     return pairs.distinct()
 
 
@@ -195,16 +222,22 @@ def _reaches(common: Column, both_sizes: Column, threshold: float) -> Column:
 
 
 def _measured(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    for side in "ab":
-        of_side = texts.select(*(F.col(name).alias(f"{side}_{name}") for name in texts.columns))
-        candidates = candidates.hint("merge").join(of_side, f"{side}_text_id")
-    common = F.col("common")
-    similarity = common / (F.size("a_grams") + F.size("b_grams") - common)
-    return (
-        evaluated_once(candidates, "common", F.size(F.array_intersect("a_grams", "b_grams")))
-        .select("a_text_id", "a_copies", "b_text_id", "b_copies", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+    """The candidates that reach the threshold, with their `similarity`.
+
+    Texts are dealt into blocks, and a tile holds the pairs between two blocks. A text's trigrams
+    travel once to each tile that needs them, however many partners it has there.
+    """
+    tasks = tasks_for(texts.sparkSession, pairs := candidates.count())
+    grams = texts.agg(total(F.size("grams"))).first()[0]
+    wanted_tiles = max(tasks, pairs // ROWS_PER_TASK)
+    blocks = max(math.ceil(math.sqrt(wanted_tiles)), math.ceil(grams / _BLOCK_GRAMS))
+    ids = ("a_text_id", "b_text_id")
+    a, b = (F.pmod(F.xxhash64(name), F.lit(blocks)) for name in ids)
+    needed = candidates.select((a * blocks + b).alias("tile"), F.explode(F.array(*ids)))
+    needed = needed.toDF("tile", "text_id").distinct().join(texts, "text_id")
+    asked = candidates.withColumn("tile", a * blocks + b)
+    asked, needed = (side.repartition(tasks, "tile").groupBy("tile") for side in (asked, needed))
+    return asked.cogroup(needed).applyInArrow(_tile_measurer(threshold), _ALIKE_SCHEMA)
 
 
 def _tiled_join(
@@ -226,7 +259,10 @@ def _tiled_join(
 def _band_hasher(
     bands: int, hashes: int, seed: int
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function. It is a closure over plain values, so executors need not import it."""
+    """The task function. It is a closure over plain values, so executors need not import it.
+
+    Each of a text's `n` trigrams flips one of the 128 bits of its sketch, `low` and `high`.
+    """
     random, chunk_rows = np.random.default_rng(seed), _CHUNK_ROWS
     # A trigram is random bits already, so each odd factor reorders the trigrams at random.
     factors = random.integers(0, 2**32, (bands, hashes, 1), np.uint32) | 1
@@ -236,15 +272,86 @@ def _band_hasher(
         for batch in batches:
             for start in range(0, batch.num_rows, chunk_rows):
                 chunk = batch.slice(start, chunk_rows)
-                grams = chunk["grams"].flatten().to_numpy().astype(np.uint32)
+                wide = chunk["grams"].flatten().to_numpy()
+                grams = wide.astype(np.uint32)
                 offsets = chunk["grams"].offsets.to_numpy()
                 firsts = offsets[:-1] - offsets[0]
                 buckets = [
                     (np.minimum.reduceat(factor * grams, firsts, axis=1) * weight).sum(axis=0)
                     for factor, weight in zip(factors, weights, strict=True)
                 ]
-                text_ids = np.tile(chunk["text_id"].to_numpy(), bands)
+                bits = np.int64(1) << (wide >> 32 & 63)
+                of_text = {
+                    "low": np.bitwise_xor.reduceat(bits * (wide < 0), firsts),
+                    "high": np.bitwise_xor.reduceat(bits * (wide >= 0), firsts),
+                    "n": np.diff(offsets).astype(np.int32),
+                    "text_id": chunk["text_id"].to_numpy(),
+                }
                 keys = np.concatenate(buckets).view(np.int64)
-                yield pa.record_batch({"bucket": keys, "text_id": text_ids})
+                repeated = {name: np.tile(values, bands) for name, values in of_text.items()}
+                yield pa.record_batch({"bucket": keys, **repeated})
 
     return hash_bands
+
+
+def _bucket_pairer(
+    threshold: float,
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task function for rows in order of `bucket`, a closure as that of `_band_hasher` is.
+
+    It gives the pairs of a bucket that can reach the threshold: two sets differ in at least as
+    many trigrams as their sketches do in bits. Of a `crowded` bucket it gives each member instead.
+    """
+    most_paired, most_sketched = MAX_PAIRED_BUCKET, MAX_SKETCHED_BUCKET
+
+    def paired(rows: np.ndarray) -> pa.RecordBatch:
+        bucket, low, high, n, text_id = rows
+        _, group, sizes = np.unique(bucket, return_inverse=True, return_counts=True)
+        end = np.cumsum(sizes)[group]
+        allowed = np.select([sizes <= most_paired, sizes <= most_sketched], [sizes**2, sizes], -1)
+        a, step, found = np.arange(len(bucket)), 1, [np.empty((2, 0), np.int64)]
+        while len(a := a[(a + step < end[a]) & (allowed[group[a]] >= 0)]):
+            b = a + step
+            differing = sum(np.bitwise_count((w[a] ^ w[b]).view(np.uint64)) for w in (low, high))
+            close = a[differing * (1 + threshold) <= (n[a] + n[b]) * (1 - threshold) + 1e-6]
+            np.subtract.at(allowed, group[close], 1)
+            found.append(np.stack([close, close + step]))
+            step += 1
+        is_crowded, pairs = allowed[group] < 0, np.hstack(found)
+        members = np.flatnonzero(is_crowded)
+        met = np.hstack([pairs[:, ~is_crowded[pairs[0]]], [members, members]])
+        a_id, b_id = np.sort(text_id[met], axis=0)
+        crowded = is_crowded[met[0]]
+        return pa.record_batch({"a_text_id": a_id, "b_text_id": b_id, "crowded": crowded})
+
+    def pair_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((5, 0), np.int64)
+        for batch in filter(len, batches):
+            rows = np.hstack([held, [column.to_numpy() for column in batch.columns]])
+            # The last bucket may go on in the next batch. Enough of it is held to show it crowded.
+            last = np.searchsorted(rows[0], rows[0, -1])
+            held = rows[:, last:][:, : most_sketched + 1]
+            yield paired(rows if held.shape[1] > most_sketched else rows[:, :last])
+        yield paired(held)
+
+    return pair_buckets
+
+
+def _tile_measurer(threshold: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The task function for a tile's pairs and texts, a closure as that of `_band_hasher` is."""
+    whole = [(f"{side}_{name}", pa.int64()) for side in "ab" for name in ("text_id", "copies")]
+    schema = pa.schema([*whole, ("similarity", pa.float64())])
+
+    def measure(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        by_id, alike = defaultdict(list), []
+        ids, copies = (texts[name].to_pylist() for name in ("text_id", "copies"))
+        for text_id, count, grams in zip(ids, copies, texts["grams"].to_numpy(), strict=True):
+            by_id[text_id].append((count, grams))
+        for a_id, b_id in zip(pairs["a_text_id"].to_pylist(), pairs["b_text_id"].to_pylist()):
+            for (a_copies, a), (b_copies, b) in product(by_id[a_id], by_id[b_id]):
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                if (similarity := common / (len(a) + len(b) - common)) >= threshold:
+                    alike.append((a_id, a_copies, b_id, b_copies, similarity))
+        return pa.table([*zip(*alike)], schema=schema) if alike else schema.empty_table()
+
+    return measure

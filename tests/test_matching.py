@@ -5,6 +5,7 @@ import zlib
 from itertools import combinations
 from string import ascii_lowercase
 
+import pyarrow as pa
 import pytest
 
 from cupel.operators import similarity
@@ -12,7 +13,7 @@ from cupel.operators.edit_distance import MAX_BLURRED_LENGTH, close_pairs, neare
 from cupel.operators.similarity import MISS_CHANCE, band_layout, similar_pairs
 from cupel.plans.identity.fuzzy import approx_similar_records, nearest_names
 from cupel.sources.files import read_input
-from tests.support import data_dir, frame, records, tuples
+from tests.support import data_dir, frame, measure_work, records, tuples
 
 TEXTS = "block int, text string, id bigint"
 LETTERS = "ab\xe9\N{GRINNING FACE}"
@@ -183,3 +184,34 @@ def test_the_keys_of_texts_that_are_truly_alike_are_not_lengthened(spark):
     keys = similarity._prefix_keys(frame(spark, rows, "text_id bigint, grams array<bigint>"), 0.7)
     # A text offers the first 10 of its 51 trigrams, and no other text has the very first.
     assert keys.count() == 9 * len(rows)
+
+
+def test_a_long_text_is_not_shuffled_once_for_each_of_its_partners(spark):
+    rng = random.Random(9)
+    texts = [(n, 1, [*range(900), *(rng.getrandbits(62) for _ in range(100))]) for n in range(120)]
+    table = frame(spark, texts, "text_id bigint, copies bigint, grams array<bigint>")
+    pairs = frame(spark, combinations(range(120), 2), "a_text_id bigint, b_text_id bigint")
+    found = []
+    measured = similarity._measured(pairs, table, 0.7)
+    work = measure_work(spark, lambda: found.extend(tuples(measured)))
+    assert found == [(a, 1, b, 1, 900 / 1100) for a, b in combinations(range(120), 2)]
+    assert work.shuffled_bytes < 20 * len(texts) * 8 * 1000
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 1000])
+def test_sketches_pair_a_bucket_or_find_it_crowded_across_batches(monkeypatch, batch_rows):
+    monkeypatch.setattr(similarity, "MAX_SKETCHED_BUCKET", 40)
+    rng = random.Random(10)
+
+    def member(bucket, text_id, sketch=None):
+        low, high = sketch or (rng.getrandbits(64) - 2**63 for _ in range(2))
+        return {"bucket": bucket, "low": low, "high": high, "n": 40, "text_id": text_id}
+
+    twins = [member(1, 0, (-1, 5)), *(member(1, n) for n in range(1, 30)), member(1, 30, (-2, 5))]
+    all_alike = [member(2, n, (3, 3)) for n in range(100, 120)]
+    too_many = [member(3, n) for n in range(200, 290)]
+    rows = pa.Table.from_pylist([*twins, *all_alike, *too_many, member(4, 300)])
+    met = similarity._bucket_pairer(0.7)(iter(rows.to_batches(batch_rows)))
+    found = {tuple(row.values()) for batch in met for row in batch.to_pylist()}
+    crowded = {(row["text_id"], row["text_id"], True) for row in (*all_alike, *too_many)}
+    assert found == {(0, 30, False), *crowded}
