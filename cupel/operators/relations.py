@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 from graphlib import CycleError, TopologicalSorter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -14,14 +14,15 @@ from cupel.errors import SchemaError, SpecError
 from cupel.functions.text import UNKNOWN
 from cupel.operators.cleansing import all_present, fill_defaults, standardize
 from cupel.operators.latest import keep_latest
-from cupel.operators.skew import join_list
+from cupel.operators.skew import HotKeys, join_list
 from cupel.operators.spec import RULES, CleansingSpec
+from cupel.session import tasks_for
 from cupel.sources.scratch import materialize
 
 OUTCOME = "outcome"
 KEPT = "kept"
 
-_ROW, _FOUND = "_row", "_found"
+_ROW, _FOUND, _LOST, _GIVEN = "_row", "_found", "_lost", "_given"
 
 
 @dataclass(frozen=True)
@@ -110,30 +111,44 @@ def parents_first(
 def judge_rows(rows: DataFrame, table: RelatedTable, kept: Mapping[str, DataFrame]) -> DataFrame:
     """Every row unchanged, with its `outcome`. `kept` holds the published rows of the parents.
 
-    The rows of a parent with very many children are not shuffled, and the newest row of a key is
-    chosen on the deciding columns alone, reduced before the shuffle.
+    A table with keys is shuffled once to rank the rows of each key, in tasks of a bounded size. A
+    reference that is part of the key is looked up in those same tasks. The rows of a key or parent
+    that would fill a task are not shuffled.
     """
     spec, outcome = table.spec(rows.schema), F.col(OUTCOME)
     judged = rows.withColumn(OUTCOME, F.when(~all_present(table.required), "incomplete"))
+    orphan = F.when(F.col(_FOUND).isNull(), "orphan")
+    in_key = next((r for r in table.references if {*r.columns} <= {*table.keys}), None)
     for reference in table.references:
-        links = [f"_link{place}" for place in range(len(reference.columns))]
-        parents = kept[reference.parent].select(*reference.parent_columns).toDF(*links)
-        parents = materialize(parents.distinct()).withColumn(_FOUND, F.lit(True))
-        values = (_tidied(name, spec) for name in reference.columns)
-        linked = join_list(judged.withColumns(dict(zip(links, values))), parents, links)
-        orphan = F.when(F.col(_FOUND).isNull(), "orphan")
-        judged = linked.select(*rows.columns, F.coalesce(outcome, orphan).alias(OUTCOME))
+        if reference is not in_key:
+            links = _links([_tidied(name, spec) for name in reference.columns])
+            parents = materialize(_parents(reference, kept, [*links]))
+            parents = parents.withColumn(_FOUND, F.lit(True))
+            linked = join_list(judged.withColumns(links), parents, [*links])
+            judged = linked.select(*rows.columns, F.coalesce(outcome, orphan).alias(OUTCOME))
     if not table.keys:
         return materialize(judged.fillna({OUTCOME: KEPT}))
 
-    # Stored, the row numbers stay the same whichever task reads them, and they tell copies apart.
-    judged = materialize(judged.withColumn(_ROW, F.monotonically_increasing_id()))
-    rivals = tidy(judged.where(outcome.isNull()), spec)
-    winners = keep_latest(rivals, spec.keys, spec.newest_by, [*spec.tie_order(), _ROW])
-    losers = materialize(rivals.select(_ROW).join(winners.select(_ROW), _ROW, "left_anti"))
-    marked = join_list(judged, losers.withColumn(_FOUND, F.lit(True)), [_ROW])
-    last = F.when(F.col(_FOUND), "superseded").otherwise(KEPT)
-    return marked.select(*rows.columns, F.coalesce(outcome, last).alias(OUTCOME))
+    if in_key:
+        links = _links([_tidied(name, spec) for name in in_key.columns])
+    else:
+        links = _links([_published(name, spec) for name in table.keys])
+    rest_of_key = [name for name in table.keys if in_key and name not in in_key.columns]
+    hot = HotKeys.find(rows.withColumns(links), [*links])
+    tasks = tasks_for(rows.sparkSession, rows.count())
+    judged, key = judged.withColumns(links), [*links, *rest_of_key]
+    ranked = _rank_together(judged.where(~hot.holds(judged)).repartition(tasks, *links), key, spec)
+    if in_key:
+        parents = _parents(in_key, kept, [*links]).withColumn(_FOUND, F.lit(True))
+        ranked = ranked.hint("merge").join(parents.repartition(tasks, *links), [*links], "left")
+    if hot.fingerprints:
+        crowded = _rank_in_place(judged.where(hot.holds(judged)), key, spec)
+        if in_key:
+            crowded = crowded.join(F.broadcast(parents.where(hot.holds(parents))), [*links], "left")
+        ranked = ranked.unionByName(crowded)
+    last = F.when(F.col(_LOST), "superseded").otherwise(KEPT)
+    first_fit = F.coalesce(outcome, *([orphan] if in_key else []), last)
+    return materialize(ranked.select(*rows.columns, first_fit.alias(OUTCOME)))
 
 
 def tidy(rows: DataFrame, spec: CleansingSpec) -> DataFrame:
@@ -144,3 +159,38 @@ def tidy(rows: DataFrame, spec: CleansingSpec) -> DataFrame:
 def _tidied(name: str, spec: CleansingSpec) -> Column:
     rules = (RULES[rule] for rule in spec.rules.get(name, ()))
     return reduce(lambda value, rule: rule.apply(value), rules, F.col(name))
+
+
+def _published(name: str, spec: CleansingSpec) -> Column:
+    value = _tidied(name, spec)
+    return F.coalesce(value, F.lit(spec.defaults[name])) if name in spec.defaults else value
+
+
+def _links(values: Sequence[Column]) -> dict[str, Column]:
+    return {f"_link{place}": value for place, value in enumerate(values)}
+
+
+def _parents(
+    reference: Reference, kept: Mapping[str, DataFrame], links: Sequence[str]
+) -> DataFrame:
+    return kept[reference.parent].select(*reference.parent_columns).toDF(*links).distinct()
+
+
+def _rank_together(judged: DataFrame, key: Sequence[str], spec: CleansingSpec) -> DataFrame:
+    """Mark as `_LOST` all but the newest row of each key. Rows with an outcome rank last."""
+    texts = {f"{_GIVEN}{place}": name for place, name in enumerate(spec.rules)}
+    tidied = tidy(judged.withColumns({given: F.col(name) for given, name in texts.items()}), spec)
+    order = [F.col(OUTCOME).isNotNull(), F.desc_nulls_last(spec.newest_by), *spec.tie_order()]
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order, *texts))
+    ranked = tidied.withColumn(_LOST, place > 1)
+    return ranked.withColumns({name: F.col(given) for given, name in texts.items()}).drop(*texts)
+
+
+def _rank_in_place(judged: DataFrame, key: Sequence[str], spec: CleansingSpec) -> DataFrame:
+    """As `_rank_together`, for keys of very many rows. Each task passes on one row per key."""
+    # Stored, the row numbers stay the same whichever task reads them, and they tell copies apart.
+    judged = materialize(judged.withColumn(_ROW, F.monotonically_increasing_id()))
+    rivals = tidy(judged.where(F.col(OUTCOME).isNull()), spec)
+    winners = keep_latest(rivals, key, spec.newest_by, [*spec.tie_order(), _ROW])
+    winners = materialize(winners.select(_ROW)).withColumn(_LOST, F.lit(False))
+    return join_list(judged, winners, [_ROW]).fillna({_LOST: True}).drop(_ROW)

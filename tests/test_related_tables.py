@@ -2,14 +2,18 @@
 
 import dataclasses
 import json
+import re
+from collections import Counter
 
 import pytest
 
+from cupel import session
 from cupel.errors import SchemaError, SpecError
-from cupel.operators.relations import Reference, RelatedTable, tables_from_json
+from cupel.operators import relations
+from cupel.operators.relations import Reference, RelatedTable, judge_rows, tables_from_json
 from cupel.plans.silver.related import SALES_TABLES, cleanse_layer
 from cupel.sources.table_set import TableSet
-from tests.support import Stopped, frame, stop_at_publish, tuples
+from tests.support import Stopped, frame, physical_plan, stop_at_publish, tuples
 
 SHOP = RelatedTable("shop", required=["code"])
 SALE = RelatedTable(
@@ -39,6 +43,32 @@ def test_kept_rows_are_tidied_and_all_others_are_quarantined_unchanged(spark, st
     }
 
 
+def test_one_shuffle_of_bounded_tasks_finds_the_orphans_and_the_newest_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
+    stored, store = [], relations.materialize
+    monkeypatch.setattr(relations, "materialize", lambda df: stored.append(df) or store(df))
+    tables = inputs(spark, [("a", "x")], [(n, shop, 1) for n in range(50) for shop in "aab"])
+    sale = dataclasses.replace(SALE, keys=["shop", "no"])
+    judged = judge_rows(tables["sale"], sale, tables)
+    outcomes = Counter(row[-1] for row in tuples(judged))
+    assert outcomes == {"kept": 50, "superseded": 50, "orphan": 50}
+    (plan,) = map(physical_plan, stored)
+    # One for the sales, and one for the codes of the shops.
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*, 150\)", plan)) == 2
+
+
+@pytest.mark.parametrize("keys", [["shop", "no"], ["no"]])
+def test_keys_of_very_many_rows_are_judged_as_all_others(spark, keys):
+    many = [(1, shop, day) for shop in (" a", "b", None) for day in (None, *range(600), 599)]
+    few = [(2, "c", 1), (2, "c ", 2), (2, "c", None), (3, "d", 1)]
+    tables = inputs(spark, [("a", "x"), ("c", "y")], [*many, *few])
+    rows = tuples(judge_rows(tables["sale"], dataclasses.replace(SALE, keys=keys), tables))
+    assert Counter(row[:3] for row in rows) == Counter([*many, *few])
+    assert [row[:3] for row in rows if row[3] == "kept"] == [(1, " a", 599), (2, "c ", 2)]
+    outcomes = Counter(row[3] for row in rows)
+    assert outcomes == {"kept": 2, "superseded": 601, "orphan": 1203, "incomplete": 4}
+
+
 def test_a_stopped_run_leaves_all_the_old_tables(spark, store):
     layer, new = TableSet(store, "silver.all"), inputs(spark, [("b", "y")], [(2, "b", 1)])
     cleanse_layer(layer, [SHOP, SALE], inputs(spark, [("a", "x")], [(1, "a", 1)]))
