Shuffle names, not their deletions, in near_duplicate_names

Symptom: near_duplicate_names wrote and read 509 MB of shuffle for a 16 MB table.
Evidence: One exchange carried 23.8 million deletion signatures, 467 MB, about 110 for each name.
Fix: Names are partitioned by city and their deletions are made after the shuffle. A crowded city is cut by the first letters that a deletion leaves, as many as it takes to keep tasks even.
Effect: at 1 GB of input CPU 664 -> 746 s, shuffle 6.20 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.31 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 2774 -> 2849 s, shuffle 38.31 -> 9.08 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.82 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 714 -> 706 s, shuffle 6.21 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -4,15 +4,16 @@ An edit inserts, deletes or replaces one code point. Inputs have the columns `bl
 and only texts of the same block are compared.
 """
 
+from functools import reduce
 from itertools import combinations, count, pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.frames import both_ways, total, union_all
-from cupel.operators.skew import join_list
+from cupel.operators.skew import MIN_PORTION_ROWS, HotKeys, fingerprint, join_list, sample_portions
 from cupel.session import tasks_for
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, release
 
 MAX_DISTANCE = 2
 
@@ -23,6 +24,11 @@ LONG_TEXT_SEGMENTS = 6
 # Long texts that agree outside two segments are compared directly while they are this few.
 MAX_COMPARED_TEXTS = 64
 
+# Deletions meet by block and head, the start of what they leave. A head takes the next of these
+# lengths while its deletions are more than one of a task's portions.
+HEAD_LENGTHS = (1, 2, 3, 4, 6, 8, 12, 16, 24, MAX_BLURRED_LENGTH)
+HEAD_PORTIONS_PER_TASK = 6
+
 _NO_GAP = -1
 
 # By how much two edits can have lengthened each of two segments.
@@ -145,18 +151,17 @@ def _matches_by_blurring(texts: DataFrame) -> DataFrame:
     first, second = F.col("first"), F.col("second")
     any_gap = F.sequence(F.lit(_NO_GAP), F.length("remainder"))
     first_gaps = F.when(first > 0, F.array(first - 1)).otherwise(any_gap)
-    second_gap = F.when(first > 0, second - 2).otherwise(second - 1)
-    second_gaps = F.when(second > 0, F.array(second_gap)).otherwise(any_gap)
+    second_gaps = F.when(second > 0, F.array(second - 1)).otherwise(any_gap)
     one, other = F.col("one"), F.col("other")
     entries = texts.withColumn("entry", F.xxhash64("block", "text"))
     patterns = (
         _shared_deletions(entries)
         .hint("merge")
         .join(entries, "entry")
-        .withColumn("remainder", _without(_without(F.col("text"), second), first))
+        .withColumn("remainder", _without(_without(F.col("text"), first), second))
         .withColumn("one", F.explode(first_gaps))
         .withColumn("other", F.explode(second_gaps))
-        .where((second > 0) | (one <= other))
+        .where((first > 0) | (one <= other))
         .withColumns({"low": F.least(one, other), "high": F.greatest(one, other)})
     )
     own, smallest = F.col("id"), F.col("smallest")
@@ -176,31 +181,86 @@ def _matches_by_blurring(texts: DataFrame) -> DataFrame:
 def _shared_deletions(texts: DataFrame) -> DataFrame:
     """The ways of deleting up to two characters that leave what another text can leave too.
 
-    `first` and `second` are the deleted places, counted from 1, with 0 for none. Nearly all ways
-    lead nowhere, and are ruled out here on narrow rows. How many texts can leave the same
-    remainder depends on the alphabet, not on the size of the block.
+    `first` is a place in the text and `second` one in what is then left, counted from 1, with 0
+    for none. Nearly all ways lead nowhere, and are ruled out here on narrow rows.
+
+    Equal remainders have equal heads, so only deletions within the head are made ahead of the
+    shuffle. A small block has the empty head, and each of its texts travels once. At the most, a
+    head is the whole remainder, and how many texts can leave that depends on the alphabet, not on
+    the size of the block.
     """
-    text, first, second = F.col("text"), F.col("first"), F.col("second")
-    length = F.length(text)
-    ways = texts.agg(total(length * (length + 1))).first()[0] // 2
-    tasks = tasks_for(texts.sparkSession, ways)
-    signature = F.xxhash64("block", _without(text, first)).alias("signature")
-    same_remainder = Window.partitionBy("signature")
+    rows = texts.select(F.xxhash64("block").alias("block"), "text", "entry").withColumns(
+        {"first": F.lit(0), "second": F.lit(0), "reach": F.lit(0), "head": F.lit("")}
+    )
+    same_remainder = Window.partitionBy("signature", "route")
     is_shared = F.min("entry").over(same_remainder) != F.max("entry").over(same_remainder)
     return (
-        texts.repartition(tasks, "entry")
-        .withColumn("block", F.xxhash64("block"))
-        .withColumn("second", F.explode(F.sequence(F.lit(0), length)))
-        .withColumn("text", _without(text, second))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(second - 1, F.lit(0)))))
-        .select(signature, "entry", first, second)
-        .repartition(tasks, "signature")
+        _deleted_up_to(_shuffled_by_head(rows), F.length("text"))
+        .select(F.xxhash64("route", "text").alias("signature"), "route", "entry", "first", "second")
         .withColumn("is_shared", is_shared)
         .where("is_shared")
-        .select("entry", first, second)
+        .select("entry", "first", "second")
     )
 
 
+def _shuffled_by_head(rows: DataFrame) -> DataFrame:
+    """Lengthen the heads until none is crowded, and partition by `route`, a hash of block and head.
+
+    A sample finds the crowded heads. It decides only which way a row travels.
+    """
+    texts, ways = rows.agg(F.count("*"), total(_ways_left())).first()
+    # Whole heads fill tasks unevenly, so tasks are planned to be a third full.
+    tasks = 3 * tasks_for(rows.sparkSession, ways)
+    portion_rows = max(MIN_PORTION_ROWS, texts // (tasks * HEAD_PORTIONS_PER_TASK))
+    sample, per_portion = sample_portions(rows, texts, portion_rows)
+    probe = sample = materialize(sample)
+    reaches = []
+    for length in HEAD_LENGTHS:
+        crowded = _crowded_heads(probe, per_portion * ways // max(texts, 1))
+        if not crowded.fingerprints:
+            break
+        reaches.append(F.when(crowded.holds(probe), length).otherwise(F.col("reach")))
+        probe = _deleted_up_to(probe, reaches[-1])
+    if reaches:
+        # Long heads multiply the rows ahead of the shuffle. No task sends more than one works on.
+        sent = texts * probe.count() // sample.count()
+        if (senders := tasks * sent // ways) > rows.rdd.getNumPartitions():
+            rows = rows.repartition(senders, "entry")
+    release(sample)
+    routed = reduce(_deleted_up_to, reaches, rows).withColumn("route", F.hash("block", "head"))
+    return routed.repartition(tasks, "route")
+
+
+def _crowded_heads(rows: DataFrame, portion: int) -> HotKeys:
+    """The heads with more ways than a `portion`. There are no more of them than portions."""
+    keys = ("block", "head")
+    counted = rows.groupBy(fingerprint(rows, keys)).agg(F.sum(_ways_left()).alias("ways"))
+    crowded = counted.where(F.col("ways") > portion).collect()
+    return HotKeys(keys, tuple(sorted(row[0] for row in crowded)))
+
+
+def _ways_left() -> Column:
+    """How many rows a row becomes once its deletions have reached the end of its text."""
+    places = F.greatest(F.length("text") - F.col("reach"), F.lit(0))
+    of_one = F.when(F.col("second") == 0, places).otherwise(0)
+    of_two = F.when(F.col("first") == 0, F.floor(places * (places - 1) / 2)).otherwise(0)
+    return 1 + of_one + of_two
+
+
+def _deleted_up_to(rows: DataFrame, reach: Column) -> DataFrame:
+    """Lengthen each `head` to `reach`, with a row for every way to delete in the added part."""
+    text, first, second, place = map(F.col, ("text", "first", "second", "place"))
+    start, stop = F.greatest(F.col("reach") + 1, first), F.least("new_reach", F.length(text))
+    nowhere = F.array(F.lit(0))
+    rows = rows.withColumn("new_reach", reach)
+    for name, is_next in (("first", first == 0), ("second", (first > 0) & (second == 0))):
+        places = F.when(is_next & (start <= stop), F.concat(nowhere, F.sequence(start, stop)))
+        rows = rows.withColumn("place", F.explode(places.otherwise(nowhere)))
+        rows = rows.withColumns({name: F.greatest(name, place), "text": _without(text, place)})
+    rows = rows.drop("place", "reach").withColumnRenamed("new_reach", "reach")
+    return rows.withColumn("head", F.left(text, F.col("reach")))
+
+
 def _without(text: Column, place: Column) -> Column:
     """The text less the character at `place`; unchanged for place 0."""
     return F.overlay(text, F.lit(""), place, F.lit(1))

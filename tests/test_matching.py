@@ -7,8 +7,9 @@ from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from cupel.operators import similarity
+from cupel.operators import edit_distance, similarity
 from cupel.operators.edit_distance import MAX_BLURRED_LENGTH, close_pairs, nearest_texts
 from cupel.operators.similarity import MISS_CHANCE, band_layout, similar_pairs
 from cupel.plans.identity.fuzzy import approx_similar_records, nearest_names
@@ -68,6 +69,12 @@ def test_nearest_texts_when_crowds_of_long_ones_are_searched_again(spark, monkey
     assert_nearest_are_found(spark, texts + [(2, text, -n) for n, text in enumerate(moved, 1)])
 
 
+def test_nearest_texts_when_heads_of_every_length_are_crowded(spark, monkeypatch):
+    monkeypatch.setattr(edit_distance, "MIN_PORTION_ROWS", 1)
+    monkeypatch.setattr(edit_distance, "HEAD_PORTIONS_PER_TASK", 1_000)
+    assert_nearest_are_found(spark, families(6, [0, 1, 3, 7, 13, 25, MAX_BLURRED_LENGTH], 24))
+
+
 @pytest.mark.parametrize("segments", [3, 4, 6])
 def test_close_pairs_misses_none(spark, segments):
     texts = families(2, [0, 1, 3, 5, 8, 13, 25], 14)
@@ -93,6 +100,43 @@ def test_a_city_of_namesakes_and_numbered_names(spark, wording):
     assert (matches[10_000], matches[10_999]) == ((10_001, 1), (10_099, 1))
 
 
+def random_names(count, wording=""):
+    rng = random.Random(4)
+    return [wording + "".join(rng.choices(ascii_lowercase, k=14)) for _ in range(count)]
+
+
+@pytest.mark.parametrize("blocks", [1, 200])
+def test_names_are_shuffled_instead_of_their_deletions(spark, blocks):
+    texts = [(n % blocks, name, n) for n, name in enumerate(random_names(4_000))]
+    work = measure_work(spark, lambda: nearest_texts(frame(spark, texts, TEXTS)).collect())
+    assert work.shuffled_bytes < 600 * len(texts)
+
+
+def test_a_block_of_names_that_start_alike_is_spread_over_tasks(spark):
+    names = [name + ending for name in random_names(2_000, "guest ") for ending in "12"]
+    texts = frame(spark, [(0, name, n) for n, name in enumerate(names)], TEXTS)
+    shared = edit_distance._shared_deletions(texts.withColumnRenamed("id", "entry"))
+    per_task = [rows for _, rows in tuples(shared.groupBy(F.spark_partition_id()).count())]
+    assert len(per_task) >= 3 and max(per_task) < sum(per_task) / 2
+
+
+def test_names_with_nulls_and_repeated_ids(spark):
+    rows = [
+        *[(1, "Oslo", "Anna Berg")] * 2,
+        (2, "OSLO", "Anna Borg"),
+        (3, "Oslo", "Carl Dahl"),
+        (3, "Oslo", "Karl Dahl"),
+        (4, None, "Anna Berg"),
+        (5, None, "Anna Borg"),
+        (6, "Oslo", None),
+        (7, "Oslo", ""),
+        (None, "Oslo", "Anna Burg"),
+    ]
+    schema = "customer_id bigint, city string, full_name string"
+    assert tuples(nearest_names(frame(spark, rows, schema))) == [(None, 2, 1), (1, 2, 1), (2, 1, 1)]
+    assert tuples(nearest_names(frame(spark, [], schema))) == []
+
+
 def all_similar_pairs(texts, threshold):
     sets = {n: {text[i : i + 3] for i in range(len(text) - 2)} for n, text in texts.items()}
     measured = (
