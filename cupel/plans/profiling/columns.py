Shuffle each value once for all its pairs in column_dependencies

Symptom: column_dependencies wrote and read 280 MB of shuffle for a 64 MB table.
Evidence: Each row became ten value pairs (4.2 million rows, 156 MB), then twenty directions (4.8 million rows, 124 MB); nearly unique values left little to combine before either shuffle.
Fix: A value travels once with the rest of its row, bulkiest column first, and one sort counts all its pairs, so only the reverse directions are shuffled again. Hot values are still combined where they are read.
Effect: at 1 GB of input CPU 413 -> 387 s, shuffle 2.81 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.53 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 1556 -> 1415 s, shuffle 16.89 -> 7.27 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 3.16 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 872 -> 403 MB; with hot keys, at 1 GB of input CPU 364 -> 400 s, shuffle 2.86 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.52 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -1,15 +1,23 @@
-"""Exact profiles of the raw table's columns. Each reads a column once."""
+"""Exact profiles of the raw table's columns."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
+from itertools import permutations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.text import names_where, null_if_empty, shape_of
 from cupel.operators.frames import literal_frame, share, stack, total, union_all
+from cupel.operators.skew import (
+    MIN_PORTION_ROWS,
+    PORTIONS_PER_TASK,
+    HotKeys,
+    fingerprint,
+    sample_portions,
+)
 from cupel.plans.customers import REQUIRED_COLUMNS, cleaned
 from cupel.schemas import BUSINESS_COLUMNS, CONTACT_COLUMNS, RAW_COLUMNS
+from cupel.session import tasks_for
 from cupel.sources.files import read_input
 
 DEPENDENCY_COLUMNS = ("customer_id", "email", "phone", "city", "country")
@@ -126,25 +134,33 @@ def dependency_strengths(df: DataFrame) -> DataFrame:
 
     Rows violate the rule if they lack the commonest dependent value of their determinant value.
     The two directions of a pair share one count of value pairs.
+
+    A value travels once, with its row's values of all later columns, to the task that counts all
+    its pairs. The pairs of a hot value are counted where they are read instead, and then added up.
     """
-    pairs = list(combinations(df.columns, 2))
-    directions = [*pairs, *((b, a) for a, b in pairs)]
-    pair, a, b = F.col("pair"), F.col("a"), F.col("b")
     as_text = df.select(*(F.col(name).cast("string") for name in df.columns))
-    values = {number: {"a": F.col(x), "b": F.col(y)} for number, (x, y) in enumerate(pairs)}
-    together = (
-        stack(as_text, "pair", values)
-        .where(a.isNotNull() & b.isNotNull())
-        .groupBy(pair, a, b)
-        .count()
+    directions, rows = list(permutations(range(len(df.columns)), 2)), df.count()
+    # Pairs of texts are wide rows, so a task gets half as many as usual.
+    tasks = 2 * tasks_for(df.sparkSession, rows * len(directions))
+    portion_rows = max(MIN_PORTION_ROWS, rows // (tasks * PORTIONS_PER_TASK))
+    hot = _hot_values(as_text, rows, portion_rows)
+    columns, values = list(hot), _with_later_values(as_text, hot)
+    counts = _counted_in_place(_pairs(values.where("NOT hot").repartition(tasks, "x", "a")))
+    hot_counts = _pairs(values.where("hot")).groupBy("x", "y", "a", "b").agg(
+        F.count("*").alias("rows"), F.count("*").alias("agreeing")
     )
-    forward = F.struct(pair.alias("direction"), a.alias("value"))
-    backward = F.struct((pair + len(pairs)).alias("direction"), b.alias("value"))
+    x, y, a, b = map(F.col, ("x", "y", "a", "b"))
+    forward = F.struct(x, y, a.alias("value"), "settled")
+    backward = F.struct(y.alias("x"), x.alias("y"), b.alias("value"), F.lit(None).alias("settled"))
     measured = (
-        together.select(F.inline(F.array(forward, backward)), "count")
-        .groupBy("direction", "value")
-        .agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
-        .groupBy("direction")
+        counts.unionByName(hot_counts, allowMissingColumns=True)
+        .select(F.inline(F.array(forward, backward)), "rows", "agreeing")
+        .groupBy(x, y, "value")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.coalesce(F.sum("settled"), F.max("agreeing")).alias("agreeing"),
+        )
+        .groupBy(x, y)
         .agg(
             total("rows").alias("row_count"),
             total(F.col("rows") - F.col("agreeing")).alias("violations"),
@@ -152,8 +168,55 @@ def dependency_strengths(df: DataFrame) -> DataFrame:
     )
     names = literal_frame(
         df.sparkSession,
-        [(number, *columns) for number, columns in enumerate(directions)],
-        "direction int, determinant string, dependent string",
+        [(one, other, columns[one], columns[other]) for one, other in directions],
+        "x int, y int, determinant string, dependent string",
     )
-    report = names.join(measured, "direction", "left").drop("direction").fillna(0)
+    report = names.join(measured, ["x", "y"], "left").drop("x", "y").fillna(0)
     return report.withColumn("strength", 1 - share("violations", "row_count"))
+
+
+def _hot_values(texts: DataFrame, rows: int, portion_rows: int) -> dict[str, HotKeys]:
+    """Each column's hot values, by a sample that decides only which way a row travels.
+
+    Columns whose distinct values take the most bytes come first, as early ones travel least often.
+    """
+    sample, per_portion = sample_portions(texts, rows, portion_rows)
+    cells = stack(sample, "name", {name: {"value": F.col(name)} for name in texts.columns})
+    if_hot = F.when(F.col("count") >= per_portion, fingerprint(cells, ["value"]))
+    counted = cells.groupBy("name", "value").count().groupBy("name")
+    found = counted.agg(total(F.octet_length("value")), F.collect_list(if_hot)).collect()
+    sizes = {name: size for name, size, _ in found}
+    hot = {name: tuple(sorted(fingerprints)) for name, _, fingerprints in found}
+    bulkiest_first = sorted(texts.columns, key=lambda name: -sizes.get(name, 0))
+    return {name: HotKeys((name,), hot.get(name, ())) for name in bulkiest_first}
+
+
+def _with_later_values(texts: DataFrame, hot: Mapping[str, HotKeys]) -> DataFrame:
+    """Each value `a` of the column numbered `x`, with the `later` ones and whether it is `hot`."""
+    names = list(hot)
+    variants = {
+        x: {"a": F.col(name), "later": F.array(*names[x + 1 :]), "hot": hot[name].holds(texts)}
+        for x, name in enumerate(names[:-1])
+    }
+    return stack(texts, "x", variants).where(F.col("a").isNotNull())
+
+
+def _pairs(values: DataFrame) -> DataFrame:
+    """A row for each later value `b` that is present, with its column's number `y`."""
+    pairs = values.select("x", "a", F.posexplode("later").alias("offset", "b"))
+    y = (F.col("x") + 1 + F.col("offset")).alias("y")
+    return pairs.where(F.col("b").isNotNull()).select("x", y, "a", "b")
+
+
+def _counted_in_place(pairs: DataFrame) -> DataFrame:
+    """Count pairs that are partitioned by `a`, in one sort and without a shuffle.
+
+    `agreeing` numbers equal pairs from 1, so its maximum is their count. What `a` determines is
+    `settled` here: its first row has the count of its commonest `b`, and `a` need not travel on.
+    """
+    same_value = Window.partitionBy("a", "x", "y")
+    in_order = same_value.orderBy("b")
+    place = F.row_number().over(in_order)
+    numbered = pairs.withColumns({"place": place, "agreeing": place - F.rank().over(in_order) + 1})
+    settled = F.when(F.col("place") == 1, F.max("agreeing").over(same_value)).alias("settled")
+    return numbered.select("x", "y", "b", F.lit(1).alias("rows"), "agreeing", settled)
