@@ -16,17 +16,21 @@ partner. A pair must pass the Hamming bound of its bitmaps before its texts are
 """
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.errors import SettingError
 from cupel.llm.parity_sketch import ShingleSets, Similarity, Sketches, shingle_set
 from cupel.llm.tables import broadcast_if_small, unpacked
-from cupel.llm.words import first_of_runs, in_chunks, list_array
+from cupel.llm.words import first_of_runs, in_chunks, list_array, sort_order, starts_of
 from cupel.operators.frames import total
 from cupel.operators.graph import connected_components
 from cupel.operators.skew import join_list
@@ -36,6 +40,8 @@ from cupel.sources.scratch import materialize, release
 
 # A task gathers this many segment keys before dealing them out, and a receiver gets about as many.
 KEYS_PER_TASK = 1_500_000
+# The sketches of one batch are numbered by a smallint.
+SKETCHES_PER_BATCH = 2**15
 
 # Members of one bucket are compared in tiles of this many by this many.
 TILE = 512
@@ -95,9 +101,10 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = materialize(_fingerprinted(texts, similarity))
     own = F.struct("doc_id", "text_hash")
     first, first_or_own = F.min(own).alias("first"), F.coalesce("first", own)
-    sets = rows.where(F.col("size") > 0).groupBy(*_FINGERPRINT, "size").agg(first)
+    copies = F.count("*").alias("copies")
+    sets = rows.where(F.col("size") > 0).groupBy(*_FINGERPRINT, "size").agg(first, copies)
     sets = sets.select(
-        *_FINGERPRINT, "size", "first.*", F.monotonically_increasing_id().alias("node")
+        *_FINGERPRINT, "size", "copies", "first.*", F.monotonically_increasing_id().alias("node")
     )
     sets = materialize(sets)
 
@@ -138,88 +145,147 @@ def _fingerprinted(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _not_alone(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that have, in some band, too few segments of their own to rule out a partner.
 
-    A sketch is named by its set's fingerprint plus its band, so equal sets count as one. Keys are
-    cut to 32 bits within a part; a chance collision only keeps a set in the running.
+    A segment is a set's own if no more rows hold it than the set has `copies`. Keys are cut to 32
+    bits within a part; a chance collision only keeps a set in the running.
+
+    The parts grow in number with the corpus, and so does whatever a sketch sends to each of them.
+    Its keys therefore go only to the parts of its band, under its number in the sender's batch.
+    Its name, which is its set's fingerprint plus its band, travels once, in the batch's `roster`.
     """
-    tokens, count = sets.agg(total("size"), F.count("*")).first()
+    smallest_partner = F.ceil(F.col("size") * similarity.percent / 100)
+    banded = sets.withColumn("band", F.explode(F.sequence(_band(smallest_partner), _band("size"))))
+    tokens = sets.agg(total("size")).first()[0]
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    # A set has two or three keys per token of its slack, and at most one count from each part.
-    keys = 3 * similarity.slack(tokens)
-    parts = max(keys // KEYS_PER_TASK + 1, cores)
-    receivers = max(min(keys, 2 * count * parts) // KEYS_PER_TASK + 1, cores)
+    # A set has two or three keys per token of its slack.
+    parts = max(3 * similarity.slack(tokens) // KEYS_PER_TASK + 1, cores)
+    bounds = _band_bounds(banded, parts, similarity)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, owners = [], []
-        for chunk in in_chunks(batches):
-            shingles = ShingleSets.of(chunk["text"], similarity.words)
-            sketches = Sketches.of(shingles, similarity)
-            chunk_keys, counts = sketches.segment_keys(similarity)
-            keys.append(chunk_keys)
-            owners.append(
-                np.repeat(shingles.fingerprints()[0][sketches.sets] ^ sketches.bands, counts)
-            )
-            if sum(map(len, keys)) >= KEYS_PER_TASK:
-                yield _dealt(np.concatenate(keys), np.concatenate(owners), parts)
-                keys, owners = [], []
-        if keys:
-            yield _dealt(np.concatenate(keys), np.concatenate(owners), parts)
-
-    def count_own(part: pa.Table) -> pa.Table:
-        keys, owners = (pc.list_flatten(part[name]).to_numpy() for name in ("keys", "owners"))
-        entries, shared = _one_per_key(keys, owners)
-        sketches, own = np.unique(owners[entries[~shared]], return_counts=True)
-        return pa.table(_by_part(sketches, receivers, sketches=sketches, own=own.astype(np.int32)))
-
-    def add_up(part: pa.Table) -> pa.Table:
-        lists = {"sketch": part["sketches"], "n": part["own"]}
-        rows = pa.table({name: pc.list_flatten(column) for name, column in lists.items()})
-        sums = rows.group_by("sketch", use_threads=False).aggregate([("n", "sum")])
-        return pa.table({"sketch": sums["sketch"], "own": sums["n_sum"]})
-
-    dealt = texts.select("text").mapInArrow(deal, "part int, keys array<int>, owners array<long>")
-    counted = dealt.repartitionById(parts, F.col("part")).groupBy("part")
-    counted = counted.applyInArrow(count_own, "part int, sketches array<long>, own array<int>")
-    own = counted.repartitionById(receivers, F.col("part")).groupBy("part")
-    own = own.applyInArrow(add_up, "sketch long, own long")
+        yield from starmap(partial(_dealt, bounds=bounds), _gathered(batches, similarity))
 
-    smallest_partner = F.ceil(F.col("size") * similarity.percent / 100)
-    banded = sets.withColumn("band", F.explode(F.sequence(_band(smallest_partner), _band("size"))))
-    banded = banded.join(own, F.col("high").bitwiseXOR(F.col("band")) == F.col("sketch"), "left")
-    open_bands = banded.where(F.coalesce("own", F.lit(0)) <= _slack(similarity))
+    lists = "batch long, roster array<long>, owners array<short>"
+    dealt = texts.select("text").mapInArrow(
+        deal, f"{lists}, holders array<int>, keys array<int>, part int"
+    )
+    counted = dealt.repartitionById(parts, F.col("part")).groupBy("part")
+    counted = counted.applyInArrow(_counted, f"{lists}, holders array<long>, segments array<int>")
+    sums = counted.repartition(parts, "batch").groupBy("batch")
+    sums = sums.applyInArrow(_added_up, "sketch long, holders long, segments long")
+
+    is_alone = [
+        F.col("high").bitwiseXOR(F.col("band")) == F.col("sketch"),
+        F.col("copies") == F.col("holders"),
+        F.col("segments") > _slack(similarity),
+    ]
+    open_bands = banded.join(sums, is_alone, "left_anti")
     return open_bands.select("doc_id", "text_hash", "node").distinct()
 
 
-def _dealt(keys: np.ndarray, owners: np.ndarray, parts: int) -> pa.RecordBatch:
-    """The keys by part. However many sketches hold a key, at most two entries stand for them."""
-    entries, shared = _one_per_key(keys, owners)
-    kept = np.zeros(len(keys), bool)
-    kept[entries] = True
-    # A second entry under the owner 0 tells the receiver that the key is shared.
-    witnesses = keys[entries[shared]]
-    keys = np.concatenate([keys[kept], witnesses])
-    owners = np.concatenate([owners[kept], np.zeros_like(witnesses)])
-    return _by_part(keys, parts, keys=keys.astype(np.int32), owners=owners)
-
-
-def _by_part(hashes: np.ndarray, parts: int, /, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row of lists for each `part` that the high bits of the hashes point to."""
-    part = (hashes.view(np.uint64) >> 32) * np.uint64(parts) >> 32
-    part = part.astype(np.min_scalar_type(parts))
-    order = np.argsort(part, kind="stable")
-    counts = np.bincount(part, minlength=parts)
-    filled = np.flatnonzero(counts)
-    lists = {name: list_array(values[order], counts[filled]) for name, values in columns.items()}
-    return pa.record_batch({"part": filled.astype(np.int32), **lists})
-
-
-def _one_per_key(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The position of one entry of each distinct key, and whether the key has several owners."""
-    order = np.argsort(keys)
-    first = first_of_runs(keys[order])
-    runs = np.cumsum(first) - 1
-    shared = np.zeros(first.sum(), bool)
-    shared[runs[first_of_runs(owners[order]) & ~first]] = True
-    return order[first], shared
+def _band_bounds(banded: DataFrame, parts: int, similarity: Similarity) -> np.ndarray:
+    """Where each band's range of parts starts and ends, in proportion to its keys."""
+    sketches = dict(banded.groupBy("band").count().collect())
+    bands = range(max(sketches, default=0) + 1)
+    ends = np.cumsum([0, *(sketches.get(band, 0) * similarity.segments(band) for band in bands)])
+    return ends / max(ends[-1], 1) * parts
+
+
+def _gathered(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of sketches: their keys, and for each sketch its count of keys, name and band."""
+
+    def sketched(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        shingles = ShingleSets.of(chunk["text"], similarity.words)
+        sketches = Sketches.of(shingles, similarity)
+        names = shingles.fingerprints()[0][sketches.sets] ^ sketches.bands
+        return *sketches.segment_keys(similarity), names, sketches.bands
+
+    def flushed() -> Iterator[tuple[np.ndarray, ...]]:
+        keys, counts, names, bands = map(np.concatenate, zip(*pending))
+        pending.clear()
+        for start in range(0, len(names), SKETCHES_PER_BATCH):
+            some = slice(start, start + SKETCHES_PER_BATCH)
+            theirs, keys = np.split(keys, [counts[some].sum()])
+            yield theirs, counts[some], names[some], bands[some]
+
+    pending = []
+    for chunk in in_chunks(batches):
+        pending.append(sketched(chunk))
+        if sum(len(keys) for keys, *_ in pending) >= KEYS_PER_TASK:
+            yield from flushed()
+    if pending:
+        yield from flushed()
+
+
+def _dealt(
+    keys: np.ndarray, counts: np.ndarray, names: np.ndarray, bands: np.ndarray, bounds: np.ndarray
+) -> pa.RecordBatch:
+    """A batch's keys by part. However many `holders` a key has, one entry stands for them."""
+    entries, holders = _one_per_key(keys, np.ones(len(keys), np.int32))
+    keys, owners = keys[entries], np.repeat(np.arange(len(names), dtype=np.int16), counts)[entries]
+    part = _part_of(keys, bands[owners], bounds)
+    order, lengths = sort_order(part, owners), np.bincount(part)
+    filled = np.flatnonzero(lengths)
+    # Named by its roster, a batch cannot be mistaken for another when a task is run again.
+    batch = xxhash.xxh3_64_intdigest(names.tobytes(), TaskContext.get().partitionId()) // 2
+    has_roster = np.arange(len(filled)) == batch % len(filled)
+    columns = {"owners": owners, "holders": holders.astype(np.int32), "keys": keys.astype(np.int32)}
+    return pa.record_batch(
+        {
+            "batch": np.full(len(filled), batch),
+            "roster": list_array(names, has_roster * len(names)),
+            **{name: list_array(x[order], lengths[filled]) for name, x in columns.items()},
+            "part": filled.astype(np.int32),
+        }
+    )
+
+
+def _part_of(keys: np.ndarray, bands: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The part within its band's range that the high bits of each key point to."""
+    offsets = (keys.view(np.uint64) >> 32) / 2**32 * np.diff(bounds)[bands]
+    return (bounds[bands] + offsets).astype(np.int32)
+
+
+def _counted(part: pa.Table) -> pa.Table:
+    """For each batch, how many `segments` of its owners have how many `holders` in all.
+
+    A key is reported to the least batch that holds it, so all of a set's own go to the same one.
+    """
+    part = part.sort_by("batch")
+    keys, owners, holders = _flattened(part, "keys", "owners", "holders")
+    entries, holders = _one_per_key(keys, holders)
+    rows = np.repeat(np.arange(len(part), dtype=np.int32), pc.list_value_length(part["keys"]))
+    found = pa.table({"row": rows[entries], "owners": owners[entries], "holders": holders})
+    tally = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
+    tally = tally.sort_by([("row", "ascending"), ("owners", "ascending")])
+    rows, owners, holders, segments = (column.to_numpy() for column in tally.columns)
+    lengths = np.bincount(rows, minlength=len(part))
+    columns = {"owners": owners, "holders": holders, "segments": segments.astype(np.int32)}
+    lists = {name: list_array(values, lengths) for name, values in columns.items()}
+    return pa.table({"batch": part["batch"], "roster": part["roster"], **lists})
+
+
+def _added_up(batch: pa.Table) -> pa.Table:
+    """The counts of all parts for one batch, under the names of its sketches."""
+    (roster,) = _flattened(batch, "roster")
+    # A sender that ran again may have formed other batches. Lost counts keep sets in the running.
+    batch = batch if len(roster) else batch.slice(0, 0)
+    owners, holders, segments = _flattened(batch, "owners", "holders", "segments")
+    counts = pa.table({"sketch": roster[owners], "holders": holders, "n": segments})
+    sums = counts.group_by(["sketch", "holders"], use_threads=False).aggregate([("n", "sum")])
+    return sums.rename_columns({"n_sum": "segments"})
+
+
+def _flattened(rows: pa.Table, *names: str) -> list[np.ndarray]:
+    return [pc.list_flatten(rows[name]).to_numpy() for name in names]
+
+
+def _one_per_key(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The position of each distinct key's first entry, and the sum of the key's holders."""
+    order = np.argsort(keys).astype(np.int32)
+    starts = np.flatnonzero(first_of_runs(keys[order]))
+    sums = np.add.reduceat(holders[order], starts)
+    return np.minimum.reduceat(order, starts), sums
 
 
 def _linked_components(members: DataFrame, similarity: Similarity) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given as for_all
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from cupel.llm import jaccard_join, tables
 from cupel.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from cupel.llm.parity_sketch import ShingleSets, Similarity, Sketches
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, edited, prose
-from tests.support import frame, tuples
+from tests.support import Stopped, frame, measure_work, tuples
 
 
 def shingles(text, width=5):
@@ -100,6 +101,44 @@ def test_pages_with_a_common_core_are_not_paired_but_their_near_copies_are(spark
     assert compared[0] < len(pages)
 
 
+def screened(spark, monkeypatch, rows):
+    """The ids that the count of own segments leaves in the running, and the bytes it shuffles."""
+    found, not_alone = {}, jaccard_join._not_alone
+
+    def measuring(*arguments):
+        work = measure_work(spark, lambda: found.update(rows=tuples(not_alone(*arguments))))
+        found.update(bytes=work.shuffled_bytes)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(jaccard_join, "_not_alone", measuring)
+        jaccard_groups(frame(spark, rows, "doc_id bigint, text string").coalesce(2))
+    return [row[0] for row in found["rows"]], found["bytes"]
+
+
+def test_a_key_costs_little_more_when_there_are_many_parts(spark, monkeypatch):
+    rows = [(n, prose(n, 25 << n % 6)) for n in range(4_200)]
+    _, with_few = screened(spark, monkeypatch, rows)
+    monkeypatch.setattr(jaccard_join, "KEYS_PER_TASK", 12_000)
+    _, with_many = screened(spark, monkeypatch, rows)
+    assert with_many < 1.4 * with_few
+
+
+def test_exact_copies_and_odd_rows_are_settled_by_their_own_segments(spark, monkeypatch):
+    alone, near = prose(1, 200), prose(2, 200)
+    odd = [(None, edited(alone, 1, 1)), (6, None), (7, ""), (8, prose(3, 90))]
+    rows = [(1, alone), (2, alone), (3, near), *odd, *odd, (1, alone), (4, near), (5, f"{near} z")]
+    assert screened(spark, monkeypatch, rows)[0] == [3, 5]
+    assert screened(spark, monkeypatch, [(1, None), (2, " ")])[0] == []
+
+
+def test_more_sketches_in_a_task_than_a_batch_can_number(spark, monkeypatch):
+    near = prose(2, 200)
+    rows = [*((n, f"word{n}") for n in range(80_000)), (-1, near), (-2, f"{near} z")]
+    suspects, _ = screened(spark, monkeypatch, rows)
+    assert suspects[:2] == [-2, -1] and len(suspects) < 10
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 80)
     first, empty = (3, text, None, "s"), (7, None, "en", None)
